@@ -82,10 +82,17 @@ def factorize(df: DataFrame, column: str, order_col: str, code: str = "code") ->
     return coded.unionByName(nulls)
 
 
-def _pair_cells(df: DataFrame, columns: list[str], diagonal: bool) -> DataFrame:
-    """Cell counts (i, j, x, y, n) for every column pair i <= j over rows where both are present."""
-    pairs = [(a, b) for a, b in combinations_with_replacement(range(len(columns)), 2)
-             if diagonal or a != b]
+def _pair_cells(df: DataFrame, columns: list[str], diagonal: bool,
+                against: int | None = None) -> DataFrame:
+    """Cell counts (i, j, x, y, n) for column pairs i <= j over rows where both are present.
+
+    With ``against``, only the pairs of each other column with that one.
+    """
+    if against is None:
+        pairs = [(a, b) for a, b in combinations_with_replacement(range(len(columns)), 2)
+                 if diagonal or a != b]
+    else:
+        pairs = [(a, against) for a in range(len(columns)) if a != against]
     structs = [F.when(present(df, columns[a]) & present(df, columns[b]), F.struct(
         F.lit(a).alias("i"), F.lit(b).alias("j"),
         F.col(columns[a]).cast("double").alias("x"), F.col(columns[b]).cast("double").alias("y")))
@@ -114,14 +121,16 @@ def _symmetric(stat: DataFrame, columns: list[str], names: list[str], carry: lis
 
 
 def spearman(df: DataFrame, columns: list[str], xname: str = "x", yname: str = "y",
-             value: str = "rho") -> DataFrame:
+             value: str = "rho", against: str | None = None) -> DataFrame:
     """Spearman correlation for every ordered column pair, over rows where both are present.
 
     Ranks are average ranks within each pair's rows; rho is the Pearson
     correlation of the ranks, null when either side is constant.
-    Output: x, y, n (rows used), rho.
+    Output: x, y, n (rows used), rho.  With ``against``, only each column
+    against that one (which must be in ``columns``), in the order (column, against).
     """
-    cells = _pair_cells(df, columns, diagonal=True)
+    target = columns.index(against) if against is not None else None
+    cells = _pair_cells(df, columns, diagonal=True, against=target)
     ranked = (cells.join(_average_ranks(cells, "x"), ["i", "j", "x"])
               .join(_average_ranks(cells, "y"), ["i", "j", "y"]))
     sizes = cells.groupBy("i", "j").agg(F.sum("n").alias("count"))
@@ -133,6 +142,10 @@ def spearman(df: DataFrame, columns: list[str], xname: str = "x", yname: str = "
     rho = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     stat = sums.select("i", "j", F.col("count").cast("bigint").alias("n"), rho.alias(value))
+    if against is not None:
+        labels = F.array(*[F.lit(c) for c in columns])
+        return stat.select(F.element_at(labels, F.col("i") + 1).alias(xname),
+                           F.element_at(labels, F.col("j") + 1).alias(yname), "n", value)
     return _symmetric(stat, columns, [xname, yname], ["n", value])
 
 
