@@ -28,7 +28,7 @@ def is_object(v: Column) -> Column:
 
 def field(v: Column, path: str) -> Column:
     """The variant at a JSON path; SQL null when the path is absent."""
-    return F.variant_get(v, path)
+    return F.variant_get(v, path, "variant")
 
 
 def is_present(v: Column, path: str) -> Column:
