@@ -46,6 +46,6 @@ def utf8_text(c) -> Column:
 
 def percent_text(c, decimals: int = 2) -> Column:
     """A fraction as a percentage string: 0.71234 -> '71.23%'; halves round away from zero."""
-    scaled = F.round(_col(c).cast("decimal(38,18)") * 100, decimals)
+    scaled = F.round(_col(c).cast("decimal(38,18)") * 100, decimals).cast(f"decimal(38,{decimals})")
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.format_string(f"%.{decimals}f", scaled), F.lit("%")))
+        F.concat(scaled.cast("string"), F.lit("%")))

@@ -39,6 +39,8 @@ VOCABULARY_COLUMNS = ["traffic_control_device", "weather_condition", "lighting_c
 # The 13 model features in order: five accident fields, then the eight road fields.
 FEATURES = ACCIDENT_TEXT + ACCIDENT_NUMBERS + ROAD_FIELDS
 MESSAGE_ID = ["topic", "partition", "offset"]
+# Columns replaced by vocabulary codes: the accident's crash type and label, and the road fields.
+CODED_COLUMNS = ["first_crash_type", "crash_type"] + ROAD_FIELDS
 
 
 # ---------------------------------------------------------------- crash topics
@@ -111,28 +113,23 @@ def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
     missing = F.when(accident, ~_all([present[n] for n in ACCIDENT_TEXT + ACCIDENT_NUMBERS])) \
         .otherwise(~_all([present[n] for n in ROAD_FIELDS]))
     bad_number = accident & ~_all([J.is_integral(j, f"$.accident_data.{n}") for n in ACCIDENT_NUMBERS])
-    # Category fields checked per side; crash_type only when present.
     label_present = J.is_present(j, "$.accident_data.crash_type")
-    cats = F.when(accident, F.array(
-        F.struct(F.lit("first_crash_type").alias("c"), F.col("first_crash_type").alias("v")),
-        F.when(label_present, F.struct(F.lit("crash_type").alias("c"), F.col("crash_type").alias("v")))))\
-        .otherwise(F.array(*[F.struct(F.lit(n).alias("c"), F.col(n).alias("v")) for n in ROAD_FIELDS]))
     structural = (F.when(F.col("key_text").isNull(), "no_key")
                   .when(~F.col("__object"), "bad_json")
                   .when(~F.col("parsed"), "no_payload")
                   .when(missing, "missing_field")
                   .when(bad_number, "bad_number"))
-    staged = decoded.withColumn("__structural", structural)
-    lookups = (staged.where(F.col("__structural").isNull())
-               .select(*MESSAGE_ID, F.explode(F.filter(cats, lambda s: s.isNotNull())).alias("__cat"))
-               .select(*MESSAGE_ID, F.col("__cat.c").alias("column_name"), F.col("__cat.v").alias("value")))
-    coded = lookups.join(vocab, ["column_name", "value"], "left")
-    per_message = coded.groupBy(*MESSAGE_ID).agg(
-        F.max(F.col("code").isNull()).alias("__unknown"),
-        *[F.max(F.when(F.col("column_name") == n, F.col("code"))).alias(f"{n}__code")
-          for n in ["first_crash_type", "crash_type"] + ROAD_FIELDS])
-    out = staged.join(per_message, MESSAGE_ID, "left")
-    reason = F.coalesce(F.col("__structural"), F.when(F.col("__unknown"), F.lit("unknown_value")))
+    out = decoded.withColumn("__structural", structural).withColumn("__label_present", label_present)
+    # One lookup per category column: a join with that column's slice of the
+    # vocabulary.  No aggregation is involved, so the same plan runs on a stream.
+    for name in CODED_COLUMNS:
+        codes = vocab.where(F.col("column_name") == name).select(
+            F.col("value").alias(f"{name}__value"), F.col("code").alias(f"{name}__code"))
+        out = out.join(codes, out[name] == codes[f"{name}__value"], "left").drop(f"{name}__value")
+    unknown = F.when(accident, F.col("first_crash_type__code").isNull()
+                     | (F.col("__label_present") & F.col("crash_type__code").isNull())) \
+        .otherwise(~_all([F.col(f"{n}__code").isNotNull() for n in ROAD_FIELDS]))
+    reason = F.coalesce(F.col("__structural"), F.when(unknown, F.lit("unknown_value")))
     return out.withColumn("reason", reason)
 
 
