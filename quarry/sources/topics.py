@@ -24,26 +24,29 @@ LOG_SCHEMA = T.StructType([
 
 
 def as_messages(df: DataFrame, topic, key, value, partitions: int = 1) -> DataFrame:
-    """Messages (topic, key bytes, value bytes, timestamp) ready to publish.
+    """Messages with a broker's columns, ready to publish.
 
     ``key`` and ``value`` are text columns written as UTF-8.  The partition is
     a hash of the key, so one key's messages stay in one partition, as with a
-    broker's default partitioner.
+    broker's default partitioner.  A file log has no broker to assign offsets:
+    ``offset`` is unique and increasing within each writing task, which keeps
+    (topic, partition, offset) a message identity.
     """
     key_bytes = F.encode(key, "UTF-8")
-    return df.select(F.encode(value, "UTF-8").alias("value"), key_bytes.alias("key"),
+    return df.select(key_bytes.alias("key"), F.encode(value, "UTF-8").alias("value"),
                      (topic if not isinstance(topic, str) else F.lit(topic)).alias("topic"),
                      F.pmod(F.xxhash64(key_bytes), F.lit(partitions)).cast("int").alias("partition"),
-                     F.current_timestamp().alias("timestamp"))
+                     F.monotonically_increasing_id().alias("offset"),
+                     F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
 def publish(messages: DataFrame, log: str, fmt: str = "files", options: dict | None = None) -> None:
-    """Append messages to a log: a folder of Parquet files per topic, or Kafka topics."""
+    """Append messages to a log: Parquet files with the broker's columns, or Kafka topics."""
     if fmt == "kafka":
         (messages.select("topic", "key", "value").write.format("kafka")
          .options(**(options or {})).save())
         return
-    (messages.write.mode("append").partitionBy("topic").parquet(log))
+    messages.select(*LOG_SCHEMA.names).write.mode("append").parquet(log)
 
 
 def read_log(spark: SparkSession, log: str, topics: list[str] | None = None, fmt: str = "files",
@@ -54,7 +57,7 @@ def read_log(spark: SparkSession, log: str, topics: list[str] | None = None, fmt
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.option("startingOffsets", "earliest").load()
-    df = spark.read.parquet(log)
+    df = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(log)
     return df.where(F.col("topic").isin(*topics)) if topics else df
 
 
@@ -66,7 +69,7 @@ def subscribe(spark: SparkSession, log: str, topics: list[str] | None = None, fm
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
         return reader.option("startingOffsets", "earliest").load()
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(log)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.plans import feeds
+from quarry.plans import exports, feeds
+from quarry.sources import topics
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 from quarry.streaming import pairing
@@ -79,8 +80,10 @@ def _vocabulary_once(spark: SparkSession, source: str, folder: str) -> DataFrame
     return spark.read.parquet(path)
 
 
-def _checked_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None):
-    stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
+def _checked_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None,
+                    stream: DataFrame | None = None):
+    if stream is None:
+        stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
     vocab = _vocabulary_once(spark, source, folder)
     return feeds.check_messages(feeds.decode_envelopes(stream), vocab)
 
@@ -126,17 +129,30 @@ def enriched_rows(pairs: DataFrame) -> DataFrame:
 
 
 def processed_messages(enriched: DataFrame) -> DataFrame:
-    """One processed-topic message per pair: key text and ``{"features": {...}, "label": ...}``."""
+    """One processed-topic message per pair: key text and ``{"features": {...}, "label": ...}``.
+
+    The accident message's partition and offset position the derived message,
+    so (partition, offset) stays unique in the processed log.
+    """
     value = F.to_json(F.struct(F.struct(*[F.col(c) for c in feeds.FEATURES]).alias("features"), F.col("label")),
                       {"ignoreNullFields": "false"})
     return enriched.select(F.encode("key_text", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
-                           F.lit(feeds.PROCESSED_TOPIC).alias("topic"), F.current_timestamp().alias("timestamp"))
+                           F.lit(feeds.PROCESSED_TOPIC).alias("topic"),
+                           F.col("accident_partition").alias("partition"), F.col("accident_offset").alias("offset"),
+                           F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
 def stream_enrich_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                       delay: str = PAIR_LATENESS) -> DataFrame:
-    """Pair and encode the crash topics as a stream; publish processed messages; return enriched rows."""
-    checked = _checked_stream(spark, source, folder, max_files_per_trigger)
+                       delay: str = PAIR_LATENESS, stream: DataFrame | None = None,
+                       publish_drained: bool = False) -> DataFrame:
+    """Pair and encode the crash topics as a stream; publish processed messages; return enriched rows.
+
+    ``stream``: the crash log as a stream; by default ``crash_feed`` in ``source``.
+    Processed messages go to ``<folder>/processed_log``.  With
+    ``publish_drained`` (a finished replay), pairs found when draining the end
+    of the log are published too.
+    """
+    checked = _checked_stream(spark, source, folder, max_files_per_trigger, stream)
     rejects = checked.where(F.col("reason").isNotNull()).select(*feeds.MESSAGE_ID, "reason")
     pairs = pairing.pair_stream(_accepted_with_payload(checked), feeds.PAIR_TTL_SECONDS, delay)
 
@@ -145,7 +161,7 @@ def stream_enrich_into(spark: SparkSession, source: str, folder: str, max_files_
         enriched = enriched_rows(batch).persist()
         enriched.write.mode("overwrite").parquet(f"{folder}/enriched/batch={batch_id}")
         processed_messages(enriched).write.mode("overwrite").parquet(
-            f"{folder}/processed_log/topic={feeds.PROCESSED_TOPIC}/batch={batch_id}")
+            f"{folder}/processed_log/batch={batch_id}")
         enriched.unpersist()
 
     main = (pairs.writeStream.foreachBatch(publish).option("checkpointLocation", f"{folder}/checkpoints/pairs")
@@ -153,6 +169,9 @@ def stream_enrich_into(spark: SparkSession, source: str, folder: str, max_files_
     for q in (main, _sink(rejects, folder, "rejects")):
         run_to_end(q)
     drained = enriched_rows(pairing.drain(spark, f"{folder}/checkpoints/pairs", feeds.PAIR_TTL_SECONDS))
+    if publish_drained:
+        drained = drained.persist()
+        processed_messages(drained).write.mode("overwrite").parquet(f"{folder}/processed_log/batch=end")
     try:
         streamed = spark.read.parquet(f"{folder}/enriched").drop("batch")
     except Exception as err:
@@ -170,18 +189,49 @@ def stream_enrich(spark: SparkSession, source: str) -> DataFrame:
 # -------------------------------------------------------------------- training
 
 def stream_train_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                      delay_seconds: int = 3600, drain: bool = True) -> DataFrame:
-    """Run the rolling trainer over the processed topic; metrics history (drained at the end of the log)."""
+                      delay_seconds: int = 3600, drain: bool = True, stream: DataFrame | None = None) -> DataFrame:
+    """Run the rolling trainer over the processed topic; metrics history (drained at the end of the log).
+
+    ``stream``: the processed log as a stream; by default ``feature_feed`` in ``source``.
+    """
     trainer = RollingTrainer(spark, folder, feeds.FEATURES, feeds.WINDOW_SIZE, delay_seconds)
-    stream = table_stream(spark, source, "feature_feed", max_files_per_trigger)
+    return _train(trainer, spark, source, max_files_per_trigger, stream, "drain" if drain else "none")
+
+
+def _train(trainer: RollingTrainer, spark: SparkSession, source: str, max_files_per_trigger: int | None,
+           stream: DataFrame | None, end: str) -> DataFrame:
+    if stream is None:
+        stream = table_stream(spark, source, "feature_feed", max_files_per_trigger)
     accepted = feeds.decode_features(stream).where(F.col("status") == "ok") \
         .select("ts", "partition", "offset", *feeds.FEATURES, "label")
     q = (accepted.writeStream.foreachBatch(lambda df, i: trainer.step(df, i))
-         .option("checkpointLocation", f"{folder}/checkpoints/train").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{trainer.folder}/checkpoints/train").trigger(availableNow=True).start())
     run_to_end(q)
-    return trainer.drained() if drain else trainer.history()
+    if end == "finish":
+        return trainer.finish()
+    return trainer.drained() if end == "drain" else trainer.history()
 
 
 def stream_train(spark: SparkSession, source: str) -> DataFrame:
     """Cumulative in-sample metrics after every refit, from the processed topic read as a stream."""
     return stream_train_into(spark, source, run_folder(spark, "crash_stream_train"))
+
+
+# ----------------------------------------------------------------- whole chain
+
+def end_to_end(spark: SparkSession, source: str) -> DataFrame:
+    """Publish both crash slices, pair and encode them as a stream, train on the processed topic.
+
+    Returns the model page's metrics history: cumulative in-sample metrics after
+    every refit.  The latest snapshot is also written as JSON under the run's
+    ``train/latest`` folder, where the model page reads it.
+    """
+    folder = run_folder(spark, "crash_stream_end_to_end")
+    crashes = read_table(spark, source, "crashes")
+    log = f"{folder}/crash_log"
+    topics.publish(exports.crash_messages(crashes), log)
+    crash_stream = topics.subscribe(spark, log, [feeds.ACCIDENT_TOPIC, feeds.ROAD_TOPIC])
+    stream_enrich_into(spark, source, folder, stream=crash_stream, publish_drained=True)
+    processed = topics.subscribe(spark, f"{folder}/processed_log", [feeds.PROCESSED_TOPIC])
+    trainer = RollingTrainer(spark, f"{folder}/train", feeds.FEATURES, feeds.WINDOW_SIZE)
+    return _train(trainer, spark, source, None, processed, "finish")

@@ -116,12 +116,25 @@ class RollingTrainer:
     def history(self) -> DataFrame:
         """Metrics after every fit committed so far."""
         try:
-            return self.spark.read.parquet(f"{self.folder}/history").drop("epoch")
+            cols = [c.split()[0] for c in _HISTORY_SCHEMA.split(", ")]
+            return self.spark.read.parquet(f"{self.folder}/history").select(*cols)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER" in str(err):
                 return self.spark.createDataFrame([], _HISTORY_SCHEMA)
             raise
 
+    def finish(self) -> DataFrame:
+        """End of a finished log: commit the metrics of rows still waiting and the latest snapshot."""
+        _, numbered, history, _, _, _ = self._advance(
+            self.spark.createDataFrame([], self.row_schema), 1 << 62, final=True)
+        if history is not None:
+            history.write.mode("overwrite").parquet(f"{self.folder}/history/epoch=end")
+        done = self.history()
+        last = done.orderBy(F.desc("seq")).first()
+        if last is not None:
+            write_json_record(self.spark, f"{self.folder}/latest", _snapshot(last.asDict()))
+        return done
+
     def drained(self) -> DataFrame:
         """Committed metrics plus those of rows still waiting, as if the log had ended (nothing written)."""
         _, numbered, history, _, _, _ = self._advance(
