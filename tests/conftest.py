@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 
 from quarry.session import build_session
 
-TABLES = ["crashes", "crash_feed", "feature_feed", "crimes", "students", "run_reports"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,44 +33,3 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duck(source: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(source, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, datetime.date):
-        return datetime.datetime(v.year, v.month, v.day)
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
-    return v
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.astype(object).where(df.notna(), None).itertuples(index=False):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same(spark_df, expected: pd.DataFrame):
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns)
-    assert rows_of(got) == rows_of(expected)
