@@ -13,19 +13,26 @@ CRASH_DATE_FORMATS = (
 )
 
 
+# Optional sign, digits, optional fraction (or a bare fraction such as '.5').
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def text_to_int(c) -> Column:
-    """Read text as a decimal number and truncate it toward zero.
+    """Read text as a plain decimal number and truncate it toward zero.
 
     ``'12'``, ``'12.0'`` and ``'12.7'`` give 12; surrounding white space is
-    ignored; ``'None'``, empty text, other non-numbers, null and values outside
-    the int range give null.  Going through a wide decimal keeps the truncation
-    exact and never raises under ANSI mode.
+    ignored; ``'None'``, empty text, exponent forms such as ``'1e2'``, other
+    non-numbers, null and values outside the int range give null.  Going
+    through a wide decimal keeps the truncation exact and never raises under
+    ANSI mode.
     """
-    return F.trim(_col(c).cast("string")).try_cast("decimal(38,10)").try_cast("int")
+    text = F.trim(_col(c).cast("string"))
+    plain = text.rlike(PLAIN_DECIMAL)
+    return F.when(plain, text.try_cast("decimal(38,10)").try_cast("int"))
 
 
 def parse_local_timestamp(c, formats=CRASH_DATE_FORMATS) -> Column:

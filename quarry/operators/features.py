@@ -42,8 +42,10 @@ def one_hot_stages(columns: list[str], suffix: str = "_vec") -> list:
     return [
         StringIndexer(inputCols=columns, outputCols=idx_cols, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
+        # The indexer's extra "unknown" index is the last category, so dropping
+        # the last slot leaves one slot per known value and unknowns all zeros.
         OneHotEncoder(inputCols=idx_cols, outputCols=[c + suffix for c in columns], dropLast=True,
-                      handleInvalid="keep"),
+                      handleInvalid="error"),
     ]
 
 

@@ -218,17 +218,17 @@ def event_distinct_approx(spark: SparkSession, source: str) -> DataFrame:
 
 SENTINEL_CAST_SQL = """
 SELECT OBJECTID,
-       TRY_CAST(trunc(TRY_CAST(trim(OCC_DAY) AS DECIMAL(38, 10))) AS INTEGER) AS OCC_DAY,
-       TRY_CAST(trunc(TRY_CAST(trim(OCC_HOUR) AS DECIMAL(38, 10))) AS INTEGER) AS OCC_HOUR
+       CASE WHEN regexp_full_match(trim(OCC_DAY), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_DAY) AS DECIMAL(38, 10))) AS INTEGER) END AS OCC_DAY,
+       CASE WHEN regexp_full_match(trim(OCC_HOUR), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_HOUR) AS DECIMAL(38, 10))) AS INTEGER) END AS OCC_HOUR
 FROM crimes
 """
 
 CLEAN_SQL = """
 WITH c AS (
   SELECT OBJECTID, OCC_MONTH,
-         TRY_CAST(trunc(TRY_CAST(trim(OCC_DAY) AS DECIMAL(38, 10))) AS INTEGER) AS OCC_DAY,
+         CASE WHEN regexp_full_match(trim(OCC_DAY), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_DAY) AS DECIMAL(38, 10))) AS INTEGER) END AS OCC_DAY,
          OCC_DOW,
-         TRY_CAST(trunc(TRY_CAST(trim(OCC_HOUR) AS DECIMAL(38, 10))) AS INTEGER) AS OCC_HOUR,
+         CASE WHEN regexp_full_match(trim(OCC_HOUR), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_HOUR) AS DECIMAL(38, 10))) AS INTEGER) END AS OCC_HOUR,
          DIVISION, PREMISES_TYPE, HOOD_158, MCI_CATEGORY
   FROM crimes)
 SELECT * FROM c WHERE OCC_DAY IS NOT NULL AND OCC_HOUR IS NOT NULL
@@ -266,7 +266,7 @@ LEFT JOIN cells ON cells.label = a.c AND cells.predicted = b.c
 
 HOUR_WEEKDAY_PIVOT_SQL = """
 WITH r AS (
-  SELECT TRY_CAST(trunc(TRY_CAST(trim(OCC_HOUR) AS DECIMAL(38, 10))) AS INTEGER) AS hour,
+  SELECT CASE WHEN regexp_full_match(trim(OCC_HOUR), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_HOUR) AS DECIMAL(38, 10))) AS INTEGER) END AS hour,
          trim(OCC_DOW) AS dow FROM crimes)
 SELECT hour,
        nullif(count(*) FILTER (WHERE dow = 'Sunday'), 0) AS sunday,
