@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.profile import present
+from quarry.session import materialize
 
 
 def contingency_cells(df: DataFrame, columns: list[str], label: str) -> DataFrame:
@@ -25,14 +26,15 @@ def contingency_cells(df: DataFrame, columns: list[str], label: str) -> DataFram
                       for c in columns])
     long = (df.select(F.col(label).cast("string").alias("label"), F.inline(pairs))
             .where(F.col("value").isNotNull() & F.col("label").isNotNull()))
-    cells = long.groupBy("column_name", "value", "label").agg(F.count(F.lit(1)).alias("n"))
+    cells = materialize(long.groupBy("column_name", "value", "label").agg(F.count(F.lit(1)).alias("n")))
     xs = cells.select("column_name", "value").distinct()
     ys = cells.select("column_name", "label").distinct()
     # The label side holds (columns x label levels) rows; the runtime planner
     # broadcasts it when small and splits a skewed column otherwise.
     grid = xs.join(ys, "column_name")
-    return (grid.join(cells, ["column_name", "value", "label"], "left")
-            .select("column_name", "value", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    return materialize(grid.join(cells, ["column_name", "value", "label"], "left")
+                       .select("column_name", "value", "label",
+                               F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
 def chi_square(cells: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def _pair_cells(df: DataFrame, columns: list[str], diagonal: bool,
         F.col(columns[a]).cast("double").alias("x"), F.col(columns[b]).cast("double").alias("y")))
         for a, b in pairs]
     long = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("s")).select("s.*")
-    return long.groupBy("i", "j", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(long.groupBy("i", "j", "x", "y").agg(F.count(F.lit(1)).alias("n")))
 
 
 def _average_ranks(cells: DataFrame, side: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import materialize
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 
@@ -73,7 +75,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> Da
     """
     values = (long_form(df.select(*[_numeric_value(df, c).alias(c) for c in columns]), columns,
                         "double").where(F.col("value").isNotNull()))
-    positions = value_positions(values)
+    positions = materialize(value_positions(values))
     sizes = positions.groupBy("column_name").agg(F.sum("n").alias("count"))
     # One row per (column, prob, side): a bounded table of lookups.
     targets = (sizes.where(F.col("count") > 0)
@@ -122,7 +124,7 @@ def categorical_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     tops = counted.groupBy("column_name").agg(
         F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"),
         F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value").alias("v"))).alias("top"))
-    all_cols = df.agg(F.count(F.lit(1))).select(
+    all_cols = df.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
     return (all_cols.join(tops, "column_name", "left")
             .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

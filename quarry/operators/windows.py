@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.logistic import fit_dense, predict_dense
 from quarry.operators.ordering import running_sums
+from quarry.session import materialize
 from quarry.shipping import ship_package
 
 CELLS = ["tn", "fp", "fn", "tp"]
@@ -23,7 +24,7 @@ CELLS = ["tn", "fp", "fn", "tp"]
 
 def window_sums(rows: DataFrame, value_cols: list[str], size: int = 100) -> DataFrame:
     """For each seq, the sum of each value column over seq max(1, seq-size+1)..seq."""
-    cum = running_sums(rows.select("seq", *value_cols), ["seq"], value_cols)
+    cum = materialize(running_sums(rows.select("seq", *value_cols), ["seq"], value_cols))
     shifted = cum.select((F.col("seq") + size).alias("seq"),
                          *[F.col(c + "_cum").alias(c + "_prev") for c in value_cols])
     joined = cum.join(shifted, "seq", "left")
@@ -82,6 +83,7 @@ def cumulative_metrics(predicted: DataFrame, size: int = 100, windows: DataFrame
     per_window = window_sums(confusion_indicators(predicted), CELLS, size)
     if windows is not None:
         per_window = per_window.join(windows.select("seq"), "seq")
+    per_window = materialize(per_window)
     totals = running_sums(per_window, ["seq"], CELLS)
     return metrics_from_totals(totals.select("seq", *[F.col(c + "_cum").alias(c) for c in CELLS]))
 

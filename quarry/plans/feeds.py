@@ -21,6 +21,7 @@ from quarry.operators import logistic, pairing, windows
 from quarry.operators.features import sorted_vocabulary
 from quarry.operators.ordering import sequence_numbers
 from quarry.plans.crashes import LABEL_ORDER
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 ACCIDENT_TOPIC = "accidents_info"
@@ -101,6 +102,11 @@ def vocabulary(spark: SparkSession, source: str) -> DataFrame:
     return vocabulary_of(read_table(spark, source, "crashes"))
 
 
+def vocabulary_table(spark: SparkSession, source: str) -> DataFrame:
+    """The vocabulary computed once (one scan of the crash table) for repeated lookups."""
+    return materialize(vocabulary(spark, source))
+
+
 def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
@@ -134,8 +140,7 @@ def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def checked_feed(spark: SparkSession, source: str) -> DataFrame:
-    crashes = read_table(spark, source, "crashes")
-    return check_messages(decode_envelopes(crash_feed(spark, source)), vocabulary_of(crashes))
+    return check_messages(decode_envelopes(crash_feed(spark, source)), vocabulary_table(spark, source))
 
 
 def rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -240,7 +245,8 @@ def numbered_training_rows(decoded: DataFrame) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, source: str) -> DataFrame:
-    return numbered_training_rows(feature_decode(spark, source))
+    """Accepted processed messages numbered in time order, computed once for reuse."""
+    return materialize(numbered_training_rows(feature_decode(spark, source)))
 
 
 def count_window(spark: SparkSession, source: str) -> DataFrame:

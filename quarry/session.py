@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -69,3 +70,16 @@ def stable_folder(spark: SparkSession, name: str, source: str) -> str:
 def source_tag(source: str) -> str:
     """Short stable tag of an input location, for catalog names."""
     return hashlib.sha1(source.encode("utf-8")).hexdigest()[:8]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a reused intermediate once and cut its lineage (a reliable checkpoint).
+
+    Used for small derived tables (cell counts, vocabularies, numbered rows)
+    that later steps read several times: without it every reference, and
+    every action an operator runs internally, would recompute them from the
+    base table.  The data is written under the checkpoint directory, shared
+    storage on a cluster, so it survives the loss of an executor.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
