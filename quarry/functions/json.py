@@ -76,3 +76,38 @@ def is_number(v: Column, path: str) -> Column:
 def double_field(v: Column, path: str) -> Column:
     """A JSON number as a double; null when absent, null or not a number."""
     return F.when(is_number(v, path), F.try_variant_get(v, path, "double"))
+
+
+# Field-at-a-time helpers: look a field up once (``field_of``), keep it as a
+# column, and derive presence, kind and value from that column.
+
+def field_of(obj: Column, name: str) -> Column:
+    """The variant of one field of a JSON object; SQL null when absent."""
+    return F.variant_get(obj, f"$.{name}", "variant")
+
+
+def present_variant(fv: Column) -> Column:
+    return fv.isNotNull()
+
+
+def integral_variant(fv: Column) -> Column:
+    """A JSON number with a whole value (its JSON text is an optional sign and digits)."""
+    return F.coalesce(F.to_json(fv).rlike(r"^-?[0-9]+$"), F.lit(False))
+
+
+def string_variant(fv: Column) -> Column:
+    return F.coalesce(F.to_json(fv).startswith('"'), F.lit(False))
+
+
+def null_variant(fv: Column) -> Column:
+    return F.coalesce(F.is_variant_null(fv), F.lit(False))
+
+
+def int_of(fv: Column) -> Column:
+    """The field as an int when it is an integral JSON number within int range, else null."""
+    return F.when(integral_variant(fv), F.try_variant_get(fv, "$", "int"))
+
+
+def string_of(fv: Column) -> Column:
+    """The exact text of a JSON string field, else null."""
+    return F.when(string_variant(fv), F.variant_get(fv, "$", "string"))

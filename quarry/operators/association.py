@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import running_sums
 from quarry.operators.profile import present
 from quarry.session import materialize
 
@@ -106,9 +107,9 @@ def _pair_cells(df: DataFrame, columns: list[str], diagonal: bool,
 def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     """Average rank of each distinct value of one side within its pair (ties share the mean)."""
     counted = cells.groupBy("i", "j", side).agg(F.sum("n").alias("m"))
-    w = Window.partitionBy("i", "j").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("m").over(w), F.lit(0))
-    return counted.select("i", "j", side, (before + (F.col("m") + 1) / 2.0).alias(f"r{side}"))
+    summed = running_sums(counted, [side], ["m"], group_cols=["i", "j"])
+    before = F.col("m_cum") - F.col("m")
+    return summed.select("i", "j", side, (before + (F.col("m") + 1) / 2.0).alias(f"r{side}"))
 
 
 def _symmetric(stat: DataFrame, columns: list[str], names: list[str], carry: list[str]) -> DataFrame:

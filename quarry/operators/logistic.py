@@ -9,17 +9,20 @@ Two forms share the maths:
 
 * ``fit_dense`` fits small in-memory blocks (a count window of 100 rows) with
   NumPy, inside executor tasks;
-* ``fit_table`` fits a whole table: each iteration is one Spark aggregation of
-  the gradient and Hessian (a (d+1)^2 sum), so only a tiny matrix reaches the
-  driver however many rows there are.
+* ``fit_table`` fits a whole table: each iteration is one distributed pass
+  summing the gradient and Hessian, so only a tiny matrix reaches the driver
+  however many rows there are.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.shipping import ship_package
+
 
 def _softplus(z):
     return np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z)))
@@ -66,40 +69,51 @@ def predict_dense(theta: np.ndarray, x: np.ndarray) -> np.ndarray:
     return (x @ theta[:-1] + theta[-1] > 0).astype(np.int64)
 
 
-def _margin(features: list[str], theta: np.ndarray) -> Column:
-    z = F.lit(float(theta[-1]))
-    for name, coef in zip(features, theta[:-1]):
-        z = z + F.col(name).cast("double") * F.lit(float(coef))
-    return z
+def _partition_sums(theta: np.ndarray, d: int):
+    """Per partition: loss, gradient and Hessian contributions at ``theta`` (NumPy on Arrow batches)."""
+    def contribute(batches):
+        loss, grad, hess = 0.0, np.zeros(d + 1), np.zeros((d + 1, d + 1))
+        for pdf in batches:
+            x = pdf[[f"x{i}" for i in range(d)]].to_numpy(dtype=float)
+            y = pdf["y"].to_numpy(dtype=float)
+            xt = np.hstack([x, np.ones((len(x), 1))])
+            z = xt @ theta
+            p = 0.5 * (1.0 + np.tanh(0.5 * z))
+            loss += float(np.sum(_softplus(z) - y * z))
+            grad += xt.T @ (p - y)
+            hess += (xt * (p * (1.0 - p))[:, None]).T @ xt
+        yield pd.DataFrame({"part": [np.concatenate([[loss], grad, hess.ravel()]).tolist()]})
+    return contribute
 
 
 def fit_table(df: DataFrame, features: list[str], label: str, tol: float = 1e-11,
               max_iter: int = 50) -> np.ndarray:
-    """Newton iterations where each gradient/Hessian is one distributed aggregation."""
+    """Newton iterations over a table of any size.
+
+    Each iteration is one pass: every partition adds up its rows' loss,
+    gradient and Hessian with NumPy (Arrow batches), and Spark sums the
+    partition vectors position by position, so the driver receives a single
+    vector of (d+1)^2 + d + 2 numbers whatever the row count.
+    """
     d = len(features)
-    cols = [F.col(c).cast("double") for c in features] + [F.lit(1.0)]
-    rows = df.select(*[c.alias(f"x{i}") for i, c in enumerate(cols[:-1])],
+    rows = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)],
                      F.col(label).cast("double").alias("y")).persist()
-    xs = [F.col(f"x{i}") for i in range(d)] + [F.lit(1.0)]
     ridge = np.ones(d + 1)
     ridge[-1] = 0.0
     theta = np.zeros(d + 1)
+    size = 1 + (d + 1) + (d + 1) ** 2
+    ship_package()
     try:
         def evaluate(th):
-            z = _margin([f"x{i}" for i in range(d)], th)
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-            q = p * (F.lit(1.0) - p)
-            aggs = [F.sum(F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - F.col("y") * z).alias("loss")]
-            aggs += [F.sum((p - F.col("y")) * xs[j]).alias(f"g{j}") for j in range(d + 1)]
-            aggs += [F.sum(q * xs[j] * xs[k]).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
-            r = rows.agg(*aggs).first()
-            g = np.array([r[f"g{j}"] or 0.0 for j in range(d + 1)]) + ridge * th
-            h = np.zeros((d + 1, d + 1))
-            for j in range(d + 1):
-                for k in range(j, d + 1):
-                    h[j, k] = h[k, j] = r[f"h{j}_{k}"] or 0.0
+            parts = rows.mapInPandas(_partition_sums(th, d), "part array<double>")
+            summed = (parts.select(F.posexplode("part").alias("pos", "v")).groupBy("pos")
+                      .agg(F.sum("v").alias("v")).collect())
+            total = np.zeros(size)
+            for r in summed:
+                total[r.pos] = r.v
+            loss, g, h = total[0], total[1:d + 2], total[d + 2:].reshape(d + 1, d + 1)
             w = th[:-1]
-            return (r["loss"] or 0.0) + 0.5 * float(w @ w), g, h + np.diag(ridge)
+            return loss + 0.5 * float(w @ w), g + ridge * th, h + np.diag(ridge)
 
         value, grad, hess = evaluate(theta)
         for _ in range(max_iter):

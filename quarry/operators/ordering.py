@@ -74,13 +74,40 @@ def sequence_numbers(df: DataFrame, order_cols: list[str], name: str = "seq", st
             .drop(BUCKET, "__local", "__off___n"))
 
 
+def _with_group_buckets(df: DataFrame, group_cols: list[str], lead: str,
+                        rows_per_bucket: int) -> DataFrame:
+    """Range buckets on the leading order column within each group.
+
+    For a few groups (columns of a table, pairs of columns) whose sizes may be
+    very uneven: bounds come from one grouped ``percentile_approx`` (a
+    mergeable sketch, so a large group is never gathered in one task), giving
+    every group the same number of buckets.
+    """
+    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    buckets = max(1, math.ceil(largest / rows_per_bucket))
+    if buckets == 1:
+        return df.withColumn(BUCKET, F.lit(0))
+    key = _key_expr(df, lead)
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = (df.select(*group_cols, key.alias("__k")).groupBy(*group_cols)
+              .agg(F.percentile_approx("__k", probs, 1000 * buckets).alias("__bounds")))
+    # One row per group with a short array: a bounded broadcast.
+    joined = df.join(F.broadcast(bounds), group_cols)
+    return (joined.withColumn(BUCKET, F.size(F.filter("__bounds", lambda b: b < key)))
+            .drop("__bounds"))
+
+
 def running_sums(df: DataFrame, order_cols: list[str], value_cols: list[str], suffix: str = "_cum",
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = ROWS_PER_BUCKET, group_cols: list[str] | None = None) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` in the order of ``order_cols``.
 
-    The order must be total (ties in the full key are summed in an arbitrary
-    but fixed order within a bucket).
+    With ``group_cols`` the sums restart in each group; meant for a handful of
+    groups (such as the columns of a table), each possibly very large.  The
+    order must be total (ties in the full key are summed in an arbitrary but
+    fixed order within a bucket).
     """
+    if group_cols:
+        return _grouped_running_sums(df, group_cols, order_cols, value_cols, suffix, rows_per_bucket)
     bucketed, _ = _with_buckets(df, order_cols[0], rows_per_bucket)
     totals = bucketed.groupBy(BUCKET).agg(*[F.sum(c).alias(c) for c in value_cols])
     offsets = _offsets(totals, value_cols)
@@ -89,3 +116,19 @@ def running_sums(df: DataFrame, order_cols: list[str], value_cols: list[str], su
     for c in value_cols:
         out = out.withColumn(c + suffix, F.sum(c).over(w) + F.col(f"__off_{c}"))
     return out.drop(BUCKET, *[f"__off_{c}" for c in value_cols])
+
+
+def _grouped_running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
+                          suffix: str, rows_per_bucket: int) -> DataFrame:
+    bucketed = _with_group_buckets(df, group_cols, order_cols[0], rows_per_bucket)
+    totals = bucketed.groupBy(*group_cols, BUCKET).agg(*[F.sum(c).alias(c) for c in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, BUCKET, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"__off_{c}")
+                                                   for c in value_cols])
+    w = (Window.partitionBy(*group_cols, BUCKET).orderBy(*order_cols)
+         .rowsBetween(Window.unboundedPreceding, 0))
+    # offsets: one row per (group, bucket), bounded by groups x buckets.
+    out = bucketed.join(F.broadcast(offsets), [*group_cols, BUCKET])
+    for c in value_cols:
+        out = out.withColumn(c + suffix, F.sum(c).over(w) + F.col(f"__off_{c}"))
+    return out.drop(BUCKET, *[f"__off_{c}" for c in value_cols])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ordering import running_sums
 from quarry.session import materialize
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -61,11 +62,12 @@ def value_positions(values: DataFrame, group_col: str = "column_name",
     """Count each distinct value per group and give its 0-based position range in sorted order.
 
     Output: group, value, n, before (values smaller than it) within the group.
-    The window runs over distinct values, not rows.
+    Works on distinct values, cut into range buckets within each group, so a
+    column with billions of distinct values is still spread over many tasks.
     """
     counted = values.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    return counted.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    summed = running_sums(counted, [value_col], ["n"], group_cols=[group_col])
+    return summed.select(group_col, value_col, "n", (F.col("n_cum") - F.col("n")).alias("before"))
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:

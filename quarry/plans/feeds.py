@@ -42,6 +42,8 @@ FEATURES = ACCIDENT_TEXT + ACCIDENT_NUMBERS + ROAD_FIELDS
 MESSAGE_ID = ["topic", "partition", "offset"]
 # Columns replaced by vocabulary codes: the accident's crash type and label, and the road fields.
 CODED_COLUMNS = ["first_crash_type", "crash_type"] + ROAD_FIELDS
+# Every field an accident or road payload may carry.
+PAYLOAD_FIELDS = ACCIDENT_TEXT + ACCIDENT_NUMBERS + ["crash_type"] + ROAD_FIELDS
 
 
 # ---------------------------------------------------------------- crash topics
@@ -61,26 +63,34 @@ def side_of(topic: Column) -> Column:
 
 
 def decode_envelopes(log: DataFrame) -> DataFrame:
-    """Typed fields of each crash message's envelope, plus parse flags kept for validation."""
+    """Typed fields of each crash message's envelope, plus parse flags kept for validation.
+
+    Each payload field is looked up once into a variant column ``__f_<name>``;
+    presence, kind and value are derived from it.
+    """
     v = J.parse_json_bytes(F.col("value"))
-    base = log.select("topic", "partition", "offset", F.col("key").cast("string").alias("key_text"),
-                      F.col("timestamp").alias("ts"), v.alias("__v"))
+    staged = log.select("topic", "partition", "offset", F.col("key").cast("string").alias("key_text"),
+                        F.col("timestamp").alias("ts"), v.alias("__v"))
     j = F.col("__v")
-    is_obj = J.is_object(j)
-    payload_ok = is_obj & J.is_object(J.field(j, "$.accident_data"))
-    sent = F.try_to_timestamp(J.string_field(j, "$.timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    staged = staged.select("*", J.is_object(j).alias("__object"),
+                           J.field_of(j, "timestamp").alias("__stamp"),
+                           J.field_of(j, "accident_data").alias("__payload"))
+    payload_ok = F.col("__object") & J.is_object(F.col("__payload"))
+    staged = staged.select("*", payload_ok.alias("parsed"),
+                           *[J.field_of(F.col("__payload"), n).alias(f"__f_{n}") for n in PAYLOAD_FIELDS])
+    sent = F.try_to_timestamp(J.string_of(F.col("__stamp")), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
 
     def text(name):
-        return F.when(payload_ok, J.string_field(j, f"$.accident_data.{name}")).alias(name)
+        return F.when(F.col("parsed"), J.string_of(F.col(f"__f_{name}"))).alias(name)
 
     def number(name):
-        return F.when(payload_ok, J.int_field(j, f"$.accident_data.{name}")).alias(name)
+        return F.when(F.col("parsed"), J.int_of(F.col(f"__f_{name}"))).alias(name)
 
-    return base.select(
+    return staged.select(
         "topic", "partition", "offset", "key_text", "ts", side_of(F.col("topic")).alias("side"),
-        is_obj.alias("__object"), payload_ok.alias("parsed"), F.when(is_obj, sent).alias("sent_at"),
+        "__object", "parsed", F.when(F.col("__object"), sent).alias("sent_at"),
         text("first_crash_type"), *[number(n) for n in ACCIDENT_NUMBERS], text("crash_type"),
-        *[text(n) for n in ROAD_FIELDS], "__v")
+        *[text(n) for n in ROAD_FIELDS], *[f"__f_{n}" for n in PAYLOAD_FIELDS])
 
 
 def envelope_decode(spark: SparkSession, source: str) -> DataFrame:
@@ -113,13 +123,12 @@ def _all(conditions: list[Column]) -> Column:
 
 def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
     """Decoded messages with ``reason`` (null when accepted) and vocabulary codes of their categories."""
-    j = F.col("__v")
     accident = F.col("side") == "accident"
-    present = {n: J.is_present(j, f"$.accident_data.{n}") for n in ACCIDENT_TEXT + ACCIDENT_NUMBERS + ROAD_FIELDS}
+    present = {n: J.present_variant(F.col(f"__f_{n}")) for n in PAYLOAD_FIELDS}
     missing = F.when(accident, ~_all([present[n] for n in ACCIDENT_TEXT + ACCIDENT_NUMBERS])) \
         .otherwise(~_all([present[n] for n in ROAD_FIELDS]))
-    bad_number = accident & ~_all([J.is_integral(j, f"$.accident_data.{n}") for n in ACCIDENT_NUMBERS])
-    label_present = J.is_present(j, "$.accident_data.crash_type")
+    bad_number = accident & ~_all([J.integral_variant(F.col(f"__f_{n}")) for n in ACCIDENT_NUMBERS])
+    label_present = present["crash_type"]
     structural = (F.when(F.col("key_text").isNull(), "no_key")
                   .when(~F.col("__object"), "bad_json")
                   .when(~F.col("parsed"), "no_payload")
@@ -215,23 +224,24 @@ def feature_feed(spark: SparkSession, source: str) -> DataFrame:
 def decode_features(log: DataFrame) -> DataFrame:
     """The 13 features and label of each processed message, with a status saying if it can train."""
     v = J.parse_json_bytes(F.col("value"))
-    base = log.select("partition", "offset", F.col("key").cast("string").alias("key_text"),
-                      F.col("timestamp").alias("ts"), v.alias("__v"))
+    staged = log.select("partition", "offset", F.col("key").cast("string").alias("key_text"),
+                        F.col("timestamp").alias("ts"), v.alias("__v"))
     j = F.col("__v")
-    feats_ok = J.is_object(j) & J.is_object(J.field(j, "$.features"))
-    values = [F.when(feats_ok, J.int_field(j, f"$.features.{n}")).alias(n) for n in FEATURES]
-    label_int = J.int_field(j, "$.label")
-    good_label = label_int.isNotNull() & label_int.isin(0, 1)
-    status = (F.when(~J.is_object(j), "bad_json")
-              .when(~J.is_object(J.field(j, "$.features")), "no_features")
-              .when(F.exists(F.array(*[J.int_field(j, f"$.features.{n}") for n in FEATURES]),
-                             lambda x: x.isNull()), "missing_feature")
-              .when(~J.is_present(j, "$.label") | J.is_json_null(j, "$.label"), "no_label")
-              .when(~good_label, "bad_label")
+    staged = staged.select("*", J.is_object(j).alias("__object"), J.field_of(j, "features").alias("__feats"),
+                           J.field_of(j, "label").alias("__label"))
+    feats_ok = F.col("__object") & J.is_object(F.col("__feats"))
+    staged = staged.select("*", feats_ok.alias("__feats_ok"),
+                           *[F.when(feats_ok, J.int_of(J.field_of(F.col("__feats"), n))).alias(n) for n in FEATURES],
+                           J.int_of(F.col("__label")).alias("__label_int"))
+    label_int = F.col("__label_int")
+    status = (F.when(~F.col("__object"), "bad_json")
+              .when(~F.col("__feats_ok"), "no_features")
+              .when(~_all([F.col(n).isNotNull() for n in FEATURES]), "missing_feature")
+              .when(F.col("__label").isNull() | J.null_variant(F.col("__label")), "no_label")
+              .when(~(label_int.isNotNull() & label_int.isin(0, 1)), "bad_label")
               .otherwise("ok"))
-    return base.select("partition", "offset", "key_text", "ts", *values, status.alias("status"), label_int.alias("__label")) \
-        .select("partition", "offset", "key_text", "ts", *FEATURES,
-                F.when(F.col("status") == "ok", F.col("__label")).alias("label"), "status")
+    return staged.select("partition", "offset", "key_text", "ts", *FEATURES,
+                         F.when(status == "ok", label_int).alias("label"), status.alias("status"))
 
 
 def feature_decode(spark: SparkSession, source: str) -> DataFrame:

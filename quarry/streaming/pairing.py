@@ -40,6 +40,9 @@ PAIR_SCHEMA = ("key_text string, accident_partition int, accident_offset bigint,
                "road_payload string")
 
 
+PAIR_COLUMNS = [c.split()[0] for c in PAIR_SCHEMA.split(", ")]
+
+
 def _pair_row(key, a: dict, b: dict) -> tuple:
     acc, road = (a, b) if a["side"] == "accident" else (b, a)
     return (key, acc["partition"], acc["offset"], acc["us"], acc["payload"],
@@ -57,7 +60,8 @@ def pair_handler(ttl_seconds: int):
                 pending = dict(zip(MESSAGE_FIELDS, saved[0:6]))
             buffer = [dict(zip(MESSAGE_FIELDS, m)) for m in (saved[6] or [])]
         for pdf in batches:
-            buffer.extend(pdf[MESSAGE_FIELDS].to_dict("records"))
+            cols = [pdf[f].tolist() for f in MESSAGE_FIELDS]
+            buffer.extend(dict(zip(MESSAGE_FIELDS, values)) for values in zip(*cols))
         watermark_us = state.getCurrentWatermarkMs() * 1000
         buffer.sort(key=lambda m: (m["us"], m["topic"], m["partition"], m["offset"]))
         ready = [m for m in buffer if m["us"] < watermark_us]
@@ -81,7 +85,8 @@ def pair_handler(ttl_seconds: int):
                           p.get("payload"), [tuple(m[f] for f in MESSAGE_FIELDS) for m in buffer]))
             wake_us = min([m["us"] for m in buffer] + ([pending["us"] + ttl] if pending else []))
             state.setTimeoutTimestamp(max(wake_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in PAIR_SCHEMA.split(", ")])
+        if out:
+            yield pd.DataFrame(out, columns=PAIR_COLUMNS)
 
     return handle
 
