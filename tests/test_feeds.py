@@ -56,6 +56,17 @@ def test_batch_pair_matches_sequential_rules(spark, request, which):
     assert len(expected) > 0
 
 
+@pytest.mark.parametrize("segment", [1, 3600, 86400 * 30])
+def test_pairing_does_not_depend_on_segment_size(spark, odd, segment):
+    from quarry.operators import pairing
+    accepted = feeds.checked_feed(spark, odd).where("reason IS NULL").select(
+        "key_text", "side", "ts", "topic", "partition", "offset")
+    got = [(r.key_text, r.accident_partition, r.accident_offset, r.road_partition, r.road_offset)
+           for r in pairing.pairs(pairing.mark_pairs(accepted, 60, segment_seconds=segment)).collect()]
+    expected, _ = _sequential_pairs(_accepted(spark, odd))
+    assert sorted(got) == sorted(expected)
+
+
 @pytest.mark.parametrize("which", SOURCES)
 def test_expired_and_pairs_cover_accepted(spark, request, which):
     source = request.getfixturevalue(which)
@@ -76,7 +87,7 @@ def test_expired_and_pairs_cover_accepted(spark, request, which):
 def test_pairing_known_cases(spark):
     # Made-up arrival logs for the pairing rules (seconds after a base time).
     import datetime as dt
-    from pyspark.sql import functions as F
+
     from quarry.operators import pairing
 
     base = dt.datetime(2025, 3, 1)
@@ -98,8 +109,8 @@ def test_pairing_known_cases(spark):
     got = {}
     for r in pairing.pairs(pairing.mark_pairs(df, 60)).collect():
         got.setdefault(r.key_text, []).append((r.accident_offset % 10, r.road_offset % 10))
+    got = {k: sorted(v) for k, v in got.items()}
     assert got == {"a": [(0, 1)], "c": [(1, 2)], "d": [(0, 1)], "e": [(0, 1), (2, 3)], "f": [(2, 1)]}
-    assert F is not None
 
 
 def _training(spark, source):
