@@ -17,10 +17,6 @@ from pyspark.sql import types as T
 from quarry.operators.ordering import running_sums
 from quarry.session import materialize
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-            T.DecimalType)
-
-
 def _is_floating(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))
 

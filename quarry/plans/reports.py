@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from quarry.operators import association, profile
 from quarry.plans import crashes as C
 
-REPORT_SCHEMA = "section string, column_name string, item string, value double, text string"
-
-
 def _rows(df: DataFrame, section: str, column_name, item, value=None, text=None) -> DataFrame:
     def as_col(c, kind):
         if c is None:

@@ -13,8 +13,6 @@ query continues the sequence from the last committed epoch.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +151,3 @@ def _snapshot(row: dict) -> dict:
             "recall": row["recall"], "f1": row["f1"],
             "confusion_matrix": [[row["tn"], row["fp"]], [row["fn"], row["tp"]]], "seq": row["seq"]}
 
-
-def snapshot_text(row: dict) -> str:
-    return json.dumps(_snapshot(row))
