@@ -96,7 +96,7 @@ def _block_fitter(features: list[str], size: int, block: int):
         x = pdf[features].to_numpy(dtype=float)
         y = pdf["label"].to_numpy(dtype=float)
         first, last = b * block + 1, (b + 1) * block
-        out, theta = [], None
+        out = []
         for end in range(len(seqs)):
             i = int(seqs[end])
             if i < first or i > last:
@@ -106,7 +106,9 @@ def _block_fitter(features: list[str], size: int, block: int):
             if wy.min() == wy.max():
                 continue
             wx = x[lo:end + 1]
-            theta = fit_dense(wx, wy, start=theta)
+            # Every window starts from zero, so a window's fit (and a prediction
+            # right at the boundary) never depends on how windows were grouped.
+            theta = fit_dense(wx, wy)
             pred = predict_dense(theta, wx)
             out.append((i, int(((wy == 0) & (pred == 0)).sum()), int(((wy == 0) & (pred == 1)).sum()),
                         int(((wy == 1) & (pred == 0)).sum()), int(((wy == 1) & (pred == 1)).sum())))

@@ -21,7 +21,7 @@ from quarry.operators import logistic, pairing, windows
 from quarry.operators.features import sorted_vocabulary
 from quarry.operators.ordering import sequence_numbers
 from quarry.plans.crashes import LABEL_ORDER
-from quarry.session import materialize
+from quarry.session import materialize, spread
 from quarry.sources.tables import read_table
 
 ACCIDENT_TOPIC = "accidents_info"
@@ -69,7 +69,7 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
     presence, kind and value are derived from it.
     """
     v = J.parse_json_bytes(F.col("value"))
-    staged = log.select("topic", "partition", "offset", F.col("key").cast("string").alias("key_text"),
+    staged = spread(log).select("topic", "partition", "offset", F.col("key").cast("string").alias("key_text"),
                         F.col("timestamp").alias("ts"), v.alias("__v"))
     j = F.col("__v")
     staged = staged.select("*", J.is_object(j).alias("__object"),
@@ -149,7 +149,9 @@ def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def checked_feed(spark: SparkSession, source: str) -> DataFrame:
-    return check_messages(decode_envelopes(crash_feed(spark, source)), vocabulary_table(spark, source))
+    """Every crash message decoded and checked, computed once (later steps read it several times)."""
+    checked = check_messages(decode_envelopes(crash_feed(spark, source)), vocabulary_table(spark, source))
+    return materialize(checked.drop(*[c for c in checked.columns if c.startswith("__f_")], "__v"))
 
 
 def rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -224,7 +226,7 @@ def feature_feed(spark: SparkSession, source: str) -> DataFrame:
 def decode_features(log: DataFrame) -> DataFrame:
     """The 13 features and label of each processed message, with a status saying if it can train."""
     v = J.parse_json_bytes(F.col("value"))
-    staged = log.select("partition", "offset", F.col("key").cast("string").alias("key_text"),
+    staged = spread(log).select("partition", "offset", F.col("key").cast("string").alias("key_text"),
                         F.col("timestamp").alias("ts"), v.alias("__v"))
     j = F.col("__v")
     staged = staged.select("*", J.is_object(j).alias("__object"), J.field_of(j, "features").alias("__feats"),
@@ -254,9 +256,19 @@ def numbered_training_rows(decoded: DataFrame) -> DataFrame:
     return sequence_numbers(ok, ["ts", "partition", "offset"], "seq", start=1)
 
 
+def decoded_features(spark: SparkSession, source: str) -> DataFrame:
+    """The decoded processed log, computed once.
+
+    Filtering on ``status`` right after decoding would let the optimizer push
+    the filter below the decoding projection and evaluate every field lookup
+    again inside it; reading a materialized table avoids that.
+    """
+    return materialize(feature_decode(spark, source))
+
+
 def training_rows(spark: SparkSession, source: str) -> DataFrame:
     """Accepted processed messages numbered in time order, computed once for reuse."""
-    return materialize(numbered_training_rows(feature_decode(spark, source)))
+    return materialize(numbered_training_rows(decoded_features(spark, source)))
 
 
 def count_window(spark: SparkSession, source: str) -> DataFrame:
@@ -289,7 +301,7 @@ def stream_train_batch(spark: SparkSession, source: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, source: str) -> DataFrame:
     """Coefficients of the L2 logistic model fitted on every accepted processed message."""
-    rows = feature_decode(spark, source).where(F.col("status") == "ok")
+    rows = decoded_features(spark, source).where(F.col("status") == "ok")
     theta = logistic.fit_table(rows, FEATURES, "label")
     terms = FEATURES + ["intercept"]
     return spark.createDataFrame([(t, float(c)) for t, c in zip(terms, theta)], "term string, coefficient double")

@@ -83,3 +83,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores before CPU-heavy per-row work.
+
+    A small input stored as one file is read by one task; parsing JSON in it
+    would then use one core.  Large inputs already have at least as many
+    partitions as cores and are left alone.  Streaming inputs are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -202,9 +202,8 @@ def _train(trainer: RollingTrainer, spark: SparkSession, source: str, max_files_
            stream: DataFrame | None, end: str) -> DataFrame:
     if stream is None:
         stream = table_stream(spark, source, "feature_feed", max_files_per_trigger)
-    accepted = feeds.decode_features(stream).where(F.col("status") == "ok") \
-        .select("ts", "partition", "offset", *feeds.FEATURES, "label")
-    q = (accepted.writeStream.foreachBatch(lambda df, i: trainer.step(df, i))
+    decoded = feeds.decode_features(stream)
+    q = (decoded.writeStream.foreachBatch(lambda df, i: trainer.step(df, i))
          .option("checkpointLocation", f"{trainer.folder}/checkpoints/train").trigger(availableNow=True).start())
     run_to_end(q)
     if end == "finish":

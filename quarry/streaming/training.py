@@ -94,7 +94,19 @@ class RollingTrainer:
         return pool, numbered, history, waiting, new_tail, (new_last, *totals[1:], max_us)
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch of accepted rows and commit its epoch (idempotent per batch id)."""
+        """Process one micro-batch of decoded rows and commit its epoch (idempotent per batch id).
+
+        The batch is cached before rows are filtered on their status, so the
+        decoding is not re-evaluated inside the filter.
+        """
+        batch = batch.persist()
+        try:
+            accepted = batch.where(F.col("status") == "ok") if "status" in batch.columns else batch
+            self._step(accepted, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
         pool, numbered, history, waiting, tail, totals = self._advance(batch, batch_id, final=False)
         try:
             if history is not None:
