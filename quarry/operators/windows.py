@@ -116,7 +116,7 @@ def _block_fitter(features: list[str], size: int, block: int):
     return fit_block
 
 
-def rolling_refit(rows: DataFrame, features: list[str], size: int = 100, block: int = 2000) -> DataFrame:
+def rolling_refit(rows: DataFrame, features: list[str], size: int = 100, block: int = 500) -> DataFrame:
     """Fit the L2 logistic model on every count window with both classes; in-sample confusion counts.
 
     ``rows``: seq, label (0/1) and the feature columns.  Each block of
@@ -125,10 +125,17 @@ def rolling_refit(rows: DataFrame, features: list[str], size: int = 100, block:
     """
     slim = rows.select("seq", F.col("label").cast("double").alias("label"),
                        *[F.col(c).cast("double").alias(c) for c in features])
+    # Row s is used by the windows ending at s..s+size-1, i.e. by every block
+    # from its own to the one holding window s+size-1.
     own = F.floor((F.col("seq") - 1) / block)
     spill = F.floor((F.col("seq") + size - 2) / block)
-    blocks = F.array_distinct(F.array(own, spill))
+    blocks = F.sequence(own, spill)
     tagged = slim.select("*", F.explode(blocks).alias("__block"))
+    # The fits are CPU-bound while the rows are few bytes: hash the blocks over
+    # a fixed number of partitions, which the runtime planner does not merge
+    # into one small partition, and which the grouping below reuses.
+    spread_over = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    tagged = tagged.repartition(spread_over, "__block")
     schema = "seq bigint, tn bigint, fp bigint, fn bigint, tp bigint"
     ship_package()
     return tagged.groupBy("__block").applyInPandas(_block_fitter(features, size, block), schema)

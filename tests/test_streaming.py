@@ -23,12 +23,20 @@ def arrival_order(table):
     return pa.Table.from_pandas(df, schema=table.schema, preserve_index=False)
 
 
+def _write_parts(table, name: str, parts: int, folder: str, upto: int | None = None) -> None:
+    """Write ``parts`` consecutive slices as files whose modification times increase, as when a log grows."""
+    step = -(-table.num_rows // parts)
+    for i in range(parts if upto is None else upto):
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        if not os.path.exists(path):
+            pq.write_table(table.slice(i * step, step), path)
+            os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+
 def _split_log(source: str, name: str, parts: int, folder: str, upto: int | None = None) -> None:
     """Copy a log table as ``parts`` files in arrival order (the way a log grows), plus the crash table."""
     table = arrival_order(pq.read_table(os.path.join(source, f"{name}.parquet")))
-    step = -(-table.num_rows // parts)
-    for i in range(parts if upto is None else upto):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"{name}-{i:03d}.parquet"))
+    _write_parts(table, name, parts, folder, upto)
     pq.write_table(pq.read_table(os.path.join(source, "crashes.parquet")), os.path.join(folder, "crashes.parquet"))
 
 
@@ -77,9 +85,7 @@ def test_stream_enrich_equals_batch(spark, split_small, small):
 def test_stream_train_equals_batch(spark, small):
     log = tempfile.mkdtemp(prefix="quarry-log-")
     table = arrival_order(pq.read_table(os.path.join(small, "feature_feed.parquet")))
-    step = -(-table.num_rows // 3)
-    for i in range(3):
-        pq.write_table(table.slice(i * step, step), os.path.join(log, f"feature_feed-{i:03d}.parquet"))
+    _write_parts(table, "feature_feed", 3, log)
     got = jobs.stream_train_into(spark, log, tempfile.mkdtemp(prefix="quarry-run-"), 1)
     expected = feeds.stream_train_batch(spark, small)
     cols = ["seq", "samples", "tn", "fp", "fn", "tp"]
