@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.profile import long_form
+from quarry.operators.ordering import running_sums
+from quarry.operators.profile import frequency_ranks, long_form
+from quarry.session import materialize
 
 
 def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -23,17 +25,18 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
     ``stringOrderType='frequencyDesc'``; a value not listed (or null) encodes
     as k, the number of listed values.
     """
-    counted = (long_form(df, columns).where(F.col("value").isNotNull())
-               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    return counted.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    counted = materialize(long_form(df, columns).where(F.col("value").isNotNull())
+                          .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+    ranked = frequency_ranks(counted)
+    return ranked.select("column_name", "value", "count", (F.col("rank") - 1).alias("idx"))
 
 
 def sorted_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: distinct non-null values with code = position in code-point order."""
-    values = long_form(df, columns).where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    values = materialize(long_form(df, columns).where(F.col("value").isNotNull()).distinct()
+                         .withColumn("__one", F.lit(1)))
+    coded = running_sums(values, ["value"], ["__one"], group_cols=["column_name"])
+    return coded.select("column_name", "value", (F.col("__one_cum") - 1).cast("int").alias("code"))
 
 
 def one_hot_stages(columns: list[str], suffix: str = "_vec") -> list:

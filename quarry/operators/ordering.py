@@ -23,8 +23,16 @@ BUCKET = "__bucket"
 
 
 def _key_expr(df: DataFrame, name: str) -> Column:
-    """A double that orders like the column (timestamps by microseconds)."""
+    """A double that never decreases where the column increases (timestamps by microseconds).
+
+    Text maps to its first six UTF-8 bytes read as a number: byte order is the
+    order Spark sorts text in, so equal prefixes share a bucket and the full
+    text orders rows within it.
+    """
     dtype = df.schema[name].dataType
+    if isinstance(dtype, T.StringType):
+        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(prefix, 16, 10).cast("double")
     if isinstance(dtype, T.TimestampNTZType):
         return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
     if isinstance(dtype, T.TimestampType):
@@ -83,7 +91,8 @@ def _with_group_buckets(df: DataFrame, group_cols: list[str], lead: str,
     mergeable sketch, so a large group is never gathered in one task), giving
     every group the same number of buckets.
     """
-    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__rows"))
+    largest = sizes.agg(F.max("__rows")).first()[0] or 0
     buckets = max(1, math.ceil(largest / rows_per_bucket))
     if buckets == 1:
         return df.withColumn(BUCKET, F.lit(0))

@@ -107,12 +107,31 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
             .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
+def frequency_ranks(counted: DataFrame, group_col: str = "column_name", value_col: str = "value",
+                    count_col: str = "count") -> DataFrame:
+    """Rank distinct values within each group: 1 = most frequent, ties by code point.
+
+    rank = (values of the group with a higher count) + (position by text among
+    values with the same count).  Both parts are running sums in range
+    buckets, so a column with a huge number of distinct values (free text,
+    where most counts are 1) is still ranked by many tasks.
+    """
+    per_count = counted.groupBy(group_col, count_col).agg(F.count(F.lit(1)).alias("__m"))
+    higher = running_sums(per_count.withColumn("__neg", -F.col(count_col)), ["__neg"], ["__m"],
+                          group_cols=[group_col])
+    higher = higher.select(group_col, count_col, (F.col("__m_cum") - F.col("__m")).alias("__higher"))
+    within = running_sums(counted.withColumn("__one", F.lit(1)), [value_col], ["__one"],
+                          group_cols=[group_col, count_col])
+    return (within.join(higher, [group_col, count_col])
+            .withColumn("rank", (F.col("__higher") + F.col("__one_cum")).cast("int"))
+            .drop("__one", "__one_cum", "__higher"))
+
+
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column and non-null value: count and rank (1 = most frequent, ties by code point)."""
     values = long_form(df, columns).where(F.col("value").isNotNull())
-    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    return counted.withColumn("rank", F.row_number().over(w).cast("int"))
+    counted = materialize(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
+    return frequency_ranks(counted).select("column_name", "value", "count", "rank")
 
 
 def categorical_summary(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -42,3 +42,26 @@ def test_grouped_running_sums_with_uneven_groups(spark):
     for g, part in got.groupby("g"):
         part = part.sort_values("x")
         assert part["n_cum"].tolist() == part["n"].cumsum().tolist()
+
+
+def test_text_order_and_frequency_ranks_with_many_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.profile import frequency_ranks
+
+    rng = random.Random(3)
+    # Made-up words over a small alphabet with a multi-byte letter, so prefixes and counts repeat.
+    words = ["".join(rng.choice("ABCé ") for _ in range(rng.randint(0, 9))) for _ in range(2000)]
+    df = spark.createDataFrame([("c", w) for w in words] + [("d", w[:2]) for w in words],
+                               "column_name string, value string")
+    counted = df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    ordered = running_sums(counted.withColumn("one", F.lit(1)), ["value"], ["one"], rows_per_bucket=37,
+                           group_cols=["column_name"]).toPandas()
+    for _, part in ordered.groupby("column_name"):
+        position = {v: i + 1 for i, v in enumerate(sorted(part["value"], key=lambda v: v.encode()))}
+        assert all(position[v] == c for v, c in zip(part["value"], part["one_cum"]))
+    ranks = frequency_ranks(counted).toPandas()
+    for _, part in ranks.groupby("column_name"):
+        expected = sorted(zip(part["value"], part["count"]), key=lambda t: (-t[1], t[0].encode()))
+        want = {v: i + 1 for i, (v, _) in enumerate(expected)}
+        assert all(want[v] == r for v, r in zip(part["value"], part["rank"]))
