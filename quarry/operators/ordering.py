@@ -141,3 +141,21 @@ def _grouped_running_sums(df: DataFrame, group_cols: list[str], order_cols: list
     for c in value_cols:
         out = out.withColumn(c + suffix, F.sum(c).over(w) + F.col(f"__off_{c}"))
     return out.drop(BUCKET, *[f"__off_{c}" for c in value_cols])
+
+
+def running_max_before(df: DataFrame, order_cols: list[str], value_col: str, group_cols: list[str],
+                       name: str = "max_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The largest ``value_col`` among strictly earlier rows of the same group (null for the first).
+
+    Same layout as the grouped running sums: range buckets within each group,
+    the maximum of earlier buckets from a small per-bucket table, the maximum
+    of earlier rows of the bucket from a window.
+    """
+    bucketed = _with_group_buckets(df, group_cols, order_cols[0], rows_per_bucket)
+    tops = bucketed.groupBy(*group_cols, BUCKET).agg(F.max(value_col).alias("__top"))
+    before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(*group_cols, BUCKET, F.max("__top").over(before).alias("__carried"))
+    w = Window.partitionBy(*group_cols, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    out = bucketed.join(F.broadcast(carried), [*group_cols, BUCKET])
+    out = out.withColumn(name, F.greatest(F.max(value_col).over(w), F.col("__carried")))
+    return out.drop(BUCKET, "__carried")

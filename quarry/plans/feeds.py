@@ -19,7 +19,7 @@ from quarry.functions import json as J
 from quarry.functions.text import utf8_text
 from quarry.operators import logistic, pairing, windows
 from quarry.operators.features import sorted_vocabulary
-from quarry.operators.ordering import sequence_numbers
+from quarry.operators.ordering import running_max_before, sequence_numbers
 from quarry.plans.crashes import LABEL_ORDER
 from quarry.session import materialize, spread
 from quarry.sources.tables import read_table
@@ -217,6 +217,28 @@ def stream_enrich_batch(spark: SparkSession, source: str) -> DataFrame:
     return enrich_pairs(encoded_rows(checked_feed(spark, source)))
 
 
+def lateness_of(log: DataFrame) -> DataFrame:
+    """Per topic and partition: how far message times run behind the newest earlier message.
+
+    A message is late by (largest time among earlier offsets of its partition)
+    minus its own time, or 0.  The largest lateness is the smallest watermark
+    delay under which a stream applies every message in time order.
+    """
+    stamped = log.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("__us"))
+    marked = running_max_before(stamped, ["offset"], "__us", ["topic", "partition"], "__newest")
+    late = F.greatest(F.col("__newest") - F.col("__us"), F.lit(0)) / 1_000_000.0
+    return (marked.withColumn("__late", late).groupBy("topic", "partition")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("__late") > 0, 1)).alias("late_messages"),
+                 F.max("__late").alias("max_late_seconds"),
+                 F.percentile_approx("__late", 0.99, 10_000).alias("p99_late_seconds")))
+
+
+def crash_feed_lateness(spark: SparkSession, source: str) -> DataFrame:
+    """Lateness of producer timestamps per crash topic and partition, to size the stream's allowance."""
+    return lateness_of(crash_feed(spark, source))
+
+
 # ------------------------------------------------------------ processed topic
 
 def feature_feed(spark: SparkSession, source: str) -> DataFrame:

@@ -191,3 +191,36 @@ def test_table_fit_matches_in_memory_fit(spark, request, which):
     theta = logistic.fit_dense(x, y)
     for name, coef in zip(feeds.FEATURES + ["intercept"], theta):
         assert got[name] == pytest.approx(coef, abs=1e-6)
+
+
+@pytest.mark.parametrize("which", SOURCES)
+def test_lateness_matches_running_maximum(spark, request, which):
+    import pandas as pd
+
+    source = request.getfixturevalue(which)
+    raw = pd.read_parquet(f"{source}/crash_feed.parquet").sort_values(["topic", "partition", "offset"])
+    got = {(r.topic, r.partition): r for r in feeds.crash_feed_lateness(spark, source).collect()}
+    for (topic, part), g in raw.groupby(["topic", "partition"]):
+        newest = g["timestamp"].cummax().shift(1)
+        late = (newest - g["timestamp"]).dt.total_seconds().clip(lower=0).fillna(0)
+        r = got[(topic, part)]
+        assert (r.messages, r.late_messages) == (len(g), int((late > 0).sum()))
+        assert r.max_late_seconds == pytest.approx(late.max(), abs=1e-6)
+
+
+def test_running_max_across_buckets(spark):
+    from quarry.operators.ordering import running_max_before
+
+    rows = [("a", i, (i * 37) % 101) for i in range(400)] + [("b", i, 500 - i) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = running_max_before(df, ["o"], "v", ["g"], rows_per_bucket=25).toPandas()
+    for g, part in got.groupby("g"):
+        part = part.sort_values("o")
+        expected = part["v"].cummax().shift(1)
+        assert part["max_before"].tolist()[1:] == expected.tolist()[1:]
+        assert pd_isna(part["max_before"].tolist()[0])
+
+
+def pd_isna(v):
+    import pandas as pd
+    return pd.isna(v)
