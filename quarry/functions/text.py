@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layouts the crash date text is written in, tried in this order.
+# Layouts the crash date text is written in, tried in this order (Spark datetime patterns).
 CRASH_DATE_FORMATS = (
     "MM/dd/yyyy hh:mm:ss a",
     "yyyy-MM-dd HH:mm:ss",
     "yyyy-MM-dd'T'HH:mm:ss.SSS",
 )
+# The same layouts as whole-text patterns with their fields captured.
+_US_12_HOUR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
+_ISO_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_T_MILLIS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})[.]([0-9]{3})$"
 
 
 # Optional sign, digits, optional fraction (or a bare fraction such as '.5').
@@ -39,13 +43,40 @@ def parse_local_timestamp(c, formats=CRASH_DATE_FORMATS) -> Column:
     """Parse text by the first layout that matches the whole (trimmed) text.
 
     Returns ``timestamp_ntz``: the wall-clock value, no time zone applied.
-    Null, empty and unreadable text give null.
+    Null, empty and unreadable text give null.  With the crash layouts the
+    fields are taken from the text and assembled directly, so the session
+    time zone (and its daylight-saving gaps) never touches the value; other
+    layouts go through Spark's parser.
     """
     text = F.trim(_col(c))
+    if tuple(formats) == CRASH_DATE_FORMATS:
+        return F.coalesce(_us_12_hour(text), _iso(text, _ISO_SPACE, False), _iso(text, _ISO_T_MILLIS, True))
     parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in formats])
     return parsed.cast("timestamp_ntz")
 
 
+def _part(text: Column, pattern: str, i: int) -> Column:
+    return F.regexp_extract(text, pattern, i).try_cast("int")
+
+
+def _us_12_hour(text: Column) -> Column:
+    p = _US_12_HOUR
+    hour12 = _part(text, p, 4)
+    pm = F.upper(F.regexp_extract(text, p, 7)) == "PM"
+    hour = F.when(hour12 == 12, 0).otherwise(hour12) + F.when(pm, 12).otherwise(0)
+    ok = text.rlike(p) & hour12.between(1, 12)
+    return F.when(ok, F.try_make_timestamp_ntz(_part(text, p, 3), _part(text, p, 1), _part(text, p, 2),
+                                               hour, _part(text, p, 5), _part(text, p, 6)))
+
+
+def _iso(text: Column, pattern: str, millis: bool) -> Column:
+    thousandths = _part(text, pattern, 6) * 1000 + (_part(text, pattern, 7) if millis else F.lit(0))
+    seconds = (thousandths.cast("decimal(16,6)") / 1000).try_cast("decimal(16,6)")
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(
+        _part(text, pattern, 1), _part(text, pattern, 2), _part(text, pattern, 3),
+        _part(text, pattern, 4), _part(text, pattern, 5), seconds))
+
+
 def utf8_text(c) -> Column:
     """Bytes as UTF-8 text; null when the bytes are null or not valid UTF-8."""
     return F.try_validate_utf8(_col(c).cast("string"))

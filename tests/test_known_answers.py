@@ -56,3 +56,26 @@ def test_scalers_known_answers(spark, scale, expected):
     out = Pipeline(stages=stages).fit(df).transform(df).select("id", features.as_array("x").alias("x"))
     got = [r.x for r in out.orderBy("id").collect()]
     assert np.allclose(got, expected)
+
+
+def test_crash_dates_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from quarry.functions.text import parse_local_timestamp
+
+    values = ["09/08/2017 05:17:33 PM", "12/01/2017 12:05:00 AM", "12/01/2017 12:05:00 pm",
+              "03/12/2017 02:30:00 AM", " 2016-03-15T00:33:00.123 ", "2017-01-28 23:12:00",
+              "2017-02-30 10:00:00", "13/01/2017 01:00:00 PM", "unknown", "", None, "2017-01-28 23:12:00x"]
+    expected = [dt.datetime(2017, 9, 8, 17, 17, 33), dt.datetime(2017, 12, 1, 0, 5),
+                dt.datetime(2017, 12, 1, 12, 5), dt.datetime(2017, 3, 12, 2, 30),
+                dt.datetime(2016, 3, 15, 0, 33, 0, 123000), dt.datetime(2017, 1, 28, 23, 12),
+                None, None, None, None, None, None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 2017-03-12 02:30 does not exist on a Chicago wall clock; the parsed value must not move.
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        got = [r[0] for r in df.select(parse_local_timestamp("s")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == expected
