@@ -225,7 +225,11 @@ def end_to_end(spark: SparkSession, source: str) -> DataFrame:
     every refit.  The latest snapshot is also written as JSON under the run's
     ``train/latest`` folder, where the model page reads it.
     """
-    folder = run_folder(spark, "crash_stream_end_to_end")
+    return end_to_end_into(spark, source, run_folder(spark, "crash_stream_end_to_end"))
+
+
+def end_to_end_into(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """The whole chain in ``folder``: crash_log, processed_log, train (history, latest snapshot)."""
     crashes = read_table(spark, source, "crashes")
     log = f"{folder}/crash_log"
     topics.publish(exports.crash_messages(crashes), log)
