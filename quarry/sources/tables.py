@@ -87,15 +87,17 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def cluster_rewrite(df: DataFrame, path: str, cluster_col: str, tie_col: str | None = None,
-                    files: int | None = None, fmt: str = "parquet") -> None:
+                    files: int | None = None, fmt: str = "parquet", rows_per_file: int = 2_000_000) -> None:
     """Rewrite rows to a new location so that each file covers a narrow range of one column.
 
     Range partitioning on the column (and a tie column, so a hot value can still
-    spread over several files) followed by a sort within each file.  Rows are
-    unchanged; the input location is never written.
+    spread over several files) followed by a sort within each file.  The file
+    count follows the row count (``rows_per_file``), never fewer files than
+    cores.  Rows are unchanged; the input location is never written.
     """
     keys = [cluster_col] + ([tie_col] if tie_col else [])
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n = files or max(1, cores, -(-df.count() // rows_per_file))
     (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
      .sortWithinPartitions(*keys)
      .write.mode("errorifexists").format(fmt).save(path))
