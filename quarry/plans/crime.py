@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import text_to_int
 from quarry.operators import association, evaluation, features, profile
-from quarry.operators.prepare import seeded_split
+from quarry.operators.prepare import seeded_split, unit_hash
 from quarry.session import run_folder, stable_folder
 from quarry.sources.metric_files import write_json_record
 from quarry.sources.tables import read_table
@@ -127,11 +127,15 @@ def classify(spark: SparkSession, source: str) -> DataFrame:
     try:
         model = classifier_pipeline().fit(train)
         scored = model.transform(rows.where(F.col("split") == "test"))
-        counts = rows.agg(F.count(F.lit(1)).alias("rows_clean"),
-                          F.count(F.when(F.col("split") == "train", 1)).alias("rows_train"),
-                          F.count(F.when(F.col("split") == "test", 1)).alias("rows_test")).first()
+        # One pass over the raw table for all four row counts.
+        day, hour = text_to_int("OCC_DAY"), text_to_int("OCC_HOUR")
+        kept = day.isNotNull() & hour.isNotNull()
+        is_test = unit_hash("OBJECTID", SPLIT_SEED) < TEST_FRACTION
+        counts = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count(F.when(kept, 1)).alias("rows_clean"),
+                         F.count(F.when(kept & ~is_test, 1)).alias("rows_train"),
+                         F.count(F.when(kept & is_test, 1)).alias("rows_test")).first()
         accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-        rows_read = raw.count()
+        rows_read = counts["rows_read"]
     finally:
         train.unpersist()
     model.write().overwrite().save(model_path(spark, source))
