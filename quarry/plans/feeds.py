@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
@@ -234,6 +234,36 @@ def lateness_of(log: DataFrame) -> DataFrame:
                  F.percentile_approx("__late", 0.99, 10_000).alias("p99_late_seconds")))
 
 
+# Upper bounds (seconds) of the gap classes reported by the pair-gap job; the last class is open.
+GAP_BOUNDS = [60, 300, 3600, 86400]
+
+
+def crash_feed_pair_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """How long after a message of one side the next message of the same key arrives from the other side.
+
+    Over accepted crash messages in pairing order, every message whose
+    previous message (same key) is of the other side gives one gap.  One row
+    per gap class (up to 60 s, 5 min, 1 h, 1 day, longer): gaps, and the
+    share of all gaps at most the class's upper bound.  The first class is
+    what the 60-second pairing can join.
+    """
+    marked = accepted_marks(spark, source)
+    gaps = marked.where(F.col("prev_side").isNotNull() & (F.col("prev_side") != F.col("side"))).select(
+        ((F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1_000_000.0).alias("gap"))
+    bounds = F.array(*[F.lit(float(b)) for b in GAP_BOUNDS])
+    cls = F.size(F.filter(bounds, lambda b: b < F.col("gap")))
+    counted = gaps.groupBy(cls.alias("gap_class")).agg(F.count(F.lit(1)).alias("gaps"))
+    labels = F.array(*[F.lit(f"<= {b} s") for b in GAP_BOUNDS], F.lit(f"> {GAP_BOUNDS[-1]} s"))
+    grid = spark.range(len(GAP_BOUNDS) + 1).select(F.col("id").cast("int").alias("gap_class"))
+    total = counted.select(F.sum("gaps")).scalar()
+    w = Window.orderBy("gap_class").rowsBetween(Window.unboundedPreceding, 0)
+    # The grid has one row per gap class (five), so the ordered window is over five rows.
+    out = grid.join(counted, "gap_class", "left").fillna(0, ["gaps"])
+    return out.select("gap_class", F.element_at(labels, F.col("gap_class") + 1).alias("gap_range"),
+                      F.col("gaps").cast("bigint").alias("gaps"),
+                      (F.sum("gaps").over(w) / total).alias("cumulative_share"))
+
+
 def crash_feed_lateness(spark: SparkSession, source: str) -> DataFrame:
     """Lateness of producer timestamps per crash topic and partition, to size the stream's allowance."""
     return lateness_of(crash_feed(spark, source))

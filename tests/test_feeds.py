@@ -224,3 +224,20 @@ def test_running_max_across_buckets(spark):
 def pd_isna(v):
     import pandas as pd
     return pd.isna(v)
+
+
+@pytest.mark.parametrize("which", SOURCES)
+def test_pair_gaps_match_sequential_scan(spark, request, which):
+    source = request.getfixturevalue(which)
+    by_key = {}
+    for m in _accepted(spark, source):
+        by_key.setdefault(m["key_text"], []).append(m)
+    gaps = []
+    for msgs in by_key.values():
+        msgs.sort(key=lambda m: (m["ts"], m["topic"], m["partition"], m["offset"]))
+        gaps += [(b["us"] - a["us"]) / 1e6 for a, b in zip(msgs, msgs[1:]) if a["side"] != b["side"]]
+    rows = feeds.crash_feed_pair_gaps(spark, source).orderBy("gap_class").collect()
+    bounds = feeds.GAP_BOUNDS + [float("inf")]
+    lows = [float("-inf")] + feeds.GAP_BOUNDS
+    assert [r.gaps for r in rows] == [sum(lo < g <= hi for g in gaps) for lo, hi in zip(lows, bounds)]
+    assert rows[-1].cumulative_share == pytest.approx(1.0)
