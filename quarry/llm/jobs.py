@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, packing, secrets, url_rules
+from quarry.llm import language, line_dedup, max_score, mixing, packing, quality, secrets, simhash, url_rules, warc
+from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
 #: verdict, host, start of the path
@@ -54,3 +55,47 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     sized = mixing.size_documents(documents)
     return (mixing.take(sized, mixing.budget_thresholds(sized))
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents have, what was deleted, and whose passages they are."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.delete_repeats(documents).select(
+        "doc_id", "text", F.size("blocks").alias("deleted_blocks"),
+        F.aggregate("blocks", F.lit(0), lambda n, b: n + b["words"]).alias("deleted_words"),
+        F.array_distinct(F.transform("blocks", lambda b: b["earlier"])).alias("earlier_doc_ids"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as WARC archives to a new folder and return what the archives hold, read back."""
+    folder = run_folder(spark, "page-archives")
+    warc.write_archives(read_table(spark, source_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, in whole 256ths."""
+    vectors = max_score.scaled_vectors(read_table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    return max_score.top_k(vectors.where("id % 50 = 0"), vectors, 5)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return simhash.near_duplicates(documents).select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counts, distances from the language's reference, and the verdict on every document."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "lang", "text")
+    return quality.judge(documents).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                           "base_failed", "kept", "class_distance", "word_distance")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from the labels of two thirds of them; the others are held out."""
+    documents = read_table(spark, source_dir, "documents").select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "lang", "text")
+    model = language.fit(documents.where("NOT held_out"))
+    return language.identify(documents.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text"), model)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import WORD_PATTERN, stored
 
-LEVELS = 3
-LEVEL_BITS = 16
+LEVELS = 4
+LEVEL_BITS = 12
 
 
 def word_count(text: Column) -> Column:
@@ -69,7 +69,7 @@ def budget_thresholds(sized: DataFrame, **targets) -> DataFrame:
         cells = (sized.select("source", "size", cell.alias("next"))
                  .join(edge, F.col("source").eqNullSafe(F.col("of")) & (F.shiftrightunsigned("next", LEVEL_BITS) == F.col("cell")))
                  .groupBy("of", "budget", "next").agg(F.sum("size").alias("words")))
-        # At most 2^16 cells for each source.
+        # At most 2^12 cells for each source.
         before = F.coalesce(F.sum("words").over(Window.partitionBy("of").orderBy("next").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))
         edge = stored(cells.withColumn("before", before)
