@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.common import arrow_map, utf8
 
@@ -134,5 +135,5 @@ def identify(documents: DataFrame, model: dict, text: str = "text") -> DataFrame
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.float64(), pa.bool_())))],
                                              names=[*(f.name for f in kept), "lang_pred", "score", "rejected"])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "lang_pred string, score double, rejected boolean"])
+    schema = T.StructType([*kept, *T.StructType.fromDDL("lang_pred string, score double, rejected boolean")])
     return arrow_map(documents.select(*[F.col(f"`{f.name}`") for f in kept], text), predict, schema)

@@ -1,20 +1,22 @@
 """Delete passages that a document shares with an earlier one, found by aligning their lines.
 
-Documents overlap where they share lines.  Each repeated line pairs its document with the
-earliest one that holds the line, never with all holders, so a line that a
+Texts are cut at line breaks and, since a paragraph may be one line, at the ends
+of sentences; the parts are called lines here.  Most lines occur once in the
+corpus and are dropped by a count of hashes.  Each repeated line pairs its document with
+the earliest one that holds the line, never with all holders, so a line that a
 third of the corpus shares makes one pair per document.  A pair is aligned as
-patience diff does: lines found once on either side are matched, and the longest
-series of matches in the same order on both sides is kept.  Runs of aligned
-lines with enough words are deleted from the later document.  Short lines recur
-by chance: they neither start nor end a block, and few words are no block, so
-common lines on their own stay.
-
-Only hashes and positions of shared lines travel, and the earliest holder always
-keeps its line.
+patience diff does: lines that occur once on either side are matched, and the
+longest series of matches in the same order on both sides is kept.  Runs of
+aligned lines with enough words are deleted from the later document.  Short
+lines recur by chance: they neither start nor end a block, and few words are no
+block, so common lines on their own stay.
+
+Only hashes and positions travel, and the earliest holder always keeps its line.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,52 +25,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import WORD_PATTERN, arrow_map, stored, utf8
+from quarry.llm.common import WORD_PATTERN, arrow_map, stored
 
 #: A deleted block has at least this many words; a line at its ends at least ``RARE_WORDS``.
 BLOCK_WORDS = 25
 RARE_WORDS = 5
+#: Documents with blocks are broadcast to the texts up to this many; more are joined by a shuffle.
+BROADCAST_DOCUMENTS = 250_000
 
-LINES = "missing boolean, doc_id bigint, text_hash bigint, line int, place int, words int, hash bigint"
-BLOCKS = "array<struct<first:int,last:int,words:int,earlier:bigint>>"
+SENTENCE_END = re.compile(r"(?<=[.!?]) ")
+LAST_ID = 2**63 - 1
+LINES = "id bigint, text_hash int, place int, start int, stop int, words int, hash bigint"
+BLOCKS = "array<struct<start:int,stop:int,words:int,earlier:bigint>>"
 
 
-def text_lines(documents: DataFrame) -> DataFrame:
-    """Lines that have a word: number in the text, place among such lines, words and hash.
+def lines_of(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """(start, stop, words, hash) of each line that has a word.
 
-    A line's second occurrence in a text has another hash than its first, and
+    A line's second occurrence in the text has another hash than its first, and
     so on, so each hash occurs once in a text.
     """
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_64_intdigest
+    from xxhash import xxh3_64_intdigest
+
+    times: dict[int, int] = {}
+    start = 0
+    for line in text.split("\n"):
+        for part in SENTENCE_END.split(line):
+            stop = start + len(part)
+            if words := len(part.split()):
+                found = xxh3_64_intdigest(part)
+                times[found] = seen = times.get(found, -1) + 1
+                yield start, stop, words, (xxh3_64_intdigest(part, seen) if seen else found) - (1 << 63)
+            start = stop + 1
+
 
+def text_lines(documents: DataFrame) -> DataFrame:
+    """All lines of ``documents`` as rows of ``LINES``; ``place`` numbers a text's lines."""
+    names = [c.split()[0] for c in LINES.split(", ")]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                row, line, place, words, hashes = [], [], [], [], []
-                for k, text in enumerate(batch.column(3)):
-                    times: dict[bytes, int] = defaultdict(int)
-                    first = len(row)
-                    for n, data in enumerate(utf8(text.as_py()).split(b"\n")):
-                        if count := len(data.split()):
-                            place.append(len(row) - first)
-                            row.append(k)
-                            line.append(n)
-                            words.append(count)
-                            hashes.append(xxh3_64_intdigest(data, times[data]) - (1 << 63))
-                            times[data] += 1
-                rows = pa.array(row, pa.int32())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in range(3)), pa.array(line, pa.int32()), pa.array(place, pa.int32()),
-                                                  pa.array(words, pa.int32()), pa.array(hashes, pa.int64())], names=[c.split()[0] for c in LINES.split(", ")])
-
-    return arrow_map(documents.select(F.col("doc_id").isNull(), F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text"), work, LINES)
+                found = [(k, n, *line) for k, text in enumerate(batch.column(2)) for n, line in enumerate(lines_of(text.as_py() or ""))]
+                if found:
+                    row, *columns = zip(*found)
+                    kinds = [pa.int32()] * 4 + [pa.int64()]
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in range(2)),
+                                                      *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
+
+    return arrow_map(documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)), F.hash("text"), "text"), work, LINES)
 
 
 def align(pairs: list[tuple[int, int]]) -> list[int]:
-    """Of (line, line in the other document), the first numbers of the longest series that rises in both."""
+    """Of (place, place in the other document), the first numbers of the longest series that rises in both."""
     pairs = sorted(pairs)
-    tops: list[int] = []  # smallest end of a series of each length
-    ends: list[int] = []  # which pair that is
+    tops: list[int] = []  # smallest end of a series of each length, and which pair that is
+    ends: list[int] = []
     before = []
     for k, (_, other) in enumerate(pairs):
         at = bisect_left(tops, other)
@@ -85,54 +98,55 @@ def align(pairs: list[tuple[int, int]]) -> list[int]:
 def blocks_of(matches: list[dict], block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> list[dict]:
     """Blocks to delete from a document, given its lines that an earlier one holds.
 
-    A match has the line's ``line``, ``place`` and ``words``, the earliest
-    holder's ``key`` and ``earlier`` id, and the line's number there, ``other``.
+    A match has the line's ``place``, ``start``, ``stop`` and ``words``, the
+    earliest holder, ``earlier`` and ``key``, and the line's place there,
+    ``other``.
     """
-    matches = list({m["line"]: m for m in matches}.values())
+    matches = {m["place"]: m for m in matches}
     by_document = defaultdict(list)
-    for m in matches:
-        by_document[m["key"]].append((m["line"], m["other"]))
-    aligned = {line for pairs in by_document.values() for line in align(pairs)}
+    for m in matches.values():
+        by_document[m["earlier"], m["key"]].append((m["place"], m["other"]))
+    aligned = sorted(place for pairs in by_document.values() for place in align(pairs))
 
     runs: list[list[dict]] = []
-    for m in sorted((m for m in matches if m["line"] in aligned), key=lambda m: m["line"]):
-        if not runs or m["place"] != runs[-1][-1]["place"] + 1:
+    for place in aligned:
+        if not runs or place != runs[-1][-1]["place"] + 1:
             runs.append([])
-        runs[-1].append(m)
+        runs[-1].append(matches[place])
     found = []
     for run in runs:
         rare = [k for k, m in enumerate(run) if m["words"] >= rare_words]
         run = run[rare[0] : rare[-1] + 1] if rare else []
         if (words := sum(m["words"] for m in run)) >= block_words:
-            found.append({"first": run[0]["line"], "last": run[-1]["line"], "words": words,
-                          "earlier": max(run, key=lambda m: m["words"])["earlier"]})
+            earlier = max(run, key=lambda m: m["words"])["earlier"]
+            found.append({"start": run[0]["start"], "stop": run[-1]["stop"], "words": words, "earlier": None if earlier == LAST_ID else earlier})
     return found
 
 
 def common_blocks(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``blocks`` of the documents that repeat passages of earlier ones.
+    """``id``, ``text_hash`` and ``blocks`` of the documents that repeat passages of earlier ones.
 
-    A block is (first, last, words, earlier): line numbers from 0, and the id of
-    an earlier document that has its longest line.  Smaller ids are earlier;
-    rows without an id come last, by text hash.  Rows that are equal in id and
-    text are one document.
+    A block is (start, stop, words, earlier): code points from 0, stop exclusive,
+    and the id of an earlier document that has its longest line.  Smaller ids are
+    earlier; rows without an id come last, by text hash.  Rows that are equal in
+    id and text are one document.
     """
     lines = stored(text_lines(documents), "text-lines")
-    identity = ["missing", "doc_id", "text_hash"]
-    holder = F.struct(*identity)
-    firsts = (lines.groupBy("hash").agg(F.min(F.struct(holder.alias("holder"), F.col("line").alias("other"))).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("hash", "first.*"))
-    matches = (lines.join(firsts, "hash").where(F.col("holder") != holder)
-               .groupBy(*identity).agg(F.collect_list(F.struct(
-                   "line", "place", "words", F.xxhash64("holder").alias("key"), F.col("holder.doc_id").alias("earlier"), "other")).alias("matches")))
+    repeated = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    shared = stored(lines.join(repeated, "hash", "left_semi"), "shared-lines")
+    firsts = shared.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "place")).alias("first"))
+    matches = (shared.join(firsts, "hash").where((F.col("id") != F.col("first.id")) | (F.col("text_hash") != F.col("first.text_hash")))
+               .groupBy("id", "text_hash").agg(F.collect_list(F.struct(
+                   "place", "start", "stop", "words", F.col("first.id").alias("earlier"), F.col("first.text_hash").alias("key"),
+                   F.col("first.place").alias("other"))).alias("matches")))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("words", pa.int32()), ("earlier", pa.int64())]))
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32()), ("earlier", pa.int64())]))
         for batch in batches:
             found = pa.array([blocks_of(m.as_py(), block_words, rare_words) for m in batch.column(2)], kind)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["doc_id", "text_hash", "blocks"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["id", "text_hash", "blocks"])
 
-    return arrow_map(matches.select("doc_id", "text_hash", "matches"), work, f"doc_id bigint, text_hash bigint, blocks {BLOCKS}").where("size(blocks) > 0")
+    return arrow_map(matches, work, f"id bigint, text_hash int, blocks {BLOCKS}").where("size(blocks) > 0")
 
 
 def delete_repeats(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> DataFrame:
@@ -143,12 +157,17 @@ def delete_repeats(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_wo
     text is then unchanged, null included.  A text of which no word is left
     becomes empty.
     """
-    blocks = stored(common_blocks(documents, block_words, rare_words), "common-blocks").select(
-        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("blocks").alias("__blocks")).distinct()
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, n: ~F.exists("__blocks", lambda b: n.between(b["first"], b["last"]))), "\n")
-    columns = [c for c in documents.columns if c != "blocks"]
-    return (documents.join(blocks, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
-            .withColumn("__left", F.when(F.col("__blocks").isNull(), F.col("text")).otherwise(left))
-            .select(*[F.col(f"`{c}`") if c != "text" else F.when(
-                F.col("__blocks").isNull() | F.col("__left").rlike(WORD_PATTERN), F.col("__left")).otherwise(F.lit("")).alias("text") for c in columns],
+    found = stored(common_blocks(documents, block_words, rare_words), "common-blocks")
+    blocks = found.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("blocks").alias("__blocks"))
+    if found.count() <= BROADCAST_DOCUMENTS:
+        blocks = F.broadcast(blocks)
+    # Each block goes with the break after it.
+    none = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    left = F.aggregate("__blocks", none, lambda done, b: F.struct(
+        F.concat(done["text"], F.substring("text", done["at"] + 1, b["start"] - done["at"])).alias("text"), (b["stop"] + 1).alias("at")),
+                       lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text"))))
+    text = (F.when(F.col("__blocks").isNull(), F.col("text")).when(F.col("__left").rlike(WORD_PATTERN), F.col("__left")).otherwise(F.lit("")))
+    return (documents.join(blocks, (F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)) == F.col("__id")) & (F.hash("text") == F.col("__hash")), "left")
+            .withColumn("__left", F.when(F.col("__blocks").isNotNull(), left))
+            .select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != "blocks"],
                     F.coalesce("__blocks", F.array().cast(BLOCKS)).alias("blocks")))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.common import BLANKS, arrow_map, stored, utf8
 
@@ -186,7 +187,7 @@ def judge(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns],
                                              names=[*(f.name for f in kept), *(part.split()[0] for part in STATISTICS.split(", "))])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), STATISTICS])
+    schema = T.StructType([*kept, *T.StructType.fromDDL(STATISTICS)])
     measured = arrow_map(documents.select(*[F.col(f"`{f.name}`") for f in kept], F.col("lang").alias("__lang"), "text"), measure, schema)
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated * F.col("n_words"))
     far = ((F.coalesce("class_distance", F.lit(0.0)) > rules.most_class_distance)
