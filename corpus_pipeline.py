@@ -18,8 +18,9 @@ from quarry.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rows = docs.select(F.struct("*").alias("row"), "lang", "text")
-    return quality.judge(rows).where("kept").select("row.*")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    kept = quality.judge(docs.select(others, "lang", "text"), keep_text=True).where("kept")
+    return kept.select("row.*", "text").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

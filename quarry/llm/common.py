@@ -33,7 +33,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     need, and tell the planner their size.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

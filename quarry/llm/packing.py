@@ -222,7 +222,13 @@ def pack(pieces: DataFrame, order: list[str], limit: int = SEQUENCE_TOKENS) -> D
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Encode, cut and pack documents that have ``doc_id`` and ``text``; ``tokens`` holds each piece's ids."""
-    pieces = token_pieces(documents, tokenizer, limit=limit)
-    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("tokens")), "pieces")
-    return pack(pieces, ["doc_id", "piece", "ids_crc32"], limit)
+    """Encode, cut and pack documents that have ``doc_id`` and ``text``; ``tokens`` holds each piece's ids.
+
+    Places are worked out without the ids, which are then looked up by a row
+    number fixed when the pieces were stored: they are shuffled once and never
+    sorted.
+    """
+    pieces = token_pieces(documents, tokenizer, limit=limit).withColumn("ids_crc32", F.crc32("tokens"))
+    pieces = stored(pieces.withColumn("__row", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.drop("tokens", "start"), ["doc_id", "piece", "ids_crc32"], limit).select("__row", "sequence_id", "offset")
+    return pieces.join(placed.hint("shuffle_hash"), "__row").drop("__row")

@@ -154,8 +154,8 @@ def distances(data: bytes, reference: tuple[np.ndarray, dict[bytes, int], np.nda
 
 # ---- the rules ---------------------------------------------------------------------------------
 
-def judge(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add the counts, both distances, ``base_failed`` and ``kept`` to the columns of ``documents`` other than ``text``.
+def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False) -> DataFrame:
+    """Add the counts, both distances, ``base_failed`` and ``kept`` to ``documents``, without ``text`` unless ``keep_text``.
 
     ``documents`` has ``text`` and ``lang``.  A text fails the plain rules if it
     has too few words or repeats too many.  Of the others, those long enough
@@ -167,14 +167,16 @@ def judge(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     known = documents.sparkSession.sparkContext.broadcast(references(documents, rules))
     own = {part.split()[0] for part in STATISTICS.split(", ")} | {"base_failed", "kept"}
-    kept = [f for f in documents.schema.fields if f.name != "text" and f.name not in own]
+    kept = [f for f in documents.schema.fields if f.name not in own and (keep_text or f.name != "text")]
+    names = [f.name for f in kept]
+    text_at = names.index("text") if keep_text else len(kept) + 1
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = known.value
         kinds = [pa.int64()] * 5 + [pa.float64()] * 2
         for batch in batches:
             rows = []
-            for lang, value in zip(batch.column(len(kept)).to_pylist(), batch.column(len(kept) + 1)):
+            for lang, value in zip(batch.column(len(kept)).to_pylist(), batch.column(text_at)):
                 text = value.as_py()
                 data = utf8(text)
                 words = data.split()
@@ -185,10 +187,11 @@ def judge(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
                 rows.append((*plain_counts(text, data, words), *far))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns],
-                                             names=[*(f.name for f in kept), *(part.split()[0] for part in STATISTICS.split(", "))])
+                                             names=[*names, *(part.split()[0] for part in STATISTICS.split(", "))])
 
     schema = T.StructType([*kept, *T.StructType.fromDDL(STATISTICS)])
-    measured = arrow_map(documents.select(*[F.col(f"`{f.name}`") for f in kept], F.col("lang").alias("__lang"), "text"), measure, schema)
+    sent = [*[F.col(f"`{n}`") for n in names], F.col("lang").alias("__lang"), *([] if keep_text else ["text"])]
+    measured = arrow_map(documents.select(*sent), measure, schema)
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated * F.col("n_words"))
     far = ((F.coalesce("class_distance", F.lit(0.0)) > rules.most_class_distance)
            | (F.coalesce("word_distance", F.lit(0.0)) > rules.most_word_distance))

@@ -146,6 +146,21 @@ def _compare(anchor: np.ndarray, prints: np.ndarray, home: np.ndarray, most_bits
         at = upto
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of sorted batches, cut so that no anchor is split."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            now = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(3)]
+            held = now if held is None else [np.concatenate(c) for c in zip(held, now)]
+            last = int(np.searchsorted(held[0], held[0][-1]))  # this anchor may go on in the next batch
+            if last:
+                yield [c[:last] for c in held]
+                held = [c[last:] for c in held]
+    if held is not None:
+        yield held
+
+
 def links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links (``a``, ``b``) that connect all of the distinct ``fingerprint`` values that differ in up to ``most_bits`` bits."""
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,23 +170,9 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["anchor", "fingerprint", "home"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, found, size = None, [], 0
-        for batch in batches:
-            now = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(3)]
-            if not len(now[0]):
-                continue
-            held = now if held is None else [np.concatenate(c) for c in zip(held, now)]
-            last = int(np.searchsorted(held[0], held[0][-1]))  # the last anchor may go on in the next batch
-            if last:
-                for pair in _compare(*(c[:last] for c in held), most_bits):
-                    found.append(pair)
-                    size += len(pair[0])
-                    if size > PAIRS_AT_ONCE:
-                        found = [forest(*(np.concatenate(c) for c in zip(*found)))]
-                        size = 0
-                held = [c[last:] for c in held]
-        if held is not None:
-            for pair in _compare(*held, most_bits):
+        found, size = [], 0
+        for rows in _whole_anchors(batches):
+            for pair in _compare(*rows, most_bits):
                 found.append(pair)
                 size += len(pair[0])
                 if size > PAIRS_AT_ONCE:
@@ -195,7 +196,7 @@ def components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         large = stored(large, "links")
         least = large.groupBy("a").agg(F.min("b").alias("low"))

@@ -29,7 +29,7 @@ LEAST_REVISIT_BYTES = 100
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 1 << 30
 #: The range of ids is cut into this many cells; shards are runs of cells.
-CELLS = 65_536
+CELLS = 16_384
 
 MANIFEST = "shard int, file string, records bigint, file_bytes bigint, sha256 string"
 RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
