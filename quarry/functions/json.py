@@ -13,12 +13,24 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utf8_text
 
+END_MARK = "end of value"
 _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_json_bytes(c) -> Column:
     """Variant of UTF-8 JSON bytes; null for null, non-UTF-8 or malformed input."""
-    return F.try_parse_json(utf8_text(c))
+    return parse_json_text(utf8_text(c))
+
+
+def parse_json_text(text: Column) -> Column:
+    """Variant of a text that is one JSON value and nothing else.
+
+    The parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first element of an array with an end mark, which
+    comes second only if the text holds exactly one value.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == END_MARK, F.variant_get(marked, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -30,13 +30,12 @@ def text_to_int(c) -> Column:
 
     ``'12'``, ``'12.0'`` and ``'12.7'`` give 12; surrounding white space is
     ignored; ``'None'``, empty text, exponent forms such as ``'1e2'``, other
-    non-numbers, null and values outside the int range give null.  Going
-    through a wide decimal keeps the truncation exact and never raises under
-    ANSI mode.
+    non-numbers, null and values outside the int range give null.  The digits
+    before the point are the truncated number, however many follow it.
     """
-    text = F.trim(_col(c).cast("string"))
-    plain = text.rlike(PLAIN_DECIMAL)
-    return F.when(plain, text.try_cast("decimal(38,10)").try_cast("int"))
+    text = F.btrim(_col(c).cast("string"), F.lit(" \t\n\x0b\x0c\r"))
+    whole = F.concat(F.regexp_extract(text, "^[+-]?", 0), F.lit("0"), F.regexp_extract(text, "^[+-]?([0-9]*)", 1))
+    return F.when(text.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
 
 
 def parse_local_timestamp(c, formats=CRASH_DATE_FORMATS) -> Column:
@@ -55,6 +54,11 @@ def parse_local_timestamp(c, formats=CRASH_DATE_FORMATS) -> Column:
     return parsed.cast("timestamp_ntz")
 
 
+def wall_clock(c) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as ``timestamp_ntz``, whatever the session's time zone; else null."""
+    return _iso(_col(c), _ISO_SPACE, False)
+
+
 def _part(text: Column, pattern: str, i: int) -> Column:
     return F.regexp_extract(text, pattern, i).try_cast("int")
 

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import running_sums
+from quarry.operators.ordering import running_sums, sequence_numbers
 from quarry.operators.profile import present
 from quarry.session import materialize
 
+#: Kendall's tau compares the distinct value pairs of two columns with each other.
+KENDALL_CELLS = 20_000
+
 
 def contingency_cells(df: DataFrame, columns: list[str], label: str) -> DataFrame:
     """Zero-filled contingency tables of each column against the label.
@@ -38,11 +41,12 @@ def contingency_cells(df: DataFrame, columns: list[str], label: str) -> DataFram
                                F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-def chi_square(cells: DataFrame) -> DataFrame:
+def chi_square(cells: DataFrame, columns: list[str]) -> DataFrame:
     """Chi-square independence statistic per table, Yates-corrected for 2x2 tables.
 
-    Input: zero-filled cells (column_name, value, label, n).
-    Output: column_name, levels (r), label_levels (k), n, chi2, dof.
+    Input: zero-filled cells (column_name, value, label, n) of ``columns``.
+    Output: column_name, levels (r), label_levels (k), n, chi2, dof; all 0 for
+    a column without usable rows.
     """
     rows = cells.groupBy("column_name", "value").agg(F.sum("n").alias("row_total"))
     cols = cells.groupBy("column_name", "label").agg(F.sum("n").alias("col_total"))
@@ -57,12 +61,14 @@ def chi_square(cells: DataFrame) -> DataFrame:
              .join(F.broadcast(shape), "column_name")
              .groupBy("column_name").agg(F.sum(term).alias("chi2")))
     dof = (F.col("r") - 1) * (F.col("k") - 1)
-    return (shape.join(stats, "column_name")
+    every = cells.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    found = (shape.join(stats, "column_name")
             .select("column_name", F.col("r").cast("bigint").alias("levels"),
                     F.col("k").cast("bigint").alias("label_levels"),
                     F.col("total").cast("bigint").alias("n"),
                     F.when(dof == 0, F.lit(0.0)).otherwise(F.col("chi2")).alias("chi2"),
                     dof.cast("bigint").alias("dof")))
+    return every.join(found, "column_name", "left").fillna(0)
 
 
 def cramers_v(chi: DataFrame) -> DataFrame:
@@ -75,31 +81,32 @@ def factorize(df: DataFrame, column: str, order_col: str, code: str = "code") ->
     """Code values by first appearance in ``order_col`` order (0, 1, ...); null gets -1.
 
     Only distinct values travel: the first position of each value comes from a
-    ``min`` aggregate, and the window numbers the distinct values.
+    ``min`` aggregate, and the distinct values are then numbered.
     """
     first = df.groupBy(column).agg(F.min(order_col).alias("__first"))
     seen = first.where(F.col(column).isNotNull())
-    coded = seen.select(column, (F.row_number().over(Window.orderBy("__first", column)) - 1)
-                        .cast("int").alias(code))
+    coded = (sequence_numbers(seen, ["__first", column], "__code", start=0)
+             .select(column, F.col("__code").cast("int").alias(code)))
     nulls = first.where(F.col(column).isNull()).select(column, F.lit(-1).alias(code))
     return coded.unionByName(nulls)
 
 
+def _pairs_of(columns: list[str], diagonal: bool, against: int | None = None) -> list[tuple[int, int]]:
+    if against is not None:
+        return [(a, against) for a in range(len(columns)) if a != against]
+    return [(a, b) for a, b in combinations_with_replacement(range(len(columns)), 2) if diagonal or a != b]
+
+
 def _pair_cells(df: DataFrame, columns: list[str], diagonal: bool,
                 against: int | None = None) -> DataFrame:
     """Cell counts (i, j, x, y, n) for column pairs i <= j over rows where both are present.
 
     With ``against``, only the pairs of each other column with that one.
     """
-    if against is None:
-        pairs = [(a, b) for a, b in combinations_with_replacement(range(len(columns)), 2)
-                 if diagonal or a != b]
-    else:
-        pairs = [(a, against) for a in range(len(columns)) if a != against]
     structs = [F.when(present(df, columns[a]) & present(df, columns[b]), F.struct(
         F.lit(a).alias("i"), F.lit(b).alias("j"),
         F.col(columns[a]).cast("double").alias("x"), F.col(columns[b]).cast("double").alias("y")))
-        for a, b in pairs]
+        for a, b in _pairs_of(columns, diagonal, against)]
     long = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("s")).select("s.*")
     return materialize(long.groupBy("i", "j", "x", "y").agg(F.count(F.lit(1)).alias("n")))
 
@@ -112,6 +119,12 @@ def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     return summed.select("i", "j", side, (before + (F.col("m") + 1) / 2.0).alias(f"r{side}"))
 
 
+def _for_all_pairs(stat: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """``stat`` with a row for every pair: null, and ``n`` 0, for pairs without a row that has both."""
+    every = stat.sparkSession.createDataFrame(pairs, "i int, j int")
+    return every.join(stat, ["i", "j"], "left").fillna(0, ["n"] if "n" in stat.columns else [])
+
+
 def _symmetric(stat: DataFrame, columns: list[str], names: list[str], carry: list[str]) -> DataFrame:
     """Expand statistics of pairs i <= j into both orders, with column names."""
     labels = F.array(*[F.lit(c) for c in columns])
@@ -145,6 +158,7 @@ def spearman(df: DataFrame, columns: list[str], xname: str = "x", yname: str = "
     rho = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     stat = sums.select("i", "j", F.col("count").cast("bigint").alias("n"), rho.alias(value))
+    stat = _for_all_pairs(stat, _pairs_of(columns, True, target))
     if against is not None:
         labels = F.array(*[F.lit(c) for c in columns])
         return stat.select(F.element_at(labels, F.col("i") + 1).alias(xname),
@@ -158,9 +172,13 @@ def kendall_tau_b(df: DataFrame, columns: list[str], xname: str = "x", yname: st
     S = sum over cell pairs with a.x < b.x of a.n * b.n * sign(b.y - a.y);
     tau = S / sqrt((n0 - Tx)(n0 - Ty)).  The pairing is over distinct
     (x, y) cells, whose number is bounded by the product of the two columns'
-    level counts and does not grow with the row count.
+    level counts and does not grow with the row count.  Columns with so many
+    levels that a pair has over ``KENDALL_CELLS`` cells are an error.
     """
     cells = _pair_cells(df, columns, diagonal=True)
+    most = cells.groupBy("i", "j").count().agg(F.max("count")).first()[0] or 0
+    if most > KENDALL_CELLS:
+        raise ValueError(f"A pair of columns has {most} distinct value pairs; Kendall's tau is for ordinal columns of few levels.")
     a = cells.select("i", "j", F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("n").alias("an"))
     s = (a.join(cells, ["i", "j"]).where(F.col("ax") < F.col("x"))
          .groupBy("i", "j").agg(F.sum(F.col("an").cast("double") * F.col("n") * F.signum(F.col("y") - F.col("ay")))
@@ -175,4 +193,5 @@ def kendall_tau_b(df: DataFrame, columns: list[str], xname: str = "x", yname: st
               .fillna(0.0, ["s"]))
     denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
     tau = F.when(denom > 0, F.col("s") / F.sqrt(denom))
-    return _symmetric(joined.select("i", "j", tau.alias("tau")), columns, [xname, yname], ["tau"])
+    every = _for_all_pairs(joined.select("i", "j", tau.alias("tau")), _pairs_of(columns, True))
+    return _symmetric(every, columns, [xname, yname], ["tau"])

@@ -33,8 +33,7 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def sorted_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: distinct non-null values with code = position in code-point order."""
-    values = materialize(long_form(df, columns).where(F.col("value").isNotNull()).distinct()
-                         .withColumn("__one", F.lit(1)))
+    values = long_form(df, columns).where(F.col("value").isNotNull()).distinct().withColumn("__one", F.lit(1))
     coded = running_sums(values, ["value"], ["__one"], group_cols=["column_name"])
     return coded.select("column_name", "value", (F.col("__one_cum") - 1).cast("int").alias("code"))
 

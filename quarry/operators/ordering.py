@@ -1,161 +1,85 @@
 """Global order without a single-partition window.
 
 A window with no ``partitionBy`` sends every row to one task.  Instead, rows
-are cut into range buckets on the leading order column, with bounds fixed once
-from a distributed quantile sketch.  Each bucket is numbered (or summed) on its
-own, and a small table of per-bucket totals supplies the offsets.  Equal leading
-values always land in the same bucket, so ties are ordered consistently.
-
-The offsets table has one row per bucket; the number of buckets is chosen
-here, so its size is known before it is broadcast.
+are range-partitioned and sorted by the full sort key, and this layout is
+stored once.  Every partition then numbers (or sums) its own rows, and a table
+with one row per partition supplies what lies before each.  Rows that are
+equal in the whole key share a partition; a common value of only the leading
+column is spread over several.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ROWS_PER_BUCKET = 2_000_000
-BUCKET = "__bucket"
+from quarry.session import materialize
+
+PART, AT = "__part", "__at"
+#: Within a partition, ``monotonically_increasing_id`` counts from here.
+FIRST_AT = 33
 
 
-def _key_expr(df: DataFrame, name: str) -> Column:
-    """A double that never decreases where the column increases (timestamps by microseconds).
+def laid_out(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Rows in global order of ``keys``: ``__part`` and, within it, ``__at`` from 0.
 
-    Text maps to its first six UTF-8 bytes read as a number: byte order is the
-    order Spark sorts text in, so equal prefixes share a bucket and the full
-    text orders rows within it.
+    Stored, because range bounds come from a sample and would differ if a lost
+    partition were computed again.
     """
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.StringType):
-        prefix = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(F.col(name)).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("double")
-    return F.col(name).cast("double")
-
-
-def _with_buckets(df: DataFrame, lead: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
-    """Attach a range bucket on the leading order column; returns the bucket count."""
-    n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    key = _key_expr(df, lead)
-    if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0)), 1
-    probs = [i / buckets for i in range(1, buckets)]
-    keyed = df.select(key.alias("__k"))
-    bounds = sorted(set(b for b in keyed.approxQuantile("__k", probs, 0.001 / buckets) if b is not None))
-    # bucket = number of bounds <= key; bounds are a short literal array.
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    bucket = F.size(F.filter(arr, lambda b: b <= key))
-    return df.withColumn(BUCKET, bucket), len(bounds) + 1
-
-
-def _offsets(totals: DataFrame, cols: list[str]) -> DataFrame:
-    """Exclusive prefix sums over the per-bucket totals (one row per bucket)."""
-    w = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(BUCKET, *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"__off_{c}")
-                                   for c in cols])
+    ascending = [F.col(k).asc_nulls_first() for k in keys]
+    ranged = df.repartitionByRange(partitions, *ascending) if partitions else df.repartitionByRange(*ascending)
+    number = F.monotonically_increasing_id()
+    return materialize(ranged.sortWithinPartitions(*ascending).select(
+        "*", F.shiftright(number, FIRST_AT).cast("int").alias(PART), number.bitwiseAND(F.lit((1 << FIRST_AT) - 1)).alias(AT)))
 
 
-def sequence_numbers(df: DataFrame, order_cols: list[str], name: str = "seq", start: int = 1,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows densely ``start, start+1, ...`` in the order of ``order_cols``.
+def _before(rows: DataFrame, groups: list[str], totals: list) -> DataFrame:
+    """Per group and partition, an aggregate over the group's earlier partitions.
 
-    The order columns must not be null and should identify a row; the leading
-    one must be numeric, a date or a timestamp.
+    ``totals`` holds (name, aggregate function, column).  One row per partition
+    that a group has rows in.
     """
-    bucketed, _ = _with_buckets(df, order_cols[0], rows_per_bucket)
-    totals = bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = _offsets(totals, ["__n"])
-    w = Window.partitionBy(BUCKET).orderBy(*order_cols)
-    numbered = bucketed.withColumn("__local", F.row_number().over(w))
-    return (numbered.join(F.broadcast(offsets), BUCKET)
-            .withColumn(name, (F.col("__off___n") + F.col("__local") + (start - 1)).cast("bigint"))
-            .drop(BUCKET, "__local", "__off___n"))
-
-
-def _with_group_buckets(df: DataFrame, group_cols: list[str], lead: str,
-                        rows_per_bucket: int) -> DataFrame:
-    """Range buckets on the leading order column within each group.
-
-    For a few groups (columns of a table, pairs of columns) whose sizes may be
-    very uneven: bounds come from one grouped ``percentile_approx`` (a
-    mergeable sketch, so a large group is never gathered in one task), giving
-    every group the same number of buckets.
+    earlier = Window.partitionBy(*groups or [F.lit(1)]).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.groupBy(*groups, PART).agg(*[f(c).alias(name) for name, f, c in totals])
+            .select(*groups, PART, *[f(name).over(earlier).alias(name) for name, f, _ in totals]))
+
+
+def sequence_numbers(df: DataFrame, order_cols: list[str], name: str = "seq", start: int = 1,
+                     partitions: int | None = None) -> DataFrame:
+    """Number rows densely ``start, start+1, ...`` in the order of ``order_cols``, nulls first.
+
+    The order columns should identify a row; rows that they don't tell apart
+    are numbered in an arbitrary order.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__rows"))
-    largest = sizes.agg(F.max("__rows")).first()[0] or 0
-    buckets = max(1, math.ceil(largest / rows_per_bucket))
-    if buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0))
-    key = _key_expr(df, lead)
-    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = (df.select(*group_cols, key.alias("__k")).groupBy(*group_cols)
-              .agg(F.percentile_approx("__k", probs, 1000 * buckets).alias("__bounds")))
-    # One row per group with a short array: a bounded broadcast.
-    joined = df.join(F.broadcast(bounds), group_cols)
-    return (joined.withColumn(BUCKET, F.size(F.filter("__bounds", lambda b: b < key)))
-            .drop("__bounds"))
+    rows = laid_out(df, order_cols, partitions)
+    sizes = rows.groupBy(PART).agg(F.count(F.lit(1)).alias("__size"))
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the layout.
+    offsets = sizes.select(PART, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset"))
+    return (rows.join(F.broadcast(offsets), PART)
+            .withColumn(name, (F.col("__offset") + F.col(AT) + start).cast("bigint")).drop(PART, AT, "__offset"))
 
 
 def running_sums(df: DataFrame, order_cols: list[str], value_cols: list[str], suffix: str = "_cum",
-                 rows_per_bucket: int = ROWS_PER_BUCKET, group_cols: list[str] | None = None) -> DataFrame:
+                 group_cols: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` in the order of ``order_cols``.
 
-    With ``group_cols`` the sums restart in each group; meant for a handful of
-    groups (such as the columns of a table), each possibly very large.  The
-    order must be total (ties in the full key are summed in an arbitrary but
-    fixed order within a bucket).
+    With ``group_cols`` (never null) the sums restart in each group; a large
+    group is spread over partitions like everything else.
     """
-    if group_cols:
-        return _grouped_running_sums(df, group_cols, order_cols, value_cols, suffix, rows_per_bucket)
-    bucketed, _ = _with_buckets(df, order_cols[0], rows_per_bucket)
-    totals = bucketed.groupBy(BUCKET).agg(*[F.sum(c).alias(c) for c in value_cols])
-    offsets = _offsets(totals, value_cols)
-    w = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.join(F.broadcast(offsets), BUCKET)
-    for c in value_cols:
-        out = out.withColumn(c + suffix, F.sum(c).over(w) + F.col(f"__off_{c}"))
-    return out.drop(BUCKET, *[f"__off_{c}" for c in value_cols])
-
-
-def _grouped_running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
-                          suffix: str, rows_per_bucket: int) -> DataFrame:
-    bucketed = _with_group_buckets(df, group_cols, order_cols[0], rows_per_bucket)
-    totals = bucketed.groupBy(*group_cols, BUCKET).agg(*[F.sum(c).alias(c) for c in value_cols])
-    before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, BUCKET, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"__off_{c}")
-                                                   for c in value_cols])
-    w = (Window.partitionBy(*group_cols, BUCKET).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, 0))
-    # offsets: one row per (group, bucket), bounded by groups x buckets.
-    out = bucketed.join(F.broadcast(offsets), [*group_cols, BUCKET])
-    for c in value_cols:
-        out = out.withColumn(c + suffix, F.sum(c).over(w) + F.col(f"__off_{c}"))
-    return out.drop(BUCKET, *[f"__off_{c}" for c in value_cols])
+    groups = group_cols or []
+    rows = laid_out(df, [*groups, *order_cols], partitions)
+    offsets = _before(rows, groups, [(f"__off_{c}", F.sum, c) for c in value_cols])
+    within = Window.partitionBy(*groups, PART).orderBy(AT).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.select("*", *[F.sum(c).over(within).alias(f"__sum_{c}") for c in value_cols]).join(offsets, [*groups, PART])
+    return summed.select(*df.columns, *[(F.col(f"__sum_{c}") + F.coalesce(f"__off_{c}", F.lit(0))).alias(c + suffix) for c in value_cols])
 
 
 def running_max_before(df: DataFrame, order_cols: list[str], value_col: str, group_cols: list[str],
-                       name: str = "max_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """The largest ``value_col`` among strictly earlier rows of the same group (null for the first).
-
-    Same layout as the grouped running sums: range buckets within each group,
-    the maximum of earlier buckets from a small per-bucket table, the maximum
-    of earlier rows of the bucket from a window.
-    """
-    bucketed = _with_group_buckets(df, group_cols, order_cols[0], rows_per_bucket)
-    tops = bucketed.groupBy(*group_cols, BUCKET).agg(F.max(value_col).alias("__top"))
-    before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = tops.select(*group_cols, BUCKET, F.max("__top").over(before).alias("__carried"))
-    w = Window.partitionBy(*group_cols, BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(F.broadcast(carried), [*group_cols, BUCKET])
-    out = out.withColumn(name, F.greatest(F.max(value_col).over(w), F.col("__carried")))
-    return out.drop(BUCKET, "__carried")
+                       name: str = "max_before", partitions: int | None = None) -> DataFrame:
+    """The largest ``value_col`` among strictly earlier rows of the same group (null for the first)."""
+    rows = laid_out(df, [*group_cols, *order_cols], partitions)
+    carried = _before(rows, group_cols, [("__carried", F.max, value_col)])
+    within = Window.partitionBy(*group_cols, PART).orderBy(AT).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("__own", F.max(value_col).over(within)).join(carried, [*group_cols, PART])
+            .select(*df.columns, F.greatest("__own", "__carried").alias(name)))

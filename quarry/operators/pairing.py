@@ -135,14 +135,13 @@ def pairs(marked: DataFrame, key: str = "key_text") -> DataFrame:
         other("ts", "prev_ts").alias("road_ts"))
 
 
-def unpaired(marked: DataFrame, ttl_seconds: int = 60, key: str = "key_text") -> DataFrame:
+def unpaired(marked: DataFrame, latest: Column, ttl_seconds: int = 60, key: str = "key_text") -> DataFrame:
     """Messages in no pair, with why: 'replaced', 'expired' or still 'open' at the end of the input.
 
-    'open' means no later message of the key arrived and the latest time in the
-    whole input is at most ``ttl`` after the message.
+    'open' means no later message of the key arrived and ``latest``, the latest
+    time in the whole input, is at most ``ttl`` after the message.
     """
     ttl = ttl_seconds * 1_000_000
-    latest = marked.select(F.max("ts")).scalar()
     alone = marked.where(~F.col("pairs_prev") & ~F.col("pairs_next"))
     gap = _micros("next_ts") - _micros("ts")
     outcome = (F.when(F.col("next_ts").isNull(),

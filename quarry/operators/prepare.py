@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import running_sums
-from quarry.session import materialize
 
 
 def unit_hash(key, seed: int) -> Column:
@@ -57,8 +56,9 @@ def copies_row_key(df: DataFrame, order_col: str, name: str = "row_key",
     share of the table is spread over many tasks.
     """
     cols = df.columns
-    collapsed = materialize(df.groupBy(order_col).agg(
-        F.count(F.lit(1)).alias("__m"), F.first(F.struct(*[c for c in cols if c != order_col])).alias("__row")))
+    others = [c for c in cols if c != order_col]
+    collapsed = df.groupBy(order_col).agg(
+        F.count(F.lit(1)).alias("__m"), F.first(F.struct(*others) if others else F.lit(None)).alias("__row"))
     starts = running_sums(collapsed, [order_col], ["__m"]).withColumn("__start", F.col("__m_cum") - F.col("__m"))
     chunks = starts.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("__m") - 1) / chunk)))
                            .alias("__chunk"))

@@ -150,13 +150,16 @@ def categorical_summary(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def histogram(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
-    """Equal-width bins from min to max, the last bin closed; a constant column spans +-0.5."""
+    """Equal-width bins from min to max, the last bin closed; a constant column spans +-0.5.
+
+    A column without values has empty bins with null bounds.
+    """
     vals = {c: _numeric_value(df, c) for c in columns}
     bounds = df.agg(*[e for c in columns for e in (F.min(vals[c]).alias(f"{c}__lo"),
                                                    F.max(vals[c]).alias(f"{c}__hi"))])
     bounds = bounds.select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"{c}__lo").alias("lo"), F.col(f"{c}__hi").alias("hi"))
-        for c in columns]))).where(F.col("lo").isNotNull())
+        for c in columns])))
     bounds = bounds.select(
         "column_name",
         F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),

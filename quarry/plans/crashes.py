@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import parse_local_timestamp
 from quarry.operators import association, profile
+from quarry.session import lookup
 from quarry.sources.tables import read_table
 
 LABEL = "crash_type"
@@ -113,7 +114,7 @@ def label_crosstab(spark: SparkSession, source: str) -> DataFrame:
 
 def _chi(spark: SparkSession, source: str) -> DataFrame:
     cells = association.contingency_cells(crashes(spark, source), CANDIDATE_COLUMNS, LABEL)
-    return association.chi_square(cells)
+    return association.chi_square(cells, CANDIDATE_COLUMNS)
 
 
 def chi_square(spark: SparkSession, source: str) -> DataFrame:
@@ -133,7 +134,7 @@ def label_factorize(spark: SparkSession, source: str) -> DataFrame:
 
 def with_label_code(df: DataFrame) -> DataFrame:
     """Add ``label``: the first-appearance code of the crash type (null counts as -1)."""
-    codes = association.factorize(df, LABEL, "crash_id", code="label")
+    codes = lookup(association.factorize(df, LABEL, "crash_id", code="label"))
     return df.join(codes, df[LABEL].eqNullSafe(codes[LABEL]), "left").drop(codes[LABEL])
 
 

@@ -22,6 +22,7 @@ from quarry.operators import association, evaluation, features, profile
 from quarry.operators.prepare import seeded_split, unit_hash
 from quarry.session import run_folder, stable_folder
 from quarry.sources.metric_files import write_json_record
+from quarry.sources.models import load_model
 from quarry.sources.tables import read_table
 
 LABEL = "MCI_CATEGORY"
@@ -153,13 +154,8 @@ def classify(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_classifier(spark: SparkSession, source: str) -> PipelineModel:
-    """The stored classifier for this input, fitting and storing it first if there is none."""
-    path = model_path(spark, source)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        classify(spark, source).collect()
-        return PipelineModel.load(path)
+    """The classifier that ``classify`` stored for this input; an error if there is none."""
+    return load_model(PipelineModel, model_path(spark, source), "crime.classify")
 
 
 def batch_score(spark: SparkSession, source: str) -> DataFrame:
@@ -172,32 +168,56 @@ def batch_score(spark: SparkSession, source: str) -> DataFrame:
                          F.array_max(features.as_array("probability")).alias("probability"))
 
 
+def classify_by_division(spark: SparkSession, source: str) -> DataFrame:
+    """Accuracy and weighted F1 of the stored classifier on the test rows of each police division."""
+    model = load_classifier(spark, source)
+    model.stages[-2].setHandleInvalid("keep")  # a category it never saw can only be missed
+    names = F.array(*[F.lit(v) for v in model.stages[-2].labels])
+    test = seeded_split(clean(spark, source), "OBJECTID", TEST_FRACTION, SPLIT_SEED).where(F.col("split") == "test")
+    cells = (model.transform(test)
+             .groupBy("DIVISION", F.col(LABEL).alias("truth"), F.element_at(names, F.col("prediction").cast("int") + 1).alias("guess"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    hit = F.when(F.col("truth") == F.col("guess"), F.col("n")).otherwise(0)
+    # Each cell counts for its true category and for the predicted one.
+    sides = cells.select("DIVISION", F.inline(F.array(
+        F.struct(F.col("truth").alias("category"), F.col("n").alias("support"), F.col("n").alias("total"), hit.alias("hits")),
+        F.struct(F.col("guess").alias("category"), F.lit(0).cast("bigint").alias("support"), F.col("n").alias("total"), F.lit(0).cast("bigint").alias("hits")))))
+    categories = sides.groupBy("DIVISION", "category").agg(*[F.sum(c).alias(c) for c in ("support", "total", "hits")])
+    return categories.groupBy("DIVISION").agg(
+        F.sum("support").alias("rows"), (F.sum("hits") / F.sum("support")).alias("accuracy"),
+        (F.sum(F.col("support") * 2 * F.col("hits") / F.col("total")) / F.sum("support")).alias("weighted_f1"))
+
+
 def majority_baseline(df: DataFrame) -> DataFrame:
-    """Rows with a stand-in prediction: the most frequent category of the row's premises type."""
+    """Label, predicted category and number of rows: each premises type is given its most frequent category.
+
+    Worked out from the counts per premises type and category; no row is joined.
+    """
     rows = df.where(F.col("PREMISES_TYPE").isNotNull() & F.col(LABEL).isNotNull())
     counts = rows.groupBy("PREMISES_TYPE", LABEL).agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("PREMISES_TYPE").agg(
-        F.min_by(LABEL, F.struct((-F.col("n")).alias("k"), F.col(LABEL).alias("v"))).alias("predicted"))
-    return rows.join(best, "PREMISES_TYPE").select(F.col(LABEL).alias("label"), "predicted")
+    return (counts.groupBy("PREMISES_TYPE").agg(
+        F.min_by(LABEL, F.struct((-F.col("n")).alias("k"), F.col(LABEL).alias("v"))).alias("predicted"),
+        F.collect_list(F.struct(F.col(LABEL).alias("label"), "n")).alias("cells"))
+        .select("predicted", F.inline("cells")))
 
 
 def confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Zero-filled confusion matrix of the majority-per-premises baseline."""
     pred = majority_baseline(crimes(spark, source))
-    return evaluation.confusion_counts(pred, "label", "predicted").select(
+    return evaluation.confusion_counts(pred, "label", "predicted", "n").select(
         F.col("true_class").alias("true_category"), F.col("predicted_class").alias("predicted_category"), "n")
 
 
 def rule_evaluation(spark: SparkSession, source: str) -> DataFrame:
     """Accuracy, weighted F1 and macro metrics of the majority-per-premises baseline."""
     pred = majority_baseline(crimes(spark, source))
-    return evaluation.summary_metrics(evaluation.confusion_counts(pred, "label", "predicted"))
+    return evaluation.summary_metrics(evaluation.confusion_counts(pred, "label", "predicted", "n"))
 
 
 def cramers_v(spark: SparkSession, source: str) -> DataFrame:
     """Chi-square and Cramer's V of division, premises, neighbourhood, location and weekday."""
     cells = association.contingency_cells(crimes(spark, source), ASSOCIATION_COLUMNS, LABEL)
-    return association.cramers_v(association.chi_square(cells)).select(
+    return association.cramers_v(association.chi_square(cells, ASSOCIATION_COLUMNS)).select(
         "column_name", "levels", "n", "chi2", "cramers_v")
 
 

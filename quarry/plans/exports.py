@@ -27,7 +27,7 @@ SENT_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def crash_row_key(spark: SparkSession, source: str) -> DataFrame:
     """Dense 0-based row key of every crash row in crash_id order; copies take consecutive keys."""
-    crashes = read_table(spark, source, "crashes")
+    crashes = read_table(spark, source, "crashes").select("crash_id")
     return copies_row_key(crashes, "crash_id").select("crash_id", "row_key")
 
 
@@ -39,7 +39,7 @@ def _slice_schema(crashes: DataFrame, columns: list[str]) -> T.StructType:
 
 def export_slices(crashes: DataFrame, folder: str) -> tuple[str, str]:
     """Write the accident and road slices as CSV with a header, row key first."""
-    keyed = copies_row_key(crashes, "crash_id")
+    keyed = copies_row_key(crashes.select("crash_id", *ACCIDENT_SLICE, *ROAD_SLICE), "crash_id")
     accident, road = f"{folder}/accidents_info", f"{folder}/road_conditions"
     write_csv(keyed.select("row_key", *ACCIDENT_SLICE), accident)
     write_csv(keyed.select("row_key", *ROAD_SLICE), road)

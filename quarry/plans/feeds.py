@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
-from quarry.functions.text import utf8_text
-from quarry.operators import logistic, pairing, windows
+from quarry.functions.text import utf8_text, wall_clock
+from quarry.operators import evaluation, logistic, pairing, windows
 from quarry.operators.features import sorted_vocabulary
 from quarry.operators.ordering import running_max_before, sequence_numbers
+from quarry.operators.prepare import seeded_split
 from quarry.plans.crashes import LABEL_ORDER
-from quarry.session import materialize, spread
+from quarry.session import LOOKUP_ROWS, computed_once, lookup, materialize, run_folder, spread
 from quarry.sources.tables import read_table
 
 ACCIDENT_TOPIC = "accidents_info"
@@ -78,7 +79,7 @@ def decode_envelopes(log: DataFrame) -> DataFrame:
     payload_ok = F.col("__object") & J.is_object(F.col("__payload"))
     staged = staged.select("*", payload_ok.alias("parsed"),
                            *[J.field_of(F.col("__payload"), n).alias(f"__f_{n}") for n in PAYLOAD_FIELDS])
-    sent = F.try_to_timestamp(J.string_of(F.col("__stamp")), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    sent = wall_clock(J.string_of(F.col("__stamp")))
 
     def text(name):
         return F.when(F.col("parsed"), J.string_of(F.col(f"__f_{name}"))).alias(name)
@@ -114,7 +115,7 @@ def vocabulary(spark: SparkSession, source: str) -> DataFrame:
 
 def vocabulary_table(spark: SparkSession, source: str) -> DataFrame:
     """The vocabulary computed once (one scan of the crash table) for repeated lookups."""
-    return materialize(vocabulary(spark, source))
+    return lookup(vocabulary(spark, source))
 
 
 def _all(conditions: list[Column]) -> Column:
@@ -135,11 +136,12 @@ def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
                   .when(missing, "missing_field")
                   .when(bad_number, "bad_number"))
     out = decoded.withColumn("__structural", structural).withColumn("__label_present", label_present)
-    # One lookup per category column: a join with that column's slice of the
-    # vocabulary.  No aggregation is involved, so the same plan runs on a stream.
+    # One lookup per category column: a join with that column's slice of the vocabulary.
+    small = vocab.count() <= LOOKUP_ROWS
     for name in CODED_COLUMNS:
         codes = vocab.where(F.col("column_name") == name).select(
             F.col("value").alias(f"{name}__value"), F.col("code").alias(f"{name}__code"))
+        codes = F.broadcast(codes) if small else codes
         out = out.join(codes, out[name] == codes[f"{name}__value"], "left").drop(f"{name}__value")
     unknown = F.when(accident, F.col("first_crash_type__code").isNull()
                      | (F.col("__label_present") & F.col("crash_type__code").isNull())) \
@@ -148,10 +150,15 @@ def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
+def checked_messages(log: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Messages of a crash log decoded and checked, without the raw JSON fields."""
+    checked = check_messages(decode_envelopes(log), vocab)
+    return computed_once(checked.drop(*[c for c in checked.columns if c.startswith("__f_")]))
+
+
 def checked_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Every crash message decoded and checked, computed once (later steps read it several times)."""
-    checked = check_messages(decode_envelopes(crash_feed(spark, source)), vocabulary_table(spark, source))
-    return materialize(checked.drop(*[c for c in checked.columns if c.startswith("__f_")], "__v"))
+    """Every crash message decoded and checked."""
+    return checked_messages(crash_feed(spark, source), vocabulary_table(spark, source))
 
 
 def rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -159,8 +166,8 @@ def rejects(spark: SparkSession, source: str) -> DataFrame:
     return checked_feed(spark, source).where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "reason")
 
 
-def encoded_rows(checked: DataFrame) -> DataFrame:
-    """Accepted messages with categories replaced by codes; the other side's columns are null."""
+def encoded_rows(checked: DataFrame, *also: str) -> DataFrame:
+    """Accepted messages with categories replaced by codes, and the columns ``also``; the other side's columns are null."""
     acc = checked.where(F.col("reason").isNull())
     accident = F.col("side") == "accident"
 
@@ -175,7 +182,7 @@ def encoded_rows(checked: DataFrame) -> DataFrame:
         when_acc(F.col("first_crash_type__code")).alias("first_crash_type"),
         *[when_acc(F.col(n)).alias(n) for n in ACCIDENT_NUMBERS],
         when_acc(F.col("crash_type__code")).alias("label"),
-        *[when_road(F.col(f"{n}__code")).alias(n) for n in ROAD_FIELDS])
+        *[when_road(F.col(f"{n}__code")).alias(n) for n in ROAD_FIELDS], *also)
 
 
 def encode(spark: SparkSession, source: str) -> DataFrame:
@@ -183,9 +190,14 @@ def encode(spark: SparkSession, source: str) -> DataFrame:
     return encoded_rows(checked_feed(spark, source)).drop("ts")
 
 
-def accepted_marks(spark: SparkSession, source: str) -> DataFrame:
+def accepted_messages(spark: SparkSession, source: str) -> DataFrame:
+    """Keys, times and positions of accepted messages, stored because pairing reads them more than once."""
     acc = checked_feed(spark, source).where(F.col("reason").isNull())
-    return pairing.mark_pairs(acc.select("key_text", "side", "ts", *MESSAGE_ID), PAIR_TTL_SECONDS)
+    return materialize(acc.select("key_text", "side", "ts", *MESSAGE_ID))
+
+
+def accepted_marks(spark: SparkSession, source: str) -> DataFrame:
+    return pairing.mark_pairs(accepted_messages(spark, source), PAIR_TTL_SECONDS)
 
 
 def batch_pair(spark: SparkSession, source: str) -> DataFrame:
@@ -195,13 +207,18 @@ def batch_pair(spark: SparkSession, source: str) -> DataFrame:
 
 def expired(spark: SparkSession, source: str) -> DataFrame:
     """Accepted messages that found no partner: replaced, expired or still open."""
-    return pairing.unpaired(accepted_marks(spark, source), PAIR_TTL_SECONDS)
+    messages = accepted_messages(spark, source)
+    return pairing.unpaired(pairing.mark_pairs(messages, PAIR_TTL_SECONDS), messages.select(F.max("ts")).scalar(), PAIR_TTL_SECONDS)
 
 
-def enrich_pairs(encoded: DataFrame, ttl_seconds: int = PAIR_TTL_SECONDS) -> DataFrame:
-    """Paired, encoded crash messages as feature-and-label rows keyed by the accident message."""
-    marked = pairing.mark_pairs(encoded, ttl_seconds)
-    found = pairing.pairs(marked)
+PAIR_SCHEMA = ("key_text string, accident_partition int, accident_offset bigint, accident_ts timestamp, "
+               "road_partition int, road_offset bigint, road_ts timestamp, "
+               + ", ".join(f"{c} int" for c in [*FEATURES, "label"]))
+
+
+def paired_rows(encoded: DataFrame, ttl_seconds: int = PAIR_TTL_SECONDS) -> DataFrame:
+    """Pairs of encoded crash messages: both messages' positions and times, the features and the label."""
+    found = pairing.pairs(pairing.mark_pairs(encoded, ttl_seconds))
     acc = encoded.where(F.col("side") == "accident").select(
         F.col("partition").alias("accident_partition"), F.col("offset").alias("accident_offset"),
         *ACCIDENT_TEXT, *ACCIDENT_NUMBERS, "label")
@@ -209,12 +226,62 @@ def enrich_pairs(encoded: DataFrame, ttl_seconds: int = PAIR_TTL_SECONDS) -> Dat
         F.col("partition").alias("road_partition"), F.col("offset").alias("road_offset"), *ROAD_FIELDS)
     joined = (found.join(acc, ["accident_partition", "accident_offset"])
               .join(road, ["road_partition", "road_offset"]))
-    return joined.select("key_text", "accident_partition", "accident_offset", *FEATURES, "label")
+    return joined.select(*found.columns, *FEATURES, "label")
+
+
+def enrich_pairs(encoded: DataFrame, ttl_seconds: int = PAIR_TTL_SECONDS) -> DataFrame:
+    """Paired, encoded crash messages as feature-and-label rows keyed by the accident message."""
+    return paired_rows(encoded, ttl_seconds).select("key_text", "accident_partition", "accident_offset", *FEATURES, "label")
 
 
 def stream_enrich_batch(spark: SparkSession, source: str) -> DataFrame:
     """Batch form of the enrichment stream: one feature-and-label row per pair."""
-    return enrich_pairs(encoded_rows(checked_feed(spark, source)))
+    return enrich_pairs(materialize(encoded_rows(checked_feed(spark, source))))
+
+
+def crash_feed_reconcile(spark: SparkSession, source: str) -> DataFrame:
+    """What became of each crash in the message log: its messages, rejects and pairs, and where it was lost.
+
+    Messages whose key is no crash's number are kept in a table of the run's folder.
+    """
+    log = materialize(checked_feed(spark, source).select("key_text", "side", "ts", *MESSAGE_ID, "reason"))
+    accident, accepted = F.col("side") == "accident", F.col("reason").isNull()
+    counts = log.where(F.col("key_text").isNotNull()).groupBy("key_text").agg(
+        F.count_if(accident).alias("accident_messages"), F.count_if(~accident).alias("road_messages"),
+        F.count_if(~accepted).alias("rejected"), F.count_if(accident & accepted).alias("__accident"), F.count_if(~accident & accepted).alias("__road"))
+    paired = (pairing.pairs(pairing.mark_pairs(log.where(accepted).drop("reason"), PAIR_TTL_SECONDS))
+              .groupBy("key_text").agg(F.count(F.lit(1)).alias("pairs")))
+    ids = read_table(spark, source, "crashes").select("crash_id").distinct().withColumn("key_text", F.col("crash_id").cast("string"))
+    log.join(ids, "key_text", "left_anti").write.parquet(run_folder(spark, "messages_without_crash"))
+    found = ids.join(counts.join(paired, "key_text", "left"), "key_text", "left").fillna(0)
+    outcome = (F.when(F.col("pairs") > 0, "paired")
+               .when(F.col("accident_messages") + F.col("road_messages") == 0, "not_sent")
+               .when((F.col("accident_messages") == 0) | (F.col("road_messages") == 0), "one_side")
+               .when((F.col("__accident") == 0) | (F.col("__road") == 0), "rejected").otherwise("unpaired"))
+    return found.select("crash_id", "accident_messages", "road_messages", "rejected", "pairs", outcome.alias("outcome"))
+
+
+def crash_classify(spark: SparkSession, source: str, seed: int = 42) -> DataFrame:
+    """Test scores of a logistic model of the crash type, learned from what is known at once about each crash."""
+    rows, vocab = read_table(spark, source, "crashes").select("crash_id", *PAYLOAD_FIELDS).dropDuplicates(["crash_id"]), vocabulary_table(spark, source)
+    small = vocab.count() <= LOOKUP_ROWS
+    for name in CODED_COLUMNS:
+        codes = vocab.where(F.col("column_name") == name).select(F.col("value").alias(name), F.col("code").alias(f"{name}__code"))
+        rows = rows.join(F.broadcast(codes) if small else codes, name).drop(name).withColumnRenamed(f"{name}__code", name)
+    rows = rows.withColumnRenamed("crash_type", "label").na.drop()
+    cases = materialize(seeded_split(rows, "crash_id", 0.2, seed).select("split", *FEATURES, "label"))
+    train, test = (cases.where(F.col("split") == part) for part in ("train", "test"))
+    *weights, intercept = (float(w) for w in logistic.fit_table(train, FEATURES, "label"))
+    score = reduce(lambda total, term: total + term, [F.col(c) * w for c, w in zip(FEATURES, weights)], F.lit(intercept))
+    n, positive = train.agg(F.count(F.lit(1)), F.sum("label")).first()
+    majority = int(2 * (positive or 0) > n)
+    cells = evaluation.confusion_counts(test.select("label", (score > 0).cast("int").alias("prediction")))
+    scores = evaluation.summary_metrics(cells)
+    of_majority = cells.select(F.sum(F.when(F.col("true_class") == majority, F.col("n")).otherwise(0)) / F.sum("n")).scalar()
+    return scores.select(
+        (F.col("rows") + n).alias("cases"), F.lit(n).cast("bigint").alias("cases_train"), F.col("rows").alias("cases_test"), "accuracy",
+        F.col("macro_precision").alias("precision"), F.col("macro_recall").alias("recall"), F.col("macro_f1").alias("f1"),
+        of_majority.alias("majority_accuracy"))
 
 
 def lateness_of(log: DataFrame) -> DataFrame:
@@ -309,18 +376,13 @@ def numbered_training_rows(decoded: DataFrame) -> DataFrame:
 
 
 def decoded_features(spark: SparkSession, source: str) -> DataFrame:
-    """The decoded processed log, computed once.
-
-    Filtering on ``status`` right after decoding would let the optimizer push
-    the filter below the decoding projection and evaluate every field lookup
-    again inside it; reading a materialized table avoids that.
-    """
-    return materialize(feature_decode(spark, source))
+    """The decoded processed log, ready to be filtered on ``status``."""
+    return computed_once(feature_decode(spark, source))
 
 
 def training_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Accepted processed messages numbered in time order, computed once for reuse."""
-    return materialize(numbered_training_rows(decoded_features(spark, source)))
+    """Accepted processed messages numbered in time order; the order is stored, so it can be read again."""
+    return numbered_training_rows(decoded_features(spark, source))
 
 
 def count_window(spark: SparkSession, source: str) -> DataFrame:
@@ -353,7 +415,8 @@ def stream_train_batch(spark: SparkSession, source: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, source: str) -> DataFrame:
     """Coefficients of the L2 logistic model fitted on every accepted processed message."""
-    rows = decoded_features(spark, source).where(F.col("status") == "ok")
+    # Each step of the fit reads the accepted rows' features and labels.
+    rows = materialize(decoded_features(spark, source).where(F.col("status") == "ok").select(*FEATURES, "label"))
     theta = logistic.fit_table(rows, FEATURES, "label")
     terms = FEATURES + ["intercept"]
     return spark.createDataFrame([(t, float(c)) for t, c in zip(terms, theta)], "term string, coefficient double")

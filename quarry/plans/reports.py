@@ -61,7 +61,7 @@ def eda_report(spark: SparkSession, source: str) -> DataFrame:
     counts = profile.value_counts(df, C.TEXT_COLUMNS)
     hist = profile.histogram(df, C.HISTOGRAM_COLUMNS, 10)
     chi = association.cramers_v(association.chi_square(
-        association.contingency_cells(df, C.CANDIDATE_COLUMNS, C.LABEL)))
+        association.contingency_cells(df, C.CANDIDATE_COLUMNS, C.LABEL), C.CANDIDATE_COLUMNS))
     return (_rows(prof, "column_profile", "column_name", "data_type", "non_null", F.col("position").cast("string"))
             .unionByName(_rows(stats, "numeric_summary", "column_name", "item", "value"))
             .unionByName(_rows(cats, "categorical_summary", "column_name", "top", "freq",

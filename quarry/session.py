@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -43,13 +44,15 @@ def work_root(spark: SparkSession) -> str:
     """Folder for everything the jobs write: the session's checkpoint directory.
 
     Read from ``spark.checkpoint.dir`` (or the directory already set on the
-    context).  If neither is set, create a private folder and set it, which is
-    what a single-machine run needs.
+    context).  If neither is set, a single-machine run gets a private folder;
+    on a cluster that is an error, since executors share no local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -85,6 +88,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep later filters above ``df``'s expressions.
+
+    The optimizer otherwise copies a costly expression into a filter on its
+    result and evaluates it twice.  Filters don't move below a generator, so
+    the rows pass through one.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+#: Lookup tables are sent to every task up to this many rows.
+LOOKUP_ROWS = 100_000
+
+
+def lookup(df: DataFrame) -> DataFrame:
+    """A small table that rows are looked up in: computed once, and broadcast if its size allows."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= LOOKUP_ROWS else df
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores before CPU-heavy per-row work.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     (df.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("emptyValue", "").csv(path))
 
 
@@ -61,6 +64,9 @@ def widen_integral_types(df: DataFrame, like: T.StructType) -> DataFrame:
 def save_table(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                partition_by: list[str] | None = None) -> None:
     """Write a table at a path under a save mode, optionally one folder per partition value."""
+    if partition_by:
+        # Few files per folder: a value's rows are gathered, and large groups split again at run time.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -76,11 +82,22 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def load_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> None:
-    """Name an existing location in the catalog; a no-op when the name already exists."""
+    """Name an existing location in the catalog; a name that exists leads to this location from now on."""
     quoted = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{quoted}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
     if partitioned:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)

@@ -1,63 +1,71 @@
-"""Streaming jobs over the message logs, each run to the end of the available log.
-
-Every job reads its log as a stream from the earliest message, writes through
-checkpointed sinks, and returns what a reader of those sinks sees.  Runs use
-``trigger(availableNow=True)``: all data present at start, in as many
-micro-batches as the source limits allow, then stop.  Started again on the
-same folder, a job continues from its checkpoint without losing or repeating
-output.
+"""Streaming jobs over the message logs.
+
+Every job reads its log as a stream from the earliest message, writes to
+checkpointed tables in its run folder and returns what they hold.  ``trigger`` says how
+it runs: by default to the end of the log as it is at the start
+(``{"availableNow": True}``); with ``{"processingTime": "1 minute"}`` it takes in
+new messages at that interval.  ``start_*`` functions return the running query,
+which goes on until it is stopped; the others wait until the log has been taken
+in.  Started again on the same folder, a job continues from its checkpoint
+without losing or repeating output.
+
+``stream`` may be any message log: ``topics.subscribe`` reads files or a broker.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import exports, feeds
-from quarry.sources import topics
 from quarry.session import run_folder
-from quarry.sources.tables import read_table
-from quarry.streaming import pairing
-from quarry.streaming.pairing import PAIR_LATENESS
+from quarry.sources import topics
+from quarry.sources.tables import load_if_written, read_table
+from quarry.streaming.pairing import PairingTables
 from quarry.streaming.training import RollingTrainer
 
-PAYLOAD_FIELDS = feeds.FEATURES + ["label"]
-PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.IntegerType()) for f in PAYLOAD_FIELDS])
+TO_THE_END = {"availableNow": True}
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``source`` (a folder of ``<name>.parquet``) from the start.
+    """Stream table ``name`` of ``source`` from the start.
 
-    Also accepts a folder ``<source>/<name>`` of Parquet files, which is how a
-    log that grows by appended files is laid out.
+    The table is ``<name>.parquet``, a file or a folder of part files, or a log
+    that grows by files whose names start with ``<name>``.
     """
-    options = {"pathGlobFilter": f"{name}*.parquet", "recursiveFileLookup": "true"}
-    schema = spark.read.options(**options).parquet(source).schema
-    reader = spark.readStream.schema(schema).options(**options)
+    path = f"{source.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(path)
 
 
-def run_to_end(query) -> None:
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query has taken in the log as it is now, and stop it; raise what it failed with."""
+    if query.isActive:
+        query.processAllAvailable()
+        query.stop()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _sink(df: DataFrame, folder: str, name: str):
-    return (df.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoints/{name}")
-            .option("path", f"{folder}/{name}").outputMode("append").trigger(availableNow=True).start())
+def run_to_end(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 # ------------------------------------------------------------------ subscribe
 
-def topic_subscribe_into(spark: SparkSession, source: str, folder: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
+def topic_subscribe_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
+                         stream: DataFrame | None = None) -> DataFrame:
+    if stream is None:
+        stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
     wanted = stream.where(F.col("topic").isin(feeds.ACCIDENT_TOPIC, feeds.ROAD_TOPIC))
-    run_to_end(_sink(feeds.message_text(wanted), folder, "messages"))
+    run_to_end(feeds.message_text(wanted).writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoints/messages")
+               .option("path", f"{folder}/messages").outputMode("append").trigger(**TO_THE_END).start())
     return spark.read.parquet(f"{folder}/messages")
 
 
@@ -71,114 +79,59 @@ def topic_subscribe(spark: SparkSession, source: str) -> DataFrame:
 def _vocabulary_once(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """The vocabulary, computed once from the crash table and kept with the run."""
     path = f"{folder}/vocabulary"
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER" not in str(err):
-            raise
-    feeds.vocabulary_of(read_table(spark, source, "crashes")).write.mode("overwrite").parquet(path)
+    if load_if_written(spark, path) is None:
+        feeds.vocabulary_of(read_table(spark, source, "crashes")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _checked_stream(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None,
-                    stream: DataFrame | None = None):
-    if stream is None:
-        stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
-    vocab = _vocabulary_once(spark, source, folder)
-    return feeds.check_messages(feeds.decode_envelopes(stream), vocab)
+def processed_messages(pairs: DataFrame) -> DataFrame:
+    """One processed-topic message per pair: key text and ``{"features": {...}, "label": ...}``.
 
+    The accident message's partition and offset position the derived message,
+    so (partition, offset) stays unique in the processed log, and the later of
+    both times is its time.
+    """
+    value = F.to_json(F.struct(F.struct(*[F.col(c) for c in feeds.FEATURES]).alias("features"), F.col("label")),
+                      {"ignoreNullFields": "false"})
+    return pairs.select(F.encode("key_text", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
+                        F.lit(feeds.PROCESSED_TOPIC).alias("topic"),
+                        F.col("accident_partition").alias("partition"), F.col("accident_offset").alias("offset"),
+                        F.greatest("accident_ts", "road_ts").alias("timestamp"), F.lit(0).alias("timestampType"), "day")
 
-def _accepted_with_payload(checked: DataFrame) -> DataFrame:
-    enc = feeds.encoded_rows(checked)
-    payload = F.to_json(F.struct(*[F.col(c) for c in PAYLOAD_FIELDS]), {"ignoreNullFields": "false"})
-    return enc.select("key_text", "side", "ts", "topic", "partition", "offset", payload.alias("payload"))
 
+def start_pairing(spark: SparkSession, source: str, folder: str, publish: bool = True, stream: DataFrame | None = None,
+                  max_files_per_trigger: int | None = None, trigger: dict | None = None) -> tuple[PairingTables, StreamingQuery]:
+    """Start pairing the crash topics into ``folder``; with ``publish``, also write ``processed_log`` there.
 
-def stream_pairs_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                      delay: str = PAIR_LATENESS) -> DataFrame:
-    """Run the pairing stream (and its rejects stream) to the end of the log; pairs incl. drained ones."""
-    checked = _checked_stream(spark, source, folder, max_files_per_trigger)
-    rejects = checked.where(F.col("reason").isNotNull()).select(*feeds.MESSAGE_ID, "reason")
-    pairs = pairing.pair_stream(_accepted_with_payload(checked), feeds.PAIR_TTL_SECONDS, delay)
-    queries = [_sink(pairs, folder, "pairs"), _sink(rejects, folder, "rejects")]
-    for q in queries:
-        run_to_end(q)
-    streamed = spark.read.parquet(f"{folder}/pairs")
-    drained = pairing.drain(spark, f"{folder}/checkpoints/pairs", feeds.PAIR_TTL_SECONDS)
-    return streamed.unionByName(drained)
+    ``stream``: the crash log as a stream; by default ``crash_feed`` in ``source``.
+    """
+    if stream is None:
+        stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
+    tables = PairingTables(spark, folder, _vocabulary_once(spark, source, folder), processed_messages if publish else None)
+    query = (stream.writeStream.foreachBatch(tables.step).option("checkpointLocation", f"{folder}/checkpoints/pairs")
+             .trigger(**(trigger or TO_THE_END)).start())
+    return tables, query
 
 
-def _pair_view(pairs: DataFrame) -> DataFrame:
-    return pairs.select("key_text", "accident_partition", "accident_offset",
-                        F.timestamp_micros("accident_us").alias("accident_ts"), "road_partition", "road_offset",
-                        F.timestamp_micros("road_us").alias("road_ts"))
+def stream_pairs_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pair the log to its end in ``folder``; both messages' positions and times."""
+    tables, query = start_pairing(spark, source, folder, False, max_files_per_trigger=max_files_per_trigger)
+    run_to_end(query)
+    return tables.pairs().select("key_text", "accident_partition", "accident_offset", "accident_ts",
+                                 "road_partition", "road_offset", "road_ts")
 
 
 def stream_pair(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of the two crash sides made continuously from the live topics."""
-    return _pair_view(stream_pairs_into(spark, source, run_folder(spark, "crash_feed_stream_pair")))
-
-
-def enriched_rows(pairs: DataFrame) -> DataFrame:
-    """Feature-and-label rows from pairs carrying both messages' codes."""
-    a = F.from_json("accident_payload", PAYLOAD_SCHEMA)
-    r = F.from_json("road_payload", PAYLOAD_SCHEMA)
-    cols = [a.getField(c).alias(c) for c in feeds.ACCIDENT_TEXT + feeds.ACCIDENT_NUMBERS]
-    cols += [r.getField(c).alias(c) for c in feeds.ROAD_FIELDS]
-    return pairs.select("key_text", "accident_partition", "accident_offset", *cols, a.getField("label").alias("label"))
-
-
-def processed_messages(enriched: DataFrame) -> DataFrame:
-    """One processed-topic message per pair: key text and ``{"features": {...}, "label": ...}``.
-
-    The accident message's partition and offset position the derived message,
-    so (partition, offset) stays unique in the processed log.
-    """
-    value = F.to_json(F.struct(F.struct(*[F.col(c) for c in feeds.FEATURES]).alias("features"), F.col("label")),
-                      {"ignoreNullFields": "false"})
-    return enriched.select(F.encode("key_text", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
-                           F.lit(feeds.PROCESSED_TOPIC).alias("topic"),
-                           F.col("accident_partition").alias("partition"), F.col("accident_offset").alias("offset"),
-                           F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    return stream_pairs_into(spark, source, run_folder(spark, "crash_feed_stream_pair"))
 
 
 def stream_enrich_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                       delay: str = PAIR_LATENESS, stream: DataFrame | None = None,
-                       publish_drained: bool = False) -> DataFrame:
-    """Pair and encode the crash topics as a stream; publish processed messages; return enriched rows.
-
-    ``stream``: the crash log as a stream; by default ``crash_feed`` in ``source``.
-    Processed messages go to ``<folder>/processed_log``.  With
-    ``publish_drained`` (a finished replay), pairs found when draining the end
-    of the log are published too.
-    """
-    checked = _checked_stream(spark, source, folder, max_files_per_trigger, stream)
-    rejects = checked.where(F.col("reason").isNotNull()).select(*feeds.MESSAGE_ID, "reason")
-    pairs = pairing.pair_stream(_accepted_with_payload(checked), feeds.PAIR_TTL_SECONDS, delay)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Written per batch id with overwrite: a re-run batch replaces its own output.
-        enriched = enriched_rows(batch).persist()
-        enriched.write.mode("overwrite").parquet(f"{folder}/enriched/batch={batch_id}")
-        processed_messages(enriched).write.mode("overwrite").parquet(
-            f"{folder}/processed_log/batch={batch_id}")
-        enriched.unpersist()
-
-    main = (pairs.writeStream.foreachBatch(publish).option("checkpointLocation", f"{folder}/checkpoints/pairs")
-            .trigger(availableNow=True).start())
-    for q in (main, _sink(rejects, folder, "rejects")):
-        run_to_end(q)
-    drained = enriched_rows(pairing.drain(spark, f"{folder}/checkpoints/pairs", feeds.PAIR_TTL_SECONDS))
-    if publish_drained:
-        drained = drained.persist()
-        processed_messages(drained).write.mode("overwrite").parquet(f"{folder}/processed_log/batch=end")
-    try:
-        streamed = spark.read.parquet(f"{folder}/enriched").drop("batch")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER" not in str(err):
-            raise
-        return drained
-    return streamed.unionByName(drained)
+                       stream: DataFrame | None = None) -> DataFrame:
+    """Pair and encode the crash topics to the end of the log; publish one processed message per returned row."""
+    tables, query = start_pairing(spark, source, folder, True, stream, max_files_per_trigger)
+    run_to_end(query)
+    return tables.pairs().select("key_text", "accident_partition", "accident_offset", *feeds.FEATURES, "label")
 
 
 def stream_enrich(spark: SparkSession, source: str) -> DataFrame:
@@ -186,29 +139,35 @@ def stream_enrich(spark: SparkSession, source: str) -> DataFrame:
     return stream_enrich_into(spark, source, run_folder(spark, "crash_stream_enrich"))
 
 
-# -------------------------------------------------------------------- training
+def stream_live(spark: SparkSession, source: str, interval: str = "1 second") -> DataFrame:
+    """Enrichment that keeps running at an interval; what each day's messages came to.
 
-def stream_train_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
-                      delay_seconds: int = 3600, drain: bool = True, stream: DataFrame | None = None) -> DataFrame:
-    """Run the rolling trainer over the processed topic; metrics history (drained at the end of the log).
-
-    ``stream``: the processed log as a stream; by default ``feature_feed`` in ``source``.
+    Stops once it has caught up with the log; ``start_pairing`` leaves it running.
     """
-    trainer = RollingTrainer(spark, folder, feeds.FEATURES, feeds.WINDOW_SIZE, delay_seconds)
-    return _train(trainer, spark, source, max_files_per_trigger, stream, "drain" if drain else "none")
+    tables, query = start_pairing(spark, source, run_folder(spark, "crash_stream_live"), trigger={"processingTime": interval})
+    finish(query)
+    return tables.daily_report()
 
 
-def _train(trainer: RollingTrainer, spark: SparkSession, source: str, max_files_per_trigger: int | None,
-           stream: DataFrame | None, end: str) -> DataFrame:
+# -------------------------------------------------------------------- training
+
+def start_training(spark: SparkSession, source: str, folder: str, stream: DataFrame | None = None,
+                   max_files_per_trigger: int | None = None, trigger: dict | None = None) -> tuple[RollingTrainer, StreamingQuery]:
+    """Start the rolling trainer over the processed topic; by default ``feature_feed`` in ``source``."""
     if stream is None:
         stream = table_stream(spark, source, "feature_feed", max_files_per_trigger)
-    decoded = feeds.decode_features(stream)
-    q = (decoded.writeStream.foreachBatch(lambda df, i: trainer.step(df, i))
-         .option("checkpointLocation", f"{trainer.folder}/checkpoints/train").trigger(availableNow=True).start())
-    run_to_end(q)
-    if end == "finish":
-        return trainer.finish()
-    return trainer.drained() if end == "drain" else trainer.history()
+    trainer = RollingTrainer(spark, folder, feeds.FEATURES, feeds.WINDOW_SIZE)
+    query = (stream.writeStream.foreachBatch(lambda log, n: trainer.step(feeds.decode_features(log), n))
+             .option("checkpointLocation", f"{folder}/checkpoints/train").trigger(**(trigger or TO_THE_END)).start())
+    return trainer, query
+
+
+def stream_train_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None,
+                      stream: DataFrame | None = None) -> DataFrame:
+    """Train to the end of the processed topic; the stored metrics history."""
+    trainer, query = start_training(spark, source, folder, stream, max_files_per_trigger)
+    run_to_end(query)
+    return trainer.history()
 
 
 def stream_train(spark: SparkSession, source: str) -> DataFrame:
@@ -230,11 +189,8 @@ def end_to_end(spark: SparkSession, source: str) -> DataFrame:
 
 def end_to_end_into(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """The whole chain in ``folder``: crash_log, processed_log, train (history, latest snapshot)."""
-    crashes = read_table(spark, source, "crashes")
     log = f"{folder}/crash_log"
-    topics.publish(exports.crash_messages(crashes), log)
-    crash_stream = topics.subscribe(spark, log, [feeds.ACCIDENT_TOPIC, feeds.ROAD_TOPIC])
-    stream_enrich_into(spark, source, folder, stream=crash_stream, publish_drained=True)
+    topics.publish(exports.crash_messages(read_table(spark, source, "crashes")), log)
+    stream_enrich_into(spark, source, folder, stream=topics.subscribe(spark, log, [feeds.ACCIDENT_TOPIC, feeds.ROAD_TOPIC]))
     processed = topics.subscribe(spark, f"{folder}/processed_log", [feeds.PROCESSED_TOPIC])
-    trainer = RollingTrainer(spark, f"{folder}/train", feeds.FEATURES, feeds.WINDOW_SIZE)
-    return _train(trainer, spark, source, None, processed, "finish")
+    return stream_train_into(spark, source, f"{folder}/train", stream=processed)

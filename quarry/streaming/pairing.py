@@ -1,139 +1,123 @@
-"""Stateful pairing of a keyed stream with ``applyInPandasWithState``.
-
-Messages of a key must be applied in order of (time, topic, partition,
-offset), but a stream delivers them in any order.  The handler therefore keeps
-per key: the pending message (at most one) and a buffer of messages not yet
-applied.  A buffered message is applied once the watermark has passed its
-time, so nothing earlier can still arrive; the watermark delay must cover the
-input's lateness.  State is bounded: the buffer only spans the watermark delay,
-and a pending message is dropped as soon as the watermark shows no later
-message can pair with it.
-
-When a finite log has been read to the end, ``drain`` reads what is still
-buffered from the checkpoint's state store and applies it with the batch rules
-(the end of the log acting as the end of time), so the streamed pairs plus the
-drained pairs equal the batch pairing.
+"""Pairing of a growing message log, kept right for messages in any order.
+
+Each micro-batch adds its messages to a table kept by day and then pairs the days it
+touched anew, with the same built-in operators as the batch job.  Messages
+further apart than the pairing window can't affect each other, so days whose
+messages don't meet across midnight are independent; days that do meet are
+taken together.  A late message thus corrects its own day, however late it is,
+and nothing is held in memory between batches.
+
+Everything a batch writes replaces what an earlier attempt at the same batch
+wrote, so a restart neither loses nor repeats pairs.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from quarry.operators import pairing as batch_pairing
-from quarry.shipping import ship_package
-
-# How far behind the newest message a message may arrive and still be applied
-# in order.  Producer timestamps in a crash log can run days out of order
-# within a partition, so the allowance is generous; state per key holds only
-# that key's messages inside this window.
-PAIR_LATENESS = "3 days"
-MESSAGE_FIELDS = ["side", "topic", "partition", "offset", "us", "payload"]
-STATE_SCHEMA = ("pending_side string, pending_topic string, pending_partition int, pending_offset bigint, "
-                "pending_us bigint, pending_payload string, "
-                "buffer array<struct<side: string, topic: string, partition: int, offset: bigint, us: bigint, "
-                "payload: string>>")
-PAIR_SCHEMA = ("key_text string, accident_partition int, accident_offset bigint, accident_us bigint, "
-               "accident_payload string, road_partition int, road_offset bigint, road_us bigint, "
-               "road_payload string")
-
-
-PAIR_COLUMNS = [c.split()[0] for c in PAIR_SCHEMA.split(", ")]
-
-
-def _pair_row(key, a: dict, b: dict) -> tuple:
-    acc, road = (a, b) if a["side"] == "accident" else (b, a)
-    return (key, acc["partition"], acc["offset"], acc["us"], acc["payload"],
-            road["partition"], road["offset"], road["us"], road["payload"])
-
-
-def pair_handler(ttl_seconds: int):
-    ttl = ttl_seconds * 1_000_000
-
-    def handle(key: tuple, batches, state) -> pd.DataFrame:
-        pending, buffer = None, []
-        if state.exists:
-            saved = state.get
-            if saved[0] is not None:
-                pending = dict(zip(MESSAGE_FIELDS, saved[0:6]))
-            buffer = [dict(zip(MESSAGE_FIELDS, m)) for m in (saved[6] or [])]
-        for pdf in batches:
-            cols = [pdf[f].tolist() for f in MESSAGE_FIELDS]
-            buffer.extend(dict(zip(MESSAGE_FIELDS, values)) for values in zip(*cols))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        buffer.sort(key=lambda m: (m["us"], m["topic"], m["partition"], m["offset"]))
-        ready = [m for m in buffer if m["us"] < watermark_us]
-        buffer = [m for m in buffer if m["us"] >= watermark_us]
-        out = []
-        for m in ready:
-            if pending is not None and m["us"] - pending["us"] > ttl:
-                pending = None
-            if pending is None or pending["side"] == m["side"]:
-                pending = m
-            else:
-                out.append(_pair_row(key[0], pending, m))
-                pending = None
-        if pending is not None and watermark_us > pending["us"] + ttl:
-            pending = None
-        if pending is None and not buffer:
-            state.remove()
-        else:
-            p = pending or {}
-            state.update((p.get("side"), p.get("topic"), p.get("partition"), p.get("offset"), p.get("us"),
-                          p.get("payload"), [tuple(m[f] for f in MESSAGE_FIELDS) for m in buffer]))
-            wake_us = min([m["us"] for m in buffer] + ([pending["us"] + ttl] if pending else []))
-            state.setTimeoutTimestamp(max(wake_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=PAIR_COLUMNS)
-
-    return handle
-
-
-def pair_stream(messages: DataFrame, ttl_seconds: int = 60, delay: str = PAIR_LATENESS) -> DataFrame:
-    """Pairs from a stream of accepted messages (key_text, side, ts, topic, partition, offset, payload)."""
-    ship_package()
-    rows = (messages.withWatermark("ts", delay)
-            .select("key_text", "side", "topic", "partition", "offset", "ts",
-                    F.unix_micros("ts").alias("us"), F.col("payload").cast("string").alias("payload")))
-    return rows.groupBy("key_text").applyInPandasWithState(
-        pair_handler(ttl_seconds), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def leftover_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Messages still held in the pairing state of a stopped query (pending first, then buffered)."""
-    state = spark.read.format("statestore").load(checkpoint)
-    s = F.col("value.groupState")
-    pending = state.where(s.getField("pending_side").isNotNull()).select(
-        F.col("key.key_text").alias("key_text"), s.getField("pending_side").alias("side"),
-        s.getField("pending_topic").alias("topic"), s.getField("pending_partition").alias("partition"),
-        s.getField("pending_offset").alias("offset"), s.getField("pending_us").alias("us"),
-        s.getField("pending_payload").alias("payload"))
-    buffered = state.select(F.col("key.key_text").alias("key_text"), F.explode(s.getField("buffer")).alias("m")) \
-        .select("key_text", "m.side", "m.topic", "m.partition", "m.offset", "m.us", "m.payload")
-    return pending.unionByName(buffered)
-
-
-def drain(spark: SparkSession, checkpoint: str, ttl_seconds: int = 60) -> DataFrame:
-    """Pairs among the messages left in state once the whole log has been read.
-
-    The pending message of a key is the key's first message here and never a
-    candidate, which is exactly its status in the stream.
-    """
-    left = leftover_messages(spark, checkpoint).withColumn("ts", F.timestamp_micros("us"))
-    marked = batch_pairing.mark_pairs(left, ttl_seconds)
-    prev = {c: F.col(f"prev_{c}") for c in ("partition", "offset", "ts")}
-    w = Window.partitionBy("key_text").orderBy(*batch_pairing.ORDER)
-    found = marked.withColumn("prev_payload", F.lag("payload").over(w)).where(F.col("pairs_prev"))
-    acc = F.col("side") == "accident"
-    return found.select(
-        "key_text",
-        F.when(acc, F.col("partition")).otherwise(prev["partition"]).alias("accident_partition"),
-        F.when(acc, F.col("offset")).otherwise(prev["offset"]).alias("accident_offset"),
-        F.unix_micros(F.when(acc, F.col("ts")).otherwise(prev["ts"])).alias("accident_us"),
-        F.when(acc, F.col("payload")).otherwise(F.col("prev_payload")).alias("accident_payload"),
-        F.when(acc, prev["partition"]).otherwise(F.col("partition")).alias("road_partition"),
-        F.when(acc, prev["offset"]).otherwise(F.col("offset")).alias("road_offset"),
-        F.unix_micros(F.when(acc, prev["ts"]).otherwise(F.col("ts"))).alias("road_us"),
-        F.when(acc, F.col("prev_payload")).otherwise(F.col("payload")).alias("road_payload"))
+from pyspark.sql import types as T
+
+from quarry.plans import feeds
+from quarry.sources.tables import load_if_written
+
+ONE_DAY = datetime.timedelta(days=1)
+
+
+def day_of(ts) -> F.Column:
+    """Calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def _schema(frame: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in frame.schema.fields])
+
+
+class PairingTables:
+    """Tables of one pairing run in ``folder``: ``messages``, ``rejects``, ``pairs`` and ``processed_log``, by day."""
+
+    def __init__(self, spark: SparkSession, folder: str, vocabulary: DataFrame, publish=None,
+                 ttl_seconds: int = feeds.PAIR_TTL_SECONDS):
+        self.spark, self.folder, self.vocabulary = spark, folder.rstrip("/"), vocabulary
+        self.publish, self.ttl_seconds = publish, ttl_seconds
+
+    # -- one micro-batch ---------------------------------------------------------------------
+    def step(self, log: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of the raw log and correct the pairs of the days that it touches."""
+        checked = feeds.checked_messages(log, self.vocabulary).withColumn("day", day_of(F.col("ts"))).persist()
+        try:
+            for name, rows in (("messages", feeds.encoded_rows(checked, "day")),
+                               ("rejects", checked.where("reason IS NOT NULL").select(*feeds.MESSAGE_ID, "reason", "day"))):
+                rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/{name}/batch={batch_id}")
+            changed = {r["day"] for r in checked.where("reason IS NULL").select("day").distinct().collect()}
+        finally:
+            checked.unpersist()
+        if changed:
+            self._pair(changed)
+
+    def messages(self) -> DataFrame:
+        return self._table("messages")
+
+    def _table(self, name: str) -> DataFrame | None:
+        return load_if_written(self.spark, f"{self.folder}/{name}")
+
+    def _pair(self, changed: set[datetime.date]) -> None:
+        messages = self.messages()
+        days = self._meeting(messages, changed)
+        found = feeds.paired_rows(messages.where(F.col("day").isin(days)).drop("batch", "day"), self.ttl_seconds)
+        found = found.withColumn("day", day_of(F.greatest("accident_ts", "road_ts"))).persist()
+        try:
+            self._replace("pairs", found, days)
+            if self.publish is not None:
+                self._replace("processed_log", self.publish(found), days)
+        finally:
+            found.unpersist()
+
+    def _meeting(self, messages: DataFrame, days: set[datetime.date]) -> list[datetime.date]:
+        """``days`` and all days connected to them by a key with messages shortly before and after a midnight."""
+        ttl = F.lit(self.ttl_seconds * 1_000_000)
+        time = F.unix_micros("ts") % 86_400_000_000
+        after, before = time <= ttl, time >= 86_400_000_000 - ttl
+        while True:
+            near = sorted({d + k * ONE_DAY for d in days for k in (-1, 0, 1)})
+            midnights = (messages.where(F.col("day").isin(near)).where(after | before)
+                         .groupBy("key_text", F.when(after, F.col("day")).otherwise(F.date_add("day", 1)).alias("midnight"))
+                         .agg(F.max(after).alias("after"), F.max(before).alias("before")).where("after AND before")
+                         .select("midnight").distinct().collect())
+            met = {d for r in midnights for d in (r["midnight"], r["midnight"] - ONE_DAY) if {r["midnight"], r["midnight"] - ONE_DAY} & days}
+            if met <= days:
+                return sorted(days)
+            days = days | met
+
+    def _replace(self, name: str, rows: DataFrame, days: list[datetime.date]) -> None:
+        """Put ``rows`` in place of all that the table holds of ``days``."""
+        path, held = f"{self.folder}/{name}", self._table(name)
+        before = set() if held is None else {r["day"] for r in held.where(F.col("day").isin(days)).select("day").distinct().collect()}
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        written = {r["day"] for r in rows.select("day").distinct().collect()}
+        for day in before - written:  # late messages have undone all pairs of these days
+            rows.where("false").drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+
+    # -- results -------------------------------------------------------------------------------
+    def pairs(self) -> DataFrame:
+        """All pairs so far: both messages' positions and times, the 13 features and the label."""
+        found = self._table("pairs")
+        return self.spark.createDataFrame([], feeds.PAIR_SCHEMA) if found is None else found
+
+    def daily_report(self) -> DataFrame:
+        """Per day of a message's time: messages, rejected ones, pairs by their later message, and unpaired messages."""
+        counts = []
+        for name, column in (("messages", "accepted"), ("rejects", "rejected"), ("pairs", "pairs")):
+            rows = self._table(name)
+            if rows is not None:
+                counts.append(rows.select("day", *[F.lit(int(c == column)).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
+        found = self.pairs()
+        for ts in ("accident_ts", "road_ts"):
+            counts.append(found.select(day_of(F.col(ts)).alias("day"), *[F.lit(int(c == "paired")).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
+        every = counts[0]
+        for rows in counts[1:]:
+            every = every.unionByName(rows)
+        total = every.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("accepted", "rejected", "pairs", "paired")])
+        return total.select("day", (F.col("accepted") + F.col("rejected")).alias("messages"), "rejected", "pairs",
+                            (F.col("accepted") - F.col("paired")).alias("unpaired"))

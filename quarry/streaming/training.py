@@ -1,160 +1,84 @@
 """Rolling logistic training on a stream of processed messages, one micro-batch at a time.
 
-Each micro-batch (``foreachBatch``) numbers the messages whose time the stream
-has moved ``delay`` past, continuing the sequence of earlier batches; refits the
-model on every new count window (using the last ``size - 1`` numbered rows
-carried from before); and adds the windows' in-sample confusion counts to the
-running totals.  Everything a batch needs from earlier batches is a small
-table under ``state/epoch=<batch id>``: rows not yet numbered, the last
-``size - 1`` numbered rows and one row of totals.  A batch re-run after a
-failure rewrites its own epoch, so output is never doubled, and a restarted
-query continues the sequence from the last committed epoch.
+Each micro-batch stores its accepted rows, numbers all rows so far by message
+time and refits the model on the count windows that its rows fall into; the
+fits of all other windows are kept from before.  A window is known by the
+message that ends it, so a late message shifts the numbers of later windows but
+only changes the windows that hold it.  Running totals over all fits give the
+metrics history, which replaces the stored one, and its last row the snapshot.
+
+A batch that runs again after a failure replaces what it wrote, so nothing is
+counted twice and a restarted query goes on from the stored rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators import windows
 from quarry.operators.ordering import running_sums, sequence_numbers
 from quarry.sources.metric_files import write_json_record
+from quarry.sources.tables import load_if_written
 
-TOTALS_SCHEMA = "last_seq bigint, tn bigint, fp bigint, fn bigint, tp bigint, max_us bigint"
+HISTORY_SCHEMA = ("seq bigint, samples bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, "
+                  "precision double, recall double, f1 double")
+MESSAGE = ["partition", "offset"]
 
 
 class RollingTrainer:
-    """State and output folders of one rolling-training stream."""
-
-    def __init__(self, spark: SparkSession, folder: str, features: list[str], size: int = 100,
-                 delay_seconds: int = 3600):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.features = features
-        self.size = size
-        self.delay_us = delay_seconds * 1_000_000
-        self.row_schema = T.StructType(
-            [T.StructField("ts", T.TimestampType()), T.StructField("partition", T.IntegerType()),
-             T.StructField("offset", T.LongType())]
-            + [T.StructField(f, T.IntegerType()) for f in features] + [T.StructField("label", T.IntegerType())])
-
-    # -- state -----------------------------------------------------------------
-    def _epochs(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(f"{self.folder}/state/totals")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-                return []
-            raise
-        return sorted(r[0] for r in df.select("epoch").distinct().collect())
-
-    def _state(self, before: int):
-        epochs = [e for e in self._epochs() if e < before]
-        empty_rows = self.spark.createDataFrame([], self.row_schema)
-        if not epochs:
-            return empty_rows, empty_rows.withColumn("seq", F.lit(0).cast("bigint")), (0, 0, 0, 0, 0, None)
-        e = epochs[-1]
-        pending = self._read(f"pending/epoch={e}", self.row_schema)
-        tail = self._read(f"tail/epoch={e}", T.StructType(self.row_schema.fields + [T.StructField("seq", T.LongType())]))
-        t = self.spark.read.parquet(f"{self.folder}/state/totals/epoch={e}").first()
-        return pending, tail, (t.last_seq, t.tn, t.fp, t.fn, t.tp, t.max_us)
-
-    def _read(self, name: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/state/{name}")
-
-    # -- one step ----------------------------------------------------------------
-    def _advance(self, new_rows: DataFrame, batch_id: int, final: bool):
-        pending, tail, (last_seq, tn, fp, fn, tp, max_us) = self._state(batch_id)
-        pool = pending.unionByName(new_rows.select(*self.row_schema.names)).persist()
-        newest = pool.agg(F.max(F.unix_micros("ts"))).first()[0]
-        max_us = max(v for v in (max_us, newest) if v is not None) if (max_us or newest) else None
-        if final or max_us is None:
-            ready, waiting = pool, pool.limit(0)
-        else:
-            horizon = max_us - self.delay_us
-            ready = pool.where(F.unix_micros("ts") <= horizon)
-            waiting = pool.where(F.unix_micros("ts") > horizon)
-        numbered = sequence_numbers(ready, ["ts", "partition", "offset"], "seq", start=last_seq + 1).persist()
-        rows = tail.unionByName(numbered)
-        fits = windows.rolling_refit(rows, self.features, self.size).where(F.col("seq") > last_seq)
-        base = {"tn": tn, "fp": fp, "fn": fn, "tp": tp}
-        if fits.isEmpty():
-            history = None
-            totals = (last_seq, tn, fp, fn, tp)
-        else:
-            summed = running_sums(fits, ["seq"], windows.CELLS)
-            history = windows.metrics_from_totals(summed.select(
-                "seq", *[(F.col(c + "_cum") + F.lit(base[c])).alias(c) for c in windows.CELLS])).persist()
-            last = history.orderBy(F.desc("seq")).first()
-            totals = (last.seq, last.tn, last.fp, last.fn, last.tp)
-        top = numbered.agg(F.max("seq")).first()[0]
-        new_last = top if top is not None else last_seq
-        new_tail = rows.where(F.col("seq") > new_last - (self.size - 1))
-        return pool, numbered, history, waiting, new_tail, (new_last, *totals[1:], max_us)
-
-    def step(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch of decoded rows and commit its epoch (idempotent per batch id).
+    """Stored rows, fits, metrics history and latest snapshot of one rolling-training stream."""
 
-        The batch is cached before rows are filtered on their status, so the
-        decoding is not re-evaluated inside the filter.
-        """
-        batch = batch.persist()
-        try:
-            accepted = batch.where(F.col("status") == "ok") if "status" in batch.columns else batch
-            self._step(accepted, batch_id)
-        finally:
-            batch.unpersist()
+    def __init__(self, spark: SparkSession, folder: str, features: list[str], size: int = 100):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.features, self.size = features, size
 
-    def _step(self, batch: DataFrame, batch_id: int) -> None:
-        pool, numbered, history, waiting, tail, totals = self._advance(batch, batch_id, final=False)
+    def step(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch of decoded rows; those with a ``status`` other than ``ok`` are left out."""
+        batch = batch.persist()  # else the decoding would run again inside the filter
+        accepted = batch.where(F.col("status") == "ok") if "status" in batch.columns else batch
+        accepted.select("ts", *MESSAGE, *self.features, "label").write.mode("overwrite").parquet(
+            f"{self.folder}/rows/batch={batch_id}")
+        batch.unpersist()
+
+        rows = load_if_written(self.spark, f"{self.folder}/rows")
+        if rows is None:
+            return
+        numbered = sequence_numbers(rows, ["ts", *MESSAGE], "seq", start=1).persist()
         try:
-            if history is not None:
-                history.write.mode("overwrite").parquet(f"{self.folder}/history/epoch={batch_id}")
-                latest = history.orderBy(F.desc("seq")).first().asDict()
-                write_json_record(self.spark, f"{self.folder}/latest", _snapshot(latest))
-            waiting.write.mode("overwrite").parquet(f"{self.folder}/state/pending/epoch={batch_id}")
-            tail.write.mode("overwrite").parquet(f"{self.folder}/state/tail/epoch={batch_id}")
-            self.spark.createDataFrame([totals], TOTALS_SCHEMA).write.mode("overwrite") \
-                .parquet(f"{self.folder}/state/totals/epoch={batch_id}")
+            self._refit(numbered, batch_id)
+            self._report(numbered)
         finally:
-            pool.unpersist()
             numbered.unpersist()
-            if history is not None:
-                history.unpersist()
 
-    def history(self) -> DataFrame:
-        """Metrics after every fit committed so far."""
-        try:
-            cols = [c.split()[0] for c in _HISTORY_SCHEMA.split(", ")]
-            return self.spark.read.parquet(f"{self.folder}/history").select(*cols)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER" in str(err):
-                return self.spark.createDataFrame([], _HISTORY_SCHEMA)
-            raise
-
-    def finish(self) -> DataFrame:
-        """End of a finished log: commit the metrics of rows still waiting and the latest snapshot."""
-        _, numbered, history, _, _, _ = self._advance(
-            self.spark.createDataFrame([], self.row_schema), 1 << 62, final=True)
-        if history is not None:
-            history.write.mode("overwrite").parquet(f"{self.folder}/history/epoch=end")
-        done = self.history()
-        last = done.orderBy(F.desc("seq")).first()
+    def _refit(self, numbered: DataFrame, batch_id: int) -> None:
+        """Fit the windows that hold a row of this batch."""
+        def around(first: int) -> DataFrame:
+            reach = F.explode(F.sequence(F.col("seq") + first, F.col("seq") + (self.size - 1)))
+            return numbered.where(F.col("batch") == batch_id).select(reach.alias("seq")).distinct()
+
+        needed = numbered.join(around(1 - self.size), "seq", "left_semi")
+        fits = windows.rolling_refit(needed, self.features, self.size)
+        # Windows with one class have no fit; they are stored as such, since they may have had one before.
+        (numbered.join(around(0), "seq", "left_semi").select("seq", *MESSAGE).join(fits, "seq", "left").drop("seq")
+         .write.mode("overwrite").parquet(f"{self.folder}/fits/batch={batch_id}"))
+
+    def _report(self, numbered: DataFrame) -> None:
+        cells = F.struct(*windows.CELLS)
+        latest = (self.spark.read.parquet(f"{self.folder}/fits").groupBy(*MESSAGE)
+                  .agg(F.max_by(cells, "batch").alias("fit")).where("fit.tn IS NOT NULL").select(*MESSAGE, "fit.*"))
+        fitted = numbered.select("seq", *MESSAGE).join(latest, MESSAGE).select("seq", *windows.CELLS)
+        totals = running_sums(fitted, ["seq"], windows.CELLS)
+        (windows.metrics_from_totals(totals.select("seq", *[F.col(c + "_cum").alias(c) for c in windows.CELLS]))
+         .write.mode("overwrite").parquet(f"{self.folder}/history"))
+        last = self.history().orderBy(F.desc("seq")).first()
         if last is not None:
             write_json_record(self.spark, f"{self.folder}/latest", _snapshot(last.asDict()))
-        return done
-
-    def drained(self) -> DataFrame:
-        """Committed metrics plus those of rows still waiting, as if the log had ended (nothing written)."""
-        _, numbered, history, _, _, _ = self._advance(
-            self.spark.createDataFrame([], self.row_schema), 1 << 62, final=True)
-        committed = self.history()
-        return committed if history is None else committed.unionByName(history)
 
-
-_HISTORY_SCHEMA = ("seq bigint, samples bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, "
-                   "precision double, recall double, f1 double")
+    def history(self) -> DataFrame:
+        """Metrics after every fit, as stored."""
+        found = load_if_written(self.spark, f"{self.folder}/history")
+        return self.spark.createDataFrame([], HISTORY_SCHEMA) if found is None else found
 
 
 def _snapshot(row: dict) -> dict:
@@ -162,4 +86,3 @@ def _snapshot(row: dict) -> dict:
     return {"samples": row["samples"], "accuracy": row["accuracy"], "precision": row["precision"],
             "recall": row["recall"], "f1": row["f1"],
             "confusion_matrix": [[row["tn"], row["fp"]], [row["fn"], row["tp"]]], "seq": row["seq"]}
-

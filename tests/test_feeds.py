@@ -213,7 +213,7 @@ def test_running_max_across_buckets(spark):
 
     rows = [("a", i, (i * 37) % 101) for i in range(400)] + [("b", i, 500 - i) for i in range(60)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    got = running_max_before(df, ["o"], "v", ["g"], rows_per_bucket=25).toPandas()
+    got = running_max_before(df, ["o"], "v", ["g"], partitions=9).toPandas()
     for g, part in got.groupby("g"):
         part = part.sort_values("o")
         expected = part["v"].cummax().shift(1)
@@ -241,3 +241,22 @@ def test_pair_gaps_match_sequential_scan(spark, request, which):
     lows = [float("-inf")] + feeds.GAP_BOUNDS
     assert [r.gaps for r in rows] == [sum(lo < g <= hi for g in gaps) for lo, hi in zip(lows, bounds)]
     assert rows[-1].cumulative_share == pytest.approx(1.0)
+
+
+def test_reconciliation_adds_up_to_the_log(spark, small):
+    found = feeds.crash_feed_reconcile(spark, small).collect()
+    assert len(found) == spark.read.parquet(f"{small}/crashes.parquet").select("crash_id").distinct().count()
+    keys = {str(r["crash_id"]) for r in found}
+    known = [r["key_text"] for r in feeds.message_text(feeds.crash_feed(spark, small)).collect() if r["key_text"] in keys]
+    assert sum(r["accident_messages"] + r["road_messages"] for r in found) == len(known)
+    pairs = [r for r in feeds.batch_pair(spark, small).collect() if r["key_text"] in keys]
+    assert sum(r["pairs"] for r in found) == len(pairs)
+    for r in found:
+        assert (r["outcome"] == "paired") == (r["pairs"] > 0)
+        assert (r["outcome"] == "not_sent") == (r["accident_messages"] + r["road_messages"] == 0)
+
+
+def test_crash_classifier_scores_unseen_crashes(spark, data_root):
+    r = feeds.crash_classify(spark, f"{data_root}/sf0.01").first()
+    assert r["cases"] == r["cases_train"] + r["cases_test"] and 0.1 < r["cases_test"] / r["cases"] < 0.3
+    assert all(0 <= r[c] <= 1 for c in ("accuracy", "precision", "recall", "f1", "majority_accuracy"))

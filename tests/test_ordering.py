@@ -21,7 +21,7 @@ def _rows(n=700, seed=5):
 def test_sequence_numbers_match_sorting_with_many_buckets(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "ts timestamp, partition int, offset long, v int").repartition(6)
-    got = sequence_numbers(df, ["ts", "partition", "offset"], "seq", start=11, rows_per_bucket=40).toPandas()
+    got = sequence_numbers(df, ["ts", "partition", "offset"], "seq", start=11, partitions=18).toPandas()
     expected = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
     by_offset = dict(zip(got["offset"], got["seq"]))
     assert [by_offset[r[2]] for r in expected] == list(range(11, 11 + len(rows)))
@@ -30,7 +30,7 @@ def test_sequence_numbers_match_sorting_with_many_buckets(spark):
 def test_running_sums_with_many_buckets(spark):
     rows = [(i, (i * 7) % 11) for i in range(500)]
     df = spark.createDataFrame(rows, "seq long, v long").repartition(5)
-    got = running_sums(df, ["seq"], ["v"], rows_per_bucket=30).toPandas().sort_values("seq")
+    got = running_sums(df, ["seq"], ["v"], partitions=17).toPandas().sort_values("seq")
     assert got["v_cum"].tolist() == pd.Series([r[1] for r in rows]).cumsum().tolist()
 
 
@@ -38,7 +38,7 @@ def test_grouped_running_sums_with_uneven_groups(spark):
     rng = random.Random(2)
     rows = [("big", rng.random(), 1) for _ in range(900)] + [("small", rng.random(), 2) for _ in range(30)]
     df = spark.createDataFrame(rows, "g string, x double, n long")
-    got = running_sums(df, ["x"], ["n"], rows_per_bucket=50, group_cols=["g"]).toPandas()
+    got = running_sums(df, ["x"], ["n"], partitions=19, group_cols=["g"]).toPandas()
     for g, part in got.groupby("g"):
         part = part.sort_values("x")
         assert part["n_cum"].tolist() == part["n"].cumsum().tolist()
@@ -55,7 +55,7 @@ def test_text_order_and_frequency_ranks_with_many_buckets(spark):
     df = spark.createDataFrame([("c", w) for w in words] + [("d", w[:2]) for w in words],
                                "column_name string, value string")
     counted = df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    ordered = running_sums(counted.withColumn("one", F.lit(1)), ["value"], ["one"], rows_per_bucket=37,
+    ordered = running_sums(counted.withColumn("one", F.lit(1)), ["value"], ["one"], partitions=53,
                            group_cols=["column_name"]).toPandas()
     for _, part in ordered.groupby("column_name"):
         position = {v: i + 1 for i, v in enumerate(sorted(part["value"], key=lambda v: v.encode()))}

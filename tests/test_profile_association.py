@@ -40,7 +40,7 @@ def test_histogram_constant_column_spans_half_unit(spark):
 def test_chi_square_and_cramers_v_known_answer(spark):
     rows = [("a", "x")] * 10 + [("a", "y")] * 20 + [("b", "x")] * 30 + [("b", "y")] * 15
     df = spark.createDataFrame(rows, "c string, label string")
-    chi = association.chi_square(association.contingency_cells(df, ["c"], "label"))
+    chi = association.chi_square(association.contingency_cells(df, ["c"], "label"), ["c"])
     r = association.cramers_v(chi).first()
     assert r.chi2 == pytest.approx(6.752232, abs=1e-6)
     assert r.cramers_v == pytest.approx(0.300050, abs=1e-6)
@@ -51,7 +51,7 @@ def test_chi_square_without_correction_beyond_two_by_two(spark):
     xs = rng.choice(list("abc"), 300)
     ys = np.where(rng.random(300) < 0.5, "x", "y")
     df = spark.createDataFrame(list(zip(xs.tolist(), ys.tolist())), "c string, label string")
-    r = association.cramers_v(association.chi_square(association.contingency_cells(df, ["c"], "label"))).first()
+    r = association.cramers_v(association.chi_square(association.contingency_cells(df, ["c"], "label"), ["c"])).first()
     table = pd.crosstab(xs, ys).to_numpy().astype(float)
     expected = table.sum(1, keepdims=True) * table.sum(0, keepdims=True) / table.sum()
     chi2 = ((table - expected) ** 2 / expected).sum()
@@ -61,7 +61,7 @@ def test_chi_square_without_correction_beyond_two_by_two(spark):
 
 def test_single_level_gives_null_v(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "y")], "c string, label string")
-    r = association.cramers_v(association.chi_square(association.contingency_cells(df, ["c"], "label"))).first()
+    r = association.cramers_v(association.chi_square(association.contingency_cells(df, ["c"], "label"), ["c"])).first()
     assert r.chi2 == 0.0 and r.cramers_v is None
 
 
@@ -132,3 +132,16 @@ def test_summaries_against_pandas(spark, request, which):
     for i, c in enumerate(pdf.columns):
         assert prof[c].position == i + 1
         assert prof[c].non_null == int(pdf[c].notna().sum())
+
+
+def test_columns_without_values_keep_their_rows(spark):
+    df = spark.createDataFrame([(1.0, None, "a"), (2.0, None, "b"), (3.0, None, "a")], "x double, empty double, label string")
+    bins = profile.histogram(df, ["x", "empty"]).where("column_name = 'empty'").collect()
+    assert len(bins) == 10 and all(b["count"] == 0 and b["lower"] is None for b in bins)
+    rho = {(r["x"], r["y"]): (r["n"], r["rho"]) for r in association.spearman(df, ["x", "empty"]).collect()}
+    assert len(rho) == 4 and rho["x", "empty"] == rho["empty", "x"] == (0, None)
+    tau = {(r["x"], r["y"]): r["tau"] for r in association.kendall_tau_b(df, ["x", "empty"]).collect()}
+    assert len(tau) == 4 and tau["x", "empty"] is None and tau["x", "x"] == 1
+    cells = association.contingency_cells(df, ["x", "empty"], "label")
+    chi = {r["column_name"]: r for r in association.cramers_v(association.chi_square(cells, ["x", "empty"])).collect()}
+    assert chi["empty"]["n"] == chi["empty"]["levels"] == 0 and chi["empty"]["cramers_v"] is None

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from quarry.plans import feeds
+from quarry.sources.topics import read_log
 from quarry.streaming import jobs
 
 
@@ -58,36 +61,106 @@ def test_subscribe_delivers_every_message_once(spark, split_small, small):
     assert _rows(out, cols) == _rows(expected, cols)
 
 
-def test_stream_pairs_equal_batch_pairs(spark, split_small, small):
-    got = jobs._pair_view(jobs.stream_pairs_into(spark, split_small, tempfile.mkdtemp(prefix="quarry-run-"), 1))
+@pytest.fixture()
+def newest_first(small):
+    """The crash log as files that arrive in reverse, so that most messages are days late."""
+    folder = tempfile.mkdtemp(prefix="quarry-log-")
+    _split_log(small, "crash_feed", 4, folder)
+    for i in range(4):
+        os.utime(os.path.join(folder, f"crash_feed-{i:03d}.parquet"), (1_700_000_000 - i * 10,) * 2)
+    return folder
+
+
+def _published(spark, run):
+    return sorted((r["partition"], r["offset"]) for r in read_log(spark, f"{run}/processed_log", [feeds.PROCESSED_TOPIC]).collect())
+
+
+@pytest.mark.parametrize("log", ["split_small", "newest_first"])
+def test_stream_pairs_equal_batch_pairs(spark, log, small, request):
+    got = jobs.stream_pairs_into(spark, request.getfixturevalue(log), tempfile.mkdtemp(prefix="quarry-run-"), 1)
     expected = feeds.batch_pair(spark, small)
     assert _rows(got, got.columns) == _rows(expected, got.columns)
 
 
-def test_stream_pairs_survive_restart(spark, small):
+def test_enrichment_survives_restart_and_publishes_each_pair_once(spark, small):
     log = tempfile.mkdtemp(prefix="quarry-log-")
     run = tempfile.mkdtemp(prefix="quarry-run-")
     _split_log(small, "crash_feed", 4, log, upto=2)
-    jobs.stream_pairs_into(spark, log, run, 1)
+    first = jobs.stream_enrich_into(spark, log, run, 1)
+    assert _published(spark, run) == _rows(first, ["accident_partition", "accident_offset"])
     _split_log(small, "crash_feed", 4, log)
-    got = jobs._pair_view(jobs.stream_pairs_into(spark, log, run, 1))
-    expected = feeds.batch_pair(spark, small)
-    assert _rows(got, got.columns) == _rows(expected, got.columns)
-
-
-def test_stream_enrich_equals_batch(spark, split_small, small):
-    got = jobs.stream_enrich_into(spark, split_small, tempfile.mkdtemp(prefix="quarry-run-"), 2)
+    got = jobs.stream_enrich_into(spark, log, run, 1)
     expected = feeds.stream_enrich_batch(spark, small)
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+    assert _published(spark, run) == _rows(expected, ["accident_partition", "accident_offset"])
     assert "label" not in feeds.FEATURES
 
 
-def test_stream_train_equals_batch(spark, small):
+def test_late_message_undoes_a_pair_across_midnight(spark, small):
+    """Made-up messages: a late one replaces the pending message, and the only pair of its day goes."""
+    found = pq.read_table(os.path.join(small, "crash_feed.parquet")).to_pandas()
+    rejected = {(r["topic"], r["partition"], r["offset"]) for r in feeds.rejects(spark, small).collect()}
+    good = found[[k not in rejected for k in zip(found["topic"], found["partition"], found["offset"])]]
+    accident = good[good["topic"] == feeds.ACCIDENT_TOPIC].iloc[0]
+    road = good[good["topic"] == feeds.ROAD_TOPIC].iloc[0]
+    midnight = pd.Timestamp("2025-03-05", tz="UTC")
+
+    def message(of, seconds, offset):
+        return {**of.to_dict(), "key": b"1", "offset": offset, "timestamp": midnight + pd.Timedelta(seconds=seconds)}
+
+    log = tempfile.mkdtemp(prefix="quarry-log-")
+    pq.write_table(pq.read_table(os.path.join(small, "crashes.parquet")), os.path.join(log, "crashes.parquet"))
+    parts = [[message(accident, -20, 1), message(road, 10, 2)], [message(road, -10, 3)]]
+    run = tempfile.mkdtemp(prefix="quarry-run-")
+    schema = pq.read_schema(os.path.join(small, "crash_feed.parquet"))
+    pairs = []
+    for i, rows in enumerate(parts):
+        pq.write_table(pa.Table.from_pandas(pd.DataFrame(rows), schema=schema, preserve_index=False), os.path.join(log, f"crash_feed-{i}.parquet"))
+        got = jobs.stream_enrich_into(spark, log, run)
+        pairs.append([r["accident_offset"] for r in got.collect()])
+        assert len(_published(spark, run)) == got.count()
+    roads = [r["road_offset"] for r in jobs.stream_pairs_into(spark, log, run).collect()]
+    assert pairs == [[1], [1]] and roads == [3]
+
+
+def test_tables_stored_as_folders(spark, small):
+    folder = tempfile.mkdtemp(prefix="quarry-log-")
+    for name in ("crash_feed", "feature_feed", "crashes"):
+        os.mkdir(os.path.join(folder, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(small, f"{name}.parquet"))
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(folder, f"{name}.parquet", "part-0.parquet"))
+        pq.write_table(table.slice(half), os.path.join(folder, f"{name}.parquet", "part-1.parquet"))
+    assert jobs.topic_subscribe(spark, folder).count() == feeds.crash_feed(spark, small).count()
+    assert jobs.stream_pair(spark, folder).count() == feeds.batch_pair(spark, small).count()
+
+
+def test_live_enrichment_takes_in_a_growing_log(spark, small):
     log = tempfile.mkdtemp(prefix="quarry-log-")
+    run = tempfile.mkdtemp(prefix="quarry-run-")
+    _split_log(small, "crash_feed", 3, log, upto=1)
+    tables, query = jobs.start_pairing(spark, log, run, trigger={"processingTime": "200 milliseconds"})
+    query.processAllAvailable()
+    before = tables.pairs().count()
+    _split_log(small, "crash_feed", 3, log)
+    jobs.finish(query)
+    report = tables.daily_report().collect()
+    assert before < tables.pairs().count() == sum(r["pairs"] for r in report) == feeds.batch_pair(spark, small).count()
+    assert sum(r["messages"] for r in report) == feeds.crash_feed(spark, small).count()
+    assert all(r["messages"] >= r["rejected"] >= 0 and r["unpaired"] >= 0 for r in report)
+    assert sum(r["messages"] - r["rejected"] - r["unpaired"] for r in report) == 2 * sum(r["pairs"] for r in report)
+
+
+def test_training_in_any_order_and_after_a_restart_equals_batch(spark, small):
+    log = tempfile.mkdtemp(prefix="quarry-log-")
+    run = tempfile.mkdtemp(prefix="quarry-run-")
     table = arrival_order(pq.read_table(os.path.join(small, "feature_feed.parquet")))
-    _write_parts(table, "feature_feed", 3, log)
-    got = jobs.stream_train_into(spark, log, tempfile.mkdtemp(prefix="quarry-run-"), 1)
+    step = -(-table.num_rows // 3)
     expected = feeds.stream_train_batch(spark, small)
-    cols = ["seq", "samples", "tn", "fp", "fn", "tp"]
-    assert _rows(got, cols) == _rows(expected, cols)
-    assert got.count() == expected.count() > 0
+    for part in (1, 2, 0):  # the oldest rows come last
+        pq.write_table(table.slice(part * step, step), os.path.join(log, f"feature_feed-{part}.parquet"))
+        got = jobs.stream_train_into(spark, log, run)
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns) and got.count() > 0
+    stored = spark.read.parquet(f"{run}/history").orderBy("seq").collect()
+    snapshot = json.loads(spark.read.text(f"{run}/latest").first()[0])
+    assert len(stored) == expected.count() and snapshot["seq"] == stored[-1]["seq"] and snapshot["samples"] == stored[-1]["samples"]
