@@ -77,7 +77,7 @@ def _published(spark, run):
 
 @pytest.mark.parametrize("log", ["split_small", "newest_first"])
 def test_stream_pairs_equal_batch_pairs(spark, log, small, request):
-    got = jobs.stream_pairs_into(spark, request.getfixturevalue(log), tempfile.mkdtemp(prefix="quarry-run-"), 1)
+    got = jobs.stream_pairs_into(spark, request.getfixturevalue(log), tempfile.mkdtemp(prefix="quarry-run-"), 2)
     expected = feeds.batch_pair(spark, small)
     assert _rows(got, got.columns) == _rows(expected, got.columns)
 
