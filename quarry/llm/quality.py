@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ for _number, _characters in enumerate([b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGH
 
 PUNCTUATION = b".,;:'\"!?()"
 MOST_WORDS_HELD = 500_000
+#: References that a task holds at a time, about; texts are compared with more of them in several passes.
+LANGUAGES_HELD = 2_000
 
 STATISTICS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
               "class_distance double, word_distance double")
@@ -52,8 +55,8 @@ class Rules:
     most_class_distance: float = 0.32
     most_word_distance: float = 0.5
     common_words: int = 100
-    #: A language needs this share of all words for a reference of its own, so there are at most 100.
-    least_share: float = 0.01
+    #: A language needs this many words for a reference of its own, however large the corpus is.
+    least_reference_words: int = 5_000
 
 
 # ---- plain counts ------------------------------------------------------------------------------
@@ -88,11 +91,14 @@ def plain_words(data: bytes) -> list[bytes]:
     return data.lower().translate(None, PUNCTUATION).split()
 
 
-def references(documents: DataFrame, rules: Rules = Rules()) -> dict[str, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
-    """Per language: shares of character classes, its common words' places, and their shares with all other words last.
+#: Shares of character classes, common words' places, and their shares with all other words last.
+Reference = tuple[np.ndarray, dict[bytes, int], np.ndarray]
 
-    Counts cover every text with a language.  The result has at most 100
-    languages of ``common_words`` words each.
+
+def references(documents: DataFrame, rules: Rules = Rules()) -> Iterator[dict[str, Reference]]:
+    """The reference of each language that has enough words, in groups of about ``LANGUAGES_HELD`` languages.
+
+    Counts cover every text with a language.  There is at least one group, which may be empty.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[str, np.ndarray] = {}
@@ -118,32 +124,38 @@ def references(documents: DataFrame, rules: Rules = Rules()) -> dict[str, tuple[
 
     counted = stored(arrow_map(documents.where("lang IS NOT NULL").select("lang", "text"), count, "lang string, word binary, n bigint, class int")
                      .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-counts")
-    totals = counted.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("total"))
-    everything = totals.agg(F.sum("total")).first()[0] or 0
-    large = {r["lang"]: r["total"] for r in totals.where(F.col("total") > 0).where(F.col("total") >= rules.least_share * everything).collect()}
+    totals = stored(counted.where("word IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("total"))
+                    .where(F.col("total") >= max(rules.least_reference_words, 1)), "language-totals")
+    groups = max(-(-totals.count() // LANGUAGES_HELD), 1)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = (counted.where(F.col("word").isNotNull() & F.col("lang").isin(list(large)))
-              .withColumn("rank", rank).where(F.col("rank") <= rules.common_words))
-    classes = counted.where(F.col("class").isNotNull() & F.col("lang").isin(list(large)))
-
-    found = {lang: (np.zeros(CLASSES), {}, []) for lang in large}
-    for r in classes.collect():
-        found[r["lang"]][0][r["class"]] = r["n"]
-    for r in common.orderBy("lang", "rank").collect():
-        found[r["lang"]][1][bytes(r["word"])] = r["rank"] - 1
-        found[r["lang"]][2].append(r["n"])
-    return {lang: (c / max(c.sum(), 1), places, np.array([*n, large[lang] - sum(n)]) / large[lang]) for lang, (c, places, n) in found.items()}
+    for group in range(groups):
+        large = totals.where(F.pmod(F.xxhash64("lang"), F.lit(groups)) == group)
+        mine = counted.join(F.broadcast(large.select("lang")), "lang", "left_semi")
+        common = mine.where("word IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+
+        total = {r["lang"]: r["total"] for r in large.collect()}
+        found = {lang: (np.zeros(CLASSES), {}, []) for lang in total}
+        for r in mine.where("class IS NOT NULL").collect():
+            found[r["lang"]][0][r["class"]] = r["n"]
+        for r in common.orderBy("lang", "rank").collect():
+            found[r["lang"]][1][bytes(r["word"])] = r["rank"] - 1
+            found[r["lang"]][2].append(r["n"])
+        yield {lang: (c / max(c.sum(), 1), places, np.array([*n, total[lang] - sum(n)]) / total[lang]) for lang, (c, places, n) in found.items()}
+
+
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """What each place of two distributions adds to their Jensen-Shannon divergence."""
+    middle = (p + q) / 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return sum(np.where(x > 0, x * np.log2(x / middle), 0) for x in (p, q)) / 2
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> float:
     """Jensen-Shannon distance of two distributions, from 0 to 1."""
-    middle = (p + q) / 2
-    with np.errstate(divide="ignore", invalid="ignore"):
-        total = sum(np.where(x > 0, x * np.log2(x / middle), 0).sum() for x in (p, q)) / 2
-    return float(np.sqrt(min(max(total, 0.0), 1.0)))
+    return float(np.sqrt(np.clip(divergence(p, q).sum(), 0, 1)))
 
 
-def distances(data: bytes, reference: tuple[np.ndarray, dict[bytes, int], np.ndarray]) -> tuple[float, float]:
+def distances(data: bytes, reference: Reference) -> tuple[float, float]:
     """Distance of a text that has words from a language, by character classes and by common words."""
     classes, places, shares = reference
     own = class_counts(data)
@@ -152,6 +164,42 @@ def distances(data: bytes, reference: tuple[np.ndarray, dict[bytes, int], np.nda
     return jensen_shannon(own / own.sum(), classes), jensen_shannon(found / len(words), shares)
 
 
+class Languages:
+    """References by language, and the nearest one to a text, found by the words that both have."""
+
+    def __init__(self, known: dict[str, Reference]):
+        self.known = known
+
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray, dict[bytes, tuple[list[int], list[float]]]]:
+        """Class shares and shares of other words by language, and which languages have a word in common use, how often."""
+        holders: dict[bytes, tuple[list[int], list[float]]] = {}
+        for k, (_, places, shares) in enumerate(self.known.values()):
+            for word, place in places.items():
+                langs, held = holders.setdefault(word, ([], []))
+                langs.append(k)
+                held.append(float(shares[place]))
+        return np.array([r[0] for r in self.known.values()]), np.array([r[2][-1] for r in self.known.values()]), holders
+
+    def nearest(self, data: bytes) -> Reference:
+        """The reference with the smallest sum of both distances."""
+        classes, others, holders = self._table
+        own = class_counts(data)
+        words = plain_words(data) or [b""]
+        langs, shares, found = [], [], []
+        for word, n in Counter(words).items():
+            if word in holders:
+                langs += holders[word][0]
+                shares += holders[word][1]
+                found += [n / len(words)] * len(holders[word][0])
+        total = lambda values: np.bincount(np.array(langs, np.int64), values, len(others))
+        shares, found = np.array(shares), np.array(found)
+        # A common word that the text lacks adds half its share.
+        by_words = total(divergence(found, shares)) + (1 - others - total(shares)) / 2 + divergence(1 - total(found), others)
+        by_classes = divergence(own / own.sum(), classes).sum(axis=1)
+        return list(self.known.values())[int(np.argmin(sum(np.sqrt(np.clip(d, 0, 1)) for d in (by_classes, by_words))))]
+
+
 # ---- the rules ---------------------------------------------------------------------------------
 
 def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False) -> DataFrame:
@@ -165,34 +213,54 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
     text has no words.  Repeated rows are judged alike.  Input columns named
     like an output column are replaced.
     """
-    known = documents.sparkSession.sparkContext.broadcast(references(documents, rules))
     own = {part.split()[0] for part in STATISTICS.split(", ")} | {"base_failed", "kept"}
     kept = [f for f in documents.schema.fields if f.name not in own and (keep_text or f.name != "text")]
     names = [f.name for f in kept]
-    text_at = names.index("text") if keep_text else len(kept) + 1
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = known.value
-        kinds = [pa.int64()] * 5 + [pa.float64()] * 2
-        for batch in batches:
-            rows = []
-            for lang, value in zip(batch.column(len(kept)).to_pylist(), batch.column(text_at)):
-                text = value.as_py()
-                data = utf8(text)
-                words = data.split()
-                far = (None, None)
-                if len(words) >= rules.guard_words and languages:
-                    near = [languages[lang]] if lang in languages else list(languages.values()) if lang is None else []
-                    far = min((distances(data, r) for r in near), key=sum, default=far)
-                rows.append((*plain_counts(text, data, words), *far))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 7, kinds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns],
-                                             names=[*names, *(part.split()[0] for part in STATISTICS.split(", "))])
+    # Sent along: the language, and the distances from the references of earlier passes.
+    lang_at = len(kept)
+    text_at = names.index("text") if keep_text else lang_at + 3
+    measured = documents.select(*[F.col(f"`{n}`") for n in names], F.col("lang").alias("__lang"), F.lit(None).cast("double").alias("__class"),
+                                F.lit(None).cast("double").alias("__word"), *([] if keep_text else ["text"]))
+
+    def far(lang: str | None, data: bytes, languages: Languages, before: tuple) -> tuple:
+        """Both distances of a text, given those found before."""
+        if lang is not None:
+            return distances(data, languages.known[lang]) if lang in languages.known else before
+        if not languages.known:
+            return before
+        found = distances(data, languages.nearest(data))
+        return found if before[0] is None else min(before, found, key=sum)
+
+    def compare(known, last: bool):
+        """A pass over the texts; the last one counts, too."""
+        kinds = [*([pa.int64()] * 5 if last else []), pa.float64(), pa.float64()]
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            languages = known.value
+            for batch in batches:
+                rows = []
+                for lang, value, *before in zip(batch.column(lang_at).to_pylist(), batch.column(text_at),
+                                                *(batch.column(lang_at + k).to_pylist() for k in (1, 2))):
+                    text = value.as_py()
+                    data = utf8(text)
+                    words = data.split()
+                    found = far(lang, data, languages, tuple(before)) if len(words) >= rules.guard_words else (None, None)
+                    rows.append((*plain_counts(text, data, words), *found) if last else found)
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)]
+                if last:
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:lang_at], *columns], names=schema.names)
+                else:
+                    yield pa.RecordBatch.from_arrays([*batch.columns[: lang_at + 1], *columns, *batch.columns[lang_at + 3 :]],
+                                                     names=batch.schema.names)
+
+        return work
 
     schema = T.StructType([*kept, *T.StructType.fromDDL(STATISTICS)])
-    sent = [*[F.col(f"`{n}`") for n in names], F.col("lang").alias("__lang"), *([] if keep_text else ["text"])]
-    measured = arrow_map(documents.select(*sent), measure, schema)
+    groups = [documents.sparkSession.sparkContext.broadcast(Languages(group)) for group in references(documents, rules)]
+    for known in groups[:-1]:
+        measured = arrow_map(measured, compare(known, last=False), measured.schema)
+    measured = arrow_map(measured, compare(groups[-1], last=True), schema)
     failed = (F.col("n_words") < rules.least_words) | (100 * F.col("n_repeat_words") > rules.most_repeated * F.col("n_words"))
-    far = ((F.coalesce("class_distance", F.lit(0.0)) > rules.most_class_distance)
-           | (F.coalesce("word_distance", F.lit(0.0)) > rules.most_word_distance))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~far)
+    distant = ((F.coalesce("class_distance", F.lit(0.0)) > rules.most_class_distance)
+               | (F.coalesce("word_distance", F.lit(0.0)) > rules.most_word_distance))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~distant)

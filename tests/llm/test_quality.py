@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from quarry.llm.quality import Rules, jensen_shannon, judge
+from quarry.llm.quality import Languages, Rules, distances, jensen_shannon, judge, references
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +69,32 @@ def test_distance_and_empty_input(spark):
     p, q = np.array([0.5, 0.5, 0]), np.array([0, 0, 1.0])
     assert jensen_shannon(p, p) == 0 and jensen_shannon(p, q) == pytest.approx(1)
     assert judge(spark.createDataFrame([], "doc_id int, text string, lang string"), Rules()).count() == 0
+
+
+def test_small_languages_are_judged_in_a_large_corpus(spark, monkeypatch):
+    """Made-up prose and word salad in languages far below one per cent of the corpus."""
+    draw = random.Random(5)
+    salad = lambda: " | ".join("".join(draw.choices("qrstuvwxyz", k=7)) for _ in range(120))
+    rows = [(0, prose(draw, 900_000), "large")]
+    rows += [(k, prose(draw, 150, "ab"[k % 2]), f"small {k % 3}{k % 2}") for k in range(1, 241)]
+    junk = [(1000 + k, salad(), lang) for k, lang in enumerate(["small 00", "small 11", "small 20"])]
+    junk.append((1003, prose(draw, 90).upper().replace(" ", "!! "), None))
+    unknown = [(2000, prose(draw, 150, "b"), None)]
+    documents = spark.createDataFrame(rows + junk + unknown, "doc_id int, text string, lang string")
+    found = {r["doc_id"]: r for r in judge(documents).collect()}
+    assert {k for k, r in found.items() if not r["kept"]} == {k for k, _, _ in junk}
+
+    known = {lang: r for group in references(documents) for lang, r in group.items()}
+    assert len(known) == 7
+    for _, text, _ in junk + unknown:
+        data = text.encode()
+        best = min((distances(data, r) for r in known.values()), key=sum)
+        assert distances(data, Languages(known).nearest(data)) == pytest.approx(best)
+
+    # More languages than a task holds take several passes, with the same result.
+    monkeypatch.setattr("quarry.llm.quality.LANGUAGES_HELD", 2)
+    for keep_text in (False, True):
+        again = {r["doc_id"]: r for r in judge(documents, keep_text=keep_text).collect()}
+        for k, r in found.items():
+            assert [again[k][c] for c in ("n_words", "kept", "class_distance", "word_distance")] == [
+                r[c] for c in ("n_words", "kept", "class_distance", "word_distance")]
