@@ -5,11 +5,13 @@ of sentences; the parts are called lines here.  Most lines occur once in the
 corpus and are dropped by a count of hashes.  Each repeated line pairs its document with
 the earliest one that holds the line, never with all holders, so a line that a
 third of the corpus shares makes one pair per document.  A pair is aligned as
-patience diff does: lines that occur once on either side are matched, and the
-longest series of matches in the same order on both sides is kept.  Runs of
-aligned lines with enough words are deleted from the later document.  Short
-lines recur by chance: they neither start nor end a block, and few words are no
-block, so common lines on their own stay.
+patience diff does: equal lines are matched, and the longest series of matches
+in the same order on both sides is kept.  If that leaves matches over, because
+passages moved or occur more often than before, every stretch whose own lines
+are in the earlier order counts as aligned, too.  Runs of aligned lines with
+enough words are deleted from the later document.  Short lines recur by chance:
+they neither start nor end a block, and few words are no block, so common lines
+on their own stay.
 
 Only hashes and positions travel, and the earliest holder always keeps its line.
 """
@@ -17,9 +19,10 @@ Only hashes and positions travel, and the earliest holder always keeps its line.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,28 +38,29 @@ BROADCAST_DOCUMENTS = 250_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 LAST_ID = 2**63 - 1
-LINES = "id bigint, text_hash int, place int, start int, stop int, words int, hash bigint"
+LINES = "id bigint, text_hash int, place int, start int, stop int, words int, times int, hash bigint"
 BLOCKS = "array<struct<start:int,stop:int,words:int,earlier:bigint>>"
 
 
-def lines_of(text: str) -> Iterator[tuple[int, int, int, int]]:
-    """(start, stop, words, hash) of each line that has a word.
+def lines_of(text: str) -> Iterator[tuple[int, int, int, int, int]]:
+    """(start, stop, words, times, hash) of each line that has a word.
 
-    A line's second occurrence in the text has another hash than its first, and
-    so on, so each hash occurs once in a text.
+    ``times`` is how often the text has the line, given where it first occurs; 0
+    elsewhere.
     """
     from xxhash import xxh3_64_intdigest
 
-    times: dict[int, int] = {}
+    found = []
     start = 0
     for line in text.split("\n"):
         for part in SENTENCE_END.split(line):
             stop = start + len(part)
             if words := len(part.split()):
-                found = xxh3_64_intdigest(part)
-                times[found] = seen = times.get(found, -1) + 1
-                yield start, stop, words, (xxh3_64_intdigest(part, seen) if seen else found) - (1 << 63)
+                found.append((start, stop, words, xxh3_64_intdigest(part) - (1 << 63)))
             start = stop + 1
+    times = Counter(line[-1] for line in found)
+    for *line, key in found:
+        yield *line, times.pop(key, 0), key
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ def text_lines(documents: DataFrame) -> DataFrame:
                 found = [(k, n, *line) for k, text in enumerate(batch.column(2)) for n, line in enumerate(lines_of(text.as_py() or ""))]
                 if found:
                     row, *columns = zip(*found)
-                    kinds = [pa.int32()] * 4 + [pa.int64()]
+                    kinds = [pa.int32()] * 5 + [pa.int64()]
                     yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in range(2)),
                                                       *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
@@ -95,31 +99,70 @@ def align(pairs: list[tuple[int, int]]) -> list[int]:
     return found[::-1]
 
 
+def ordered_stretches(matches: list[dict]) -> Iterator[tuple[int, int]]:
+    """(first, last) index of each longest stretch of adjacent lines in the order of the earlier documents.
+
+    Lines that an earlier document has once rise there.  A line that it has
+    several times may stand anywhere in a stretch, but not more often.
+    """
+    tops: dict[tuple, int] = {}  # the last line so far that a document has once
+    seen = defaultdict(list)
+    start = 0
+    for k, m in enumerate(matches):
+        document = m["earlier"], m["key"]
+        least = start
+        if k and m["place"] != matches[k - 1]["place"] + 1:
+            least = k
+        elif m["times"] == 1:
+            if document in tops and matches[tops[document]]["other"] >= m["other"]:
+                least = max(start, tops[document] + 1)
+        elif len(before := seen[*document, m["other"]]) >= m["times"]:
+            least = max(start, before[-m["times"]] + 1)
+        if least > start:
+            yield start, k - 1
+            start = least
+        if m["times"] == 1:
+            tops[document] = k
+        else:
+            seen[*document, m["other"]].append(k)
+    if matches:
+        yield start, len(matches) - 1
+
+
 def blocks_of(matches: list[dict], block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> list[dict]:
     """Blocks to delete from a document, given its lines that an earlier one holds.
 
     A match has the line's ``place``, ``start``, ``stop`` and ``words``, the
-    earliest holder, ``earlier`` and ``key``, and the line's place there,
-    ``other``.
+    earliest holder, ``earlier`` and ``key``, and there the line's first place,
+    ``other``, and number, ``times``.
     """
-    matches = {m["place"]: m for m in matches}
+    matches = [m for _, m in sorted({m["place"]: m for m in matches}.items())]
     by_document = defaultdict(list)
-    for m in matches.values():
+    for m in matches:
         by_document[m["earlier"], m["key"]].append((m["place"], m["other"]))
-    aligned = sorted(place for pairs in by_document.values() for place in align(pairs))
-
-    runs: list[list[dict]] = []
-    for place in aligned:
-        if not runs or place != runs[-1][-1]["place"] + 1:
-            runs.append([])
-        runs[-1].append(matches[place])
+    if sum(len(align(pairs)) for pairs in by_document.values()) == len(matches):
+        breaks = [k for k in range(1, len(matches)) if matches[k]["place"] != matches[k - 1]["place"] + 1]
+        stretches = zip([0, *breaks], [*(k - 1 for k in breaks), len(matches) - 1])
+    else:
+        stretches = ordered_stretches(matches)
+
+    total = [0, *accumulate(m["words"] for m in matches)]
+    rare = [k for k, m in enumerate(matches) if m["words"] >= rare_words]
+    runs: list[list[int]] = []
+    for first, last in stretches:
+        low, high = bisect_left(rare, first), bisect_right(rare, last) - 1
+        if low > high or total[rare[high] + 1] - total[rare[low]] < block_words:
+            continue
+        first, last = rare[low], rare[high]
+        if runs and first <= runs[-1][1] + 1 and matches[first]["place"] <= matches[runs[-1][1]]["place"] + 1:
+            runs[-1][1] = max(last, runs[-1][1])
+        else:
+            runs.append([first, last])
     found = []
-    for run in runs:
-        rare = [k for k, m in enumerate(run) if m["words"] >= rare_words]
-        run = run[rare[0] : rare[-1] + 1] if rare else []
-        if (words := sum(m["words"] for m in run)) >= block_words:
-            earlier = max(run, key=lambda m: m["words"])["earlier"]
-            found.append({"start": run[0]["start"], "stop": run[-1]["stop"], "words": words, "earlier": None if earlier == LAST_ID else earlier})
+    for first, last in runs:
+        earlier = max(matches[first : last + 1], key=lambda m: m["words"])["earlier"]
+        found.append({"start": matches[first]["start"], "stop": matches[last]["stop"], "words": total[last + 1] - total[first],
+                      "earlier": None if earlier == LAST_ID else earlier})
     return found
 
 
@@ -132,13 +175,14 @@ def common_blocks(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_wor
     id and text are one document.
     """
     lines = stored(text_lines(documents), "text-lines")
-    repeated = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    # Counts are stored before they are joined, so that Spark can split the rows of a very common line.
+    repeated = stored(lines.where("times > 0").groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-lines")
     shared = stored(lines.join(repeated, "hash", "left_semi"), "shared-lines")
-    firsts = shared.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "place")).alias("first"))
+    firsts = stored(shared.where("times > 0").groupBy("hash").agg(F.min(F.struct("id", "text_hash", "place", "times")).alias("first")), "first-lines")
     matches = (shared.join(firsts, "hash").where((F.col("id") != F.col("first.id")) | (F.col("text_hash") != F.col("first.text_hash")))
                .groupBy("id", "text_hash").agg(F.collect_list(F.struct(
                    "place", "start", "stop", "words", F.col("first.id").alias("earlier"), F.col("first.text_hash").alias("key"),
-                   F.col("first.place").alias("other"))).alias("matches")))
+                   F.col("first.place").alias("other"), F.col("first.times").alias("times"))).alias("matches")))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32()), ("earlier", pa.int64())]))

@@ -39,3 +39,25 @@ def test_a_shuffle_joins_many_blocks_alike(spark, monkeypatch):
     documents = spark.createDataFrame([(k, " ".join(SHARED)) for k in range(20)], "doc_id long, text string")
     assert [r["text"] for r in delete_repeats(documents).orderBy("doc_id").collect()] == [" ".join(SHARED)] + [""] * 19
     assert delete_repeats(documents.limit(0)).count() == 0
+
+
+def test_moved_and_repeated_passages_go(spark):
+    p, q = (" ".join(f"Passage {name} has its sentence {k} right here." for k in range(n)) for name, n in (("p", 9), ("q", 5)))
+    parted = [f"Sentence {k} of a passage with a refrain." for k in range(6)]
+    refrain = " ".join([*parted[:3], "Oh yes.", *parted[3:]])
+    scattered = [f"A sentence numbered {k} stands alone." for k in range(12)]
+    chorus = "We sing this very line again. "
+    texts = {
+        1: " ".join([own("a"), p, own("b"), q, own("c")]),
+        2: " ".join([own("d"), q, own("e"), p, own("f")]),  # in another order
+        3: " ".join([own("g"), p, own("h"), p, own("i"), q, q]),  # more often
+        4: " ".join([own("j"), refrain, own("k")]),
+        5: " ".join(["Oh yes.", own("l"), refrain, own("m")]),  # a line of the passage stands before it, too
+        6: " ".join([*scattered, own("n"), q.replace("q", "r")]),
+        7: " ".join([q.replace("q", "r"), *(s + " " + own(f"o{k}", 1) for k, s in enumerate(scattered))]),  # a longer series of single lines
+        8: chorus * 2 + own("s"), 9: chorus * 10 + own("t"),  # never that often in a row before
+    }
+    left = texts | {2: " ".join(map(own, "def")), 3: " ".join(map(own, "ghi")) + " ", 5: " ".join(["Oh yes.", own("l"), own("m")]),
+                    7: texts[7].removeprefix(q.replace("q", "r") + " ")}
+    found = delete_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == left
