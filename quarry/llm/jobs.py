@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, line_dedup, max_score, mixing, packing, quality, secrets, simhash, url_rules, warc
+from quarry.llm import language, line_dedup, max_score, mixing, packing, quality, secrets, simhash, token_alignment, url_rules, warc
+from quarry.llm.common import stored
 from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
@@ -99,3 +100,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "lang", "text")
     model = language.fit(documents.where("NOT held_out"))
     return language.identify(documents.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "text"), model)
+
+
+def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens go together in every document, and how well that agrees with the whole corpus."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    aligned = token_alignment.align_documents(documents).withColumn(
+        "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    aligned = stored(aligned, "aligned-tokens")
+    found = token_alignment.score_links(aligned, token_alignment.pair_counts(aligned))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
