@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, line_dedup, max_score, mixing, packing, quality, secrets, simhash, token_alignment, url_rules, warc
+from quarry.llm import article_text, language, line_dedup, max_score, mixing, packing, quality, secrets, simhash, token_alignment, url_rules, warc
 from quarry.llm.common import stored
-from quarry.session import run_folder
+from quarry.session import run_folder, spread
 from quarry.sources.tables import read_table
 
 #: verdict, host, start of the path
@@ -105,8 +105,14 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How two tokenizers' tokens go together in every document, and how well that agrees with the whole corpus."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    aligned = token_alignment.align_documents(documents).withColumn(
+    aligned = token_alignment.align_documents(spread(documents)).withColumn(
         "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
     aligned = stored(aligned, "aligned-tokens")
     found = token_alignment.score_links(aligned, token_alignment.pair_counts(aligned))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return article_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
