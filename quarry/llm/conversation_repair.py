@@ -203,7 +203,9 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = (rows.groupBy("conv_id", F.shiftright("position", PIECE_BITS).alias("piece")).agg(cells.alias("cells"))
               .select("conv_id", F.col("cells")[0]["position"].alias("first"), F.array_join("cells.initial", "").alias("initials"),
                       F.array_join("cells.fault", "").alias("faults"), F.count(F.lit(1)).over(Window.partitionBy("conv_id")).alias("pieces")))
-    solved = arrow_map(pieces, _solve_pieces, f"conv_id {kind}, first long, initials string, faults string, pieces long, "
+    # Solving takes time but few bytes: a stated number of partitions keeps Spark from merging them into one task.
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = arrow_map(pieces.repartition(tasks, "conv_id", "first"), _solve_pieces, f"conv_id {kind}, first long, initials string, faults string, pieces long, "
                        "ways array<struct<start: int, end: int, cost: long, edits: string>>")
     parts = solved.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("first", "initials", "ways"))).alias("parts"))
     repaired = stored(arrow_map(parts, _join_pieces, f"conv_id {kind}, illegal long, cost long, audit string, rows array<struct<position: long, role: string>>"),

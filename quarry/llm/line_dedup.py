@@ -1,26 +1,27 @@
 """Delete passages that a document shares with an earlier one, found by aligning their lines.
 
 Texts are cut at line breaks and, since a paragraph may be one line, at the ends
-of sentences; the parts are called lines here.  Most lines occur once in the
-corpus and are dropped by a count of hashes.  Each repeated line pairs its document with
-the earliest one that holds the line, never with all holders, so a line that a
-third of the corpus shares makes one pair per document.  A pair is aligned as
-patience diff does: equal lines are matched, and the longest series of matches
-in the same order on both sides is kept.  If that leaves matches over, because
-passages moved or occur more often than before, every stretch whose own lines
-are in the earlier order counts as aligned, too.  Runs of aligned lines with
-enough words are deleted from the later document.  Short lines recur by chance:
-they neither start nor end a block, and few words are no block, so common lines
-on their own stay.
-
-Only hashes and positions travel, and the earliest holder always keeps its line.
+of sentences; the parts are called lines here.  A single line may recur by
+chance, a run of neighbouring lines with enough words hardly ever does.  So the
+hashes of such runs find the documents that overlap: each repeated run pairs its
+document with the earliest one that holds it, never with all holders, so a passage
+that a third of the corpus shares makes one pair per document.
+
+A pair is aligned as patience diff does: its common runs, in the later document's order,
+are dealt to as few series as possible that rise in the earlier one, too.  One series
+holds all that stands in the same order; passages that moved or occur more often
+make further ones.  Where runs of a series overlap alike on both sides, they are one
+common block, and the later document loses it.
+
+A line thus goes exactly if it lies in a run of enough words that an earlier
+document has in one piece.  Only hashes and positions travel.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -30,170 +31,146 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import WORD_PATTERN, arrow_map, stored
 
-#: A deleted block has at least this many words; a line at its ends at least ``RARE_WORDS``.
+#: A common block has at least this many words; the lines at its ends have at least ``END_WORDS``.
 BLOCK_WORDS = 25
-RARE_WORDS = 5
+END_WORDS = 5
 #: Documents with blocks are broadcast to the texts up to this many; more are joined by a shuffle.
 BROADCAST_DOCUMENTS = 250_000
 
 SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 LAST_ID = 2**63 - 1
-LINES = "id bigint, text_hash int, place int, start int, stop int, words int, times int, hash bigint"
+RUNS = "id bigint, text_hash int, hash bigint, place int, last int, start int, stop int, before int, words int"
 BLOCKS = "array<struct<start:int,stop:int,words:int,earlier:bigint>>"
 
 
-def lines_of(text: str) -> Iterator[tuple[int, int, int, int, int]]:
-    """(start, stop, words, times, hash) of each line that has a word.
+def runs_of(text: str, block_words: int = BLOCK_WORDS, end_words: int = END_WORDS) -> list[tuple[int, ...]]:
+    """The shortest runs of lines with enough words: (hash, place, last, start, stop, before, words).
 
-    ``times`` is how often the text has the line, given where it first occurs; 0
-    elsewhere.
+    From each line the shortest run that begins there and the shortest that ends
+    there; together they cover every longer run.  ``place`` and ``last`` are
+    the numbers of a run's first and last line, ``start`` and ``stop`` its
+    code points, ``before`` the words that precede it.
     """
-    from xxhash import xxh3_64_intdigest
+    from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-    found = []
-    start = 0
+    spans, digests, start = [], [], 0
     for line in text.split("\n"):
         for part in SENTENCE_END.split(line):
-            stop = start + len(part)
             if words := len(part.split()):
-                found.append((start, stop, words, xxh3_64_intdigest(part) - (1 << 63)))
-            start = stop + 1
-    times = Counter(line[-1] for line in found)
-    for *line, key in found:
-        yield *line, times.pop(key, 0), key
-
-
-def text_lines(documents: DataFrame) -> DataFrame:
-    """All lines of ``documents`` as rows of ``LINES``; ``place`` numbers a text's lines."""
-    names = [c.split()[0] for c in LINES.split(", ")]
+                spans.append((start, start + len(part), words))
+                digests.append(xxh3_64_digest(part))
+            start += len(part) + 1
+    total = [0, *accumulate(words for *_, words in spans)]
+    if total[-1] < block_words:
+        return []
+    hashes, ends = b"".join(digests), [k for k, (*_, words) in enumerate(spans) if words >= end_words]
+    pairs, first = set(), 0
+    for last in range(len(ends)):
+        # ``first`` is the latest line from which the words up to this one suffice.
+        begun = first
+        while first <= last and total[ends[last] + 1] - total[ends[first]] >= block_words:
+            first += 1
+        pairs.update((ends[k], ends[last]) for k in range(begun, first))
+        if first and first == begun:
+            pairs.add((ends[first - 1], ends[last]))
+    return [(xxh3_64_intdigest(hashes[8 * a : 8 * b + 8]) - (1 << 63), a, b, spans[a][0], spans[b][1], total[a], total[b + 1] - total[a]) for a, b in sorted(pairs)]
+
+
+def text_runs(documents: DataFrame, block_words: int, end_words: int) -> DataFrame:
+    """The shortest runs of all ``documents`` as rows of ``RUNS``."""
+    names = [c.split()[0] for c in RUNS.split(", ")]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                found = [(k, n, *line) for k, text in enumerate(batch.column(2)) for n, line in enumerate(lines_of(text.as_py() or ""))]
+                found = [(k, *run) for k, text in enumerate(batch.column(2)) for run in runs_of(text.as_py() or "", block_words, end_words)]
                 if found:
                     row, *columns = zip(*found)
-                    kinds = [pa.int32()] * 5 + [pa.int64()]
+                    kinds = [pa.int64()] + [pa.int32()] * 6
                     yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in range(2)),
                                                       *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
-    return arrow_map(documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)), F.hash("text"), "text"), work, LINES)
+    return arrow_map(documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)), F.hash("text"), "text"), work, RUNS)
 
 
-def align(pairs: list[tuple[int, int]]) -> list[int]:
-    """Of (place, place in the other document), the first numbers of the longest series that rises in both."""
-    pairs = sorted(pairs)
-    tops: list[int] = []  # smallest end of a series of each length, and which pair that is
-    ends: list[int] = []
-    before = []
-    for k, (_, other) in enumerate(pairs):
-        at = bisect_left(tops, other)
-        before.append(ends[at - 1] if at else -1)
-        tops[at : at + 1] = [other]
-        ends[at : at + 1] = [k]
-    k, found = (ends[-1] if ends else -1), []
-    while k >= 0:
-        found.append(pairs[k][0])
-        k = before[k]
-    return found[::-1]
-
-
-def ordered_stretches(matches: list[dict]) -> Iterator[tuple[int, int]]:
-    """(first, last) index of each longest stretch of adjacent lines in the order of the earlier documents.
-
-    Lines that an earlier document has once rise there.  A line that it has
-    several times may stand anywhere in a stretch, but not more often.
+def align(matches: list[dict]) -> list[list[dict]]:
+    """Deal the common runs of two documents to as few series as possible that rise in both.
+
+    Like cards in patience: a run goes to the series that ends closest before it in the earlier document.
     """
-    tops: dict[tuple, int] = {}  # the last line so far that a document has once
-    seen = defaultdict(list)
-    start = 0
-    for k, m in enumerate(matches):
-        document = m["earlier"], m["key"]
-        least = start
-        if k and m["place"] != matches[k - 1]["place"] + 1:
-            least = k
-        elif m["times"] == 1:
-            if document in tops and matches[tops[document]]["other"] >= m["other"]:
-                least = max(start, tops[document] + 1)
-        elif len(before := seen[*document, m["other"]]) >= m["times"]:
-            least = max(start, before[-m["times"]] + 1)
-        if least > start:
-            yield start, k - 1
-            start = least
-        if m["times"] == 1:
-            tops[document] = k
+    ends: list[int] = []
+    series: list[list[dict]] = []
+    for m in sorted(matches, key=lambda m: (m["place"], m["other"], m["last"])):
+        at = bisect_left(ends, m["other"]) - 1
+        if at < 0:
+            ends.insert(0, m["other"])
+            series.insert(0, [m])
         else:
-            seen[*document, m["other"]].append(k)
-    if matches:
-        yield start, len(matches) - 1
+            ends[at] = m["other"]
+            series[at].append(m)
+    return series
+
+
+def _joined(blocks: list[dict], together) -> list[dict]:
+    """Join blocks, in order of place, with their predecessor where ``together`` says so; the larger one's document stays."""
+    found: list[dict] = []
+    for b in blocks:
+        if found and together(found[-1], b):
+            a = found[-1]
+            most = a if a["words"] >= b["words"] else b
+            end = max(a["before"] + a["words"], b["before"] + b["words"])
+            found[-1] = {**most, "place": a["place"], "other": a["other"], "start": a["start"], "before": a["before"], "words": end - a["before"],
+                         "last": max(a["last"], b["last"]), "stop": max(a["stop"], b["stop"])}
+        else:
+            found.append(b)
+    return found
 
 
-def blocks_of(matches: list[dict], block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> list[dict]:
-    """Blocks to delete from a document, given its lines that an earlier one holds.
+def blocks_of(matches: list[dict]) -> list[dict]:
+    """Blocks to delete from a document, given its runs that an earlier one holds.
 
-    A match has the line's ``place``, ``start``, ``stop`` and ``words``, the
-    earliest holder, ``earlier`` and ``key``, and there the line's first place,
-    ``other``, and number, ``times``.
+    A match is a run with the earliest holder, ``earlier`` and ``key``, and the
+    number of its first line there, ``other``.
     """
-    matches = [m for _, m in sorted({m["place"]: m for m in matches}.items())]
     by_document = defaultdict(list)
     for m in matches:
-        by_document[m["earlier"], m["key"]].append((m["place"], m["other"]))
-    if sum(len(align(pairs)) for pairs in by_document.values()) == len(matches):
-        breaks = [k for k in range(1, len(matches)) if matches[k]["place"] != matches[k - 1]["place"] + 1]
-        stretches = zip([0, *breaks], [*(k - 1 for k in breaks), len(matches) - 1])
-    else:
-        stretches = ordered_stretches(matches)
-
-    total = [0, *accumulate(m["words"] for m in matches)]
-    rare = [k for k, m in enumerate(matches) if m["words"] >= rare_words]
-    runs: list[list[int]] = []
-    for first, last in stretches:
-        low, high = bisect_left(rare, first), bisect_right(rare, last) - 1
-        if low > high or total[rare[high] + 1] - total[rare[low]] < block_words:
-            continue
-        first, last = rare[low], rare[high]
-        if runs and first <= runs[-1][1] + 1 and matches[first]["place"] <= matches[runs[-1][1]]["place"] + 1:
-            runs[-1][1] = max(last, runs[-1][1])
-        else:
-            runs.append([first, last])
-    found = []
-    for first, last in runs:
-        earlier = max(matches[first : last + 1], key=lambda m: m["words"])["earlier"]
-        found.append({"start": matches[first]["start"], "stop": matches[last]["stop"], "words": total[last + 1] - total[first],
-                      "earlier": None if earlier == LAST_ID else earlier})
-    return found
+        by_document[m["earlier"], m["key"]].append(m)
+    common = []
+    for pair in by_document.values():
+        for series in align(pair):
+            common += _joined(series, lambda a, b: b["place"] <= a["last"] + 1 and b["other"] - b["place"] == a["other"] - a["place"])
+    found = _joined(sorted(common, key=lambda b: b["place"]), lambda a, b: b["place"] <= a["last"])
+    return [{"start": b["start"], "stop": b["stop"], "words": b["words"], "earlier": None if b["earlier"] == LAST_ID else b["earlier"]} for b in found]
 
 
-def common_blocks(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> DataFrame:
+def common_blocks(documents: DataFrame, block_words: int = BLOCK_WORDS, end_words: int = END_WORDS) -> DataFrame:
     """``id``, ``text_hash`` and ``blocks`` of the documents that repeat passages of earlier ones.
 
     A block is (start, stop, words, earlier): code points from 0, stop exclusive,
-    and the id of an earlier document that has its longest line.  Smaller ids are
+    and the id of an earlier document that has it, or most of it.  Smaller ids are
     earlier; rows without an id come last, by text hash.  Rows that are equal in
     id and text are one document.
     """
-    lines = stored(text_lines(documents), "text-lines")
-    # Counts are stored before they are joined, so that Spark can split the rows of a very common line.
-    repeated = stored(lines.where("times > 0").groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-lines")
-    shared = stored(lines.join(repeated, "hash", "left_semi"), "shared-lines")
-    firsts = stored(shared.where("times > 0").groupBy("hash").agg(F.min(F.struct("id", "text_hash", "place", "times")).alias("first")), "first-lines")
-    matches = (shared.join(firsts, "hash").where((F.col("id") != F.col("first.id")) | (F.col("text_hash") != F.col("first.text_hash")))
-               .groupBy("id", "text_hash").agg(F.collect_list(F.struct(
-                   "place", "start", "stop", "words", F.col("first.id").alias("earlier"), F.col("first.text_hash").alias("key"),
-                   F.col("first.place").alias("other"), F.col("first.times").alias("times"))).alias("matches")))
+    runs = stored(text_runs(documents, block_words, end_words), "line-runs")
+    # The earliest holders are stored before they are joined, so that Spark can split the rows of a very common run.
+    firsts = stored(runs.groupBy("hash").agg(F.min(F.struct("id", "text_hash", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").drop("n"), "first-runs")
+    matches = (runs.join(firsts, "hash").where((F.col("id") != F.col("first.id")) | (F.col("text_hash") != F.col("first.text_hash")))
+               .groupBy("id", "text_hash").agg(F.collect_set(F.struct(
+                   "place", "last", "start", "stop", "before", "words", F.col("first.id").alias("earlier"), F.col("first.text_hash").alias("key"),
+                   F.col("first.place").alias("other"))).alias("matches")))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("words", pa.int32()), ("earlier", pa.int64())]))
         for batch in batches:
-            found = pa.array([blocks_of(m.as_py(), block_words, rare_words) for m in batch.column(2)], kind)
+            found = pa.array([blocks_of(m.as_py()) for m in batch.column(2)], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], found], names=["id", "text_hash", "blocks"])
 
-    return arrow_map(matches, work, f"id bigint, text_hash int, blocks {BLOCKS}").where("size(blocks) > 0")
+    return arrow_map(matches, work, f"id bigint, text_hash int, blocks {BLOCKS}")
 
 
-def delete_repeats(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_words: int = RARE_WORDS) -> DataFrame:
+def delete_repeats(documents: DataFrame, block_words: int = BLOCK_WORDS, end_words: int = END_WORDS) -> DataFrame:
     """``documents`` with passages of earlier documents deleted from ``text``, and the ``blocks`` that were.
 
     Documents have ``doc_id`` and ``text``; other columns stay as they are, but
@@ -201,7 +178,7 @@ def delete_repeats(documents: DataFrame, block_words: int = BLOCK_WORDS, rare_wo
     text is then unchanged, null included.  A text of which no word is left
     becomes empty.
     """
-    found = stored(common_blocks(documents, block_words, rare_words), "common-blocks")
+    found = stored(common_blocks(documents, block_words, end_words), "common-blocks")
     blocks = found.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("blocks").alias("__blocks"))
     if found.count() <= BROADCAST_DOCUMENTS:
         blocks = F.broadcast(blocks)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from quarry.llm.line_dedup import align, delete_repeats
 
 SHARED = [f"Shared line {k} has seven words here." for k in range(8)]
@@ -11,8 +14,9 @@ def own(name: str, count: int = 4) -> str:
     return " ".join(f"Only {name} says sentence {k} like this." for k in range(count))
 
 
-def test_alignment_keeps_the_longest_common_order():
-    assert align([(0, 5), (1, 0), (2, 1), (3, 9), (4, 2), (5, 3)]) == [1, 2, 4, 5]
+def test_alignment_deals_runs_to_few_rising_series():
+    runs = lambda *others: [{"place": k, "last": k, "other": o} for k, o in enumerate(others)]
+    assert [[m["other"] for m in series] for series in align(runs(5, 0, 1, 9, 2, 3))] == [[0, 1, 2, 3], [5, 9]]
     assert align([]) == []
 
 
@@ -61,3 +65,44 @@ def test_moved_and_repeated_passages_go(spark):
                     7: texts[7].removeprefix(q.replace("q", "r") + " ")}
     found = delete_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["text"] for r in found} == left
+
+
+def plain_dedup(texts: dict[int, str]) -> dict[int, list[str]]:
+    """Each text's lines that are in no run of 25 words, with 5 at both ends, that an earlier text has in one piece."""
+    lines = {k: re.split(r"(?<=[.!?]) |\n", t) for k, t in texts.items()}
+    words = lambda part: [len(line.split()) for line in part]
+    runs = lambda k: {(a, b): tuple(lines[k][a:b]) for a in range(len(lines[k])) for b in range(a + 1, len(lines[k]) + 1)
+                      if sum(w := words(lines[k][a:b])) >= 25 and w[0] >= 5 and w[-1] >= 5}
+    before, left = set(), {}
+    for k in sorted(texts):
+        gone = {n for (a, b), run in runs(k).items() if run in before for n in range(a, b)}
+        left[k] = [line for n, line in enumerate(lines[k]) if n not in gone]
+        before |= set(runs(k).values())
+    return left
+
+
+def test_lines_go_exactly_if_an_earlier_document_has_their_run(spark):
+    pick = random.Random(11)
+    stock = [" ".join([f"w{k}"] * n) + "." for k, n in enumerate((1, 3, 5, 6, 9, 12, 26))]
+    texts = {}
+    for k in range(60):
+        lines = [pick.choice(stock) for _ in range(pick.randint(1, 12))]
+        if texts and pick.random() < 0.7:
+            other = texts[pick.choice(list(texts))].split(". ")
+            other = [line.removesuffix(".") + "." for line in other]
+            at = pick.randrange(len(other))
+            lines[2:2] = other[at : at + 6]
+        texts[k] = " ".join(lines)
+    found = delete_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [x for x in re.split(r"(?<=[.!?]) ", r["text"].strip()) if x] for r in found} == plain_dedup(texts)
+
+
+def test_lines_of_several_documents_are_no_passage(spark):
+    # Five neighbouring sentences, each from another document; then five that one document has far apart.
+    single = [f"Sentence {k} stands on its own in some text." for k in range(10)]
+    texts = {k: own(f"x{k}") + " " + single[k] + " " + own(f"y{k}") for k in range(5)}
+    texts[5] = " ".join(own(f"z{k}") + " " + single[k] for k in range(5, 10))
+    texts[6] = own("v") + " " + " ".join(single[:5]) + " " + own("w")
+    texts[7] = own("t") + " " + " ".join(single[5:]) + " " + own("u")
+    found = delete_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == texts
