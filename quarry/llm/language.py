@@ -68,7 +68,9 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray,
 def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS, centroids: int = CENTROIDS) -> dict:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
-    At most ``sample`` texts of each language are clustered, picked by hash.
+    At most ``sample`` different texts of each language are clustered, picked by
+    hash.  Repeated rows count for how common letter sequences are, but are
+    clustered once, so a language made of copies is learned like any other.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text")
 
@@ -91,10 +93,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_TEXTS, centroids: int = CENTRO
     if not texts:
         return {"languages": [], "rarity": rarity}
 
-    # Twice the expected share by hash, then exactly ``sample`` at most: few texts are moved.
+    # Twice the expected share of the different texts by hash, then exactly ``sample`` at most: few texts are moved.
+    distinct = {r["lang"]: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rate = F.element_at(F.create_map(*[F.lit(x) for lang, n in texts.items() for x in (lang, 2.0 * sample / n)]), F.col("lang"))
-    picked = (labelled.where(draw < rate).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
+    rate = F.element_at(F.create_map(*[F.lit(x) for lang, n in distinct.items() for x in (lang, 2.0 * sample / n)]), F.col("lang"))
+    picked = (labelled.where(draw < rate).distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
               .where(F.col("rank") <= sample).select("lang", "text"))
 
     def group(rows: pd.DataFrame) -> pd.DataFrame:

@@ -208,7 +208,7 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
     ``documents`` has ``text`` and ``lang``.  A text fails the plain rules if it
     has too few words or repeats too many.  Of the others, those long enough
     are dropped if either distance from their language exceeds its limit; a
-    text without a known language is held against the nearest one.  Distances
+    text whose language is missing or has no reference is held against the nearest one.  Distances
     are null where the guard or a missing reference leaves a text out.  A null
     text has no words.  Repeated rows are judged alike.  Input columns named
     like an output column are replaced.
@@ -224,7 +224,7 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
 
     def far(lang: str | None, data: bytes, languages: Languages, before: tuple) -> tuple:
         """Both distances of a text, given those found before."""
-        if lang is not None:
+        if lang in every.value:
             return distances(data, languages.known[lang]) if lang in languages.known else before
         if not languages.known:
             return before
@@ -236,7 +236,7 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
         kinds = [*([pa.int64()] * 5 if last else []), pa.float64(), pa.float64()]
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            languages = known.value
+            languages = Languages(known.value)
             for batch in batches:
                 rows = []
                 for lang, value, *before in zip(batch.column(lang_at).to_pylist(), batch.column(text_at),
@@ -256,7 +256,12 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
         return work
 
     schema = T.StructType([*kept, *T.StructType.fromDDL(STATISTICS)])
-    groups = [documents.sparkSession.sparkContext.broadcast(Languages(group)) for group in references(documents, rules)]
+    # Plain data only: broadcasts don't take this package's classes along to workers that lack it.
+    context, names_known, groups = documents.sparkSession.sparkContext, set(), []
+    for group in references(documents, rules):
+        names_known.update(group)
+        groups.append(context.broadcast(group))
+    every = context.broadcast(names_known)
     for known in groups[:-1]:
         measured = arrow_map(measured, compare(known, last=False), measured.schema)
     measured = arrow_map(measured, compare(groups[-1], last=True), schema)

@@ -25,8 +25,8 @@ KINDS = [
     ("mixed", r"([A-Za-z0-9+/_-]+)", 24),
 ]
 BASE = ["assign", "access", "hex"]
-#: A value held by this many owners is a copied example.
-EXAMPLE_OWNERS = 3
+#: A value held by this many owners, or by this many repositories, is a copied example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 50
 CHUNK = 256
 
 
@@ -67,7 +67,8 @@ def matches(text: Column, kind: int) -> Column:
     if name == "mixed":
         long_enough = F.filter(long_enough, lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[a-z]") & m["value"].rlike("[A-Z]"))
     # A quick search first: few texts have a match.
-    quick = pattern.removesuffix("+)") + f"{{{least},}})"
+    named = 4 if name == "access" else 0  # the pattern spells out that many of the value's characters
+    quick = pattern.removesuffix("+)") + f"{{{least - named},}})"
     return F.when(text.rlike(quick), long_enough).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint,value:string>>"))
 
 
@@ -80,13 +81,14 @@ def listed(spans: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id",
-                 keep: tuple[str, ...] = ("doc_id",), example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 keep: tuple[str, ...] = ("doc_id",), example_owners: int = EXAMPLE_OWNERS,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """One row per document: the ``keep`` columns, ``found`` and how common its values are.
 
     ``found`` is an array of (kind, start, end, value, owners, repositories)
     with positions in code points; kinds are numbered as in ``KINDS``.
-    ``n_live`` counts the spans whose value fewer than ``example_owners``
-    distinct owners hold, ``n_example`` the others.  A null text has no spans.
+    ``n_live`` counts the spans whose value fewer than ``example_owners`` distinct owners
+    and fewer than ``example_repositories`` distinct repositories hold, ``n_example`` the others.  A null text has no spans.
     Null owners count as one owner.  Repeated rows each get their row.
     """
     value_spans = F.concat(*[matches(F.col(text), k) for k in range(len(KINDS))])
@@ -99,7 +101,7 @@ def find_secrets(documents: DataFrame, text: str = "text", owner: str = "source"
     spread = (candidates.groupBy("digest", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories")))
-    common = F.col("owners") >= example_owners
+    common = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
     judged = (candidates.join(spread, "digest")
               .where((F.col("span.kind") < len(BASE)) | ~common)
               .groupBy("row").agg(

@@ -46,3 +46,9 @@ def test_nothing_to_learn_from(spark, documents):
     model = fit(documents.withColumn("lang", F.lit(None).cast("string")))
     assert {r["lang_pred"] for r in identify(documents, model).collect()} == {"und"}
     assert identify(documents.limit(0), model).count() == 0
+
+
+def test_languages_made_of_copies_are_learned(spark):
+    texts = [(f"l{lang}", f"{'abcdefgh'[lang] * 3}{'rstuvwxy'[lang] * 2} word{k} of it") for lang in range(8) for k in range(4)]
+    copies = spark.createDataFrame(texts, "lang string, text string").crossJoin(spark.range(10_000)).drop("id")
+    assert set(fit(copies)["languages"]) == {f"l{k}" for k in range(8)}

@@ -98,3 +98,28 @@ def test_small_languages_are_judged_in_a_large_corpus(spark, monkeypatch):
         for k, r in found.items():
             assert [again[k][c] for c in ("n_words", "kept", "class_distance", "word_distance")] == [
                 r[c] for c in ("n_words", "kept", "class_distance", "word_distance")]
+
+
+def test_workers_need_not_have_the_package(tmp_path):
+    """Run from another folder: the package is on the path of the driver only."""
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    import quarry
+
+    root = os.path.dirname(os.path.dirname(quarry.__file__))
+    script = tmp_path / "job.py"
+    script.write_text(textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {root!r})
+        from quarry.llm import quality
+        from quarry.session import build_session
+        spark = build_session("local[2]", 2, extra={{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+        rows = [(k, "en", "some plain words of text that follow each other %d " % k * 40) for k in range(60)]
+        print("judged", quality.judge(spark.createDataFrame(rows, "doc_id long, lang string, text string")).count())
+        """))
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    assert "judged 60" in done.stdout, done.stderr[-2000:]
