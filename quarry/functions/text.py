@@ -12,13 +12,15 @@ CRASH_DATE_FORMATS = (
     "yyyy-MM-dd'T'HH:mm:ss.SSS",
 )
 # The same layouts as whole-text patterns with their fields captured.
-_US_12_HOUR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
-_ISO_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_ISO_T_MILLIS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})[.]([0-9]{3})$"
+_US_12_HOUR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])\z"
+_ISO_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_ISO_T_MILLIS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})[.]([0-9]{3})\z"
 
 
 # Optional sign, digits, optional fraction (or a bare fraction such as '.5').
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+#: ASCII control characters and the space.
+ASCII_BLANKS = "".join(map(chr, [*range(33), 127]))
 
 
 def _col(c) -> Column:
@@ -28,12 +30,12 @@ def _col(c) -> Column:
 def text_to_int(c) -> Column:
     """Read text as a plain decimal number and truncate it toward zero.
 
-    ``'12'``, ``'12.0'`` and ``'12.7'`` give 12; surrounding white space is
-    ignored; ``'None'``, empty text, exponent forms such as ``'1e2'``, other
+    ``'12'``, ``'12.0'`` and ``'12.7'`` give 12; surrounding spaces and ASCII
+    control characters are ignored; ``'None'``, empty text, exponent forms such as ``'1e2'``, other
     non-numbers, null and values outside the int range give null.  The digits
     before the point are the truncated number, however many follow it.
     """
-    text = F.btrim(_col(c).cast("string"), F.lit(" \t\n\x0b\x0c\r"))
+    text = F.btrim(_col(c).cast("string"), F.lit(ASCII_BLANKS))
     whole = F.concat(F.regexp_extract(text, "^[+-]?", 0), F.lit("0"), F.regexp_extract(text, "^[+-]?([0-9]*)", 1))
     return F.when(text.rlike(PLAIN_DECIMAL), whole.try_cast("int"))
 

@@ -127,6 +127,7 @@ def classify(spark: SparkSession, source: str) -> DataFrame:
     train = rows.where(F.col("split") == "train").persist()
     try:
         model = classifier_pipeline().fit(train)
+        model.stages[-2].setHandleInvalid("keep")  # a category that only test rows have can only be missed
         scored = model.transform(rows.where(F.col("split") == "test"))
         # One pass over the raw table for all four row counts.
         day, hour = text_to_int("OCC_DAY"), text_to_int("OCC_HOUR")
@@ -171,7 +172,6 @@ def batch_score(spark: SparkSession, source: str) -> DataFrame:
 def classify_by_division(spark: SparkSession, source: str) -> DataFrame:
     """Accuracy and weighted F1 of the stored classifier on the test rows of each police division."""
     model = load_classifier(spark, source)
-    model.stages[-2].setHandleInvalid("keep")  # a category it never saw can only be missed
     names = F.array(*[F.lit(v) for v in model.stages[-2].labels])
     test = seeded_split(clean(spark, source), "OBJECTID", TEST_FRACTION, SPLIT_SEED).where(F.col("split") == "test")
     cells = (model.transform(test)

@@ -51,3 +51,14 @@ def test_run_records_read_back(spark, tmp_path):
     write_json_record(spark, f"{tmp_path}/runs/1", {"time": 1.5, "memory_used": 2.0, "jobs": [3, 4], "accuracy": 0.5})
     found = parse_metric_bodies(read_metric_folder(spark, f"{tmp_path}/runs")).collect()
     assert [(r["kind"], r["time"], r["jobs"], r["accuracy"]) for r in found] == [("batch", 1.5, [3, 4], 0.5)]
+
+
+def test_numbers_next_to_control_characters_and_dates_with_line_breaks(spark):
+    from quarry.functions.text import parse_local_timestamp, text_to_int, wall_clock
+
+    numbers = [("\x0012\x1f\x7f", 12), (" 12\t\n", 12), ("12\x85", None), ("\xa012", None), ("1\x002", None)]
+    rows = spark.createDataFrame(numbers, "t string, n int")
+    assert rows.where(~text_to_int("t").eqNullSafe(rows["n"])).count() == 0
+    dates = spark.createDataFrame([(t + end,) for t in ("2024-01-02 03:04:05", "2024-01-02T03:04:05.000", "01/02/2024 03:04:05 AM") for end in ("", "\n")], "t string")
+    assert dates.where(parse_local_timestamp("t").isNotNull()).count() == 3
+    assert dates.where(wall_clock("t").isNotNull()).count() == 1
