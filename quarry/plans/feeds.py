@@ -239,6 +239,26 @@ def stream_enrich_batch(spark: SparkSession, source: str) -> DataFrame:
     return enrich_pairs(materialize(encoded_rows(checked_feed(spark, source))))
 
 
+SIDE_FIELDS = {"accident": [*ACCIDENT_TEXT, *ACCIDENT_NUMBERS, "crash_type"], "road": ROAD_FIELDS}
+
+
+def newest_messages(accepted: DataFrame) -> DataFrame:
+    """The newest message of each key and side, by time, topic, partition and offset; may be applied to its own results."""
+    at = F.struct("ts", *MESSAGE_ID)
+    rest = [c for c in ("ts", *MESSAGE_ID, *PAYLOAD_FIELDS)]
+    return accepted.groupBy("key_text", "side").agg(F.max_by(F.struct(*rest), at).alias("row")).select("key_text", "side", "row.*")
+
+
+def current_crashes(newest: DataFrame) -> DataFrame:
+    """One row per key from newest messages: each side's time and fields, null where the side has none."""
+    def of(side: str, column: str, name: str) -> Column:
+        return F.first(F.when(F.col("side") == side, F.col(column)), ignorenulls=True).alias(name)
+
+    # A key has at most one message a side here, so the first one is the only one.
+    return newest_messages(newest).groupBy("key_text").agg(*[
+        c for side, fields in SIDE_FIELDS.items() for c in (of(side, "ts", f"{side}_ts"), *[of(side, f, f) for f in fields])])
+
+
 def crash_feed_reconcile(spark: SparkSession, source: str) -> DataFrame:
     """What became of each crash in the message log: its messages, rejects and pairs, and where it was lost.
 

@@ -40,13 +40,13 @@ def as_messages(df: DataFrame, topic, key, value, partitions: int = 1) -> DataFr
                      F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
-def publish(messages: DataFrame, log: str, fmt: str = "files", options: dict | None = None) -> None:
-    """Append messages to a log: Parquet files with the broker's columns, or Kafka topics."""
+def publish(messages: DataFrame, log: str, fmt: str = "files", options: dict | None = None, mode: str = "append") -> None:
+    """Add messages to a log: Parquet files with the broker's columns, or Kafka topics, which only ever append."""
     if fmt == "kafka":
         (messages.select("topic", "key", "value").write.format("kafka")
          .options(**(options or {})).save())
         return
-    messages.select(*LOG_SCHEMA.names).write.mode("append").parquet(log)
+    messages.select(*LOG_SCHEMA.names).write.mode(mode).parquet(log)
 
 
 def read_log(spark: SparkSession, log: str, topics: list[str] | None = None, fmt: str = "files",

@@ -22,10 +22,11 @@ from quarry.plans import exports, feeds
 from quarry.session import run_folder
 from quarry.sources import topics
 from quarry.sources.tables import load_if_written, read_table
-from quarry.streaming.pairing import PairingTables
+from quarry.streaming.pairing import PAIR_ID, PairingTables
 from quarry.streaming.training import RollingTrainer
 
 TO_THE_END = {"availableNow": True}
+CHANGES_TOPIC = "pair_changes"
 
 
 def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,15 +100,44 @@ def processed_messages(pairs: DataFrame) -> DataFrame:
                         F.greatest("accident_ts", "road_ts").alias("timestamp"), F.lit(0).alias("timestampType"), "day")
 
 
+def change_messages(changes: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of a pairing run's change log as messages of the changes topic.
+
+    The value is ``{"change": 1 or -1, "batch": ..., "pair": {...}, "features": {...}, "label": ...}``.  A
+    broker may deliver a batch twice after a failure; readers know a repeat by batch and pair.
+    """
+    value = F.to_json(F.struct("change", F.lit(batch_id).alias("batch"), F.struct(*PAIR_ID).alias("pair"),
+                               F.struct(*feeds.FEATURES).alias("features"), "label"), {"ignoreNullFields": "false"})
+    return topics.as_messages(changes.select("key_text", value.alias("value")), CHANGES_TOPIC, F.col("key_text"), F.col("value"))
+
+
+def pairs_per_hour(log: DataFrame) -> DataFrame:
+    """Pairs by the accident's weekday and hour, kept from the messages of the changes topic alone."""
+    sent = "change int, batch long, pair string, features struct<crash_day_of_week: int, crash_hour: int>, label int"
+    changes = log.select(F.from_json(F.col("value").cast("string"), sent).alias("sent")).select("sent.*").distinct()
+    count = lambda kept, name: F.sum(F.when(kept, F.col("change")).otherwise(0)).cast("bigint").alias(name)
+    return (changes.groupBy("features.crash_day_of_week", "features.crash_hour")
+            .agg(count(F.lit(True), "pairs"), count(F.col("label") == 1, "injury"), count(F.col("label").isNull(), "unlabelled")).where("pairs > 0"))
+
+
 def start_pairing(spark: SparkSession, source: str, folder: str, publish: bool = True, stream: DataFrame | None = None,
-                  max_files_per_trigger: int | None = None, trigger: dict | None = None) -> tuple[PairingTables, StreamingQuery]:
+                  max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                  changes_to: dict | None = None) -> tuple[PairingTables, StreamingQuery]:
     """Start pairing the crash topics into ``folder``; with ``publish``, also write ``processed_log`` there.
 
     ``stream``: the crash log as a stream; by default ``crash_feed`` in ``source``.
+    ``changes_to``: where added and withdrawn pairs go as messages while the stream runs,
+    ``{"fmt": "kafka", "options": {...}}`` for a broker or ``{}`` for ``change_log`` in ``folder``.
     """
+    def announce(changes: DataFrame, batch_id: int) -> None:
+        # Each batch has a folder of its own, which a second attempt at it replaces.
+        messages, log = change_messages(changes, batch_id), f"{folder}/change_log/batch={batch_id}"
+        topics.publish(messages, log, **{"mode": "overwrite", **changes_to})
+
     if stream is None:
         stream = table_stream(spark, source, "crash_feed", max_files_per_trigger)
-    tables = PairingTables(spark, folder, _vocabulary_once(spark, source, folder), processed_messages if publish else None)
+    tables = PairingTables(spark, folder, _vocabulary_once(spark, source, folder), processed_messages if publish else None,
+                           announce=None if changes_to is None else announce)
     query = (stream.writeStream.foreachBatch(tables.step).option("checkpointLocation", f"{folder}/checkpoints/pairs")
              .trigger(**(trigger or TO_THE_END)).start())
     return tables, query
@@ -149,6 +179,37 @@ def stream_live(spark: SparkSession, source: str, interval: str = "1 second") ->
     return tables.daily_report()
 
 
+def live_grid_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    tables, query = start_pairing(spark, source, folder, False, None, max_files_per_trigger, changes_to={})
+    run_to_end(query)
+    return pairs_per_hour(topics.read_log(spark, f"{folder}/change_log", [CHANGES_TOPIC]))
+
+
+def live_grid(spark: SparkSession, source: str) -> DataFrame:
+    """The dashboard's hour-by-weekday grid of paired crashes, as a reader of the change log keeps it."""
+    return live_grid_into(spark, source, run_folder(spark, "crash_live_grid"))
+
+
+# -------------------------------------------------------------------- newest messages
+
+def current_crashes_into(spark: SparkSession, source: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every key's newest accepted message of each side in ``folder`` while the log is taken in."""
+    vocabulary = _vocabulary_once(spark, source, folder)
+
+    def step(log: DataFrame, batch_id: int) -> None:
+        accepted = feeds.checked_messages(log, vocabulary).where("reason IS NULL")
+        feeds.newest_messages(accepted).write.mode("overwrite").parquet(f"{folder}/newest/batch={batch_id}")
+
+    run_to_end(table_stream(spark, source, "crash_feed", max_files_per_trigger).writeStream.foreachBatch(step)
+               .option("checkpointLocation", f"{folder}/checkpoints/newest").trigger(**TO_THE_END).start())
+    return feeds.current_crashes(spark.read.parquet(f"{folder}/newest"))
+
+
+def current_crashes(spark: SparkSession, source: str) -> DataFrame:
+    """One row per crash in the message log: the newest accident and road message, however far apart."""
+    return current_crashes_into(spark, source, run_folder(spark, "crash_feed_current"))
+
+
 # -------------------------------------------------------------------- training
 
 def start_training(spark: SparkSession, source: str, folder: str, stream: DataFrame | None = None,

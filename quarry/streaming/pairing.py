@@ -1,11 +1,16 @@
 """Pairing of a growing message log, kept right for messages in any order.
 
-Each micro-batch adds its messages to a table kept by day and then pairs the days it
-touched anew, with the same built-in operators as the batch job.  Messages
-further apart than the pairing window can't affect each other, so days whose
-messages don't meet across midnight are independent; days that do meet are
-taken together.  A late message thus corrects its own day, however late it is,
-and nothing is held in memory between batches.
+Each micro-batch adds its messages to a table kept by day and then pairs anew what
+it may have changed: its own keys, on the days of their new messages.  Messages
+further apart than the pairing window can't affect each other, so a key's other
+days only join in while it has messages shortly before or after a midnight.  The
+stored messages of a key are thus its pending state, read only when the key
+gets a message; a late message corrects its key, however late it is, and nothing is
+held in memory between batches.
+
+What comes out is a change log: a pair is added by one row and, if a late message
+undoes it, withdrawn by another.  Nothing written is edited, and the rows
+of a pair add up to 1 while it stands and to 0 otherwise.
 
 Everything a batch writes replaces what an earlier attempt at the same batch
 wrote, so a restart neither loses nor repeats pairs.
@@ -13,106 +18,126 @@ wrote, so a restart neither loses nor repeats pairs.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.plans import feeds
+from quarry.session import materialize
 from quarry.sources.tables import load_if_written
 
-ONE_DAY = datetime.timedelta(days=1)
+DAY = 86_400_000_000  # microseconds
+KEY_DAY = ["key_text", "day"]
+PAIR_ID = ["accident_partition", "accident_offset", "road_partition", "road_offset"]
 
 
 def day_of(ts) -> F.Column:
     """Calendar day in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / DAY).cast("int"))
+
+
+def standing_pairs(changes: DataFrame) -> DataFrame:
+    """The pairs that a change log leaves: those added once more than withdrawn."""
+    columns = [c for c in changes.columns if c not in ("change", "batch")]
+    return changes.groupBy(*columns).agg(F.sum("change").alias("change")).where("change > 0").drop("change")
 
 
-def _schema(frame: DataFrame) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType) for f in frame.schema.fields])
+def _partitions(rows: DataFrame, *names: str) -> list[tuple]:
+    """The values of partition columns in ``rows``: few, whatever the number of rows."""
+    return [tuple(r) for r in rows.select(*names).distinct().collect()]
 
 
 class PairingTables:
-    """Tables of one pairing run in ``folder``: ``messages``, ``rejects``, ``pairs`` and ``processed_log``, by day."""
+    """Tables of one pairing run in ``folder``: ``messages``, ``rejects``, ``changes`` and what is published.
+
+    ``publish`` turns pairs into the messages of ``processed_log``, which holds one
+    per standing pair.  ``announce`` is called with every micro-batch's changes and its number.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: DataFrame, publish=None,
-                 ttl_seconds: int = feeds.PAIR_TTL_SECONDS):
+                 ttl_seconds: int = feeds.PAIR_TTL_SECONDS, announce=None):
         self.spark, self.folder, self.vocabulary = spark, folder.rstrip("/"), vocabulary
-        self.publish, self.ttl_seconds = publish, ttl_seconds
+        self.publish, self.announce, self.ttl_seconds = publish, announce, ttl_seconds
 
     # -- one micro-batch ---------------------------------------------------------------------
     def step(self, log: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch of the raw log and correct the pairs of the days that it touches."""
+        """Add a micro-batch of the raw log and correct the pairs of its keys."""
         checked = feeds.checked_messages(log, self.vocabulary).withColumn("day", day_of(F.col("ts"))).persist()
         try:
             for name, rows in (("messages", feeds.encoded_rows(checked, "day")),
                                ("rejects", checked.where("reason IS NOT NULL").select(*feeds.MESSAGE_ID, "reason", "day"))):
                 rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/{name}/batch={batch_id}")
-            changed = {r["day"] for r in checked.where("reason IS NULL").select("day").distinct().collect()}
+            ahead = materialize(checked.where("reason IS NULL").select("key_text", "day").distinct())
         finally:
             checked.unpersist()
-        if changed:
-            self._pair(changed)
+        changes = self._changes(ahead, batch_id)
+        if changes is not None:
+            changes.write.mode("overwrite").partitionBy("day").parquet(f"{self.folder}/changes/batch={batch_id}")
+            if self.announce is not None:
+                self.announce(self.changes().where(F.col("batch") == batch_id), batch_id)
+            if self.publish is not None:
+                self._publish(batch_id)
 
     def messages(self) -> DataFrame:
         return self._table("messages")
 
+    def changes(self) -> DataFrame | None:
+        """The change log: pairs with ``change`` 1 (added) or -1 (withdrawn) and the ``batch`` that brought it."""
+        return self._table("changes")
+
     def _table(self, name: str) -> DataFrame | None:
         return load_if_written(self.spark, f"{self.folder}/{name}")
 
-    def _pair(self, changed: set[datetime.date]) -> None:
-        messages = self.messages()
-        days = self._meeting(messages, changed)
-        found = feeds.paired_rows(messages.where(F.col("day").isin(days)).drop("batch", "day"), self.ttl_seconds)
-        found = found.withColumn("day", day_of(F.greatest("accident_ts", "road_ts"))).persist()
-        try:
-            self._replace("pairs", found, days)
-            if self.publish is not None:
-                self._replace("processed_log", self.publish(found), days)
-        finally:
-            found.unpersist()
-
-    def _meeting(self, messages: DataFrame, days: set[datetime.date]) -> list[datetime.date]:
-        """``days`` and all days connected to them by a key with messages shortly before and after a midnight."""
-        ttl = F.lit(self.ttl_seconds * 1_000_000)
-        time = F.unix_micros("ts") % 86_400_000_000
-        after, before = time <= ttl, time >= 86_400_000_000 - ttl
-        while True:
-            near = sorted({d + k * ONE_DAY for d in days for k in (-1, 0, 1)})
-            midnights = (messages.where(F.col("day").isin(near)).where(after | before)
-                         .groupBy("key_text", F.when(after, F.col("day")).otherwise(F.date_add("day", 1)).alias("midnight"))
-                         .agg(F.max(after).alias("after"), F.max(before).alias("before")).where("after AND before")
-                         .select("midnight").distinct().collect())
-            met = {d for r in midnights for d in (r["midnight"], r["midnight"] - ONE_DAY) if {r["midnight"], r["midnight"] - ONE_DAY} & days}
-            if met <= days:
-                return sorted(days)
-            days = days | met
-
-    def _replace(self, name: str, rows: DataFrame, days: list[datetime.date]) -> None:
-        """Put ``rows`` in place of all that the table holds of ``days``."""
-        path, held = f"{self.folder}/{name}", self._table(name)
-        before = set() if held is None else {r["day"] for r in held.where(F.col("day").isin(days)).select("day").distinct().collect()}
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-        written = {r["day"] for r in rows.select("day").distinct().collect()}
-        for day in before - written:  # late messages have undone all pairs of these days
-            rows.where("false").drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+    def _changes(self, ahead: DataFrame, batch_id: int) -> DataFrame | None:
+        """Pairs that the messages of ``ahead``, keys and days, add and withdraw."""
+        days = [d for d, in _partitions(ahead, "day")]
+        if not days:
+            return None
+        messages, region, every = self.messages().where(F.col("batch") <= batch_id), ahead, set(days)
+        time, ttl = F.unix_micros("ts") % DAY, F.lit(self.ttl_seconds * 1_000_000)
+        beside = F.when(time <= ttl, -1).when(time >= DAY - ttl, 1)
+        while days:
+            near = messages.where(F.col("day").isin(days) & beside.isNotNull()).join(ahead, KEY_DAY, "left_semi")
+            ahead = materialize(near.select("key_text", F.date_add("day", beside).alias("day")).distinct().join(region, KEY_DAY, "left_anti"))
+            region, days = region.union(ahead), [d for d, in _partitions(ahead, "day")]
+            every.update(days)
+
+        rows = materialize(messages.where(F.col("day").isin(every)).join(region, KEY_DAY, "left_semi").drop("batch", "day"))
+        now = feeds.paired_rows(rows, self.ttl_seconds).withColumn("day", day_of(F.greatest("accident_ts", "road_ts")))
+        log = self.changes()
+        if log is None:
+            return now.withColumn("change", F.lit(1))
+        before = standing_pairs(log.where((F.col("batch") < batch_id) & F.col("day").isin(every)).join(region, KEY_DAY, "left_semi"))
+        both = now.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+        return both.groupBy(*now.columns).agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
+
+    def _publish(self, batch_id: int) -> None:
+        """Publish added pairs with their batch, and take withdrawn ones out of the batches that published them."""
+        log, path = self.changes(), f"{self.folder}/processed_log"
+        mine = log.where(F.col("batch") == batch_id)
+        self.publish(mine.where("change = 1")).write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch_id}")
+        gone = mine.where("change = -1").select(*PAIR_ID, "day")
+        days = [d for d, in _partitions(gone, "day")]
+        if not days:
+            return
+        added = log.where(F.col("day").isin(days) & (F.col("change") == 1) & (F.col("batch") < batch_id))
+        for batch, day in _partitions(added.join(gone, [*PAIR_ID, "day"], "left_semi"), "batch", "day"):
+            later = log.where((F.col("day") == day) & (F.col("batch") > batch) & (F.col("change") == -1))
+            left = added.where((F.col("batch") == batch) & (F.col("day") == day)).join(later, PAIR_ID, "left_anti")
+            self.publish(left).drop("day").write.mode("overwrite").parquet(f"{path}/batch={batch}/day={day}")
 
     # -- results -------------------------------------------------------------------------------
     def pairs(self) -> DataFrame:
-        """All pairs so far: both messages' positions and times, the 13 features and the label."""
-        found = self._table("pairs")
-        return self.spark.createDataFrame([], feeds.PAIR_SCHEMA) if found is None else found
+        """All pairs so far: both messages' positions and times, the 13 features, the label and the later message's day."""
+        log = self.changes()
+        return self.spark.createDataFrame([], feeds.PAIR_SCHEMA + ", day date") if log is None else standing_pairs(log)
 
     def daily_report(self) -> DataFrame:
         """Per day of a message's time: messages, rejected ones, pairs by their later message, and unpaired messages."""
         counts = []
-        for name, column in (("messages", "accepted"), ("rejects", "rejected"), ("pairs", "pairs")):
-            rows = self._table(name)
+        found = self.pairs()
+        for rows, column in ((self.messages(), "accepted"), (self._table("rejects"), "rejected"), (found, "pairs")):
             if rows is not None:
                 counts.append(rows.select("day", *[F.lit(int(c == column)).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
-        found = self.pairs()
         for ts in ("accident_ts", "road_ts"):
             counts.append(found.select(day_of(F.col(ts)).alias("day"), *[F.lit(int(c == "paired")).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
         every = counts[0]

@@ -164,3 +164,58 @@ def test_training_in_any_order_and_after_a_restart_equals_batch(spark, small):
     stored = spark.read.parquet(f"{run}/history").orderBy("seq").collect()
     snapshot = json.loads(spark.read.text(f"{run}/latest").first()[0])
     assert len(stored) == expected.count() and snapshot["seq"] == stored[-1]["seq"] and snapshot["samples"] == stored[-1]["samples"]
+
+
+@pytest.mark.parametrize("log", ["split_small", "newest_first"])
+def test_change_log_alone_gives_the_grid(spark, log, small, request):
+    run = tempfile.mkdtemp(prefix="quarry-run-")
+    grid = {(r[0], r[1]): tuple(r)[2:] for r in jobs.live_grid_into(spark, request.getfixturevalue(log), run, 1).collect()}
+    expected = {}
+    for r in feeds.stream_enrich_batch(spark, small).collect():
+        cell = expected.setdefault((r["crash_day_of_week"], r["crash_hour"]), [0, 0, 0])
+        for k, yes in enumerate((True, r["label"] == 1, r["label"] is None)):
+            cell[k] += yes
+    assert grid == {k: tuple(v) for k, v in expected.items()}
+    standing = {}
+    sent = read_log(spark, f"{run}/change_log", [jobs.CHANGES_TOPIC]).collect()
+    for change in sorted((json.loads(bytes(r["value"])) for r in sent), key=lambda c: c["batch"]):
+        pair = tuple(change["pair"].values())
+        standing[pair] = standing.get(pair, 0) + change["change"]
+        assert standing[pair] in (0, 1)
+    if log == "newest_first":
+        assert len(sent) >= sum(standing.values())
+
+
+def test_a_message_pairs_its_own_key_only(spark, small, monkeypatch):
+    """Made-up messages: one key has messages around every midnight, another gets a new one."""
+    found = pq.read_table(os.path.join(small, "crash_feed.parquet")).to_pandas()
+    rejected = {(r["topic"], r["partition"], r["offset"]) for r in feeds.rejects(spark, small).collect()}
+    good = found[[k not in rejected for k in zip(found["topic"], found["partition"], found["offset"])]]
+    sides = [good[good["topic"] == t].iloc[0].to_dict() for t in (feeds.ACCIDENT_TOPIC, feeds.ROAD_TOPIC)]
+    first = pd.Timestamp("2025-03-05", tz="UTC")
+    rows = [{**sides[k % 2], "key": b"busy", "offset": 10 + k, "timestamp": first + pd.Timedelta(days=k // 2, seconds=20 * (k % 2) - 10)} for k in range(20)]
+    late = [{**sides[k], "key": b"new", "offset": 100 + k, "timestamp": first + pd.Timedelta(days=4, hours=3, seconds=k)} for k in (0, 1)]
+    log, run = tempfile.mkdtemp(prefix="quarry-log-"), tempfile.mkdtemp(prefix="quarry-run-")
+    pq.write_table(pq.read_table(os.path.join(small, "crashes.parquet")), os.path.join(log, "crashes.parquet"))
+    paired = []
+    real = feeds.paired_rows
+    monkeypatch.setattr(feeds, "paired_rows", lambda rows, *rest: (paired.append(rows.count()), real(rows, *rest))[1])
+    for i, part in enumerate((rows, late)):
+        pq.write_table(pa.Table.from_pandas(pd.DataFrame(part), schema=pq.read_schema(os.path.join(small, "crash_feed.parquet")), preserve_index=False),
+                       os.path.join(log, f"crash_feed-{i}.parquet"))
+        got = jobs.stream_pairs_into(spark, log, run).count()
+    assert paired == [20, 2] and got == 11
+
+
+def test_current_record_of_each_crash(spark, newest_first, small):
+    got = jobs.current_crashes_into(spark, newest_first, tempfile.mkdtemp(prefix="quarry-run-"), 1)
+    accepted = feeds.checked_feed(spark, small).where("reason IS NULL").collect()
+    newest = {}
+    for r in sorted(accepted, key=lambda r: (r["ts"], r["topic"], r["partition"], r["offset"])):
+        newest[r["key_text"], r["side"]] = r
+    found = {r["key_text"]: r for r in got.collect()}
+    assert set(found) == {k for k, _ in newest}
+    for key, row in found.items():
+        for side, fields in feeds.SIDE_FIELDS.items():
+            of = newest.get((key, side))
+            assert row[f"{side}_ts"] == (of and of["ts"]) and all(row[f] == (of and of[f]) for f in fields)
