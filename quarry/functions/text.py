@@ -83,6 +83,17 @@ def _iso(text: Column, pattern: str, millis: bool) -> Column:
         _part(text, pattern, 4), _part(text, pattern, 5), seconds))
 
 
+def utc_day(c) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
+
+
+def wall_clock_micros(c) -> Column:
+    """Microseconds of a timestamp without time zone since 1970, whatever the session's time zone."""
+    second = (F.extract(F.lit("SECOND"), _col(c)) * 1_000_000).cast("bigint")
+    return ((F.unix_date(_col(c).cast("date")).cast("bigint") * 24 + F.hour(_col(c))) * 60 + F.minute(_col(c))) * 60_000_000 + second
+
+
 def utf8_text(c) -> Column:
     """Bytes as UTF-8 text; null when the bytes are null or not valid UTF-8."""
     return F.try_validate_utf8(_col(c).cast("string"))

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import running_sums, sequence_numbers
+from quarry.operators.ordering import AT, PART, laid_out, running_sums, sequence_numbers
 from quarry.operators.profile import present
 from quarry.session import materialize
+from quarry.shipping import ship_package
 
-#: Kendall's tau compares the distinct value pairs of two columns with each other.
+#: Kendall's tau compares up to so many distinct value pairs of two columns with each other.
 KENDALL_CELLS = 20_000
 
 
@@ -167,31 +170,95 @@ def spearman(df: DataFrame, columns: list[str], xname: str = "x", yname: str = "
 
 
 def kendall_tau_b(df: DataFrame, columns: list[str], xname: str = "x", yname: str = "y") -> DataFrame:
-    """Kendall tau-b for every ordered pair of ordinal columns, over rows where both are present.
+    """Kendall tau-b for every ordered pair of columns, over rows where both are present.
 
-    S = sum over cell pairs with a.x < b.x of a.n * b.n * sign(b.y - a.y);
-    tau = S / sqrt((n0 - Tx)(n0 - Ty)).  The pairing is over distinct
-    (x, y) cells, whose number is bounded by the product of the two columns'
-    level counts and does not grow with the row count.  Columns with so many
-    levels that a pair has over ``KENDALL_CELLS`` cells are an error.
+    Columns of few levels have few distinct (x, y) cells, which are compared with
+    each other; beyond ``KENDALL_CELLS`` cells a pair, ``kendall_of_cells`` counts by merging.
     """
     cells = _pair_cells(df, columns, diagonal=True)
     most = cells.groupBy("i", "j").count().agg(F.max("count")).first()[0] or 0
-    if most > KENDALL_CELLS:
-        raise ValueError(f"A pair of columns has {most} distinct value pairs; Kendall's tau is for ordinal columns of few levels.")
-    a = cells.select("i", "j", F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("n").alias("an"))
-    s = (a.join(cells, ["i", "j"]).where(F.col("ax") < F.col("x"))
-         .groupBy("i", "j").agg(F.sum(F.col("an").cast("double") * F.col("n") * F.signum(F.col("y") - F.col("ay")))
-                                .alias("s")))
-    ties_x = (cells.groupBy("i", "j", "x").agg(F.sum("n").alias("t"))
-              .groupBy("i", "j").agg(F.sum(F.col("t").cast("double") * (F.col("t") - 1) / 2).alias("tx")))
-    ties_y = (cells.groupBy("i", "j", "y").agg(F.sum("n").alias("t"))
-              .groupBy("i", "j").agg(F.sum(F.col("t").cast("double") * (F.col("t") - 1) / 2).alias("ty")))
-    sizes = cells.groupBy("i", "j").agg(F.sum("n").cast("double").alias("count"))
-    n0 = F.col("count") * (F.col("count") - 1) / 2
-    joined = (sizes.join(ties_x, ["i", "j"]).join(ties_y, ["i", "j"]).join(s, ["i", "j"], "left")
-              .fillna(0.0, ["s"]))
-    denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
-    tau = F.when(denom > 0, F.col("s") / F.sqrt(denom))
-    every = _for_all_pairs(joined.select("i", "j", tau.alias("tau")), _pairs_of(columns, True))
-    return _symmetric(every, columns, [xname, yname], ["tau"])
+    discordant = None
+    if most <= KENDALL_CELLS:
+        a = cells.select("i", "j", F.col("x").alias("ax"), F.col("y").alias("ay"), F.col("n").alias("an"))
+        discordant = (a.join(cells, ["i", "j"]).where((F.col("ax") < F.col("x")) & (F.col("ay") > F.col("y")))
+                      .groupBy("i", "j").agg(F.sum(F.col("an").cast("double") * F.col("n")).alias("discordant")))
+    found = kendall_of_cells(cells, ["i", "j"], discordant).select("i", "j", "tau")
+    return _symmetric(_for_all_pairs(found, _pairs_of(columns, True)), columns, [xname, yname], ["tau"])
+
+
+def kendall_of_cells(cells: DataFrame, groups: list[str], discordant: DataFrame | None = None) -> DataFrame:
+    """Kendall tau-b per group from its distinct value pairs ``x``, ``y`` and their counts ``n``; null if a side is constant.
+
+    Of all row pairs, those tied in neither value are concordant or discordant, so
+    counting the discordant ones is enough: tau = (n0 - Tx - Ty + Txy - 2 D) / sqrt((n0 - Tx)(n0 - Ty)).
+    """
+    def ties(*values: str) -> DataFrame:
+        tied = cells.groupBy(*groups, *values).agg(F.sum("n").cast("double").alias("t"))
+        return tied.groupBy(*groups).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("t_" + "".join(values)))
+
+    joined = ties()
+    for t in (ties("x"), ties("y"), ties("x", "y")):
+        joined = joined.join(t, groups)
+    joined = joined.join(discordant_pairs(cells, groups) if discordant is None else discordant, groups, "left").fillna(0.0, ["discordant"])
+    free_x, free_y = F.col("t_") - F.col("t_x"), F.col("t_") - F.col("t_y")
+    score = free_x - F.col("t_y") + F.col("t_xy") - 2 * F.col("discordant")
+    tau = F.when((free_x > 0) & (free_y > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), score / (F.sqrt(free_x) * F.sqrt(free_y)))))
+    return joined.select(*groups, tau.alias("tau"))
+
+
+def _inversions(order: np.ndarray, weight: np.ndarray, part: np.ndarray | None = None) -> float:
+    """Summed product of weights over all i < j with order[i] > order[j]; with ``part``, only those of one part.
+
+    ``order`` is a permutation.  Bit by bit from the highest, numbers that agree
+    so far form a block; in it, every 1 ahead of a 0 is an inversion.
+    """
+    block = np.zeros(len(order), np.int64) if part is None else np.unique(part, return_inverse=True)[1].astype(np.int64)
+    at = np.argsort(block, kind="stable")
+    order, weight, block, total = order[at], weight[at].astype(float), block[at], 0.0
+    for bit in range(int(len(order)).bit_length(), -1, -1):
+        ones = (order >> bit) & 1
+        ahead = np.cumsum(weight * ones)
+        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        before = np.r_[0.0, ahead][starts]
+        total += float(np.sum(((ahead - np.repeat(before, np.diff(np.r_[starts, len(block)]))) * weight)[ones == 0]))
+        block = 2 * block + ones
+        at = np.argsort(block, kind="stable")
+        order, weight, block = order[at], weight[at], np.unique(block[at], return_inverse=True)[1]
+    return total
+
+
+def discordant_pairs(cells: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group, how many row pairs are ordered one way in ``x`` and the other way in ``y``; exact for any number of values.
+
+    Cells are cut into ranges twice: in order of (x, y), and in order of y.  Two
+    cells in the same range of either order are compared in one task, which
+    holds that range alone; all others by the ranges' sizes.  A frequent value
+    may lie in several ranges.
+    """
+    by_x = laid_out(cells.select(*groups, "x", "y", F.col("n").cast("double").alias("n")), [*groups, "x", "y"]).withColumnsRenamed({PART: "x_part", AT: "x_at"})
+    both = laid_out(by_x.drop("x"), [*groups, "y", "x_part", "x_at"]).withColumnsRenamed({PART: "y_part", AT: "y_at"})
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.select(*groups).schema.fields) + ", discordant double"
+
+    def counted(same: str):
+        def count(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["x_part", "x_at"])
+            order = np.empty(len(rows), np.int64)
+            order[np.lexsort((rows["y_at"], rows["y_part"]))] = np.arange(len(rows))
+            found = _inversions(order, rows["n"].to_numpy())
+            if same == "y_part":  # those of one range of x are counted there
+                found -= _inversions(order, rows["n"].to_numpy(), rows["x_part"].to_numpy())
+            return rows[groups].iloc[:1].assign(discordant=found)
+        return count
+
+    def across(rows: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of cells in different ranges of both orders, from the number of rows in each pair of ranges."""
+        grid = rows.pivot_table(index="x_part", columns="y_part", values="n", fill_value=0.0).sort_index(axis=0).sort_index(axis=1).to_numpy()
+        earlier = np.cumsum(grid, axis=0) - grid
+        higher = np.cumsum(earlier[:, ::-1], axis=1)[:, ::-1] - earlier
+        return rows[groups].iloc[:1].assign(discordant=float((grid * higher).sum()))
+
+    ship_package()
+    blocks = both.groupBy(*groups, "x_part", "y_part").agg(F.sum("n").alias("n"))
+    found = [both.groupBy(*groups, part).applyInPandas(counted(part), schema) for part in ("x_part", "y_part")]
+    return (found[0].unionByName(found[1]).unionByName(blocks.groupBy(*groups).applyInPandas(across, schema))
+            .groupBy(*groups).agg(F.sum("discordant").alias("discordant")))

@@ -88,57 +88,79 @@ def cumulative_metrics(predicted: DataFrame, size: int = 100, windows: DataFrame
     return metrics_from_totals(totals.select("seq", *[F.col(c + "_cum").alias(c) for c in CELLS]))
 
 
+def _fitted_windows(pdf: pd.DataFrame, features: list[str], size: int, first: int, last: int):
+    """Fit every two-class window that ends between ``first`` and ``last``: end and start position, coefficients.
+
+    Every window starts from zero, so a window's fit (and a prediction right at
+    the boundary) never depends on how windows were grouped.
+    """
+    seqs, x, y = pdf["seq"].to_numpy(), pdf[features].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+    for end in range(int(np.searchsorted(seqs, first)), int(np.searchsorted(seqs, last, "right"))):
+        start = int(np.searchsorted(seqs, max(1, int(seqs[end]) - size + 1)))
+        window = slice(start, end + 1)
+        if y[window].min() != y[window].max():
+            yield end, window, fit_dense(x[window], y[window])
+
+
 def _block_fitter(features: list[str], size: int, block: int):
     def fit_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        b = int(key[0])
-        pdf = pdf.sort_values("seq")
-        seqs = pdf["seq"].to_numpy()
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf["label"].to_numpy(dtype=float)
-        first, last = b * block + 1, (b + 1) * block
+        pdf = pdf.sort_values("seq", ignore_index=True)
         out = []
-        for end in range(len(seqs)):
-            i = int(seqs[end])
-            if i < first or i > last:
-                continue
-            lo = int(np.searchsorted(seqs, max(1, i - size + 1)))
-            wy = y[lo:end + 1]
-            if wy.min() == wy.max():
-                continue
-            wx = x[lo:end + 1]
-            # Every window starts from zero, so a window's fit (and a prediction
-            # right at the boundary) never depends on how windows were grouped.
-            theta = fit_dense(wx, wy)
-            pred = predict_dense(theta, wx)
-            out.append((i, int(((wy == 0) & (pred == 0)).sum()), int(((wy == 0) & (pred == 1)).sum()),
-                        int(((wy == 1) & (pred == 0)).sum()), int(((wy == 1) & (pred == 1)).sum())))
+        for end, window, theta in _fitted_windows(pdf, features, size, int(key[0]) * block + 1, (int(key[0]) + 1) * block):
+            y = pdf["label"].to_numpy()[window]
+            pred = predict_dense(theta, pdf[features].to_numpy(dtype=float)[window])
+            out.append((int(pdf["seq"][end]), *(int(((y == a) & (pred == b)).sum()) for a, b in ((0, 0), (0, 1), (1, 0), (1, 1)))))
         return pd.DataFrame(out, columns=["seq", *CELLS])
     return fit_block
 
 
-def rolling_refit(rows: DataFrame, features: list[str], size: int = 100, block: int = 500) -> DataFrame:
-    """Fit the L2 logistic model on every count window with both classes; in-sample confusion counts.
+def _next_row_predictor(features: list[str], size: int, block: int):
+    def predict_block(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("seq", ignore_index=True)
+        x, y, out = pdf[features].to_numpy(dtype=float), pdf["label"].to_numpy(), []
+        # Windows that end in this block, and the one before it, each predict the row after them.
+        for end, window, theta in _fitted_windows(pdf, features, size, int(key[0]) * block, (int(key[0]) + 1) * block - 1):
+            if end + 1 < len(pdf):
+                out.append((int(pdf["seq"][end + 1]), int(predict_dense(theta, x[end + 1 : end + 2])[0]), int(2 * y[window].sum() > len(y[window]))))
+        return pd.DataFrame(out, columns=["seq", "prediction", "majority"])
+    return predict_block
 
-    ``rows``: seq, label (0/1) and the feature columns.  Each block of
-    ``block`` consecutive windows is one group holding ``block + size - 1``
-    rows, so group size is fixed whatever the data size.
+
+def next_row_predictions(rows: DataFrame, features: list[str], size: int = 100, block: int = 500) -> DataFrame:
+    """Each row as predicted by the model of the window that ends before it: ``seq``, ``prediction`` and the window's ``majority`` label.
+
+    The first row and rows after a window of one class have no prediction; a tied majority is 0.
     """
+    blocks = _in_blocks(rows, features, size, block)
+    ship_package()
+    return blocks.groupBy("__block").applyInPandas(_next_row_predictor(features, size, block), "seq bigint, prediction int, majority int")
+
+
+def _in_blocks(rows: DataFrame, features: list[str], size: int, block: int) -> DataFrame:
+    """Rows with the block of ``block`` windows that needs them, ``__block``; each block has the ``size`` rows before it, too."""
     slim = rows.select("seq", F.col("label").cast("double").alias("label"),
                        *[F.col(c).cast("double").alias(c) for c in features])
-    # Row s is used by the windows ending at s..s+size-1, i.e. by every block
-    # from its own to the one holding window s+size-1.
+    # Row s is used by the windows ending at s..s+size-1 and by the prediction after the last of them.
     own = F.floor((F.col("seq") - 1) / block)
-    spill = F.floor((F.col("seq") + size - 2) / block)
-    blocks = F.sequence(own, spill)
-    tagged = slim.select("*", F.explode(blocks).alias("__block"))
+    spill = F.floor((F.col("seq") + size - 1) / block)
+    tagged = slim.select("*", F.explode(F.sequence(own, spill)).alias("__block"))
     # The fits are CPU-bound while the rows are few bytes: hash the blocks over
     # a fixed number of partitions, which the runtime planner does not merge
     # into one small partition, and which the grouping below reuses.
-    spread_over = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    tagged = tagged.repartition(spread_over, "__block")
+    return tagged.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, "__block")
+
+
+def rolling_refit(rows: DataFrame, features: list[str], size: int = 100, block: int = 500) -> DataFrame:
+    """Fit the L2 logistic model on every count window with both classes; in-sample confusion counts.
+
+    ``rows``: seq, label (0/1) and the feature columns.  Each block of
+    ``block`` consecutive windows is one group holding ``block + size``
+    rows, so group size is fixed whatever the data size.
+    """
     schema = "seq bigint, tn bigint, fp bigint, fn bigint, tp bigint"
+    blocks = _in_blocks(rows, features, size, block)
     ship_package()
-    return tagged.groupBy("__block").applyInPandas(_block_fitter(features, size, block), schema)
+    return blocks.groupBy("__block").applyInPandas(_block_fitter(features, size, block), schema)
 
 
 def previous_label_predictions(rows: DataFrame) -> DataFrame:

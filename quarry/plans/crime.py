@@ -17,10 +17,11 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import text_to_int
+from quarry.functions.text import text_to_int, wall_clock_micros
 from quarry.operators import association, evaluation, features, profile
+from quarry.operators.ordering import running_sums
 from quarry.operators.prepare import seeded_split, unit_hash
-from quarry.session import run_folder, stable_folder
+from quarry.session import materialize, run_folder, stable_folder
 from quarry.sources.metric_files import write_json_record
 from quarry.sources.models import load_model
 from quarry.sources.tables import read_table
@@ -240,6 +241,20 @@ def event_distinct_approx(spark: SparkSession, source: str) -> DataFrame:
                                       F.approx_count_distinct("EVENT_UNIQUE_ID", 0.02).alias("events"))
 
 
+def report_delay_trend(spark: SparkSession, source: str) -> DataFrame:
+    """How long crimes of each category take to be reported, and whether that delay rises or falls with the report date."""
+    dated = crimes(spark, source).where("OCC_DATE IS NOT NULL")
+    x, y = wall_clock_micros("REPORT_DATE"), wall_clock_micros("REPORT_DATE") - wall_clock_micros("OCC_DATE")
+    cells = materialize(dated.groupBy(LABEL, x.alias("x"), y.alias("y")).agg(F.count(F.lit(1)).alias("n")))
+    delays = running_sums(cells.groupBy(LABEL, "y").agg(F.sum("n").alias("n")), ["y"], ["n"], group_cols=[LABEL])
+    total = cells.groupBy(LABEL).agg(F.sum("n").alias("crimes"))
+    reached = 2 * F.col("n_cum")  # the middle delay, or the two in the middle
+    middle = delays.join(total, LABEL).groupBy(LABEL, "crimes").agg(
+        ((F.min(F.when(reached >= F.col("crimes"), F.col("y"))) + F.min(F.when(reached > F.col("crimes"), F.col("y")))) / 2 / 3_600_000_000).alias("median_hours"))
+    return (middle.join(association.kendall_of_cells(cells, [LABEL]), LABEL)
+            .select(LABEL, "crimes", "median_hours", F.col("tau").alias("trend")))
+
+
 SENTINEL_CAST_SQL = """
 SELECT OBJECTID,
        CASE WHEN regexp_full_match(trim(OCC_DAY), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_DAY) AS DECIMAL(38, 10))) AS INTEGER) END AS OCC_DAY,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
-from quarry.functions.text import utf8_text, wall_clock
+from quarry.functions.text import utc_day, utf8_text, wall_clock
 from quarry.operators import evaluation, logistic, pairing, windows
 from quarry.operators.features import sorted_vocabulary
 from quarry.operators.ordering import running_max_before, sequence_numbers
@@ -421,6 +421,22 @@ def rolling_refit(spark: SparkSession, source: str) -> DataFrame:
     return windows.rolling_refit(training_rows(spark, source), FEATURES, WINDOW_SIZE)
 
 
+def next_message_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """Per day, how well the rolling model predicts the message after its window, next to always guessing the window's majority.
+
+    A redelivered message, equal in key and value to an earlier accepted one, is no test of the model.
+    """
+    rows = materialize(training_rows(spark, source).select("seq", "partition", "offset", "ts", *FEATURES, "label"))
+    content = feature_feed(spark, source).select("partition", "offset", F.struct(F.sha2("key", 256), F.sha2("value", 256)).alias("content"))
+    first = (rows.select("seq", "partition", "offset").join(content, ["partition", "offset"])
+             .groupBy("content").agg(F.min("seq").alias("seq")).select("seq"))
+    tested = windows.next_row_predictions(rows, FEATURES, WINDOW_SIZE).join(first, "seq").join(rows.select("seq", "ts", "label"), "seq")
+    y, p = F.col("label"), F.col("prediction")
+    cells = [F.count_if((y == a) & (p == b)).alias(name) for name, a, b in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))]
+    return tested.groupBy(utc_day("ts").alias("day")).agg(
+        *cells, F.avg((y == p).cast("double")).alias("accuracy"), F.avg((y == F.col("majority")).cast("double")).alias("majority_accuracy"))
+
+
 def rolling_metrics(rows: DataFrame) -> DataFrame:
     """Cumulative metrics after each refit: running totals of the per-window confusion counts."""
     fits = windows.rolling_refit(rows, FEATURES, WINDOW_SIZE)

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import utc_day
 from quarry.plans import feeds
 from quarry.session import materialize
 from quarry.sources.tables import load_if_written
@@ -30,11 +31,6 @@ KEY_DAY = ["key_text", "day"]
 PAIR_ID = ["accident_partition", "accident_offset", "road_partition", "road_offset"]
 
 
-def day_of(ts) -> F.Column:
-    """Calendar day in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / DAY).cast("int"))
-
-
 def standing_pairs(changes: DataFrame) -> DataFrame:
     """The pairs that a change log leaves: those added once more than withdrawn."""
     columns = [c for c in changes.columns if c not in ("change", "batch")]
@@ -61,7 +57,7 @@ class PairingTables:
     # -- one micro-batch ---------------------------------------------------------------------
     def step(self, log: DataFrame, batch_id: int) -> None:
         """Add a micro-batch of the raw log and correct the pairs of its keys."""
-        checked = feeds.checked_messages(log, self.vocabulary).withColumn("day", day_of(F.col("ts"))).persist()
+        checked = feeds.checked_messages(log, self.vocabulary).withColumn("day", utc_day(F.col("ts"))).persist()
         try:
             for name, rows in (("messages", feeds.encoded_rows(checked, "day")),
                                ("rejects", checked.where("reason IS NOT NULL").select(*feeds.MESSAGE_ID, "reason", "day"))):
@@ -102,7 +98,7 @@ class PairingTables:
             every.update(days)
 
         rows = materialize(messages.where(F.col("day").isin(every)).join(region, KEY_DAY, "left_semi").drop("batch", "day"))
-        now = feeds.paired_rows(rows, self.ttl_seconds).withColumn("day", day_of(F.greatest("accident_ts", "road_ts")))
+        now = feeds.paired_rows(rows, self.ttl_seconds).withColumn("day", utc_day(F.greatest("accident_ts", "road_ts")))
         log = self.changes()
         if log is None:
             return now.withColumn("change", F.lit(1))
@@ -139,7 +135,7 @@ class PairingTables:
             if rows is not None:
                 counts.append(rows.select("day", *[F.lit(int(c == column)).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
         for ts in ("accident_ts", "road_ts"):
-            counts.append(found.select(day_of(F.col(ts)).alias("day"), *[F.lit(int(c == "paired")).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
+            counts.append(found.select(utc_day(F.col(ts)).alias("day"), *[F.lit(int(c == "paired")).alias(c) for c in ("accepted", "rejected", "pairs", "paired")]))
         every = counts[0]
         for rows in counts[1:]:
             every = every.unionByName(rows)

@@ -260,3 +260,28 @@ def test_crash_classifier_scores_unseen_crashes(spark, data_root):
     r = feeds.crash_classify(spark, f"{data_root}/sf0.01").first()
     assert r["cases"] == r["cases_train"] + r["cases_test"] and 0.1 < r["cases_test"] / r["cases"] < 0.3
     assert all(0 <= r[c] <= 1 for c in ("accuracy", "precision", "recall", "f1", "majority_accuracy"))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_next_message_accuracy_equals_a_plain_loop(spark, request, which):
+    from quarry.operators.logistic import fit_dense
+
+    source = request.getfixturevalue(which)
+    rows = sorted(feeds.training_rows(spark, source).collect(), key=lambda r: r["seq"])
+    content = {(r["partition"], r["offset"]): (r["key"], r["value"]) for r in feeds.feature_feed(spark, source).collect()}
+    x, y, seen, days = np.array([[r[f] for f in feeds.FEATURES] for r in rows], float), np.array([r["label"] for r in rows], float), set(), {}
+    for i, r in enumerate(rows):
+        window, message = slice(max(0, i - 100), i), content[r["partition"], r["offset"]]
+        if i and 0 < y[window].mean() < 1 and message not in seen:
+            theta = fit_dense(x[window], y[window])
+            guess, majority = int(x[i] @ theta[:-1] + theta[-1] > 0), int(y[window].mean() > 0.5)
+            day = days.setdefault(r["ts"].date(), [0] * 6)
+            day[int(2 * y[i] + guess)] += 1
+            day[4] += guess == y[i]
+            day[5] += majority == y[i]
+        seen.add(message)
+    got = {r["day"]: r for r in feeds.next_message_accuracy(spark, source).collect()}
+    assert set(got) == set(days)
+    for day, (*cells, right, majority) in days.items():
+        assert [got[day][c] for c in ("tn", "fp", "fn", "tp")] == cells
+        assert got[day]["accuracy"] == pytest.approx(right / sum(cells)) and got[day]["majority_accuracy"] == pytest.approx(majority / sum(cells))

@@ -145,3 +145,38 @@ def test_columns_without_values_keep_their_rows(spark):
     cells = association.contingency_cells(df, ["x", "empty"], "label")
     chi = {r["column_name"]: r for r in association.cramers_v(association.chi_square(cells, ["x", "empty"])).collect()}
     assert chi["empty"]["n"] == chi["empty"]["levels"] == 0 and chi["empty"]["cramers_v"] is None
+
+
+def plain_tau(a, b):
+    """Kendall's tau-b from all pairs of rows, and None where a side is constant."""
+    n = len(a)
+    dx, dy = np.sign(a[:, None] - a[None, :]), np.sign(b[:, None] - b[None, :])
+    free = [(d != 0).sum() / 2 for d in (dx, dy)]
+    return (dx * dy).sum() / 2 / np.sqrt(free[0] * free[1]) if n and all(free) else None
+
+
+def test_kendall_of_many_values_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(association, "KENDALL_CELLS", 0)
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=900)
+    table = pd.DataFrame({"x": x, "y": x + draw.normal(size=900), "few": draw.integers(0, 4, 900), "hot": np.where(draw.random(900) < 0.4, 0, x.round(1)), "one": 1})
+    got = {(r.x, r.y): r.tau for r in association.kendall_tau_b(spark.createDataFrame(table), list(table)).collect()}
+    for a in table:
+        for b in table:
+            expected = plain_tau(table[a].to_numpy(float), table[b].to_numpy(float))
+            assert got[a, b] == (None if expected is None else pytest.approx(expected, abs=1e-12)), (a, b)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_report_delay_trend(spark, request, which):
+    from quarry.plans import crime
+
+    source = request.getfixturevalue(which)
+    rows = pd.read_parquet(f"{source}/crimes.parquet").dropna(subset=["OCC_DATE"])
+    got = {r[0]: r for r in crime.report_delay_trend(spark, source).collect()}
+    assert set(got) == set(rows["MCI_CATEGORY"])
+    for category, part in rows.groupby("MCI_CATEGORY"):
+        delay = (part["REPORT_DATE"] - part["OCC_DATE"]).to_numpy("timedelta64[us]").astype(np.int64)
+        trend = plain_tau(part["REPORT_DATE"].to_numpy("datetime64[us]").astype(np.int64), delay)
+        assert got[category]["crimes"] == len(part) and got[category]["median_hours"] == pytest.approx(np.median(delay) / 3.6e9, abs=1e-9)
+        assert got[category]["trend"] == (None if trend is None else pytest.approx(trend, abs=1e-12))
