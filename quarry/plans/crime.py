@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import text_to_int, wall_clock_micros
-from quarry.operators import association, evaluation, features, profile
+from quarry.operators import association, evaluation, features, profile, summaries
 from quarry.operators.ordering import running_sums
 from quarry.operators.prepare import seeded_split, unit_hash
 from quarry.session import materialize, run_folder, stable_folder
-from quarry.sources.metric_files import write_json_record
+from quarry.sources.metric_files import parse_metric_bodies, read_metric_folder, write_json_file, write_json_record
 from quarry.sources.models import load_model
-from quarry.sources.tables import read_table
+from quarry.sources.tables import cluster_by_several, files_per_value, read_table
 
 LABEL = "MCI_CATEGORY"
 ONE_HOT_COLUMNS = ["DIVISION", "PREMISES_TYPE", "HOOD_158"]
@@ -117,13 +117,13 @@ def model_path(spark: SparkSession, source: str) -> str:
     return stable_folder(spark, "crime_classifier", source)
 
 
-def classify(spark: SparkSession, source: str) -> DataFrame:
-    """Clean, split 80/20, fit the classifier on train, report test accuracy; store model and run record."""
+def _train_and_test(spark: SparkSession, read) -> tuple[PipelineModel, dict, dict]:
+    """Fit and test the classifier on the table that ``read`` returns: the model, row counts and the run's record."""
     sc = spark.sparkContext
     group = f"crime-classify-{uuid.uuid4().hex[:8]}"
     sc.setJobGroup(group, "crime classifier")
     started = time.time()
-    raw = crimes(spark, source)
+    raw = read()
     rows = seeded_split(clean_rows(raw), "OBJECTID", TEST_FRACTION, SPLIT_SEED)
     train = rows.where(F.col("split") == "train").persist()
     try:
@@ -136,25 +136,58 @@ def classify(spark: SparkSession, source: str) -> DataFrame:
         is_test = unit_hash("OBJECTID", SPLIT_SEED) < TEST_FRACTION
         counts = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count(F.when(kept, 1)).alias("rows_clean"),
                          F.count(F.when(kept & ~is_test, 1)).alias("rows_train"),
-                         F.count(F.when(kept & is_test, 1)).alias("rows_test")).first()
+                         F.count(F.when(kept & is_test, 1)).alias("rows_test")).first().asDict()
         accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-        rows_read = counts["rows_read"]
     finally:
         train.unpersist()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return model, counts, {
+        "time": max(round(time.time() - started, 2), 0.01), "memory_used": resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024.0,
+        "jobs": sorted(int(j) for j in sc.statusTracker().getJobIdsForGroup(group)), "accuracy": float(accuracy) if accuracy is not None else None}
+
+
+def classify(spark: SparkSession, source: str) -> DataFrame:
+    """Clean, split 80/20, fit the classifier on train, report test accuracy; store model and run record."""
+    model, counts, record = _train_and_test(spark, lambda: crimes(spark, source))
     model.write().overwrite().save(model_path(spark, source))
-    elapsed = time.time() - started
-    jobs = sorted(sc.statusTracker().getJobIdsForGroup(group))
-    sc.setLocalProperty("spark.jobGroup.id", None)
-    record = {"time": round(elapsed, 3),
-              "memory_used": resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024.0,
-              "jobs": [int(j) for j in jobs], "accuracy": float(accuracy) if accuracy is not None else None}
     write_json_record(spark, run_folder(spark, "crime_classify") + "/metrics", record)
     return spark.createDataFrame(
-        [(int(rows_read), int(counts["rows_clean"]), int(counts["rows_train"]), int(counts["rows_test"]),
-          record["accuracy"])],
+        [(*(int(counts[c]) for c in ("rows_read", "rows_clean", "rows_train", "rows_test")), record["accuracy"])],
         "rows_read bigint, rows_clean bigint, rows_train bigint, rows_test bigint, accuracy double")
 
 
+#: Partitions of the cached input in the configuration ``opt``.
+CACHED_PARTITIONS = 16
+
+
+def classify_runs(spark: SparkSession, source: str, runs: int = 2) -> DataFrame:
+    """Time the classifier with its input read anew each time (``raw``) and cached in ``CACHED_PARTITIONS`` partitions (``opt``).
+
+    Every run writes ``run<k>/metrics_<configuration>.json``; the returned rows are read from those files.
+    """
+    folder = run_folder(spark, "crime_classify_runs")
+    for run in range(1, runs + 1):
+        for configuration in ("raw", "opt"):
+            cached = []
+
+            def read() -> DataFrame:
+                if configuration == "raw":
+                    return crimes(spark, source)
+                cached.append(crimes(spark, source).repartition(CACHED_PARTITIONS).persist())
+                return cached[0]
+
+            try:
+                record = _train_and_test(spark, read)[2]
+            finally:
+                for table in cached:
+                    table.unpersist()
+            write_json_file(spark, f"{folder}/run{run}/metrics_{configuration}.json", record)
+    found = parse_metric_bodies(read_metric_folder(spark, folder))
+    part = lambda pattern: F.regexp_extract("file_path", pattern, 1)
+    return found.select(part(r"/metrics_([^/]*)[.]json$").alias("configuration"), part(r"/run([0-9]+)/[^/]*$").cast("int").alias("run"),
+                        "time", "memory_used", "jobs", "accuracy")
+
+
 def load_classifier(spark: SparkSession, source: str) -> PipelineModel:
     """The classifier that ``classify`` stored for this input; an error if there is none."""
     return load_model(PipelineModel, model_path(spark, source), "crime.classify")
@@ -255,6 +288,25 @@ def report_delay_trend(spark: SparkSession, source: str) -> DataFrame:
             .select(LABEL, "crimes", "median_hours", F.col("tau").alias("trend")))
 
 
+PLACE_AND_YEAR = ["HOOD_158", "OCC_YEAR"]
+#: Files of the table laid out by place and year; larger tables have more.
+PLACE_YEAR_FILES = 64
+
+
+def place_year_files(spark: SparkSession, source: str) -> DataFrame:
+    """Lay the table out for readers of one neighbourhood and of one year; how many files each value's reader opens."""
+    path = run_folder(spark, "crimes_by_place_and_year")
+    cluster_by_several(crimes(spark, source), path, PLACE_AND_YEAR, PLACE_YEAR_FILES)
+    return files_per_value(spark.read.parquet(path), PLACE_AND_YEAR)
+
+
+def profile_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Profile of every column per year of report, from summaries stored month by month."""
+    folder = run_folder(spark, "crime_profile")
+    summaries.store(crimes(spark, source).withColumn("report_month", F.trunc("REPORT_DATE", "month")), folder, "report_month")
+    return summaries.combine(spark.read.parquet(folder).withColumn("report_year", F.year("report_month")), ["report_year"])
+
+
 SENTINEL_CAST_SQL = """
 SELECT OBJECTID,
        CASE WHEN regexp_full_match(trim(OCC_DAY), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trunc(TRY_CAST(trim(OCC_DAY) AS DECIMAL(38, 10))) AS INTEGER) END AS OCC_DAY,

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ordering import running_sums
+from quarry.session import lookup, materialize
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder holding one ``<name>.parquet`` per table."""
@@ -118,3 +122,48 @@ def cluster_rewrite(df: DataFrame, path: str, cluster_col: str, tie_col: str | N
     (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
      .sortWithinPartitions(*keys)
      .write.mode("errorifexists").format(fmt).save(path))
+
+
+#: Each column's place is told to one part in 2^PLACE_BITS of the rows.
+PLACE_BITS = 10
+
+
+def cluster_by_several(df: DataFrame, path: str, columns: list[str], files: int, rows_per_file: int = 2_000_000) -> None:
+    """Write rows to a new location so that a filter on any one of ``columns`` skips most files.
+
+    Each value's place in its column, by rows before it, is a number of ``PLACE_BITS``
+    bits.  Interleaving the columns' bits puts rows next to each other that
+    are close in all columns; the files are ranges of that order.  A common
+    combination of values may fill several files.
+    """
+    placed, total = df, df.count()
+    for k, c in enumerate(columns):
+        counts = df.groupBy(F.col(f"`{c}`").alias("value"), F.isnull(f"`{c}`").alias("missing")).agg(F.count(F.lit(1)).alias("n"))
+        before = running_sums(counts, ["value"], ["n"]).select(
+            "value", (F.floor((F.col("n_cum") - F.col("n")) * 2**PLACE_BITS / F.lit(max(total, 1)))).cast("bigint").alias(f"__place{k}"))
+        before = lookup(before.withColumnRenamed("value", f"__value{k}"))
+        placed = placed.join(before, F.col(f"`{c}`").eqNullSafe(F.col(f"__value{k}")), "left").drop(f"__value{k}")
+    bits = [F.shiftleft(F.shiftright(F.col(f"__place{k}"), b).bitwiseAND(F.lit(1)), b * len(columns) + k)
+            for b in range(PLACE_BITS) for k in range(len(columns))]
+    order = reduce(lambda a, b: a + b, bits)
+    spread_over = max(files, -(-total // rows_per_file))
+    (placed.withColumn("__order", order).repartitionByRange(spread_over, "__order", F.xxhash64(*[f"`{c}`" for c in df.columns]))
+     .select(*[f"`{c}`" for c in df.columns]).write.mode("errorifexists").parquet(path))
+
+
+def files_per_value(table: DataFrame, columns: list[str]) -> DataFrame:
+    """For each value of ``columns``: its ``rows``, the ``files`` whose smallest and largest value enclose it, and ``table_files``.
+
+    For null, the files that hold one.
+    """
+    stats = [s for k, c in enumerate(columns) for s in (F.min(c).alias(f"low{k}"), F.max(c).alias(f"high{k}"), F.max(F.isnull(c)).alias(f"null{k}"))]
+    ranges = materialize(table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*stats))
+    found = []
+    for k, c in enumerate(columns):
+        files = ranges.agg(F.collect_list(F.struct(F.col(f"low{k}").alias("low"), F.col(f"high{k}").alias("high"), F.col(f"null{k}").alias("null"))).alias("ranges"))
+        needed = F.size(F.filter("ranges", lambda f: F.when(F.col("value").isNull(), f["null"]).otherwise((f["low"] <= F.col("value")) & (f["high"] >= F.col("value")))))
+        # The files' ranges are a single row next to every value.
+        found.append(table.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("rows")).join(F.broadcast(files), how="cross").select(
+            F.lit(c).alias("column_name"), F.col("value").cast("string").alias("value"), "rows", needed.cast("bigint").alias("files"),
+            F.size("ranges").cast("bigint").alias("table_files")))
+    return reduce(DataFrame.unionByName, found)

@@ -114,3 +114,61 @@ def test_distinct_estimate_within_ten_percent(spark, odd):
     exact = pdf.groupby("DIVISION")["EVENT_UNIQUE_ID"].nunique()
     for r in crime.event_distinct_approx(spark, odd).collect():
         assert abs(r.events - exact[r.DIVISION]) <= 0.1 * exact[r.DIVISION]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_yearly_profile_keeps_its_error_bounds(spark, data_root, scale):
+    rows = pd.read_parquet(f"{data_root}/{scale}/crimes.parquet")
+    got = {(r["report_year"], r["column_name"]): r for r in crime.profile_by_year(spark, f"{data_root}/{scale}").collect()}
+    years = rows["REPORT_DATE"].dt.year
+    assert set(got) == {(y, c) for y in years.unique() for c in rows.columns}
+    for (year, name), r in got.items():
+        values = rows.loc[years == year, name].dropna()
+        n = len(values)
+        assert r["rows"] == (years == year).sum() and r["non_null"] == n and abs(r["distinct_values"] - values.nunique()) <= 0.1 * values.nunique()
+        if n and values.dtype == object:
+            counts = values.value_counts()
+            assert counts[r["top_value"]] >= counts.iloc[0] - 0.01 * n and r["p50"] is None
+        if n and values.dtype.kind in "if":
+            for name_p, p in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+                assert (values < r[name_p]).sum() <= (p + 0.01) * n and (values <= r[name_p]).sum() >= (p - 0.01) * n and r["top_value"] is None
+
+
+def test_a_month_delivered_again_replaces_its_summary(spark, tmp_path):
+    from quarry.operators import summaries
+
+    rows = spark.range(100).selectExpr("id", "CAST(id % 2 AS string) AS month", "CASE WHEN id > 50 THEN double('NaN') ELSE id END AS d")
+    summaries.store(rows, str(tmp_path), "month")
+    summaries.store(rows.where("month = '1' AND id < 20"), str(tmp_path), "month")
+    found = {r["column_name"]: r for r in summaries.combine(spark.read.parquet(str(tmp_path)).withColumn("all", F.lit(1)), ["all"]).collect()}
+    assert found["id"]["rows"] == 60 and found["d"]["non_null"] == 26 + 10
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_readers_of_a_place_or_a_year_skip_files(spark, data_root, scale):
+    source = f"{data_root}/{scale}"
+    rows = pd.read_parquet(f"{source}/crimes.parquet")
+    got = crime.place_year_files(spark, source).toPandas()
+    for name in crime.PLACE_AND_YEAR:
+        mine = got[got["column_name"] == name]
+        counts = rows[name].map(lambda v: None if pd.isna(v) else str(int(v)) if name == "OCC_YEAR" else v).value_counts(dropna=False)
+        assert {None if pd.isna(v) else v: n for v, n in zip(mine["value"], mine["rows"])} == {None if pd.isna(v) else v: n for v, n in counts.items()}
+        assert mine["table_files"].min() == mine["table_files"].max() >= 16 and mine["files"].min() >= 1
+        assert (mine["files"] / mine["table_files"] * mine["rows"]).sum() / len(rows) <= 0.5
+
+
+def test_runs_are_read_back_from_their_files(spark, data_root):
+    got = crime.classify_runs(spark, f"{data_root}/sf0.001", runs=2).collect()
+    assert sorted((r["configuration"], r["run"]) for r in got) == [("opt", 1), ("opt", 2), ("raw", 1), ("raw", 2)]
+    assert all(r["time"] > 0 and r["memory_used"] > 0 and len(r["jobs"]) == len(set(r["jobs"])) > 0 for r in got)
+    assert max(r["accuracy"] for r in got) - min(r["accuracy"] for r in got) <= 0.005
+
+
+def test_a_category_that_only_test_rows_have_is_missed(spark, data_root, tmp_path):
+    rows = pd.read_parquet(f"{data_root}/sf0.001/crimes.parquet")
+    spark.createDataFrame([(int(k),) for k in rows["OBJECTID"]], "OBJECTID long").createOrReplaceTempView("ids")
+    split = crime.seeded_split(spark.table("ids"), "OBJECTID", crime.TEST_FRACTION, crime.SPLIT_SEED)
+    test = {r["OBJECTID"] for r in split.where("split = 'test'").collect()}
+    rows.loc[rows["OBJECTID"].isin(sorted(test)[:20]), "MCI_CATEGORY"] = "Made up for this test"
+    rows.astype({"REPORT_DATE": "datetime64[us]", "OCC_DATE": "datetime64[us]"}).to_parquet(tmp_path / "crimes.parquet")
+    assert 0 < crime.classify(spark, str(tmp_path)).first()["accuracy"] < 1
