@@ -50,6 +50,11 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         secrets.listed(F.col("found")).alias("spans"), "n_live", "n_example")
 
 
+def secret_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sources and documents that hold each credential, to tell live ones from copied examples without showing any."""
+    return secrets.spread(read_table(spark, source_dir, "documents").select("text", "source"))
+
+
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")

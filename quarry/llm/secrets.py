@@ -111,3 +111,20 @@ def find_secrets(documents: DataFrame, text: str = "text", owner: str = "source"
     return (rows.select("row", "kept").join(judged, "row", "left")
             .select("kept.*", F.coalesce("found", none).alias("found"),
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example")]))
+
+
+#: Credentials as people paste them: an access key, and a quoted secret after a telling name.
+PASTED = [(r"(AKIA[A-Z0-9]{12,})", 1), (r"""(?i:token|secret|password|key)["']?\x20*[=:]\x20*(["'])([A-Za-z0-9+/=_-]{16,})\1""", 2)]
+
+
+def spread(documents: DataFrame, text: str = "text", owner: str = "source") -> DataFrame:
+    """How many distinct owners (``sources``) and ``documents`` hold each credential, known by its SHA-256 ``fingerprint`` only.
+
+    Values are hashed before rows travel, so none is ever written.  A null owner
+    is none; a null text holds nothing; each row is a document of its own.
+    """
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for pattern, group in PASTED])
+    held = (documents.where(F.col(text).rlike("AKIA|(?i:token|secret|password|key)"))
+            .select(F.col(owner).alias("owner"), F.explode(F.array_distinct(F.transform(found, lambda v: F.sha2(v, 256)))).alias("fingerprint")))
+    return (held.groupBy("fingerprint", "owner").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("fingerprint").agg(F.count("owner").alias("sources"), F.sum("n").alias("documents")))
