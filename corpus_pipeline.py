@@ -8,6 +8,9 @@ from there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +56,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+def results(spark: SparkSession, sf_dir: str, stages: list = STAGES) -> Iterator[tuple[str, DataFrame]]:
+    """The ``documents`` table and what each stage makes of it, stored before the next one starts."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    yield "documents", docs
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name.lower().replace(" ", "-"))
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table."""
+    for _, docs in results(spark, sf_dir):
+        pass
     return docs
+
+
+def stage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and words that each stage leaves, per language and source, and the share of the words it was given.
+
+    Stage 0 is the input.  Packing, the last stage, keeps every token and is left out.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
+    counts = [docs.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"), F.sum(words).alias("words"))
+              .select(F.lit(k).alias("stage"), F.lit(name).alias("name"), "*") for k, (name, docs) in enumerate(results(spark, sf_dir, STAGES[:-1]))]
+    every = stored(reduce(DataFrame.unionByName, counts), "stage-report")
+    before = every.select((F.col("stage") + 1).alias("stage"), F.col("lang").alias("__lang"), F.col("source").alias("__source"), F.col("words").alias("given"))
+    same = (every["stage"] == before["stage"]) & every["lang"].eqNullSafe(F.col("__lang")) & every["source"].eqNullSafe(F.col("__source"))
+    return every.join(before, same, "left").select(every["stage"], "name", "lang", "source", "documents", "words", F.try_divide("words", "given").alias("kept_share"))
