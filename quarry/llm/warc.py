@@ -26,8 +26,10 @@ from quarry.llm.common import arrow_map, stored
 
 #: Payloads under this many bytes are always written out.
 LEAST_REVISIT_BYTES = 100
-SHARD_BYTES = 32 << 20
-FILE_BYTES = 1 << 30
+#: A shard holds the archives' thousandth part, but at least and at most so many bytes of payload.
+LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 32 << 20, 4 << 30
+#: A file ends when its compressed size reaches this part of a shard, so that a shard of ordinary pages fills several.
+FILES_PER_SHARD = 16
 #: The range of ids is cut into this many cells; shards are runs of cells.
 CELLS = 16_384
 
@@ -115,7 +117,7 @@ class _Files:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z",
-                   shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
+                   shard_bytes: int | None = None, file_bytes: int | None = None) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) and return the list of files.
 
     ``folder`` is a new folder on storage that all executors share.  Of pages
@@ -132,7 +134,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     slim = stored(keyed.select("page_id", "digest", F.length("payload").cast("bigint").alias("size")), "page-digests")
 
     # Shards: equal cells of the id range, gathered until they hold enough bytes.
-    low, high = slim.agg(F.min("page_id"), F.max("page_id")).first()
+    low, high, total = slim.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
+    shard_bytes = shard_bytes or min(max((total or 0) // 1000, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
+    file_bytes = file_bytes or shard_bytes // FILES_PER_SHARD
     low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // CELLS))
     cell = F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / F.lit(width)), F.lit(0))
     before = F.sum("bytes").over(Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("bytes")

@@ -53,3 +53,12 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert write_archives(pages, f"file://{tmp_path}/none").count() == 0
     assert read_archives(spark, f"file://{tmp_path}/none").count() == 0
+
+
+def test_the_compressed_size_ends_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarry.llm.warc.LEAST_SHARD_BYTES", 400_000)
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(string(id), 512), 20) || sha2(string(-id), 512) AS html")
+    files = write_archives(pages, f"file://{tmp_path}/rolled").collect()
+    shards = {r["shard"] for r in files}
+    assert len(files) > len(shards) and sum(r["records"] for r in files) >= 200
+    assert all(r["file_bytes"] >= 400_000 // 16 for r in files if r["file"] != max(f["file"] for f in files if f["shard"] == r["shard"]))
