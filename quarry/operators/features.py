@@ -38,6 +38,21 @@ def sorted_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     return coded.select("column_name", "value", (F.col("__one_cum") - 1).cast("int").alias("code"))
 
 
+def new_vocabulary_entries(known: DataFrame, seen: DataFrame) -> DataFrame:
+    """Entries for values that a vocabulary lacks, so that it can grow while every known value keeps its code.
+
+    ``known`` has column_name, value, code; ``seen`` has column_name, value and the
+    day that first brought the value, ``since``, one row each.  New values take the
+    column's next codes, earlier days first, then in code-point order.
+    """
+    new = seen.join(known.select("column_name", "value"), ["column_name", "value"], "left_anti").select(
+        "column_name", "value", "since", F.lit(1).alias("__one"))
+    ranked = running_sums(new, ["since", "value"], ["__one"], group_cols=["column_name"])
+    last = known.groupBy("column_name").agg(F.max("code").alias("__last"))
+    return ranked.join(last, "column_name", "left").select(
+        "column_name", "value", (F.coalesce("__last", F.lit(-1)) + F.col("__one_cum")).cast("int").alias("code"), "since")
+
+
 def one_hot_stages(columns: list[str], suffix: str = "_vec") -> list:
     """Index by frequency and one-hot encode: one slot per known value, unknown or null -> zeros."""
     idx_cols = [f"{c}__idx" for c in columns]

@@ -10,7 +10,10 @@ from __future__ import annotations
 import resource
 import time
 import uuid
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
@@ -49,10 +52,10 @@ def sentinel_cast(spark: SparkSession, source: str) -> DataFrame:
                                         text_to_int("OCC_HOUR").alias("OCC_HOUR"))
 
 
-def clean_rows(df: DataFrame) -> DataFrame:
-    """Keep the classifier's columns, cast day and hour, drop rows missing either."""
+def clean_rows(df: DataFrame, *also: str) -> DataFrame:
+    """Keep the classifier's columns and ``also``, cast day and hour, drop rows missing either."""
     return (df.withColumn("OCC_DAY", text_to_int("OCC_DAY")).withColumn("OCC_HOUR", text_to_int("OCC_HOUR"))
-            .select(*CLEAN_COLUMNS).na.drop(subset=["OCC_DAY", "OCC_HOUR"]))
+            .select(*CLEAN_COLUMNS, *also).na.drop(subset=["OCC_DAY", "OCC_HOUR"]))
 
 
 def clean(spark: SparkSession, source: str) -> DataFrame:
@@ -208,20 +211,60 @@ def classify_by_division(spark: SparkSession, source: str) -> DataFrame:
     model = load_classifier(spark, source)
     names = F.array(*[F.lit(v) for v in model.stages[-2].labels])
     test = seeded_split(clean(spark, source), "OBJECTID", TEST_FRACTION, SPLIT_SEED).where(F.col("split") == "test")
-    cells = (model.transform(test)
-             .groupBy("DIVISION", F.col(LABEL).alias("truth"), F.element_at(names, F.col("prediction").cast("int") + 1).alias("guess"))
-             .agg(F.count(F.lit(1)).alias("n")))
+    guessed = model.transform(test).select("DIVISION", LABEL, F.element_at(names, F.col("prediction").cast("int") + 1).alias("guess"))
+    return _scores_per(guessed, "DIVISION")
+
+
+def _scores_per(guessed: DataFrame, group: str) -> DataFrame:
+    """Rows, accuracy and weighted F1 of the category ``guess`` in each value of ``group``."""
+    cells = guessed.groupBy(group, F.col(LABEL).alias("truth"), "guess").agg(F.count(F.lit(1)).alias("n"))
     hit = F.when(F.col("truth") == F.col("guess"), F.col("n")).otherwise(0)
     # Each cell counts for its true category and for the predicted one.
-    sides = cells.select("DIVISION", F.inline(F.array(
+    sides = cells.select(group, F.inline(F.array(
         F.struct(F.col("truth").alias("category"), F.col("n").alias("support"), F.col("n").alias("total"), hit.alias("hits")),
         F.struct(F.col("guess").alias("category"), F.lit(0).cast("bigint").alias("support"), F.col("n").alias("total"), F.lit(0).cast("bigint").alias("hits")))))
-    categories = sides.groupBy("DIVISION", "category").agg(*[F.sum(c).alias(c) for c in ("support", "total", "hits")])
-    return categories.groupBy("DIVISION").agg(
+    categories = sides.groupBy(group, "category").agg(*[F.sum(c).alias(c) for c in ("support", "total", "hits")])
+    return categories.groupBy(group).agg(
         F.sum("support").alias("rows"), (F.sum("hits") / F.sum("support")).alias("accuracy"),
         (F.sum(F.col("support") * 2 * F.col("hits") / F.col("total")) / F.sum("support")).alias("weighted_f1"))
 
 
+def classify_next_year(spark: SparkSession, source: str, parallelism: int = 4) -> DataFrame:
+    """For each year of report, scores of the classifier learned from all earlier years, next to always guessing their commonest category.
+
+    A category that no earlier year has can only be missed; if the earlier years have a single one, it is the guess.
+    """
+    dated = crimes(spark, source).withColumn("report_year", F.year("REPORT_DATE"))
+    rows = clean_rows(dated, "report_year").persist()
+    try:
+        # One row per year and category.
+        counts = rows.groupBy("report_year", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()
+        years = sorted({r["report_year"] for r in counts})
+
+        def test_year(year: int) -> tuple:
+            earlier, own = Counter(), Counter()
+            for r in counts:
+                if r["report_year"] <= year:
+                    (own if r["report_year"] == year else earlier)[r[LABEL]] += r["n"]
+            majority = min(earlier, key=lambda category: (-earlier[category], category))
+            test = rows.where(F.col("report_year") == year)
+            if len(earlier) == 1:
+                guessed = test.withColumn("guess", F.lit(majority))
+            else:
+                model = classifier_pipeline().fit(rows.where(F.col("report_year") < year))
+                model.stages[-2].setHandleInvalid("keep")
+                names = F.array(*[F.lit(v) for v in model.stages[-2].labels])
+                guessed = model.transform(test).withColumn("guess", F.element_at(names, F.col("prediction").cast("int") + 1))
+            scores = _scores_per(guessed, "report_year").first()
+            return (year, earlier.total(), own.total(), scores["accuracy"], scores["weighted_f1"], own[majority] / own.total())
+
+        with ThreadPoolExecutor(parallelism) as pool:
+            tested = list(pool.map(inheritable_thread_target(spark)(test_year), years[1:]))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(tested, "report_year int, rows_train bigint, rows_test bigint, accuracy double, weighted_f1 double, majority_accuracy double")
+
+
 def majority_baseline(df: DataFrame) -> DataFrame:
     """Label, predicted category and number of rows: each premises type is given its most frequent category.
 

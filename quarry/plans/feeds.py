@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions import json as J
 from quarry.functions.text import utc_day, utf8_text, wall_clock
 from quarry.operators import evaluation, logistic, pairing, windows
-from quarry.operators.features import sorted_vocabulary
+from quarry.operators.features import new_vocabulary_entries, sorted_vocabulary
 from quarry.operators.ordering import running_max_before, sequence_numbers
 from quarry.operators.prepare import seeded_split
 from quarry.plans.crashes import LABEL_ORDER
@@ -122,6 +122,18 @@ def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
+def with_codes(messages: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Add each category's code as ``<name>__code``, null for a value that the vocabulary lacks."""
+    # One lookup per category column: a join with that column's slice of the vocabulary.
+    small = vocab.count() <= LOOKUP_ROWS
+    for name in CODED_COLUMNS:
+        codes = vocab.where(F.col("column_name") == name).select(
+            F.col("value").alias(f"{name}__value"), F.col("code").alias(f"{name}__code"))
+        codes = F.broadcast(codes) if small else codes
+        messages = messages.join(codes, messages[name] == codes[f"{name}__value"], "left").drop(f"{name}__value")
+    return messages
+
+
 def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
     """Decoded messages with ``reason`` (null when accepted) and vocabulary codes of their categories."""
     accident = F.col("side") == "accident"
@@ -136,13 +148,7 @@ def check_messages(decoded: DataFrame, vocab: DataFrame) -> DataFrame:
                   .when(missing, "missing_field")
                   .when(bad_number, "bad_number"))
     out = decoded.withColumn("__structural", structural).withColumn("__label_present", label_present)
-    # One lookup per category column: a join with that column's slice of the vocabulary.
-    small = vocab.count() <= LOOKUP_ROWS
-    for name in CODED_COLUMNS:
-        codes = vocab.where(F.col("column_name") == name).select(
-            F.col("value").alias(f"{name}__value"), F.col("code").alias(f"{name}__code"))
-        codes = F.broadcast(codes) if small else codes
-        out = out.join(codes, out[name] == codes[f"{name}__value"], "left").drop(f"{name}__value")
+    out = with_codes(out, vocab)
     unknown = F.when(accident, F.col("first_crash_type__code").isNull()
                      | (F.col("__label_present") & F.col("crash_type__code").isNull())) \
         .otherwise(~_all([F.col(f"{n}__code").isNotNull() for n in ROAD_FIELDS]))
@@ -190,6 +196,52 @@ def encode(spark: SparkSession, source: str) -> DataFrame:
     return encoded_rows(checked_feed(spark, source)).drop("ts")
 
 
+def usable_messages(checked: DataFrame) -> DataFrame:
+    """Accepted messages, and those rejected only because the vocabulary lacks a value of theirs; ``reason`` is null in all."""
+    texts = F.when(F.col("side") == "accident", _all([F.col(c).isNotNull() for c in ACCIDENT_TEXT])) \
+        .otherwise(_all([F.col(c).isNotNull() for c in ROAD_FIELDS]))
+    label_ok = ~F.col("__label_present") | F.col("crash_type__code").isNotNull()
+    usable = F.col("reason").isNull() | ((F.col("reason") == "unknown_value") & texts & label_ok)
+    return checked.where(usable).select("key_text", "side", "ts", *MESSAGE_ID, *PAYLOAD_FIELDS, F.lit(None).cast("string").alias("reason"))
+
+
+def vocabulary_on(stored: DataFrame, day=None) -> DataFrame:
+    """The version of a growing vocabulary that was in force at the end of a UTC day; without a day, the first version."""
+    first = F.col("since").isNull()
+    return stored.where(first if day is None else first | (F.col("since") <= F.lit(day)))
+
+
+def grow_vocabulary(first: DataFrame, log: DataFrame, folder: str) -> DataFrame:
+    """Let the vocabulary ``first`` grow with a crash log; the final entries, with the number of messages holding each.
+
+    ``folder`` gets two tables: ``vocabulary``, whose versions ``vocabulary_on``
+    reads, and ``messages``, all usable messages with the codes of the final
+    version.  Codes never change, so a model fitted on an earlier version reads them rightly.
+    """
+    spark = log.sparkSession
+    usable = materialize(usable_messages(checked_messages(log, first)))
+
+    def values(fields):
+        return F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in fields])
+
+    held = usable.select(utc_day("ts").alias("day"), F.inline(F.when(F.col("side") == "accident", values(ACCIDENT_TEXT)).otherwise(values(ROAD_FIELDS))))
+    seen = materialize(held.groupBy("column_name", "value").agg(F.min("day").alias("since"), F.count(F.lit(1)).alias("messages")))
+    known = first.where(F.col("column_name") != "crash_type")
+    entries = known.withColumn("since", F.lit(None).cast("date")).unionByName(new_vocabulary_entries(known, seen.drop("messages")))
+    entries.write.parquet(f"{folder}/vocabulary")
+    final = spark.read.parquet(f"{folder}/vocabulary")
+    labels = first.where(F.col("column_name") == "crash_type")
+    encoded_rows(with_codes(usable, final.drop("since").unionByName(labels))).write.parquet(f"{folder}/messages")
+    return final.join(seen.drop("since"), ["column_name", "value"], "left").fillna(0, ["messages"])
+
+
+def vocabulary_growth(spark: SparkSession, source: str) -> DataFrame:
+    """The crash vocabulary grown with the message log: each value's code, the day that brought it, and its messages."""
+    folder = run_folder(spark, "growing_vocabulary")
+    return grow_vocabulary(vocabulary_table(spark, source), crash_feed(spark, source), folder).select(
+        "column_name", "value", "code", "since", "messages")
+
+
 def accepted_messages(spark: SparkSession, source: str) -> DataFrame:
     """Keys, times and positions of accepted messages, stored because pairing reads them more than once."""
     acc = checked_feed(spark, source).where(F.col("reason").isNull())

@@ -172,3 +172,30 @@ def test_a_category_that_only_test_rows_have_is_missed(spark, data_root, tmp_pat
     rows.loc[rows["OBJECTID"].isin(sorted(test)[:20]), "MCI_CATEGORY"] = "Made up for this test"
     rows.astype({"REPORT_DATE": "datetime64[us]", "OCC_DATE": "datetime64[us]"}).to_parquet(tmp_path / "crimes.parquet")
     assert 0 < crime.classify(spark, str(tmp_path)).first()["accuracy"] < 1
+
+
+def test_next_year_is_predicted_from_earlier_years(spark, small):
+    found = {r.report_year: r for r in crime.classify_next_year(spark, small).collect()}
+    rows = crime.clean_rows(crime.crimes(spark, small), "REPORT_DATE").toPandas()
+    years = rows["REPORT_DATE"].dt.year
+    assert sorted(found) == sorted(set(years))[1:]
+    for year, r in found.items():
+        train, test = rows[years < year], rows[years == year]
+        counts = train["MCI_CATEGORY"].value_counts()
+        majority = min(counts.index, key=lambda c: (-counts[c], c))
+        assert (r.rows_train, r.rows_test) == (len(train), len(test))
+        assert r.majority_accuracy == pytest.approx((test["MCI_CATEGORY"] == majority).mean())
+        assert 0 <= r.accuracy <= 1 and 0 <= r.weighted_f1 <= 1
+
+
+def test_next_year_with_one_known_category_and_an_unseen_one(spark, small, tmp_path):
+    # Made-up categories: 2014 has one, 2015 has it three times in four.
+    rows = crime.crimes(spark, small).where("OCC_DAY = '1' OR OCC_DAY = '2'").limit(8).drop("MCI_CATEGORY", "REPORT_DATE", "OCC_DAY", "OCC_HOUR", "OBJECTID").toPandas()
+    rows["OBJECTID"] = range(len(rows))
+    rows["OCC_DAY"], rows["OCC_HOUR"] = "3", "4"
+    rows["MCI_CATEGORY"] = ["Assault"] * 7 + ["Robbery"]
+    rows["REPORT_DATE"] = pd.to_datetime(["2014-12-31 23:59:59"] * 4 + ["2015-01-01 00:00:00"] * 4)
+    rows.to_parquet(tmp_path / "crimes.parquet", coerce_timestamps="us")
+    (r,) = crime.classify_next_year(spark, str(tmp_path)).collect()
+    assert (r.report_year, r.rows_train, r.rows_test, r.accuracy, r.majority_accuracy) == (2015, 4, 4, 0.75, 0.75)
+    assert r.weighted_f1 == pytest.approx(0.75 * 6 / 7)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from quarry.operators import logistic
+from quarry.operators import features, logistic
 from quarry.plans import feeds
 
 SOURCES = ["small", "odd"]
@@ -285,3 +285,44 @@ def test_next_message_accuracy_equals_a_plain_loop(spark, request, which):
     for day, (*cells, right, majority) in days.items():
         assert [got[day][c] for c in ("tn", "fp", "fn", "tp")] == cells
         assert got[day]["accuracy"] == pytest.approx(right / sum(cells)) and got[day]["majority_accuracy"] == pytest.approx(majority / sum(cells))
+
+
+def test_known_values_keep_their_codes(spark):
+    known = spark.createDataFrame([("weather", "RAIN", 0), ("weather", "SNOW", 1)], "column_name string, value string, code int")
+    seen = spark.createDataFrame([("weather", "FOG", "2024-01-03"), ("weather", "\U0001F32A", "2024-01-02"), ("weather", "\uFF21", "2024-01-02"),
+                                  ("weather", "SNOW", "2024-01-01"), ("road", "WET", "2024-01-09")], "column_name string, value string, since string")
+    found = {(r.column_name, r.value): r.code for r in features.new_vocabulary_entries(known, seen).collect()}
+    assert found == {("weather", "\uFF21"): 2, ("weather", "\U0001F32A"): 3, ("weather", "FOG"): 4, ("road", "WET"): 0}
+
+
+@pytest.mark.parametrize("which", SOURCES)
+def test_vocabulary_grows_day_by_day(spark, request, tmp_path, which):
+    source = request.getfixturevalue(which)
+    first, folder = feeds.vocabulary_table(spark, source), f"{tmp_path}/grown"
+    found = {(r.column_name, r.value): r for r in feeds.grow_vocabulary(first, feeds.crash_feed(spark, source), folder).collect()}
+    codes = {(r.column_name, r.value): r.code for r in first.collect()}
+
+    # The same rules message by message.
+    known, since, messages = {k: c for k, c in codes.items() if k[0] != "crash_type"}, {}, {}
+    rows = feeds.checked_feed(spark, source).where("reason IS NULL OR reason = 'unknown_value'").withColumn("day", feeds.utc_day("ts")).collect()
+    usable = []
+    for r in rows:
+        fields = feeds.ACCIDENT_TEXT if r.side == "accident" else feeds.ROAD_FIELDS
+        if all(r[f] is not None for f in fields) and (not r["__label_present"] or r.crash_type in feeds.LABEL_ORDER):
+            usable.append((r.day, [(f, r[f]) for f in fields]))
+    for day in sorted({d for d, _ in usable}):
+        held = [pair for d, pairs in usable if d == day for pair in pairs]
+        for column, value in sorted(set(held) - set(known)):
+            known[column, value] = sum(c == column for c, _ in known)
+            since[column, value] = day
+        for pair in held:
+            messages[pair] = messages.get(pair, 0) + 1
+    assert {k: (r.code, r.since, r.messages) for k, r in found.items()} == {k: (c, since.get(k), messages.get(k, 0)) for k, c in known.items()}
+
+    stored = spark.read.parquet(f"{folder}/vocabulary")
+    assert feeds.vocabulary_on(stored).count() == len(known) - len(since)
+    for day in sorted(set(since.values()))[:2]:
+        assert feeds.vocabulary_on(stored, day).count() == len(known) - sum(d > day for d in since.values())
+    encoded = spark.read.parquet(f"{folder}/messages")
+    assert encoded.count() == len(usable)
+    assert encoded.where("side = 'road' AND road_defect IS NULL OR side = 'accident' AND first_crash_type IS NULL").count() == 0
