@@ -1,7 +1,7 @@
 """Write pages as WARC archives, the same bytes in every run, and read archives back.
 
-Pages are put in order of their id and dealt into shards of about equal size, cut
-at the same ids in every run.  Each shard is written by one task, which starts
+Pages are put in order of id and digest and dealt into shards of about equal size,
+cut at the same pages in every run, however the ids are spread.  Each shard is written by one task, which starts
 a new file when the compressed size of the last one reaches a limit and works
 out all headers and digests itself.  A file is written under a temporary name
 and renamed when complete; a table lists the files, and only listed files count.
@@ -19,10 +19,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import arrow_map, stored
+from quarry.operators.ordering import running_sums
 
 #: Payloads under this many bytes are always written out.
 LEAST_REVISIT_BYTES = 100
@@ -30,8 +31,8 @@ LEAST_REVISIT_BYTES = 100
 LEAST_SHARD_BYTES, MOST_SHARD_BYTES = 32 << 20, 4 << 30
 #: A file ends when its compressed size reaches this part of a shard, so that a shard of ordinary pages fills several.
 FILES_PER_SHARD = 16
-#: The range of ids is cut into this many cells; shards are runs of cells.
-CELLS = 16_384
+#: Shards are looked up in two steps: the block of so many, then the shard in it.
+SHARDS_AT_ONCE = 256
 
 MANIFEST = "shard int, file string, records bigint, file_bytes bigint, sha256 string"
 RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
@@ -116,6 +117,20 @@ class _Files:
         self.out, self.number = None, self.number + 1
 
 
+def _place() -> Column:
+    """``page_id`` and ``digest`` as text that sorts as they do, missing ids first."""
+    number = F.lpad(F.hex(F.col("page_id").bitwiseXOR(F.lit(-1 << 63))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("-")), F.hex("digest"))
+
+
+def _shard_of(place: Column, starts: list[str]) -> Column:
+    """The number of the last shard that starts at or before ``place``."""
+    every, firsts = (F.split(F.lit(",".join(s)), ",") for s in (starts, starts[::SHARDS_AT_ONCE]))
+    before = (F.size(F.filter(firsts, lambda start: start <= place)) - 1) * SHARDS_AT_ONCE
+    block = F.slice(every, before + 1, F.lit(SHARDS_AT_ONCE))
+    return before + F.size(F.filter(block, lambda start: start <= place)) - 1
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z",
                    shard_bytes: int | None = None, file_bytes: int | None = None) -> DataFrame:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) and return the list of files.
@@ -133,15 +148,14 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     keyed = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     slim = stored(keyed.select("page_id", "digest", F.length("payload").cast("bigint").alias("size")), "page-digests")
 
-    # Shards: equal cells of the id range, gathered until they hold enough bytes.
-    low, high, total = slim.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
-    shard_bytes = shard_bytes or min(max((total or 0) // 1000, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
+    # A shard starts where the bytes before a page reach the next multiple of the shard size.
+    total = slim.agg(F.sum("size")).first()[0] or 0
+    shard_bytes = shard_bytes or min(max(total // 1000, LEAST_SHARD_BYTES), MOST_SHARD_BYTES)
     file_bytes = file_bytes or shard_bytes // FILES_PER_SHARD
-    low, width = low or 0, max(1, -(-((high or 0) - (low or 0) + 1) // CELLS))
-    cell = F.coalesce(F.floor((F.col("page_id") - F.lit(low)) / F.lit(width)), F.lit(0))
-    before = F.sum("bytes").over(Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("bytes")
-    shards = stored(slim.groupBy(cell.alias("cell")).agg(F.sum(F.col("size") + 500).alias("bytes"))
-                    .select("cell", F.floor(before / shard_bytes).cast("int").alias("shard")), "page-shards")
+    summed = running_sums(slim.groupBy("page_id", "digest").agg(F.sum(F.col("size") + 500).alias("bytes")), ["page_id", "digest"], ["bytes"])
+    # At most a thousand of them, or one for every MOST_SHARD_BYTES.
+    shard = F.floor((F.col("bytes_cum") - F.col("bytes")) / shard_bytes)
+    starts = sorted(r["start"] for r in summed.groupBy(shard).agg(F.min(_place()).alias("start")).collect())
 
     firsts = (slim.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1 AND refers_to IS NOT NULL"))
@@ -153,8 +167,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     rows = (keyed.select("page_id", "digest", F.lit(1).alias("kind"), "url", "payload", F.lit(None).cast("bigint").alias("refers_to"))
             .unionByName(revisits.select("page_id", "digest", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"),
                                          F.lit(None).cast("binary").alias("payload"), "refers_to"))
-            .withColumn("cell", cell).join(F.broadcast(shards), "cell").drop("cell"))
-    n = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+            .withColumn("shard", _shard_of(_place(), starts)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, note, done = None, None, []
@@ -179,7 +192,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
     fs, root = pyarrow.fs.FileSystem.from_uri(folder)
     fs.create_dir(root, recursive=True)
-    ordered = rows.repartitionById(n, "shard").sortWithinPartitions("shard", "page_id", "digest", "kind", "url")
+    ordered = rows.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions("shard", "page_id", "digest", "kind", "url")
     arrow_map(ordered, write, MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 

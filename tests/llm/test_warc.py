@@ -62,3 +62,12 @@ def test_the_compressed_size_ends_files(spark, tmp_path, monkeypatch):
     shards = {r["shard"] for r in files}
     assert len(files) > len(shards) and sum(r["records"] for r in files) >= 200
     assert all(r["file_bytes"] >= 400_000 // 16 for r in files if r["file"] != max(f["file"] for f in files if f["shard"] == r["shard"]))
+
+
+def test_far_off_and_missing_ids_leave_the_shards_even(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarry.llm.warc.SHARDS_AT_ONCE", 3)
+    pages = spark.range(300).selectExpr("CASE WHEN id = 7 THEN 9000000000000000000 WHEN id % 3 > 0 THEN id END AS page_id", "'u' AS url",
+                                        "repeat(sha2(string(id), 512), 20) AS html")
+    files = write_archives(pages, f"file://{tmp_path}/even", shard_bytes=50_000, file_bytes=1 << 30).collect()
+    assert sorted(r["shard"] for r in files) == list(range(len(files))) and len(files) >= 15
+    assert max(r["records"] for r in files) <= 20 and sum(r["records"] for r in files) == 300
