@@ -5,7 +5,8 @@ of their bits.  In each slice, the words of a covering code are anchors: every
 value lies within the code's radius of one.  A fingerprint has its home at its
 nearest anchor and is copied to every anchor within radius plus threshold, so
 the home anchor of either of two near fingerprints holds both.  Only what shares
-an anchor is compared, on all bits.
+an anchor is compared, on all bits; an anchor with very many fingerprints, such
+as those of one large family of near copies, is compared in blocks by several tasks.
 
 Equal fingerprints are one node, and each task reports a spanning forest of
 the links it finds rather than all of them, so a group of copies costs no more
@@ -32,6 +33,10 @@ SEED = 42
 SLICES = (21, 21, 22)
 CODE_BITS, CODE_RADIUS = 15, 1
 PAIRS_AT_ONCE = 2_000_000
+#: An anchor with more fingerprints than this is compared in blocks, each pair of blocks in a place of its own.
+MOST_AT_PLACE = 1 << 17
+#: Places hold the anchor in their lowest bits and the pair of blocks above.
+ANCHOR_BITS = 34
 
 
 # ---- fingerprints ------------------------------------------------------------------------------
@@ -161,13 +166,54 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarra
         yield held
 
 
+def crowded_anchors(prints: DataFrame, most_bits: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors with more than ``most`` fingerprints, sorted, and the number of blocks that each is cut into.
+
+    The code has about half a million anchors, so the lists are small however many fingerprints there are.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 10_000):
+                found = np.unique(anchors(batch.column(0).slice(at, 10_000).to_numpy(), most_bits)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["anchor", "n"])
+
+    counts = arrow_map(prints.select("fingerprint"), count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = sorted(counts.where(F.col("n") > most).select("anchor", F.ceil(F.col("n") / most)).collect())
+    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+
+def in_blocks(anchor: np.ndarray, prints: np.ndarray, home: np.ndarray, crowded: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, fingerprint, is home): each fingerprint of a crowded anchor goes to all places where its block meets another.
+
+    In the place of blocks i and j, the homes of block i meet all fingerprints of block j.
+    """
+    at = np.minimum(np.searchsorted(crowded, anchor), max(len(crowded) - 1, 0))
+    split = crowded[at] == anchor if len(crowded) else np.zeros(len(anchor), bool)
+    if not split.any():
+        return anchor, prints, home
+    one, own, is_home, k = anchor[split], prints[split], home[split], blocks[at[split]]
+    # A multiplicative hash; near fingerprints spread over the blocks.
+    block = ((own.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % k.astype(np.uint64)).astype(np.int64)
+    row = np.repeat(np.arange(len(one)), k)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(k) - k, k)
+    as_home = is_home[row]
+    first = np.flatnonzero(as_home)  # homes of this block, met by every block
+    second = np.flatnonzero(~as_home | (other != block[row]))  # met by the homes of every block
+    pair = np.concatenate([(block[row] * k[row] + other)[first], (other * k[row] + block[row])[second]])
+    rows = np.concatenate([row[first], row[second]])
+    return (np.concatenate([anchor[~split], one[rows] | pair << ANCHOR_BITS]), np.concatenate([prints[~split], own[rows]]),
+            np.concatenate([home[~split], np.arange(len(rows)) < len(first)]))
+
+
 def links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links (``a``, ``b``) that connect all of the distinct ``fingerprint`` values that differ in up to ``most_bits`` bits."""
+    crowded, blocks = crowded_anchors(prints, most_bits, MOST_AT_PLACE)
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 10_000):
-                found = anchors(batch.column(0).slice(at, 10_000).to_numpy(), most_bits)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["anchor", "fingerprint", "home"])
+                found = in_blocks(*anchors(batch.column(0).slice(at, 10_000).to_numpy(), most_bits), crowded, blocks)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["place", "fingerprint", "home"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -180,8 +226,8 @@ def links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in forest(*(np.concatenate(c) for c in zip(*found)))], names=["a", "b"])
 
-    copies = arrow_map(prints.select("fingerprint"), copy, "anchor bigint, fingerprint bigint, home boolean")
-    return arrow_map(copies.repartition("anchor").sortWithinPartitions("anchor"), compare, "a bigint, b bigint")
+    copies = arrow_map(prints.select("fingerprint"), copy, "place bigint, fingerprint bigint, home boolean")
+    return arrow_map(copies.repartition("place").sortWithinPartitions("place"), compare, "a bigint, b bigint")
 
 
 def components(edges: DataFrame) -> DataFrame:

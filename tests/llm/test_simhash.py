@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import simhash
@@ -23,7 +24,9 @@ def test_fingerprint_counts_bits_of_every_shingle(spark):
         assert r["fingerprint"] & (1 << 64) - 1 == bits
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("most", [simhash.MOST_AT_PLACE, 5, 1])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, most):
+    monkeypatch.setattr(simhash, "MOST_AT_PLACE", most)
     draw = random.Random(1)
     prints = [0]
     for _ in range(60):
@@ -61,3 +64,16 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents.columns
     assert sorted(kept.collect(), key=str) == sorted(documents.where("component_id IN (2, 4, 5, 7)").distinct().collect(), key=str)
     assert simhash.keep_one(documents.limit(0)).count() == 0
+
+
+def test_every_home_meets_the_whole_anchor_in_small_places():
+    prints = np.random.default_rng(3).integers(-1 << 63, (1 << 63) - 1, 4_000)
+    home, anchor = np.arange(4_000) % 3 == 0, np.where(np.arange(4_000) < 3_500, 77, 5)
+    place, copies, is_home = simhash.in_blocks(anchor, prints, home, np.array([77]), np.array([6]))
+    met = set()
+    for p in np.unique(place):
+        here = place == p
+        assert p == 5 or here.sum() < 3_500 / 2
+        met.update((a, b) for a in copies[here & is_home].tolist() for b in copies[here].tolist())
+    for group in (anchor == 77, anchor == 5):
+        assert all((a, b) in met for a in prints[group & home][:50].tolist() for b in prints[group].tolist())
