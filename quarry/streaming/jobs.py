@@ -228,7 +228,7 @@ def stream_train_into(spark: SparkSession, source: str, folder: str, max_files_p
     """Train to the end of the processed topic; the stored metrics history."""
     trainer, query = start_training(spark, source, folder, stream, max_files_per_trigger)
     run_to_end(query)
-    return trainer.history()
+    return trainer.store_history()
 
 
 def stream_train(spark: SparkSession, source: str) -> DataFrame:
