@@ -18,13 +18,16 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = True) -> DataFrame:
+             infer: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read CSV files with a header row.
 
     Quoted fields may hold commas, quotes and line breaks, and leading or
     trailing spaces are kept.  Without a schema, column types are inferred.
+    Fields with line breaks keep Spark from splitting a file, so one task reads
+    it whole; where no field has any, ``line_breaks=False`` lets many tasks
+    share a large file.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
+    reader = (spark.read.option("header", True).option("multiLine", line_breaks)
               .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:

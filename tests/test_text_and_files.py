@@ -40,6 +40,18 @@ def test_csv_keeps_microseconds(spark, tmp_path):
     assert read_csv(spark, f"{tmp_path}/csv", schema="n int, t timestamp_ntz").first()["t"] == time
 
 
+def test_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    write_csv(spark.range(20000).selectExpr("id", "concat('a \"b\", ', id) AS t").coalesce(1), f"{tmp_path}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        whole, split = (read_csv(spark, f"{tmp_path}/csv", schema="id bigint, t string", line_breaks=b) for b in (True, False))
+        parts = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert parts[0] == 1 < parts[1] and split.exceptAll(whole).count() == 0 and split.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_partitioned_tables_have_few_files(spark, tmp_path):
     rows = spark.range(2000).select("id", (F.col("id") % 5).alias("year")).repartition(8)
     save_table(rows, f"{tmp_path}/years", partition_by=["year"])
