@@ -199,3 +199,18 @@ def test_next_year_with_one_known_category_and_an_unseen_one(spark, small, tmp_p
     (r,) = crime.classify_next_year(spark, str(tmp_path)).collect()
     assert (r.report_year, r.rows_train, r.rows_test, r.accuracy, r.majority_accuracy) == (2015, 4, 4, 0.75, 0.75)
     assert r.weighted_f1 == pytest.approx(0.75 * 6 / 7)
+
+
+def test_classifier_cleans_each_row_once(spark, small):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noticed(day):
+        read.add(1)
+        return day
+
+    table = crime.crimes(spark, small)
+    _, counts, record = crime._train_and_test(spark, lambda: table.withColumn("OCC_DAY", noticed("OCC_DAY")))
+    assert read.value == counts["rows_read"] == table.count()
+    assert counts["rows_train"] + counts["rows_test"] == counts["rows_clean"] == crime.clean(spark, small).count()
+    assert 0 < record["accuracy"] <= 1
