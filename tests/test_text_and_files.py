@@ -52,6 +52,15 @@ def test_csv_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_large_csv_tables_are_written_as_many_files(spark, tmp_path):
+    rows = 450_000
+    write_csv(spark.range(rows).selectExpr("id", "concat('line\\n', id) AS t").coalesce(1), f"{tmp_path}/csv")
+    back = read_csv(spark, f"{tmp_path}/csv")
+    sizes = [r["count"] for r in back.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert len(sizes) == 3 and max(sizes) <= 200_000 and sum(sizes) == rows
+    assert back.where(F.col("t") == F.concat(F.lit("line\n"), F.col("id"))).count() == rows
+
+
 def test_partitioned_tables_have_few_files(spark, tmp_path):
     rows = spark.range(2000).select("id", (F.col("id") % 5).alias("year")).repartition(8)
     save_table(rows, f"{tmp_path}/years", partition_by=["year"])
