@@ -100,3 +100,16 @@ def test_larger_forests_take_over_the_trees_of_smaller_ones(spark, small, monkey
     best = [r for r in out if r["best"]][0]
     assert len(out) == 2 and all(0 < r["cv_f1"] <= 1 for r in out)
     assert sum(grown) == 2 * 5 + best["num_trees"]
+
+
+def test_one_forest_per_fold_serves_the_whole_grid(spark, small, monkeypatch):
+    grown, fit = [], students.RandomForestClassifier._fit
+
+    def noticed(forest, rows):
+        grown.append(forest.getNumTrees())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(students.RandomForestClassifier, "_fit", noticed)
+    out = students.forest_tuning(spark, small, tree_counts=[3, 5], depths=[2, 4], folds=2).collect()
+    best = [r for r in out if r["best"]][0]
+    assert len(out) == 4 and sum(grown) == 2 * 5 + best["num_trees"]
