@@ -19,7 +19,6 @@ document has in one piece.  Only hashes and positions travel.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,7 +36,6 @@ END_WORDS = 5
 #: Documents with blocks are broadcast to the texts up to this many; more are joined by a shuffle.
 BROADCAST_DOCUMENTS = 250_000
 
-SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 LAST_ID = 2**63 - 1
 RUNS = "id bigint, text_hash int, hash bigint, place int, last int, start int, stop int, before int, words int"
 BLOCKS = "array<struct<start:int,stop:int,words:int,earlier:bigint>>"
@@ -54,12 +52,13 @@ def runs_of(text: str, block_words: int = BLOCK_WORDS, end_words: int = END_WORD
     from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
     spans, digests, start = [], [], 0
-    for line in text.split("\n"):
-        for part in SENTENCE_END.split(line):
-            if words := len(part.split()):
-                spans.append((start, start + len(part), words))
-                digests.append(xxh3_64_digest(part))
-            start += len(part) + 1
+    for end in ".!?":
+        text = text.replace(end + " ", end + "\n")
+    for part in text.split("\n"):
+        if words := len(part.split()):
+            spans.append((start, start + len(part), words))
+            digests.append(xxh3_64_digest(part))
+        start += len(part) + 1
     total = [0, *accumulate(words for *_, words in spans)]
     if total[-1] < block_words:
         return []

@@ -10,21 +10,26 @@ chance, so a guard leaves them to the plain rules.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import BLANKS, arrow_map, stored, utf8
+from quarry.llm.common import BLANKS, arrow_map, portions, stored, utf8, word_array
 
 SYMBOLS = b"#*$%&|<>"
+#: Bytes that begin no character of a word: blanks, and those that continue a character in UTF-8.
+NO_CHARACTER = BLANKS + bytes(range(0x80, 0xC0))
 WINDOW_WORDS = 5
+#: An odd number that mixes the hashes of neighbouring words.
+HASH_FACTOR = np.int64(0x1E3779B97F4A7C15)
 
 #: Characters by class: a-z, A-Z, digits, spaces, line breaks, punctuation, other ASCII, all others.
 CLASSES = 8
@@ -35,7 +40,8 @@ for _number, _characters in enumerate([b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGH
     _CLASS[list(_characters)] = _number
 
 PUNCTUATION = b".,;:'\"!?()"
-MOST_WORDS_HELD = 500_000
+#: Bytes of text whose words are counted at once.
+COUNTED_BYTES = 1 << 24
 #: References that a task holds at a time, about; texts are compared with more of them in several passes.
 LANGUAGES_HELD = 2_000
 
@@ -61,23 +67,42 @@ class Rules:
 
 # ---- plain counts ------------------------------------------------------------------------------
 
-def repeated_words(words: list[bytes]) -> int:
-    """Words that lie in a five-word window which occurs at least twice."""
-    windows = list(zip(*(words[k:] for k in range(WINDOW_WORDS))))
-    if len(set(windows)) == len(windows):
-        return 0
-    times, inside = Counter(windows), bytearray(len(words))
-    for k, window in enumerate(windows):
-        if times[window] > 1:
-            inside[k : k + WINDOW_WORDS] = b"\1" * WINDOW_WORDS
-    return sum(inside)
+def repeated_words(words: pa.Array, text: np.ndarray) -> np.ndarray:
+    """Numbers of the words that lie in a five-word window which occurs at least twice in their text.
 
-
-def plain_counts(text: str | None, data: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
-    """Words, their code points, symbols, repeated lines and repeated words of a whole text."""
-    lines = [line for line in data.split(b"\n") if line.strip(BLANKS)]
-    return (len(words), len(text or "") - (len(data) - len(data.translate(None, BLANKS))),
-            len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words))
+    ``text`` tells which text each word belongs to.  Only windows that share a
+    hash with another one are compared word by word.
+    """
+    n = len(words) - WINDOW_WORDS + 1
+    if n < 2:
+        return np.zeros(0, np.int64)
+    codes = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    hashes = text[:n]
+    for k in range(WINDOW_WORDS):
+        hashes = hashes * HASH_FACTOR + codes[k : n + k]
+    at = np.flatnonzero(text[:n] == text[WINDOW_WORDS - 1 :])
+    hashes = hashes[at]
+    ordered = np.sort(hashes)
+    at = at[np.isin(hashes, ordered[1:][ordered[1:] == ordered[:-1]])]
+    windows = list(zip(text[at].tolist(), *(codes[at + k].tolist() for k in range(WINDOW_WORDS))))
+    times = Counter(windows)
+    at = at[np.array([times[window] > 1 for window in windows], bool)]
+    inside = np.zeros(len(words), bool)
+    for k in range(WINDOW_WORDS):
+        inside[at + k] = True
+    return np.flatnonzero(inside)
+
+
+def plain_counts(texts: list[bytes]) -> np.ndarray:
+    """For each text: words, their code points, symbols, repeated lines and repeated words."""
+    words, n_words = word_array(texts)
+    text = np.repeat(np.arange(len(texts)), n_words)
+    repeated = np.bincount(text[repeated_words(words, text)], minlength=len(texts))
+    rows = []
+    for data in texts:
+        lines = [line for line in data.split(b"\n") if line.strip(BLANKS)] if b"\n" in data else []
+        rows.append((len(data.translate(None, NO_CHARACTER)), len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines))))
+    return np.column_stack([n_words, np.array(rows, np.int64), repeated])
 
 
 # ---- references --------------------------------------------------------------------------------
@@ -86,9 +111,9 @@ def class_counts(data: bytes) -> np.ndarray:
     return np.bincount(_CLASS[np.frombuffer(data, np.uint8)], minlength=CLASSES)
 
 
-def plain_words(data: bytes) -> list[bytes]:
-    """Words as the references count them: A-Z in lower case, without punctuation."""
-    return data.lower().translate(None, PUNCTUATION).split()
+def plain(data: bytes) -> bytes:
+    """A text as the references count its words: A-Z in lower case, without punctuation."""
+    return data.lower().translate(None, PUNCTUATION)
 
 
 #: Shares of character classes, common words' places, and their shares with all other words last.
@@ -101,26 +126,19 @@ def references(documents: DataFrame, rules: Rules = Rules()) -> Iterator[dict[st
     Counts cover every text with a language.  There is at least one group, which may be empty.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes: dict[str, np.ndarray] = {}
-        words: dict[str, Counter] = {}
-
-        def flush() -> pa.RecordBatch:
-            rows = [(lang, None, n, k) for lang, c in classes.items() for k, n in enumerate(c.tolist())]
-            rows += [(lang, word, n, None) for lang, c in words.items() for word, n in c.items()]
-            columns = zip(*rows) if rows else [[]] * 4
-            kinds = [pa.string(), pa.binary(), pa.int64(), pa.int32()]
-            classes.clear()
-            words.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "word", "n", "class"])
-
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = utf8(text.as_py())
-                classes[lang] = classes.get(lang, 0) + class_counts(data)
-                words.setdefault(lang, Counter()).update(plain_words(data))
-                if len(words[lang]) > MOST_WORDS_HELD:
-                    yield flush()
-        yield flush()
+            rows = defaultdict(list)
+            for k, lang in enumerate(batch.column(0).to_pylist()):
+                rows[lang].append(k)
+            texts = batch.column(1)
+            for lang, own in ((lang, own) for lang, mine in rows.items() for own in portions((utf8(texts[k].as_py()) for k in mine), COUNTED_BYTES)):
+                classes = sum(map(class_counts, own))
+                words = word_array([plain(data) for data in own])[0].value_counts()
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(pa.scalar(lang, pa.string()), CLASSES + len(words)),
+                    pa.concat_arrays([pa.nulls(CLASSES, pa.binary()), words.field("values")]),
+                    pa.concat_arrays([pa.array(classes, pa.int64()), words.field("counts")]),
+                    pa.concat_arrays([pa.array(range(CLASSES), pa.int32()), pa.nulls(len(words), pa.int32())])], names=["lang", "word", "n", "class"])
 
     counted = stored(arrow_map(documents.where("lang IS NOT NULL").select("lang", "text"), count, "lang string, word binary, n bigint, class int")
                      .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")), "language-counts")
@@ -150,18 +168,26 @@ def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
         return sum(np.where(x > 0, x * np.log2(x / middle), 0) for x in (p, q)) / 2
 
 
-def jensen_shannon(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two distributions, from 0 to 1."""
-    return float(np.sqrt(np.clip(divergence(p, q).sum(), 0, 1)))
+def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of two distributions, or of each row of ``p`` from ``q``, from 0 to 1."""
+    return np.sqrt(np.clip(divergence(p, q).sum(axis=-1), 0, 1))
 
 
-def distances(data: bytes, reference: Reference) -> tuple[float, float]:
-    """Distance of a text that has words from a language, by character classes and by common words."""
+def all_distances(texts: list[bytes], reference: Reference) -> list[tuple[float, float]]:
+    """Distances of texts that have words from a language, by character classes and by common words."""
     classes, places, shares = reference
-    own = class_counts(data)
-    words = plain_words(data) or [b""]
-    found = np.bincount([places.get(w, len(places)) for w in words], minlength=len(shares))
-    return jensen_shannon(own / own.sum(), classes), jensen_shannon(found / len(words), shares)
+    own = np.array([class_counts(data) for data in texts])
+    words, n_words = word_array([plain(data) for data in texts])
+    place = pc.index_in(words, value_set=pa.array(list(places), pa.binary())).fill_null(len(places)).to_numpy()
+    found = np.bincount(np.repeat(np.arange(len(texts)) * len(shares), n_words) + place, minlength=len(texts) * len(shares)).reshape(len(texts), -1)
+    found[n_words == 0, -1] = 1  # nothing but punctuation counts as another word
+    return list(zip(jensen_shannon(own / own.sum(axis=1, keepdims=True), classes).tolist(),
+                    jensen_shannon(found / found.sum(axis=1, keepdims=True), shares).tolist()))
+
+
+def distances(data: bytes, reference: Reference) -> tuple[float, float]:
+    """``all_distances`` of one text."""
+    return all_distances([data], reference)[0]
 
 
 class Languages:
@@ -185,7 +211,7 @@ class Languages:
         """The reference with the smallest sum of both distances."""
         classes, others, holders = self._table
         own = class_counts(data)
-        words = plain_words(data) or [b""]
+        words = plain(data).split() or [b""]
         langs, shares, found = [], [], []
         for word, n in Counter(words).items():
             if word in holders:
@@ -222,14 +248,19 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
     measured = documents.select(*[F.col(f"`{n}`") for n in names], F.col("lang").alias("__lang"), F.lit(None).cast("double").alias("__class"),
                                 F.lit(None).cast("double").alias("__word"), *([] if keep_text else ["text"]))
 
-    def far(lang: str | None, data: bytes, languages: Languages, before: tuple) -> tuple:
-        """Both distances of a text, given those found before."""
-        if lang in every.value:
-            return distances(data, languages.known[lang]) if lang in languages.known else before
-        if not languages.known:
-            return before
-        found = distances(data, languages.nearest(data))
-        return found if before[0] is None else min(before, found, key=sum)
+    def far(texts: list[bytes], langs: list[str | None], languages: Languages, before: list[tuple]) -> list[tuple]:
+        """Both distances of each text, given those found before."""
+        found, own = list(before), defaultdict(list)
+        for k, lang in enumerate(langs):
+            if lang in languages.known:
+                own[lang].append(k)
+            elif lang not in every.value and languages.known:
+                now = distances(texts[k], languages.nearest(texts[k]))
+                found[k] = now if before[k][0] is None else min(before[k], now, key=sum)
+        for lang, rows in own.items():
+            for k, now in zip(rows, all_distances([texts[k] for k in rows], languages.known[lang])):
+                found[k] = now
+        return found
 
     def compare(known, last: bool):
         """A pass over the texts; the last one counts, too."""
@@ -239,13 +270,16 @@ def judge(documents: DataFrame, rules: Rules = Rules(), keep_text: bool = False)
             languages = Languages(known.value)
             for batch in batches:
                 rows = []
-                for lang, value, *before in zip(batch.column(lang_at).to_pylist(), batch.column(text_at),
-                                                *(batch.column(lang_at + k).to_pylist() for k in (1, 2))):
-                    text = value.as_py()
-                    data = utf8(text)
-                    words = data.split()
-                    found = far(lang, data, languages, tuple(before)) if len(words) >= rules.guard_words else (None, None)
-                    rows.append((*plain_counts(text, data, words), *found) if last else found)
+                langs = batch.column(lang_at).to_pylist()
+                before = list(zip(*(batch.column(lang_at + k).to_pylist() for k in (1, 2))))
+                for texts in portions(utf8(value.as_py()) for value in batch.column(text_at)):
+                    at = len(rows)
+                    counts = plain_counts(texts).tolist() if last else [[n] for n in word_array(texts)[1].tolist()]
+                    long = [k for k, (n, *_) in enumerate(counts) if n >= rules.guard_words]
+                    found = [(None, None)] * len(texts)
+                    for k, both in zip(long, far([texts[k] for k in long], [langs[at + k] for k in long], languages, [before[at + k] for k in long])):
+                        found[k] = both
+                    rows += [(*c, *f) for c, f in zip(counts, found)] if last else found
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)]
                 if last:
                     yield pa.RecordBatch.from_arrays([*batch.columns[:lang_at], *columns], names=schema.names)

@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from quarry.llm.common import with_word_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept boolean"
 
@@ -52,6 +53,25 @@ def rows_of(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).collect()
 
 
+def test_word_counts_of_many_texts_at_once(spark):
+    """Blanks of other kinds, texts without words and texts longer than a portion, all made up for the test."""
+    texts = ["a b", None, "", " \t\n", "é\x1cx\x85y 𝄞\x0bz ", "word " * 300_000, " last"]
+    found = with_word_counts(spark.createDataFrame(list(enumerate(texts)), "k int, text string").coalesce(1)).collect()
+    assert {r["k"]: r["words"] for r in found} == {0: 2, 1: 0, 2: 0, 3: 0, 4: 3, 5: 300_000, 6: 1}
+
+
+def test_stage_report(spark, rows, tmp_path):
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.stage_report(spark, str(tmp_path)).collect()
+    given = {}
+    for _, text, lang, source, *_ in rows:
+        n, words = given.get((lang, source), (0, 0))
+        given[lang, source] = n + 1, words + len((text or "").split())
+    assert {(r["lang"], r["source"]): (r["documents"], r["words"]) for r in found if r["stage"] == 0} == given
+    words = [sum(r["words"] for r in found if r["stage"] == k) for k in range(5)]
+    assert words[0] > words[1] > words[2] > words[3] > 0 and words[3] < words[4] <= 2 * words[3]
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
