@@ -5,30 +5,39 @@ the same byte, the text can be cut into groups; inside a group every token of
 one side overlaps tokens of the other.
 
 Diagonal run skipping finds the groups.  While both sides agree, the ends of
-token ``i`` and token ``i + shift`` are equal; such a stretch is jumped over by
+token ``i`` and token ``i + shift`` are equal.  Most such stretches are short, so
+their first tokens are compared one by one; a longer one is jumped over by
 comparing slices that double in length, then halve at the first difference.
 What follows is an irregular group: it is resolved token by token up to the
 next common end, and the shift changes by what one side had more.
+
+Many texts are aligned at a time, as if they were one: texts begin and end alike
+on both sides.  Their links and lists of groups are then made from whole columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import arrow_map, stored
+from quarry.llm.common import arrow_map, portions, stored, utf8
 from quarry.llm.tokens import PieceEncoder, TextEncoder, read_pieces, read_tokenizer
 
 #: Id pairs that every task gets a copy of: the most frequent ones, at most so many.
 FREQUENT_PAIRS = 1_000_000
 #: A pair of ids is one number: the first tokenizer's id times this, plus the second's.
 PAIR = 1 << 32
+#: Tokens of a stretch that are compared one by one before slices are.
+NEAR = 32
+#: Bytes of text that are aligned at a time; with more, the ends of their tokens outgrow a core's cache.
+ALIGNED_BYTES = 1 << 17
 ALIGNED = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "links"]
 
 
@@ -41,19 +50,21 @@ def align_ends(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int,
     i = j = 0
     total = len(ends_a)
     while i < total:
-        if ends_a[i] == ends_b[j]:
-            k, step = 1, 1
-            while i + k + step <= total and ends_a[i + k : i + k + step] == ends_b[j + k : j + k + step]:
-                k += step
-                step *= 2
-            while step:
-                if i + k + step <= total and ends_a[i + k : i + k + step] == ends_b[j + k : j + k + step]:
-                    k += step
-                step //= 2
-            yield i, i + k, j, j + k
-            i, j = i + k, j + k
+        first_i, first_j, a, b = i, j, ends_a[i], ends_b[j]
+        if a == b:
+            near = min(i + NEAR, total)
+            while i < near and ends_a[i] == ends_b[j]:
+                i += 1
+                j += 1
+            if i == near:
+                step = NEAR
+                while i + step <= total and ends_a[i : i + step] == ends_b[j : j + step]:
+                    i, j, step = i + step, j + step, 2 * step
+                while step:
+                    if i + step <= total and ends_a[i : i + step] == ends_b[j : j + step]:
+                        i, j = i + step, j + step
+                    step //= 2
         else:
-            first_i, first_j, a, b = i, j, ends_a[i], ends_b[j]
             while a != b:
                 if a < b:
                     i += 1
@@ -62,7 +73,7 @@ def align_ends(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int,
                     j += 1
                     b = ends_b[j]
             i, j = i + 1, j + 1
-            yield first_i, i, first_j, j
+        yield first_i, i, first_j, j
 
 
 def overlaps(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
@@ -78,42 +89,75 @@ def overlaps(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, i
 
 
 class Aligner:
-    """Encodes texts with both tokenizers and aligns the tokens."""
+    """Encodes texts with both tokenizers and aligns the tokens, many texts at a time."""
 
     def __init__(self, definition: str, pieces: bytes):
         self.a, self.b = TextEncoder(definition), PieceEncoder(pieces)
-        self.bytes_a, self.bytes_b = self.a.token_bytes(), self.b.token_bytes()
-        self.length_a, self.length_b = ([len(t) for t in table] for table in (self.bytes_a, self.bytes_b))
-        self.name_a, self.name_b = ([str(k) for k in range(len(table))] for table in (self.bytes_a, self.bytes_b))
-
-    def align(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """The columns ``ALIGNED`` of a text."""
-        if text:
-            spaced = " " + text
-            ids_a, ids_b = self.a.encode_plain(spaced), self.b.encode(text)
-            whole = spaced.encode("utf-8", "surrogatepass")
-            if all(b"".join(map(table.__getitem__, ids)) == whole for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
-                return self._align(ids_a, ids_b)
-        return 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def _align(self, ids_a: list[int], ids_b: list[int]):
-        ends_a = list(accumulate(map(self.length_a.__getitem__, ids_a)))
-        ends_b = list(accumulate(map(self.length_b.__getitem__, ids_b)))
-        names_a, names_b = list(map(self.name_a.__getitem__, ids_a)), list(map(self.name_b.__getitem__, ids_b))
-        groups, linked_a, linked_b = [], [], []
-        for group in align_ends(ends_a, ends_b):
-            i, last_i, j, last_j = group
-            if ends_a[i] == ends_b[j]:
-                groups += map("|".join, zip(names_a[i:last_i], names_b[j:last_j]))
-                linked_a += ids_a[i:last_i]
-                linked_b += ids_b[j:last_j]
-            else:
-                groups.append(",".join(names_a[i:last_i]) + "|" + ",".join(names_b[j:last_j]))
-                for a, b in overlaps(ends_a, ends_b, group):
-                    linked_a.append(ids_a[a])
-                    linked_b.append(ids_b[b])
-        pairs, links = np.unique(np.array(linked_a, np.int64) * PAIR + np.array(linked_b, np.int64), return_counts=True)
-        return len(ids_a), len(ids_b), len(groups), len(linked_a), ";".join(groups), pairs, links
+        self.bytes_a, self.bytes_b = (pa.array(side.token_bytes(), pa.binary()) for side in (self.a, self.b))
+        self.ids = max(len(self.bytes_a), len(self.bytes_b))
+        #: Every id as the list of groups has it: with each mark that can follow.
+        self.names = pa.array([f"{k}{mark}" for mark in (",", "|", ";", "") for k in range(self.ids)], pa.string())
+
+    def align(self, texts: list[bytes]) -> list[pa.Array]:
+        """The columns ``ALIGNED`` of texts in UTF-8."""
+        plain = [t.decode("utf-8") for t in texts]
+        spaced = pa.array([b" " + t if t else t for t in texts], pa.binary())
+        ids_a = pa.array([self.a.encode_plain(" " + t) if t else [] for t in plain], pa.list_(pa.int32()))
+        ids_b = pa.array([self.b.encode(t) if t else [] for t in plain], pa.list_(pa.int32()))
+        whole = pc.and_(pc.equal(joined(self.bytes_a.take(ids_a.values), ids_a.offsets), spaced),
+                        pc.equal(joined(self.bytes_b.take(ids_b.values), ids_b.offsets), spaced)).to_numpy(zero_copy_only=False)
+        return self._align(*tokens_of(ids_a, whole), *tokens_of(ids_b, whole))
+
+    def _align(self, ids_a: np.ndarray, last_a: np.ndarray, ids_b: np.ndarray, last_b: np.ndarray) -> list[pa.Array]:
+        """Align the ids of all texts as if they were one; a text's tokens end before ``last_a`` and ``last_b``."""
+        ends_a, ends_b = (np.cumsum(pc.binary_length(table.take(pa.array(ids))).to_numpy(), dtype=np.int64)
+                          for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b)))
+        list_a, list_b = ends_a.tolist(), ends_b.tolist()
+        found = np.fromiter(chain.from_iterable(align_ends(list_a, list_b)), np.int64).reshape(-1, 4)
+        regular = ends_a[found[:, 0]] == ends_b[found[:, 2]]
+        irregular = chain.from_iterable(overlaps(list_a, list_b, group) for group in found[~regular].tolist())
+        crossed = np.fromiter(chain.from_iterable(irregular), np.int64).reshape(-1, 2)
+
+        # Stretches become their one-to-one groups; a group's tokens end before these positions.
+        times = np.where(regular, found[:, 1] - found[:, 0], 1)
+        left = np.repeat(np.cumsum(times), times) - np.arange(1, times.sum() + 1)
+        group_a, group_b = np.repeat(found[:, 1], times) - left, np.repeat(found[:, 3], times) - left
+        single = np.repeat(regular, times)
+        linked_a, linked_b = np.append(group_a[single] - 1, crossed[:, 0]), np.append(group_b[single] - 1, crossed[:, 1])
+
+        text = np.searchsorted(last_a, linked_a, "right")
+        keys, links = np.unique((text * self.ids + ids_a[linked_a]) * self.ids + ids_b[linked_b], return_counts=True)
+        rest, second = np.divmod(keys, self.ids)
+        text_of_pair, first = np.divmod(rest, self.ids)
+        offsets = pa.array(np.searchsorted(text_of_pair, np.arange(len(last_a) + 1)), pa.int32())
+        n_groups = np.diff(np.searchsorted(group_a, last_a, "right"), prepend=0)
+        counts = [np.diff(last_a, prepend=0), np.diff(last_b, prepend=0), n_groups, np.bincount(text, minlength=len(last_a))]
+        return [*(pa.array(c, pa.int64()) for c in counts), self._listed(ids_a, last_a, group_a, ids_b, last_b, group_b),
+                *(pa.ListArray.from_arrays(offsets, pa.array(v, pa.int64())) for v in (first * PAIR + second, links))]
+
+    def _listed(self, ids_a, last_a, group_a, ids_b, last_b, group_b) -> pa.Array:
+        """Each text's groups in order, as ``a1,a2|b1;a3|b2,b3``."""
+        names_a, names_b = ids_a.astype(np.int64), ids_b.astype(np.int64)
+        names_a[group_a - 1] += self.ids
+        names_b[group_b - 1] += 2 * self.ids
+        names_b[last_b[np.diff(last_b, prepend=0) > 0] - 1] += self.ids
+        # A group's first tokens stand behind those of the second side's earlier groups, and the other way round.
+        names = np.empty(len(ids_a) + len(ids_b), np.int64)
+        size_a, size_b = np.diff(group_a, prepend=0), np.diff(group_b, prepend=0)
+        names[np.arange(len(ids_a)) + np.repeat(group_b - size_b, size_a)] = names_a
+        names[np.arange(len(ids_b)) + np.repeat(group_a, size_b)] = names_b
+        return joined(self.names.take(pa.array(names)), pa.array(np.append(0, last_a + last_b), pa.int32()))
+
+
+def joined(values: pa.Array, offsets: pa.Array) -> pa.Array:
+    """Strings put together from neighbouring ``values``, each from one offset to the next."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), pa.scalar("", values.type))
+
+
+def tokens_of(ids: pa.ListArray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen texts' ids in a row, and before which position those of every text end; the others have none."""
+    sizes = np.diff(ids.offsets.to_numpy())
+    return ids.values.to_numpy()[np.repeat(chosen, sizes)], np.cumsum(sizes * chosen)
 
 
 def align_documents(documents: DataFrame, text: str = "text", tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -134,15 +178,12 @@ def align_documents(documents: DataFrame, text: str = "text", tokenizer: str | N
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*models.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                *counts, groups, pairs, links = zip(*(aligner.align(t) for t in batch.column(len(names)).to_pylist()))
-                offsets = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(v), pa.int64())) for v in (pairs, links)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k) for k in range(len(names))), *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()), *lists],
-                    names=[*names, *ALIGNED])
+        for batch in batches:
+            at = 0
+            for texts in portions((utf8(value.as_py()) for value in batch.column(len(names))), ALIGNED_BYTES):
+                kept_columns = batch.slice(at, len(texts)).columns[: len(names)]
+                yield pa.RecordBatch.from_arrays([*kept_columns, *aligner.align(texts)], names=[*names, *ALIGNED])
+                at += len(texts)
 
     return arrow_map(documents.select(*[F.col(f"`{n}`") for n in names], text), align, schema)
 

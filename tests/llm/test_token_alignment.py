@@ -111,3 +111,26 @@ def test_random_ends_align_as_a_plain_comparison():
             found_groups += ([f"{x}|{y}" for x, y in zip(range(i, last_i), range(j, last_j))] if run else
                              [",".join(map(str, range(i, last_i))) + "|" + ",".join(map(str, range(j, last_j)))])
         assert sorted(found_links) == sorted(links) and found_groups == groups
+
+
+def test_long_stretches_end_at_the_first_difference():
+    pick = random.Random(7)
+    for _ in range(100):
+        a, b = [], []
+        for _ in range(pick.randint(1, 4)):
+            at = a[-1] if a else 0
+            same = pick.choice([0, 1, 31, 32, 33, 63, 64, 65, 300])
+            a += [*range(at + 1, at + same + 1), at + same + 1, at + same + 3]
+            b += [*range(at + 1, at + same + 1), at + same + 2, at + same + 3]
+        found = [k for i, last, j, _ in token_alignment.align_ends(a, b) if a[i] == b[j] for k in a[i:last]]
+        ends_apart = {e for k, e in enumerate(a) if k and e - a[k - 1] == 2}
+        assert found == sorted((set(a) & set(b)) - ends_apart)
+
+
+def test_texts_aligned_together_are_as_each_alone():
+    from quarry.llm.tokens import read_pieces, read_tokenizer
+
+    aligner = token_alignment.Aligner(read_tokenizer(), read_pieces())
+    texts = [(t or "").encode() for t in [None, *TEXTS, "a▁b", ""]]
+    rows = lambda texts: list(zip(*(column.to_pylist() for column in aligner.align(texts))))
+    assert rows(texts) == [row for t in texts for row in rows([t])]
