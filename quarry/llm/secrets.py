op4_secret_scan: search each text once for each kind of credential

Symptom: finding credentials took most of the time in regular expressions, though few texts hold one.
Evidence: 0.1 GB of documents took 560 task seconds a GB and 493 of JVM CPU, nearly all in the stage that searches the texts.
Fix: matches are now columns of their own, so a text is no longer searched again for every use of them; patterns ask for the least length, so short words are no longer collected; character sets are written out, which the engine looks up faster than ranges.
Effect: at 0.6 GB of input CPU 674 -> 267 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 60 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5760 -> 1309 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 154 -> 33 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 192 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,14 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored
+from quarry.llm.common import LOWER, UPPER, stored
 
+# Sets list every character: the regular expression engine looks those up at once, but tries ranges one by one.
+DIGITS, LETTERS = "0123456789", UPPER + LOWER
 #: name, pattern (one group: the secret value), least length of that value; in the order used for equal starts.
 KINDS = [
-    ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
-    ("access", r"(AKIA[A-Z0-9]+)", 16),
-    ("hex", r"([0-9a-f]+)", 32),
-    ("mixed", r"([A-Za-z0-9+/_-]+)", 24),
+    ("assign", rf"""(?=[PpSsTtAa])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([{LETTERS}{DIGITS}+/_.=-]+)""", 8),
+    ("access", r"(AKIA[A-Z0-9]{12,})", 16),
+    ("hex", rf"([{DIGITS}abcdef]{{32,}})", 32),
+    ("mixed", rf"([{LETTERS}{DIGITS}+/_-]{{24,}})", 24),
 ]
 BASE = ["assign", "access", "hex"]
 #: A value held by this many owners, or by this many repositories, is a copied example.
@@ -46,30 +48,43 @@ def running_totals(numbers: Column) -> Column:
                                                        lambda x: x["sum"] + x["shift"])))
 
 
-def matches(text: Column, kind: int) -> Column:
-    """All leftmost, non-overlapping matches of a kind that are long enough.
+def searches(text: Column) -> list[Column]:
+    """Per kind, all leftmost, non-overlapping matches, each with the text before it; null if a quick search finds none.
 
-    An array of (kind, start, end, value) in code points, end exclusive.  The
-    pattern is searched together with the text before it, so the lengths of
-    what is found add up to positions.
+    An array of (before, match); its last entry holds what follows the last match.
+    """
+    assign, _, hexadecimal, mixed = [pattern for _, pattern, _ in KINDS]
+    long_token = text.rlike(mixed)  # a long hexadecimal number is one, too
+    likely = [text.rlike(assign.removesuffix("+)") + "{8})"), text.contains("AKIA"), long_token & text.rlike(hexadecimal), long_token]
+    return [F.when(found, F.arrays_zip(F.split(text, pattern).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")))
+            for found, (_, pattern, _) in zip(likely, KINDS)]
+
+
+def located(found: Column, lengths: Column, kind: int) -> Column:
+    """The matches of a kind that are long enough, as an array of (kind, start, end, value) in code points, end exclusive.
+
+    ``lengths`` holds the length of each entry of ``found``; they add up to positions.
     """
     name, pattern, least = KINDS[kind]
-    whole = rf"(?s)(.*?)(?:{pattern}|\z)"
-    found = F.regexp_extract_all(text, F.lit(whole), F.lit(0))
-    before = F.regexp_extract_all(text, F.lit(whole), F.lit(1))
-    value = F.regexp_extract_all(text, F.lit(whole), F.lit(2))
-    ends = running_totals(F.transform(found, lambda x: F.length(x).cast("bigint")))
-    every = F.transform(F.arrays_zip(found.alias("found"), before.alias("before"), value.alias("value"), ends.alias("end")),
-                        lambda m: F.struct(F.lit(kind).alias("kind"),
-                                           (m["end"] - F.length(m["found"]) + F.length(m["before"])).alias("start"),
-                                           m["end"].alias("end"), m["value"].alias("value")))
+    every = F.transform(F.arrays_zip(found.alias("found"), running_totals(lengths).alias("end")),
+                        lambda m: F.struct(F.lit(kind).alias("kind"), (m["end"] - F.length(m["found"]["match"])).alias("start"),
+                                           m["end"].alias("end"), F.regexp_extract(m["found"]["match"], pattern, 1).alias("value")))
     long_enough = F.filter(every, lambda m: F.length(m["value"]) >= least)
     if name == "mixed":
         long_enough = F.filter(long_enough, lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[a-z]") & m["value"].rlike("[A-Z]"))
-    # A quick search first: few texts have a match.
-    named = 4 if name == "access" else 0  # the pattern spells out that many of the value's characters
-    quick = pattern.removesuffix("+)") + f"{{{least - named},}})"
-    return F.when(text.rlike(quick), long_enough).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint,value:string>>"))
+    return F.when(found.isNotNull(), long_enough).otherwise(F.array().cast("array<struct<kind:int,start:bigint,end:bigint,value:string>>"))
+
+
+def with_spans(documents: DataFrame, text: str) -> DataFrame:
+    """The other columns of ``documents`` and ``spans``, the matches of all kinds in ``text``.
+
+    Matches and their lengths are columns of their own, so that each text is searched once however often they are used.
+    """
+    others, kinds = [c for c in documents.columns if c != text], range(len(KINDS))
+    found = documents.select(*others, *[c.alias(f"found_{k}") for k, c in enumerate(searches(F.col(text)))])
+    length = lambda m: (F.length(m["before"]) + F.coalesce(F.length(m["match"]), F.lit(0))).cast("bigint")
+    sized = found.select("*", *[F.transform(f"found_{k}", length).alias(f"lengths_{k}") for k in kinds])
+    return sized.select(*others, F.concat(*[located(F.col(f"found_{k}"), F.col(f"lengths_{k}"), k) for k in kinds]).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -91,11 +106,11 @@ def find_secrets(documents: DataFrame, text: str = "text", owner: str = "source"
     and fewer than ``example_repositories`` distinct repositories hold, ``n_example`` the others.  A null text has no spans.
     Null owners count as one owner.  Repeated rows each get their row.
     """
-    value_spans = F.concat(*[matches(F.col(text), k) for k in range(len(KINDS))])
+    texts = documents.select(
+        F.struct(*keep).alias("kept"), F.struct(F.col(owner).alias("owner")).alias("owner"),
+        F.struct(F.col(repository).alias("repository")).alias("repository"), F.col(text).alias("text"))
     # Stored: the texts are searched once, and the row numbers stay as they are.
-    rows = stored(documents.select(
-        F.struct(*keep).alias("kept"), F.struct(F.col(owner).alias("owner")).alias("owner"), F.struct(F.col(repository).alias("repository")).alias("repository"),
-        F.coalesce(value_spans, F.array()).alias("spans"), F.monotonically_increasing_id().alias("row")), "secret-candidates")
+    rows = stored(with_spans(texts, "text").withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     candidates = (rows.where(F.size("spans") > 0).select("row", "owner", "repository", F.explode("spans").alias("span"))
                   .withColumn("digest", F.sha2("span.value", 256)))
     spread = (candidates.groupBy("digest", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
