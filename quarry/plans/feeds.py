crash_feed_current: keep one row per crash and merge batches only if there are several

Symptom: the job shuffled several times the size of its message log.
Evidence: a log of 30,000 messages (1.5 MB) wrote and read 10 MB of shuffle. After each batch had been reduced by key and side, the result was reduced again by key and side, and then a third time by key.
Fix: a batch now stores one row per key with the newest message of either side, holding that side's fields only. Keys repeat only between batches, so the result of a single batch is read as it is, and several batches are merged in one shuffle instead of two.
Effect: at 1 GB of input CPU 796 -> 500 s, shuffle 0.71 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 46 -> 27 s, peak JVM execution memory of a task 445 -> 411 MB; at 6 GB of input CPU 3072 -> 2248 s, shuffle 4.22 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.90 GB, longest task 134 -> 106 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 780 -> 618 s, shuffle 0.71 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 445 -> 411 MB.

@@ -294,21 +294,24 @@ def stream_enrich_batch(spark: SparkSession, source: str) -> DataFrame:
 SIDE_FIELDS = {"accident": [*ACCIDENT_TEXT, *ACCIDENT_NUMBERS, "crash_type"], "road": ROAD_FIELDS}
 
 
-def newest_messages(accepted: DataFrame) -> DataFrame:
-    """The newest message of each key and side, by time, topic, partition and offset; may be applied to its own results."""
-    at = F.struct("ts", *MESSAGE_ID)
-    rest = [c for c in ("ts", *MESSAGE_ID, *PAYLOAD_FIELDS)]
-    return accepted.groupBy("key_text", "side").agg(F.max_by(F.struct(*rest), at).alias("row")).select("key_text", "side", "row.*")
+def by_side(accepted: DataFrame) -> DataFrame:
+    """Each message as a struct of its time, position and side's fields, in the column of its side; the other column is null."""
+    return accepted.select("key_text", *[F.when(F.col("side") == side, F.struct("ts", *MESSAGE_ID, *fields)).alias(side)
+                                         for side, fields in SIDE_FIELDS.items()])
 
 
-def current_crashes(newest: DataFrame) -> DataFrame:
-    """One row per key from newest messages: each side's time and fields, null where the side has none."""
-    def of(side: str, column: str, name: str) -> Column:
-        return F.first(F.when(F.col("side") == side, F.col(column)), ignorenulls=True).alias(name)
+def newest_messages(sides: DataFrame) -> DataFrame:
+    """The newest message of each side per key, by time, topic, partition and offset; may be applied to its own results."""
+    return sides.groupBy("key_text").agg(*[F.max(side).alias(side) for side in SIDE_FIELDS])
+
 
-    # A key has at most one message a side here, so the first one is the only one.
-    return newest_messages(newest).groupBy("key_text").agg(*[
-        c for side, fields in SIDE_FIELDS.items() for c in (of(side, "ts", f"{side}_ts"), *[of(side, f, f) for f in fields])])
+def current_crashes(newest: DataFrame) -> DataFrame:
+    """One row per key from the newest messages of each ``batch``: each side's time and fields, null where the side has none."""
+    # Keys repeat only between batches, so a single one is read as it is.
+    if newest.select("batch").distinct().count() > 1:
+        newest = newest_messages(newest)
+    return newest.select("key_text", *[
+        c for side, fields in SIDE_FIELDS.items() for c in (F.col(f"{side}.ts").alias(f"{side}_ts"), *[F.col(f"{side}.{f}") for f in fields])])
 
 
 def crash_feed_reconcile(spark: SparkSession, source: str) -> DataFrame:

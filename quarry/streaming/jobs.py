@@ -198,7 +198,7 @@ def current_crashes_into(spark: SparkSession, source: str, folder: str, max_file
 
     def step(log: DataFrame, batch_id: int) -> None:
         accepted = feeds.checked_messages(log, vocabulary).where("reason IS NULL")
-        feeds.newest_messages(accepted).write.mode("overwrite").parquet(f"{folder}/newest/batch={batch_id}")
+        feeds.newest_messages(feeds.by_side(accepted)).write.mode("overwrite").parquet(f"{folder}/newest/batch={batch_id}")
 
     run_to_end(table_stream(spark, source, "crash_feed", max_files_per_trigger).writeStream.foreachBatch(step)
                .option("checkpointLocation", f"{folder}/checkpoints/newest").trigger(**TO_THE_END).start())

@@ -219,3 +219,24 @@ def test_current_record_of_each_crash(spark, newest_first, small):
         for side, fields in feeds.SIDE_FIELDS.items():
             of = newest.get((key, side))
             assert row[f"{side}_ts"] == (of and of["ts"]) and all(row[f] == (of and of[f]) for f in fields)
+
+
+def test_current_records_of_one_batch_are_read_without_a_shuffle(spark, newest_first, small):
+    """The same records as from several batches; they are merged with one shuffle."""
+    several = jobs.current_crashes_into(spark, newest_first, tempfile.mkdtemp(prefix="quarry-run-"), 1)
+    one = jobs.current_crashes_into(spark, newest_first, tempfile.mkdtemp(prefix="quarry-run-"))
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in (one, several)]
+    assert shuffles == [0, 1] and sorted(map(str, one.collect())) == sorted(map(str, several.collect()))
+
+
+def test_newest_message_of_each_side(spark):
+    """Made-up messages: ties in time, a repeated message, a key with one side, a null field in the newest one."""
+    schema = "key_text string, side string, ts long, topic string, partition int, offset long, " + ", ".join(
+        f"{f} {'int' if f in feeds.ACCIDENT_NUMBERS else 'string'}" for f in feeds.PAYLOAD_FIELDS)
+    rows = [("a", "accident", 1, "t", 0, 5), ("a", "accident", 2, "t", 0, 1), ("a", "accident", 2, "t", 1, 0), ("a", "accident", 2, "t", 1, 0),
+            ("a", "road", 7, "u", 0, 0), ("a", "road", 7, "t", 9, 9), (" a", "road", None, "t", 0, 0), ("", "road", 3, "t", 0, 2)]
+    text = lambda r: [None if r[3:] == ("t", 1, 0) and f == "crash_type" else 4 if f in feeds.ACCIDENT_NUMBERS else f"{r[3:]}" for f in feeds.PAYLOAD_FIELDS]
+    newest = feeds.newest_messages(feeds.by_side(spark.createDataFrame([(*r, *text(r)) for r in rows], schema)))
+    got = {r["key_text"]: r for r in feeds.current_crashes(newest.selectExpr("*", "0 AS batch")).collect()}
+    assert {k: (r["accident_ts"], r["first_crash_type"], r["crash_type"], r["road_ts"], r["road_defect"]) for k, r in got.items()} == {
+        "a": (2, "('t', 1, 0)", None, 7, "('u', 0, 0)"), " a": (None, None, None, None, "('t', 0, 0)"), "": (None, None, None, 3, "('t', 0, 2)")}
