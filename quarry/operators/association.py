@@ -7,6 +7,7 @@ shuffle and the later steps touch distinct cells, never raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -186,18 +187,22 @@ def kendall_tau_b(df: DataFrame, columns: list[str], xname: str = "x", yname: st
     return _symmetric(_for_all_pairs(found, _pairs_of(columns, True)), columns, [xname, yname], ["tau"])
 
 
-def kendall_of_cells(cells: DataFrame, groups: list[str], discordant: DataFrame | None = None) -> DataFrame:
+def kendall_of_cells(cells: DataFrame, groups: list[str], discordant: DataFrame | None = None, per_y: DataFrame | None = None) -> DataFrame:
     """Kendall tau-b per group from its distinct value pairs ``x``, ``y`` and their counts ``n``; null if a side is constant.
 
     Of all row pairs, those tied in neither value are concordant or discordant, so
     counting the discordant ones is enough: tau = (n0 - Tx - Ty + Txy - 2 D) / sqrt((n0 - Tx)(n0 - Ty)).
+    ``per_y``: the counts ``n`` of each group's distinct values ``y``, if they are known already.
     """
-    def ties(*values: str) -> DataFrame:
-        tied = cells.groupBy(*groups, *values).agg(F.sum("n").cast("double").alias("t"))
-        return tied.groupBy(*groups).agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("t_" + "".join(values)))
+    def counts(*values: str) -> DataFrame:
+        return cells.groupBy(*groups, *values).agg(F.sum("n").alias("n"))
 
-    joined = ties()
-    for t in (ties("x"), ties("y"), ties("x", "y")):
+    def ties(counted: DataFrame, name: str) -> DataFrame:
+        n = F.col("n").cast("double")
+        return counted.groupBy(*groups).agg(F.sum(n * (n - 1) / 2).alias(name))
+
+    joined = ties(counts(), "t_")
+    for t in (ties(counts("x"), "t_x"), ties(counts("y") if per_y is None else per_y, "t_y"), ties(cells, "t_xy")):
         joined = joined.join(t, groups)
     joined = joined.join(discordant_pairs(cells, groups) if discordant is None else discordant, groups, "left").fillna(0.0, ["discordant"])
     free_x, free_y = F.col("t_") - F.col("t_x"), F.col("t_") - F.col("t_y")
@@ -231,24 +236,31 @@ def discordant_pairs(cells: DataFrame, groups: list[str]) -> DataFrame:
     """Per group, how many row pairs are ordered one way in ``x`` and the other way in ``y``; exact for any number of values.
 
     Cells are cut into ranges twice: in order of (x, y), and in order of y.  Two
-    cells in the same range of either order are compared in one task, which
-    holds that range alone; all others by the ranges' sizes.  A frequent value
-    may lie in several ranges.
+    cells in the same range of either order are compared in the task that reads
+    the range, which is stored as one partition; all others by the ranges' sizes.
+    A frequent value may lie in several ranges.
     """
     by_x = laid_out(cells.select(*groups, "x", "y", F.col("n").cast("double").alias("n")), [*groups, "x", "y"]).withColumnsRenamed({PART: "x_part", AT: "x_at"})
     both = laid_out(by_x.drop("x"), [*groups, "y", "x_part", "x_at"]).withColumnsRenamed({PART: "y_part", AT: "y_at"})
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cells.select(*groups).schema.fields) + ", discordant double"
 
-    def counted(same: str):
-        def count(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(["x_part", "x_at"])
-            order = np.empty(len(rows), np.int64)
-            order[np.lexsort((rows["y_at"], rows["y_part"]))] = np.arange(len(rows))
-            found = _inversions(order, rows["n"].to_numpy())
-            if same == "y_part":  # those of one range of x are counted there
-                found -= _inversions(order, rows["n"].to_numpy(), rows["x_part"].to_numpy())
-            return rows[groups].iloc[:1].assign(discordant=found)
-        return count
+    def counted(part: str, in_order_of_y: list[str]):
+        def count(rows: pd.DataFrame) -> float:
+            rank = np.empty(len(rows), np.int64)
+            rank[np.lexsort([rows[c] for c in reversed(in_order_of_y)])] = np.arange(len(rows))
+            at = np.lexsort([rows["x_at"], rows["x_part"]])
+            order, weight = rank[at], rows["n"].to_numpy()[at]
+            found = _inversions(order, weight)
+            if part == "y_part":  # those of one range of x are counted there
+                found -= _inversions(order, weight, rows["x_part"].to_numpy()[at])
+            return found
+
+        def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            first = next(batches, None)
+            if first is not None:
+                for _, rows in pd.concat([first, *batches]).groupby([*groups, part], dropna=False):
+                    yield rows[groups].iloc[:1].assign(discordant=count(rows))
+        return work
 
     def across(rows: pd.DataFrame) -> pd.DataFrame:
         """Pairs of cells in different ranges of both orders, from the number of rows in each pair of ranges."""
@@ -259,6 +271,9 @@ def discordant_pairs(cells: DataFrame, groups: list[str]) -> DataFrame:
 
     ship_package()
     blocks = both.groupBy(*groups, "x_part", "y_part").agg(F.sum("n").alias("n"))
-    found = [both.groupBy(*groups, part).applyInPandas(counted(part), schema) for part in ("x_part", "y_part")]
+    # Nulls come first, as in the layouts.
+    values = by_x.select(*groups, "x_part", "x_at", F.col("y").isNotNull().alias("known"), F.coalesce("y", F.lit(0)).alias("y"), "n")
+    found = [values.mapInPandas(counted("x_part", ["known", "y", "x_at"]), schema),
+             both.drop("y").mapInPandas(counted("y_part", ["y_part", "y_at"]), schema)]
     return (found[0].unionByName(found[1]).unionByName(blocks.groupBy(*groups).applyInPandas(across, schema))
             .groupBy(*groups).agg(F.sum("discordant").alias("discordant")))

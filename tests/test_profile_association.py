@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import association, profile
 from quarry.plans import crashes as C
@@ -167,6 +168,29 @@ def test_kendall_of_many_values_equals_brute_force(spark, monkeypatch):
             assert got[a, b] == (None if expected is None else pytest.approx(expected, abs=1e-12)), (a, b)
 
 
+def test_discordant_pairs_are_counted_where_their_ranges_are_stored(spark):
+    """Only the ranges' sizes are moved; values and groups may be null, and a null is the smallest value."""
+    draw = np.random.default_rng(5)
+    rows = [(g, None if x == 0 else int(x), None if y < 3 else int(y) - 50, int(n)) for g in ("a", "b", None) for x, y, n in
+            {(x, y): (x, y, n) for x, y, n in zip(draw.integers(0, 40, 300), draw.integers(0, 90, 300), draw.integers(1, 4, 300))}.values()]
+    cells = spark.createDataFrame(rows, "g string, x long, y long, n long").groupBy("g", "x", "y").agg(F.sum("n").alias("n"))
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")  # several ranges, although the table is small
+    try:
+        found = association.discordant_pairs(cells, ["g"])
+        exchanges = found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
+        got = {r["g"]: r["discordant"] for r in found.collect()}
+    finally:
+        spark.conf.set(merge, before)
+    assert exchanges == 3  # sizes per pair of ranges, then per group, and the sum of all
+    low = lambda v: -1000 if v is None else v
+    at = {g: np.array([(low(x), low(y), n) for h, x, y, n in (tuple(r) for r in cells.collect()) if h == g]) for g in ("a", "b", None)}
+    for g, c in at.items():
+        crossed = (c[:, None, 0] < c[None, :, 0]) & (c[:, None, 1] > c[None, :, 1])
+        assert got[g] == (crossed * c[:, None, 2] * c[None, :, 2]).sum()
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_report_delay_trend(spark, request, which):
     from quarry.plans import crime
